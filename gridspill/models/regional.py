@@ -15,33 +15,48 @@ from pyspark.sql import functions as F
 
 from gridspill.functions.measures import mean_absolute_error
 from gridspill.models.forecaster import FORECAST
-from gridspill.operators.features import BASELINE, FEATURES, HOUR, TARGET, require_features
+from gridspill.operators.features import BASELINE, FEATURES, TARGET, require_features
 
 # Two weeks of hours. A region with fewer training rows gets no model of its own.
 FEWEST_TRAINING_ROWS = 336
 
 _PENALTY = 0.01
 _HINGE_PASSES = 6
+
+# Features that drift with the season have been seen only a few times, however many rows there are. Left free, they
+# soak up the trend of the training months and carry it on into the next.
+_SEASONAL_PENALTIES = {
+    "month": 10.0,
+    "month_sin": 10.0,
+    "month_cos": 10.0,
+    "capacity_mwh": 10.0,
+    "temp_c": 1.0,
+    "curtailed_roll_7d": 1.0,
+}
+
 _MODEL_SCHEMA = "region string, intercept double, weights array<double>, lows array<double>, highs array<double>"
 
 
 def fit_ridge_per_region(
-    training: DataFrame, inputs: Sequence[Column], target: str, fewest_rows: int, clipped: bool = False
+    training: DataFrame,
+    inputs: Sequence[Column],
+    target: str,
+    fewest_rows: int,
+    penalty: float | Sequence[float] = _PENALTY,
+    clipped: bool = False,
 ) -> DataFrame:
     """A ridge regression for each region with enough rows, with the range in which it saw each input.
 
     ``clipped`` is for predictions that will be clipped at 0. An hour without curtailment then costs nothing once it is
     predicted below 0, so the fit is repeated without such hours and need not bend towards them.
     """
-    penalty, passes = _PENALTY, _HINGE_PASSES if clipped else 1
+    passes = _HINGE_PASSES if clipped else 1
 
     def solve(x: np.ndarray, y: np.ndarray) -> tuple[float, np.ndarray]:
         centre, spread = x.mean(axis=0), x.std(axis=0)
         spread[spread < 1e-9] = np.inf
         z = (x - centre) / spread
-        # An input that seldom changes, such as the month, has been seen only a few times however many rows there are.
-        changes = np.count_nonzero(np.diff(x, axis=0), axis=0)
-        gram = z.T @ z + len(y) * np.diag(penalty + 1 / np.maximum(changes, 1))
+        gram = z.T @ z + len(y) * np.eye(x.shape[1]) * penalty
         weights = np.linalg.solve(gram, z.T @ (y - y.mean())) / spread
         return y.mean() - centre @ weights, weights
 
@@ -76,7 +91,8 @@ def apply_ridge(rows: DataFrame, models: DataFrame, inputs: Sequence[Column], pr
 
 def fit_regional_forecasters(training: DataFrame, fewest_rows: int = FEWEST_TRAINING_ROWS) -> DataFrame:
     """One model of curtailment per region, each from that region's rows alone."""
-    return fit_ridge_per_region(require_features(training), _features(), TARGET, fewest_rows, clipped=True)
+    penalties = [_SEASONAL_PENALTIES.get(name, _PENALTY) for name in FEATURES]
+    return fit_ridge_per_region(require_features(training), _features(), TARGET, fewest_rows, penalties, clipped=True)
 
 
 def score_by_region(models: DataFrame, frame: DataFrame) -> DataFrame:
@@ -107,7 +123,9 @@ def compare_regional_forecasters(models: DataFrame, training: DataFrame, test: D
     )
 
 
-def predict_renewable_output(training: DataFrame, hours: DataFrame, fewest_rows: int = FEWEST_TRAINING_ROWS) -> DataFrame:
+def predict_renewable_output(
+    training: DataFrame, hours: DataFrame, fewest_rows: int = FEWEST_TRAINING_ROWS
+) -> DataFrame:
     """Add ``predicted_solar_mwh`` and ``predicted_wind_mwh`` from calendar, weather and capacity alone.
 
     A region's own model knows its mix of plants. A young region takes one that is fitted on all regions together.

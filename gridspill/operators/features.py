@@ -12,7 +12,6 @@ from gridspill.errors import SchemaMismatchError
 from gridspill.functions.calendar import CALENDAR_FEATURES, calendar_columns
 from gridspill.functions.clock import MICROS_PER_HOUR, from_micros
 from gridspill.operators.capacity import with_capacity
-from gridspill.operators.weather import representative_weather
 from gridspill.sources.schemas import WEATHER_MEASURES
 
 HOUR = ["region", "timestamp"]
@@ -28,11 +27,9 @@ LAG_HOURS = 24
 ROLLING_HOURS = 168
 
 
-def align_hours(
-    curtailment: DataFrame, generation_load: DataFrame, weather: DataFrame, regions: DataFrame
-) -> DataFrame:
+def align_hours(curtailment: DataFrame, generation_load: DataFrame, regional_weather: DataFrame) -> DataFrame:
     """The instants at which a region has a row in all three hourly tables, with the columns of all three."""
-    return curtailment.join(generation_load, HOUR).join(representative_weather(weather, regions), HOUR)
+    return curtailment.join(generation_load, HOUR).join(regional_weather, HOUR)
 
 
 def with_calendar(hours: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -65,18 +62,16 @@ def with_lags(curtailment: DataFrame) -> DataFrame:
 def feature_frame(
     curtailment: DataFrame,
     generation_load: DataFrame,
-    weather: DataFrame,
-    regions: DataFrame,
+    regional_weather: DataFrame,
     plants: DataFrame,
     zone: str = LOCAL_ZONE,
 ) -> DataFrame:
     """Every aligned hour with its features, some of them null, and its target.
 
-    The lags are taken first, so that they also see the hours that the join drops.
+    The lags are taken first, so that they also see the hours that the join drops. Capacity shares their shuffle.
     """
-    hours = align_hours(with_lags(curtailment), generation_load, weather, regions)
-    featured = with_calendar(with_capacity(hours, plants, zone), zone)
-    return featured.select(*HOUR, *FEATURES, F.col("total_curtailed_mwh").alias(TARGET))
+    hours = align_hours(with_lags(with_capacity(curtailment, plants, zone)), generation_load, regional_weather)
+    return with_calendar(hours, zone).select(*HOUR, *FEATURES, F.col("total_curtailed_mwh").alias(TARGET))
 
 
 def complete_rows(frame: DataFrame) -> DataFrame:

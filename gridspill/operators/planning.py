@@ -57,7 +57,7 @@ def best_storage_sites(reports: DataFrame, plants: DataFrame, regions: DataFrame
 
 
 def best_shift_hours(curtailment: DataFrame, hours: int = 3, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Per region, for weekdays and weekends, the local hours with the most oversupply. Demand cannot cure congestion."""
+    """Per region and kind of day, the local hours with the most oversupply. Demand cannot cure congestion."""
     clock_hours = curtailment.groupBy(
         "region",
         is_weekend(local_date("timestamp", zone)).alias("is_weekend"),
@@ -74,8 +74,8 @@ def best_shift_hours(curtailment: DataFrame, hours: int = 3, zone: str = LOCAL_Z
 
 def map_regions(curtailment: DataFrame, plants: DataFrame, regions: DataFrame, day: date) -> DataFrame:
     """Every region at the centre of its running capacity, with its curtailment per megawatt and its main cause."""
-    weight = F.when(has_coordinates(), F.col("nameplate_mw"))
-    centre = [F.try_divide(F.sum(weight * F.col(name)), F.sum(weight)).alias(name) for name in ("latitude", "longitude")]
+    weight, coordinates = F.when(has_coordinates(), F.col("nameplate_mw")), ("latitude", "longitude")
+    centre = [F.try_divide(F.sum(weight * F.col(name)), F.sum(weight)).alias(name) for name in coordinates]
     installed = (
         plants.where((known("nameplate_mw") > 0) & runs_on(F.lit(day)))
         .groupBy("region")

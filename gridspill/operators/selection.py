@@ -14,9 +14,7 @@ _ROW_BITS = 33
 
 def latest_by(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Per key, the whole row that is greatest in ``order``. Each task sends on one candidate per key."""
-    others = [name for name in rows.columns if name not in keys]
-    winners = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("winner"))
-    return winners.select(*keys, "winner.*").select(*rows.columns)
+    return top_per_key(rows, keys, [F.desc(column) for column in order], 1, "recency").drop("recency")
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, rank: str) -> DataFrame:

@@ -17,26 +17,24 @@ from gridspill.sources.quarantine import OK
 from gridspill.sources.schemas import WEATHER_MEASURES
 from gridspill.sources.weather_payloads import ARCHIVE, FORECAST, payload_readings
 
-WEATHER_COLUMNS = ("point_id", "timestamp", *WEATHER_MEASURES)
-
 # Of two responses the later fetch wins, and of two fetched at once the greater id.
 FETCH_ORDER = ("fetched_at", "payload_id")
 
 
-def archive_readings(judged: DataFrame) -> DataFrame:
+def archive_readings(judged: DataFrame, key: str = "point_id") -> DataFrame:
     """Every reading of the good archive responses, with what decides between overlapping ones."""
-    return payload_readings(judged.where(F.col("endpoint") == ARCHIVE), "point_id", *FETCH_ORDER)
+    return payload_readings(judged.where(F.col("endpoint") == ARCHIVE), key, *FETCH_ORDER)
 
 
-def newest_readings(readings: DataFrame) -> DataFrame:
-    """Per point and time, the newest reading as a whole, nulls included. Applying it in steps gives the same."""
-    return latest_by(readings, ["point_id", "timestamp"], [*FETCH_ORDER, "position"])
+def newest_readings(readings: DataFrame, key: str = "point_id") -> DataFrame:
+    """Per key and time, the newest reading as a whole, nulls included. Applying it in steps gives the same."""
+    return latest_by(readings, [key, "timestamp"], [*FETCH_ORDER, "position"])
 
 
-def hourly_weather(judged: DataFrame, days: DateRange = ALL_DATES) -> DataFrame:
-    """Observed weather per point and time within a range of UTC dates. Gaps stay gaps."""
-    readings = archive_readings(judged).where(days.contains(utc_date("timestamp")))
-    return newest_readings(readings).select(*WEATHER_COLUMNS)
+def hourly_weather(judged: DataFrame, days: DateRange = ALL_DATES, key: str = "point_id") -> DataFrame:
+    """Observed weather per key and time within a range of UTC dates. Gaps stay gaps."""
+    readings = archive_readings(judged, key).where(days.contains(utc_date("timestamp")))
+    return newest_readings(readings, key).select(key, "timestamp", *WEATHER_MEASURES)
 
 
 def forecasts_for(payloads: DataFrame, today: date) -> DataFrame:
@@ -60,7 +58,7 @@ def weather_forecast(judged: DataFrame, today: date) -> DataFrame:
     """Each point's newest forecast for two whole UTC days from ``today``, in the shape of the weather table."""
     readings = forecast_readings(newest_forecasts(forecasts_for(judged, today)), "point_id", "start_date")
     coming = readings.where(within_hours(F.col("timestamp"), utc_midnight(today), HORIZON_HOURS))
-    return coming.select(*WEATHER_COLUMNS)
+    return coming.drop("start_date")
 
 
 def archive_requests(judged: DataFrame, days: DateRange) -> DataFrame:
@@ -77,7 +75,7 @@ def archive_requests(judged: DataFrame, days: DateRange) -> DataFrame:
 
 
 def representative_weather(weather: DataFrame, regions: DataFrame) -> DataFrame:
-    """Weather by region: that of the one point that represents it."""
+    """Hours or whole responses by region: those of the one point that represents it."""
     return regions.select("region", "point_id").join(weather, "point_id").drop("point_id")
 
 

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from gridspill.defaults import TODAY
 from gridspill.functions.impact import DEFAULT_IMPACT, ImpactFactors
 from gridspill.operators import history, signal
-from gridspill.operators.curtailment import grid_curtailment, timed_amounts
+from gridspill.operators.curtailment import grid_curtailment, hourly_curtailment, timed_amounts
 from gridspill.operators.features import HOUR
 from gridspill.plans.grid_data import GridData
 from gridspill.session import materialize, side_by_side
+from gridspill.sources.feeds import as_single_region
 from gridspill.sources.schemas import CURTAILMENT_MEASURES
 from gridspill.sources.warehouse import Warehouse
 
@@ -55,6 +56,11 @@ def grid_totals(spark: SparkSession, data_dir: str, unassigned: str = "UNASSIGNE
     return grid_curtailment(data.curtailment(), data.regions(), unassigned)
 
 
+def system_curtailment(spark: SparkSession, data_dir: str, label: str = "CAISO") -> DataFrame:
+    """Hourly curtailment of everything in the feed as one series, for an operator that is not split into zones."""
+    return hourly_curtailment(as_single_region(GridData(spark, data_dir).reports(), label))
+
+
 def irradiance_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each region's curtailment follows the sun: correlation and least-squares line."""
     return signal.irradiance_fit(GridData(spark, data_dir).aligned_hours())

@@ -13,12 +13,13 @@ from gridspill.errors import RunStopped
 from gridspill.functions.dates import DateRange
 from gridspill.functions.measures import total, totals
 from gridspill.operators.curtailment import hourly_curtailment
+from gridspill.operators.generation import hourly_generation_load
 from gridspill.operators.quality import stack_labelled, unreported_days
 from gridspill.operators.weather import archive_requests, hourly_weather
-from gridspill.plans.ingest import curtailment_ingest, generation_load_ingest, judged_archive
+from gridspill.plans.grid_data import GridData
 from gridspill.plans.stored import CURTAILMENT, GENERATION_LOAD, WEATHER, store_hourly
-from gridspill.session import materialize
-from gridspill.sources.feeds import read_feed
+from gridspill.session import materialize, side_by_side
+from gridspill.sources.feeds import read_feed, required_reports
 from gridspill.sources.schemas import CURTAILMENT_MEASURES, DAILY_FEEDS
 from gridspill.sources.warehouse import Warehouse
 
@@ -35,15 +36,18 @@ def grid_backfill(
     """Rebuild ``curtailment`` and ``generation_load`` from yesterday and the ``days`` dates before it.
 
     Dates that a feed lacks for a region are listed in ``backfill_skipped_days``. A feed that lacks them all raises
-    ``NoDataError`` before its table is touched. Returns what is now stored per table and region.
+    ``NoDataError`` before any table is touched. Returns what is now stored per table and region.
     """
     warehouse, dates = Warehouse(spark, out_dir), DateRange.trailing(today, days)
-    feeds = {name: read_feed(spark, data_dir, name) for name in DAILY_FEEDS}
+    feeds = {name: required_reports(spark, data_dir, name, dates) for name in DAILY_FEEDS}
     if skipped := warehouse.write(SKIPPED_DAYS, unreported_days(feeds, dates)).stored_rows:
         log.warning("%d daily reports from %s are missing; see table %s", skipped, dates, SKIPPED_DAYS)
 
-    curtailment_ingest(spark, data_dir, warehouse.root, dates)
-    generation_load_ingest(spark, data_dir, warehouse.root, dates)
+    tables = {
+        CURTAILMENT: hourly_curtailment(feeds["curtailment_reports"]),
+        GENERATION_LOAD: hourly_generation_load(feeds["fuel_mix"], feeds["load_readings"]),
+    }
+    side_by_side(spark, lambda table: store_hourly(warehouse, table, tables[table]), list(tables))
     receipts = {
         table: warehouse.read(table).groupBy("region").agg(*_extent(), total(energy).alias("energy_mwh"))
         for table, energy in ((CURTAILMENT, "total_curtailed_mwh"), (GENERATION_LOAD, "demand_mwh"))
@@ -60,7 +64,7 @@ def weather_backfill(
     is listed in ``weather_failed_requests``.
     """
     warehouse, dates = Warehouse(spark, out_dir), DateRange.trailing(today, days)
-    judged = materialize(judged_archive(spark, data_dir).drop("body"))
+    judged = materialize(GridData(spark, data_dir).judged_archive().drop("body"))
     requests = archive_requests(judged, dates)
     if failures := warehouse.write(FAILED_REQUESTS, requests.where("failed").drop("failed")).stored_rows:
         log.warning("%d weather requests failed; see table %s", failures, FAILED_REQUESTS)
@@ -102,7 +106,8 @@ def backfill_by_month(
             raise RunStopped(f"stopped while storing the reports of {month:%B %Y}")
 
     month_start, finished = F.trunc("report_date", "month"), warehouse.progress(MONTHLY_CURTAILMENT)
-    months = sorted(month for (month,) in reports.select(month_start).distinct().collect() if str(month) not in finished)
+    reported = reports.select(month_start).distinct().collect()
+    months = sorted(month for (month,) in reported if str(month) not in finished)
     for month in months:
         dates = DateRange(month, (month + timedelta(days=31)).replace(day=1) - timedelta(days=1))
         hours = hours_of(reports.where(dates.contains(F.col("report_date"))))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gridspill.defaults import TODAY
 from gridspill.functions.clock import utc_midnight
 from gridspill.functions.impact import DEFAULT_IMPACT, ImpactFactors
+from gridspill.models.evaluation import horizon_errors
 from gridspill.models.forecaster import (
     COMPACT_BOOSTING,
     FORECAST,
@@ -69,7 +70,9 @@ def curtailment_forecast_48h(
     return archive_forecast(warehouse, forecast, today)
 
 
-def model_forecast(warehouse: Warehouse, data: GridData, frame: DataFrame, today: date, boosting: Boosting) -> DataFrame:
+def model_forecast(
+    warehouse: Warehouse, data: GridData, frame: DataFrame, today: date, boosting: Boosting
+) -> DataFrame:
     """Score the coming hours with the saved and reloaded model, and check that every region has all 48."""
     outlook = prepare_serving(warehouse, data, frame, today, boosting)
     horizon = materialize(with_weather(outlook, data.regional_weather_forecast(today)))
@@ -104,6 +107,23 @@ def archive_forecast(warehouse: Warehouse, forecast: DataFrame, today: date) ->
     return warehouse.read(FORECAST_ARCHIVE, week).where(F.col("origin") == origin).drop("origin")
 
 
+def forecast_accuracy_48h(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    today: date = TODAY,
+    boosting: Boosting = COMPACT_BOOSTING,
+) -> DataFrame:
+    """Forecast from a past date as it would have been done then, and compare with what followed, by lead day.
+
+    The model's test error flatters it, as test rows carry observed weather, output and demand. This is the error that
+    a user of the forecast meets.
+    """
+    data = GridData(spark, data_dir).materialized()
+    forecast = model_forecast(Warehouse(spark, out_dir), data, materialize(data.training_frame()), today, boosting)
+    return horizon_errors(forecast, data.curtailment(), utc_midnight(today))
+
+
 def charge_action_card(
     spark: SparkSession,
     data_dir: str,

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridspill.functions.clock import utc_midnight
 from gridspill.operators.curtailment import hourly_curtailment
@@ -14,8 +15,9 @@ from gridspill.operators.weather import hourly_weather, representative_weather,
 from gridspill.plans.stored import CURTAILMENT, GENERATION_LOAD, WEATHER, read_hourly
 from gridspill.session import materialize, side_by_side
 from gridspill.sources.feeds import read_documents, read_feed
+from gridspill.sources.quarantine import without_good_bodies
 from gridspill.sources.warehouse import Warehouse
-from gridspill.sources.weather_payloads import judge_payloads
+from gridspill.sources.weather_payloads import ARCHIVE, judge_payloads
 
 
 @dataclass(frozen=True)
@@ -38,9 +40,9 @@ class GridData:
         return cls(warehouse.spark, data_dir, *tables)
 
     def materialized(self) -> "GridData":
-        """The same data with its three hourly tables computed once, for jobs that use them several times."""
-        tables = side_by_side(self.spark, materialize, [self.curtailment(), self.generation_load(), self.weather()])
-        return GridData(self.spark, self.data_dir, *tables)
+        """The same data with its two grid tables computed once, for jobs that use them several times."""
+        tables = side_by_side(self.spark, materialize, [self.curtailment(), self.generation_load()])
+        return GridData(self.spark, self.data_dir, *tables, self.stored_weather)
 
     def feed(self, name: str) -> DataFrame:
         return read_feed(self.spark, self.data_dir, name)
@@ -57,6 +59,10 @@ class GridData:
     def judged_payloads(self) -> DataFrame:
         return judge_payloads(read_documents(self.spark, self.data_dir, "weather_payloads", spread_by="payload_id"))
 
+    def judged_archive(self) -> DataFrame:
+        """The archive responses: the good ones as typed arrays, the bad ones with their body."""
+        return without_good_bodies(self.judged_payloads().where(F.col("endpoint") == ARCHIVE))
+
     def curtailment(self) -> DataFrame:
         if self.stored_curtailment is not None:
             return self.stored_curtailment
@@ -72,11 +78,17 @@ class GridData:
             return self.stored_weather
         return hourly_weather(self.judged_payloads())
 
+    def regional_weather(self) -> DataFrame:
+        """The weather of each region's representative point. Raw responses meet their region before they are hours."""
+        if self.stored_weather is not None:
+            return representative_weather(self.stored_weather, self.regions())
+        return hourly_weather(representative_weather(self.judged_payloads(), self.regions()), key="region")
+
     def aligned_hours(self) -> DataFrame:
-        return align_hours(self.curtailment(), self.generation_load(), self.weather(), self.regions())
+        return align_hours(self.curtailment(), self.generation_load(), self.regional_weather())
 
     def feature_frame(self) -> DataFrame:
-        return feature_frame(self.curtailment(), self.generation_load(), self.weather(), self.regions(), self.plants())
+        return feature_frame(self.curtailment(), self.generation_load(), self.regional_weather(), self.plants())
 
     def training_frame(self) -> DataFrame:
         return complete_rows(self.feature_frame())

@@ -26,7 +26,7 @@ def stored_hour_continuity(spark: SparkSession, out_dir: str) -> DataFrame:
 def table_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours that joining the three hourly tables would lose, and which tables do have them."""
     data = GridData(spark, data_dir)
-    return quality.unaligned_hours(data.curtailment(), data.generation_load(), data.weather(), data.regions())
+    return quality.unaligned_hours(data.curtailment(), data.generation_load(), data.regional_weather())
 
 
 def split_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ WITH fuel AS (
     FROM fuel_mix
     WHERE report_date BETWEEN DATE '2026-02-26' AND DATE '2026-03-28' AND interval_start IS NOT NULL
 ), demand AS (
-    SELECT region, date_trunc('hour', timezone('UTC', interval_start)) AS timestamp, avg(if(isnan(load_mw), NULL, load_mw)) AS mwh
+    SELECT region, date_trunc('hour', timezone('UTC', interval_start)) AS timestamp,
+           avg(if(isnan(load_mw), NULL, load_mw)) AS mwh
     FROM load_readings
     WHERE report_date BETWEEN DATE '2026-02-26' AND DATE '2026-03-28' AND interval_start IS NOT NULL
     GROUP BY 1, 2

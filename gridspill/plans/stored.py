@@ -34,5 +34,5 @@ def store_hourly(warehouse: Warehouse, table: str, rows: DataFrame, mode: str =
 
 
 def in_series_order(table: str, rows: DataFrame) -> DataFrame:
-    """The rows of an hourly table series by series, each in ascending time."""
-    return rows.orderBy(SERIES_KEY[table], "timestamp")
+    """An hourly table series by series, each in ascending time. A total order would cost a sampling pass."""
+    return rows.repartition(SERIES_KEY[table]).sortWithinPartitions(SERIES_KEY[table], "timestamp")

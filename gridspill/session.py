@@ -29,6 +29,7 @@ def build_session(app_name: str = "gridspill", local_cores: int | None = None, *
             .config("spark.ui.showConsoleProgress", "false")
             .config("spark.sql.shuffle.partitions", local_cores)
             .config("spark.sql.files.openCostInBytes", "256k")
+            .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         )
     return builder.config(map=conf).getOrCreate()
 

@@ -1,5 +1,7 @@
 """Portable CSV copies of a table that read back unchanged."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -27,4 +29,5 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read what ``write_csv`` wrote. A wrong header or a malformed line fails the read."""
     reader = spark.read.schema(schema).options(**_DIALECT)
-    return reader.csv(folder, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    # A bare empty field is always null. Unless nullValue is some text that never occurs, a quoted one is too.
+    return reader.csv(folder, multiLine=True, enforceSchema=False, mode="FAILFAST", nullValue=uuid.uuid4().hex)

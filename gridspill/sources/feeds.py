@@ -14,7 +14,7 @@ _SMALL_FEED_BYTES_PER_CORE = 8 * 1024 * 1024
 
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A whole feed with its declared schema."""
-    return spark.read.schema(FEED_SCHEMAS[name]).parquet(_feed_path(data_dir, name))
+    return spark.read.schema(FEED_SCHEMAS[name]).parquet(feed_path(data_dir, name))
 
 
 def read_reports(spark: SparkSession, data_dir: str, name: str, days: DateRange = ALL_DATES) -> DataFrame:
@@ -22,12 +22,17 @@ def read_reports(spark: SparkSession, data_dir: str, name: str, days: DateRange
     return read_feed(spark, data_dir, name).where(days.contains(F.col("report_date")))
 
 
+def required_reports(spark: SparkSession, data_dir: str, name: str, days: DateRange = ALL_DATES) -> DataFrame:
+    """Like ``read_reports``, but the range must hold at least one report."""
+    return require_rows(read_reports(spark, data_dir, name, days), name, days)
+
+
 def read_documents(spark: SparkSession, data_dir: str, name: str, spread_by: str) -> DataFrame:
     """A feed whose rows are whole documents, so that parsing costs far more than scanning.
 
     A large feed is parsed where it is scanned. A small one is first dealt out over the cores by ``spread_by``.
     """
-    feed, path = read_feed(spark, data_dir, name), _feed_path(data_dir, name)
+    feed, path = read_feed(spark, data_dir, name), feed_path(data_dir, name)
     cores = spark.sparkContext.defaultParallelism
     if FileSystem(spark, path).size(path) < cores * _SMALL_FEED_BYTES_PER_CORE:
         return feed.repartition(cores, spread_by)
@@ -46,5 +51,6 @@ def as_single_region(rows: DataFrame, region: str) -> DataFrame:
     return rows.withColumn("region", F.lit(region))
 
 
-def _feed_path(data_dir: str, name: str) -> str:
+def feed_path(data_dir: str, name: str) -> str:
+    """Where a feed lies."""
     return f"{data_dir}/{name}.parquet"
