@@ -1,7 +1,9 @@
 """Compare the rows of a DataFrame with expected rows, or with what DuckDB makes of a SQL statement."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -42,6 +44,12 @@ def sql_rows(sql: str, data_dir: str) -> list[tuple]:
         return [tuple(map(_plain, row)) for row in database.sql(sql).fetchall()]
 
 
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def feed_views(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view on every raw feed."""
     database = duckdb.connect()
