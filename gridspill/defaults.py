@@ -2,6 +2,8 @@
 
 from datetime import date
 
+from gridspill.functions.dates import DateRange
+
 # The clock on which report days, calendar features and advice are read.
 LOCAL_ZONE = "America/Los_Angeles"
 
@@ -9,6 +11,10 @@ LOCAL_ZONE = "America/Los_Angeles"
 # the command line passes the real date.
 TODAY = date(2026, 3, 29)
 
+# The dates for which capacity is listed, and those for which a download of every daily report is expected.
+CAPACITY_DATES = DateRange(date(2025, 10, 15), date(2026, 3, 31))
+DOWNLOAD_DATES = DateRange(date(2026, 3, 6), date(2026, 3, 10))
+
 # A forecast covers two whole UTC days from 00:00 UTC on the business date.
 HORIZON_HOURS = 48
 

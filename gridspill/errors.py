@@ -25,5 +25,9 @@ class ConcurrentWriteError(RuntimeError):
     """Another job published the table while this one was writing it."""
 
 
+class LostCheckpointError(RuntimeError):
+    """A stream's checkpoint is behind its table, so there is no telling which files have been counted."""
+
+
 class RunStopped(RuntimeError):
     """A restartable job was asked to stop. What it finished is kept, and the next run carries on from there."""

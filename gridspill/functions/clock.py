@@ -110,12 +110,12 @@ def format_local(instant: Column | str, pattern: str, zone: str = LOCAL_ZONE) ->
 
 def parse_utc_minute(text: Column) -> Column:
     """Read ``2026-03-29T00:00`` as UTC; null for any other shape or an impossible time."""
-    return F.when(text.rlike(rf"\A{_DATE}T\d\d:\d\d\z"), F.timestamp_seconds(_clock_seconds(text)))
+    return F.when(text.rlike(rf"\A{_DATE}T\d\d:\d\d\z"), F.timestamp_seconds(clock_seconds(text)))
 
 
 def parse_offset_time(text: Column) -> Column:
     """Read ``2026-03-08 03:00:00-07:00`` by its own offset; null for any other shape or an impossible time."""
-    seconds = _clock_seconds(F.substring(text, 1, 19)) - _offset_seconds(F.substring(text, 20, 6))
+    seconds = clock_seconds(F.substring(text, 1, 19)) - _offset_seconds(F.substring(text, 20, 6))
     return F.when(text.rlike(rf"\A{_DATE} \d\d:\d\d:\d\d{_OFFSET}\z"), F.timestamp_seconds(seconds))
 
 
@@ -124,10 +124,10 @@ def parse_iso_time(text: Column) -> Column:
     shape = rf"\A({_DATE}T\d\d:\d\d(?::\d\d)?)(?:Z|({_OFFSET}))?\z"
     offset = F.regexp_extract(text, shape, 2)
     shift = F.when(offset != "", _offset_seconds(offset)).otherwise(0)
-    return F.when(text.rlike(shape), F.timestamp_seconds(_clock_seconds(F.regexp_extract(text, shape, 1)) - shift))
+    return F.when(text.rlike(shape), F.timestamp_seconds(clock_seconds(F.regexp_extract(text, shape, 1)) - shift))
 
 
-def _clock_seconds(text: Column) -> Column:
+def clock_seconds(text: Column) -> Column:
     """Seconds from the epoch to a zoneless date and time; null if there is no such time."""
     return (text.try_cast("timestamp_ntz") - F.lit("1970-01-01").cast("timestamp_ntz")).cast("long")
 

@@ -13,7 +13,9 @@ from gridspill.sources.schemas import CURTAILMENT_MEASURES
 
 def split_by_cause(reports: DataFrame, keys: Sequence[str] = REGION) -> DataFrame:
     """Each report row in the columns of the hourly table. A row of unknown reason counts in the total only."""
-    amount, cause = known("curtailment_mwh"), reported_cause()
+    amount = known("curtailment_mwh")
+    # Most rows report 0, and need not have their reason read.
+    cause = F.when(amount != 0, reported_cause())
     return reports.select(
         *keys,
         F.col("interval_start").alias("timestamp"),

@@ -12,6 +12,7 @@ from gridspill.errors import SchemaMismatchError
 from gridspill.functions.calendar import CALENDAR_FEATURES, calendar_columns
 from gridspill.functions.clock import MICROS_PER_HOUR, from_micros
 from gridspill.operators.capacity import with_capacity
+from gridspill.operators.timeseries import join_hours
 from gridspill.sources.schemas import WEATHER_MEASURES
 
 HOUR = ["region", "timestamp"]
@@ -29,7 +30,7 @@ ROLLING_HOURS = 168
 
 def align_hours(curtailment: DataFrame, generation_load: DataFrame, regional_weather: DataFrame) -> DataFrame:
     """The instants at which a region has a row in all three hourly tables, with the columns of all three."""
-    return curtailment.join(generation_load, HOUR).join(regional_weather, HOUR)
+    return join_hours(join_hours(curtailment, generation_load), regional_weather)
 
 
 def with_calendar(hours: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:

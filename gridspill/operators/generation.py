@@ -49,6 +49,7 @@ def add_reading_sums(sums: DataFrame, keys: Sequence[str] = REGION) -> DataFrame
 
 def generation_load_from_sums(sums: DataFrame, keys: Sequence[str] = REGION) -> DataFrame:
     """The hourly generation and demand table that ``reading_sums`` stand for."""
-    hours = fill_missing_hours(sums, keys, spans=[F.col("fuel_rows") > 0, F.col("load_rows") > 0])
     means = [F.try_divide(f"{power}_sum", f"{power}_count").alias(energy) for energy, power in _POWER.items()]
-    return hours.select(*keys, "timestamp", *means)
+    hours = sums.select(*keys, "timestamp", *means, "fuel_rows", "load_rows")
+    filled = fill_missing_hours(hours, keys, spans=[F.col("fuel_rows") > 0, F.col("load_rows") > 0])
+    return filled.drop("fuel_rows", "load_rows")

@@ -11,7 +11,7 @@ from gridspill.functions.measures import known
 from gridspill.operators.capacity import with_capacity
 from gridspill.operators.features import BASELINE, HOUR, LAG_HOURS, ROLLING_HOURS, with_calendar
 from gridspill.operators.selection import latest_by
-from gridspill.operators.timeseries import fill_from_same_hour
+from gridspill.operators.timeseries import fill_from_same_hour, join_hours
 from gridspill.sources.schemas import GENERATION_LOAD_MEASURES, WEATHER_MEASURES
 
 
@@ -75,7 +75,7 @@ def grid_outlook(
     for the first day only.
     """
     demand = demand_forecast(load_forecasts, origin).drop("published_at")
-    hours = naive_forecast(curtailment, origin).join(demand, HOUR, "left")
+    hours = join_hours(naive_forecast(curtailment, origin), demand, "left")
     hours = fill_from_same_hour(hours, generation_load, GENERATION_LOAD_MEASURES, origin)
     lag = F.when(within_hours(F.col("timestamp"), origin, LAG_HOURS), F.col("baseline_mwh"))
     return with_calendar(with_capacity(hours, plants, zone), zone).withColumn(BASELINE, lag)
@@ -86,7 +86,7 @@ def with_weather(outlook: DataFrame, weather: DataFrame, key: str = "region") ->
     forecast = weather.select(key, "timestamp", F.struct(*WEATHER_MEASURES).alias("weather"))
     values = {name: F.col("weather")[name] for name in WEATHER_MEASURES}
     values |= {name: F.coalesce(values[name], name) for name in WEATHER_MEASURES if name in outlook.columns}
-    return outlook.join(forecast, [key, "timestamp"], "left").withColumns(values).drop("weather")
+    return join_hours(outlook, forecast, "left", [key]).withColumns(values).drop("weather")
 
 
 def require_whole_horizon(forecast: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from gridspill.operators.capacity import runs_on
 from gridspill.operators.curtailment import with_grid
 from gridspill.operators.selection import rank_per_key, top_per_key
 from gridspill.operators.spatial import with_cluster
+from gridspill.operators.timeseries import join_hours
 from gridspill.session import materialize
 
 # Quantiles are off by at most 1 / 2000 of a region's rows.
@@ -103,8 +104,7 @@ def compare_zones(curtailment: DataFrame, regions: DataFrame) -> DataFrame:
     a, b = F.col("a.zone"), F.col("b.zone")
     both_curtailed = (a["mwh"] > 0) & (b["mwh"] > 0)
     return (
-        hours.alias("a")
-        .join(hours.alias("b"), ["grid", "timestamp"])
+        join_hours(hours.alias("a"), hours.alias("b"), keys=["grid"])
         .where(a["region"] < b["region"])
         .groupBy("grid", a["region"].alias("region_a"), b["region"].alias("region_b"))
         .agg(

@@ -55,6 +55,15 @@ def fill_missing_hours(hourly: DataFrame, keys: Sequence[str] = REGION, spans: S
     )
 
 
+def join_hours(left: DataFrame, right: DataFrame, how: str = "inner", keys: Sequence[str] = REGION) -> DataFrame:
+    """Join two series on key and instant, never by broadcast.
+
+    Spark estimates sizes from compressed bytes and does not know how many hours a response or a gap turns into, so left
+    alone it would take millions of hours for a small table.
+    """
+    return left.join(right.hint("merge"), [*keys, "timestamp"], how)
+
+
 def as_of_join(rows: DataFrame, steps: DataFrame, keys: Sequence[str], on: str) -> DataFrame:
     """Add to each row the columns of its key's last step at or before ``on``; nulls if there is none yet.
 
@@ -95,7 +104,7 @@ def fill_from_same_hour(
         .groupBy(*keys, hour_of_day.alias("utc_hour"))
         .agg(F.struct(*latest).alias("latest"))
     )
-    joined = coming.withColumn("utc_hour", hour_of_day).join(typical, [*keys, "utc_hour"], "left")
+    joined = coming.withColumn("utc_hour", hour_of_day).join(typical.hint("merge"), [*keys, "utc_hour"], "left")
     fills = {name: F.col("latest")[name] for name in measures}
     fills |= {name: F.coalesce(name, fills[name]) for name in measures if name in coming.columns}
     return joined.withColumns(fills).drop("utc_hour", "latest")

@@ -13,6 +13,7 @@ from gridspill.functions.measures import known, total
 from gridspill.operators.capacity import with_running_capacity
 from gridspill.operators.selection import latest_by
 from gridspill.operators.spatial import nearest_site
+from gridspill.operators.timeseries import join_hours
 from gridspill.sources.quarantine import OK
 from gridspill.sources.schemas import WEATHER_MEASURES
 from gridspill.sources.weather_payloads import ARCHIVE, FORECAST, payload_readings
@@ -113,8 +114,7 @@ def forecast_skill(judged: DataFrame, weather: DataFrame, points: DataFrame) ->
     forecasts = forecast_readings(newest_forecasts(judged), "point_id", "start_date").withColumn("lead_day", lead_day)
     observed = weather.select("point_id", "timestamp", F.struct(*WEATHER_MEASURES).alias("observed"))
     errors = (
-        forecasts.where(F.col("lead_day").between(1, HORIZON_HOURS // 24))
-        .join(observed, ["point_id", "timestamp"])
+        join_hours(forecasts.where(F.col("lead_day").between(1, HORIZON_HOURS // 24)), observed, keys=["point_id"])
         .join(points.select("point_id", "region"), "point_id")
         .withColumns({name: F.col(name) - F.col("observed")[name] for name in WEATHER_MEASURES})
         .unpivot(["region", "lead_day"], list(WEATHER_MEASURES), "variable", "error")

@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridspill.defaults import TODAY
 from gridspill.functions.clock import utc_midnight
@@ -23,9 +24,11 @@ def forecast_hour_causes(spark: SparkSession, data_dir: str, today: date = TODAY
 
 def root_cause_lookup(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Answer the log of requests for the cause of a past or coming hour, however its time was spelt."""
-    requests = GridData(spark, data_dir).feed("cause_requests")
-    past, coming = root_cause_tags(spark, data_dir), forecast_hour_causes(spark, data_dir, today)
-    return answer_requests(requests, past, coming, utc_midnight(today))
+    data, origin = GridData(spark, data_dir), utc_midnight(today)
+    # Both kinds of tag read exactly these rows, so Spark scans and sums the reports once for the two.
+    history = data.curtailment().where(F.col("region").isNotNull() & (F.col("timestamp") < F.lit(origin)))
+    past, coming = tag_hours(history, data.feed("cause_notices")), tag_coming_hours(history, origin)
+    return answer_requests(data.feed("cause_requests"), past, coming, origin)
 
 
 def curtailment_events(spark: SparkSession, data_dir: str, threshold_mwh: float = 0.0) -> DataFrame:

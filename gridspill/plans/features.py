@@ -1,11 +1,9 @@
 """The tables that models learn from, and the steps that lead to them."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridspill.defaults import TEST_SPAN_HOURS
+from gridspill.defaults import CAPACITY_DATES, TEST_SPAN_HOURS
 from gridspill.functions.dates import DateRange
 from gridspill.operators.capacity import daily_capacity, with_capacity
 from gridspill.operators.features import (
@@ -22,8 +20,6 @@ from gridspill.operators.weather import average_weather, weather_at_plants
 from gridspill.plans.grid_data import GridData
 from gridspill.session import materialize
 
-CAPACITY_DATES = DateRange(date(2025, 10, 15), date(2026, 3, 31))
-
 
 def aligned_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curtailment, generation, demand and weather in one row, for every hour at which a region has all of them."""

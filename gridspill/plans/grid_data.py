@@ -57,7 +57,7 @@ class GridData:
         return self.feed("plants")
 
     def judged_payloads(self) -> DataFrame:
-        return judge_payloads(read_documents(self.spark, self.data_dir, "weather_payloads", spread_by="payload_id"))
+        return judge_payloads(read_documents(self.spark, self.data_dir, "weather_payloads"))
 
     def judged_archive(self) -> DataFrame:
         """The archive responses: the good ones as typed arrays, the bad ones with their body."""

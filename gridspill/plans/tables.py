@@ -1,6 +1,7 @@
 """Jobs on stored tables: write modes, ordered reads and exports."""
 
 import logging
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,7 +47,8 @@ def table_write_modes(spark: SparkSession, data_dir: str, out_dir: str | None =
     data = GridData(spark, data_dir)
     curtailment = materialize(data.curtailment())
     writes = [(mode, curtailment) for mode in ("append", "append", "replace", "replace", "upsert")]
-    return apply_writes(Warehouse(spark, out_dir), "write_check", [*writes, ("replace", data.generation_load())])
+    writes.append(("replace", data.generation_load()))
+    return apply_writes(Warehouse(spark, out_dir), f"write_check_{uuid.uuid4().hex}", writes)
 
 
 def read_in_time_order(warehouse: Warehouse, table: str) -> DataFrame:

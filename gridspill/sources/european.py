@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridspill.functions.causes import OVERSUPPLY_REASON, TRANSMISSION_REASON
-from gridspill.functions.clock import epoch_hour, hour_start, hours_between, parse_utc_minute, plus_hours
+from gridspill.functions.clock import clock_seconds, epoch_hour, hour_start, hours_between, plus_hours
 from gridspill.functions.measures import known, parse_decimal
 from gridspill.operators.selection import latest_by
+from gridspill.sources.quarantine import OK, evaluated_once
 
 GENERATION_SCHEMA = (
     "area string, period_start timestamp, production_type string, output_mw double, updated_at timestamp"
@@ -58,21 +59,17 @@ def as_load_readings(load: DataFrame) -> DataFrame:
 
 def judge_redispatch(measures: DataFrame) -> DataFrame:
     """Add each measure's ``start``, ``end`` and ``energy``, and a ``status``: ``bad_time``, ``bad_value`` or ``ok``."""
-    parsed = measures.withColumns(
-        {
-            "start": _instant("begins", "begins_zone"),
-            "end": _instant("ends", "ends_zone"),
-            "energy": _number("energy_mwh"),
-        }
-    )
-    timed = F.when(F.col("energy").isNull(), "bad_value").otherwise("ok")
+    parsed = evaluated_once(measures, "start", _instant("begins", "begins_zone"))
+    parsed = evaluated_once(parsed, "end", _instant("ends", "ends_zone"))
+    parsed = evaluated_once(parsed, "energy", _number("energy_mwh"))
+    timed = F.when(F.col("energy").isNull(), "bad_value").otherwise(OK)
     return parsed.withColumn("status", F.when(F.col("start") < F.col("end"), timed).otherwise("bad_time"))
 
 
 def as_curtailment_reports(judged: DataFrame) -> DataFrame:
     """One report row per curtailing measure and hour that it touches, its energy shared out by elapsed time."""
     curtailing = judged.where(
-        (F.col("status") == "ok") & (F.col("direction") == TURNED_DOWN) & (F.col("energy_source") == RENEWABLE)
+        (F.col("status") == OK) & (F.col("direction") == TURNED_DOWN) & (F.col("energy_source") == RENEWABLE)
     )
     hours = curtailing.withColumn("hour", F.explode(F.sequence(epoch_hour("start"), epoch_hour("end"))))
     opens = hour_start(F.col("hour"))
@@ -90,9 +87,11 @@ def as_curtailment_reports(judged: DataFrame) -> DataFrame:
 
 def _instant(clock_time: str, zone: str) -> Column:
     """Read ``29.03.2026 14:15`` in the named zone; null if either is unknown."""
-    iso = F.regexp_replace(clock_time, r"\A(\d\d)\.(\d\d)\.(\d{4}) ", "$3-$2-$1T")
+    text = F.col(clock_time)
+    iso = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), F.concat(text.substr(1, 2), text.substr(11, 6)))
     offsets = F.map_from_arrays(F.lit(list(_ZONE_HOURS)), F.lit(list(_ZONE_HOURS.values())))
-    return plus_hours(parse_utc_minute(iso), -F.try_element_at(offsets, zone))
+    instant = plus_hours(F.timestamp_seconds(clock_seconds(iso)), -F.try_element_at(offsets, zone))
+    return F.when(text.rlike(r"\A\d\d\.\d\d\.\d{4} \d\d:\d\d\z"), instant)
 
 
 def _number(text: str) -> Column:

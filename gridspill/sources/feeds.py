@@ -8,8 +8,8 @@ from gridspill.functions.dates import ALL_DATES, DateRange
 from gridspill.sources.filesystem import FileSystem
 from gridspill.sources.schemas import FEED_SCHEMAS
 
-# A feed with fewer bytes per core than this may have too few row groups to keep every core busy.
-_SMALL_FEED_BYTES_PER_CORE = 8 * 1024 * 1024
+# A Parquet row group is read by one task, and is usually at most this large.
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,15 +27,15 @@ def required_reports(spark: SparkSession, data_dir: str, name: str, days: DateRa
     return require_rows(read_reports(spark, data_dir, name, days), name, days)
 
 
-def read_documents(spark: SparkSession, data_dir: str, name: str, spread_by: str) -> DataFrame:
+def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A feed whose rows are whole documents, so that parsing costs far more than scanning.
 
-    A large feed is parsed where it is scanned. A small one is first dealt out over the cores by ``spread_by``.
+    A large feed is parsed where it is scanned. One with too few row groups to keep every core busy is dealt out first.
     """
     feed, path = read_feed(spark, data_dir, name), feed_path(data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    if FileSystem(spark, path).size(path) < cores * _SMALL_FEED_BYTES_PER_CORE:
-        return feed.repartition(cores, spread_by)
+    if FileSystem(spark, path).size(path) < cores * _ROW_GROUP_BYTES:
+        return feed.repartition(cores)
     return feed
 
 

@@ -17,10 +17,10 @@ class FileSystem:
         """Bytes in a file, or in all files under a folder."""
         return self._files.getContentSummary(self._path(path)).getLength()
 
-    def count(self, pattern: str) -> int:
-        """The number of paths that match a glob pattern."""
+    def last_match(self, pattern: str) -> str | None:
+        """The name of the last path, in sorted order, that matches a glob pattern."""
         matches = self._files.globStatus(self._path(pattern))
-        return 0 if matches is None else len(matches)
+        return matches[-1].getPath().getName() if matches else None
 
     def names(self, folder: str) -> list[str]:
         """The sorted names of a folder's children."""

@@ -109,8 +109,9 @@ class Warehouse:
         before = self.read(name).count() if mode == "append" and self.exists(name) else 0
         store = self.append if mode == "append" else self.replace
         stored = store(name, rows, week).count()
-        log.info("table %s: %d rows written, %d rows now stored", name, stored - before, stored)
-        return WriteReceipt(stored - before, stored)
+        receipt = WriteReceipt(written_rows=stored - before, stored_rows=stored)
+        log.info("table %s: %d rows written, %d rows now stored", name, *receipt)
+        return receipt
 
     def replace(
         self, name: str, rows: DataFrame, week: Column | None = None, progress: Progress | None = None
@@ -152,11 +153,11 @@ class Warehouse:
             raise ValueError(f"rows for table '{name}' lie in weeks that are not being replaced: {strays}")
         self._publish(name, replace(pointer, folders=kept | written), progress)
 
-    def save(self, name: str, write_to: Callable[[str], None], progress: Progress | None = None) -> str:
+    def save(self, name: str, write_to: Callable[[str], None]) -> str:
         """Publish what ``write_to`` puts in a new folder (a model, an export) in place of the earlier one."""
         version = self._pointer(name).version
         folder = self._fill_new_folder(name, write_to)
-        self._publish(name, _Pointer(version, folders={_UNPARTITIONED: [folder]}), progress)
+        self._publish(name, _Pointer(version, folders={_UNPARTITIONED: [folder]}))
         return self._path(name, folder)
 
     def save_json(self, name: str, rows: DataFrame) -> DataFrame:
@@ -216,11 +217,11 @@ class Warehouse:
             raise
         return folder
 
-    def _publish(self, name: str, pointer: _Pointer, progress: Progress | None) -> None:
+    def _publish(self, name: str, pointer: _Pointer, progress: Progress | None = None) -> None:
         pointer = replace(pointer, version=pointer.version + 1, progress={**pointer.progress, **(progress or {})})
         draft = self._path(name, f"pointers/_{uuid.uuid4().hex}.draft")
         self._files.write_text(draft, json.dumps(asdict(pointer)))
-        if not self._files.rename_if_absent(draft, self._pointer_path(name, pointer.version)):
+        if not self._files.rename_if_absent(draft, self._path(name, f"pointers/{pointer.version:08d}.json")):
             raise ConcurrentWriteError(f"another job has published version {pointer.version} of '{name}'")
 
     def _scan(self, name: str, schema: str, folders: Iterable[list[str]]) -> DataFrame:
@@ -228,10 +229,10 @@ class Warehouse:
         return self.spark.read.schema(_parse_schema(schema)).parquet(*paths)
 
     def _pointer(self, name: str) -> _Pointer:
-        version = self._files.count(self._path(name, "pointers/*.json"))
-        if version == 0:
+        newest = self._files.last_match(self._path(name, "pointers/*.json"))
+        if newest is None:
             return _Pointer()
-        return _Pointer(**json.loads(self._files.read_text(self._pointer_path(name, version))))
+        return _Pointer(**json.loads(self._files.read_text(self._path(name, f"pointers/{newest}"))))
 
     def _published(self, name: str) -> _Pointer:
         pointer = self._pointer(name)
@@ -249,9 +250,6 @@ class Warehouse:
         children = self._files.names(self._path(name, folder))
         return [f"{folder}/{child}" for child in children if child.startswith(prefix)]
 
-    def _pointer_path(self, name: str, version: int) -> str:
-        return self._path(name, f"pointers/{version:08d}.json")
-
     def _path(self, name: str, relative: str) -> str:
         return f"{self.root}/{name}/{relative}"
 
