@@ -21,7 +21,11 @@ Result = TypeVar("Result")
 
 def build_session(app_name: str = "gridspill", local_cores: int | None = None, **conf: str) -> SparkSession:
     """Return a session. On a cluster leave ``local_cores`` out and let ``spark-submit`` size the job."""
-    builder = SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC")
+    builder = (
+        SparkSession.builder.appName(app_name)
+        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    )
     if local_cores is not None:
         builder = (
             builder.master(f"local[{local_cores}]")
