@@ -10,7 +10,7 @@ from types import NoneType
 from typing import Any, get_args, get_origin
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gridspill.defaults import LOCAL_ZONE
 from gridspill.plans import (
@@ -28,7 +28,9 @@ from gridspill.plans import (
     tables,
     training,
 )
+from gridspill.plans.grid_data import GridData, Source
 from gridspill.session import build_session
+from gridspill.sources.warehouse import Warehouse
 from gridspill.streaming import jobs as streams
 
 Job = Callable[..., DataFrame]
@@ -76,7 +78,10 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, parents=[shared], help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
         for parameter in _parameters(job):
-            if is_dataclass(parameter.default):
+            if parameter.annotation == Source:
+                command.add_argument("--data-dir", required=True)
+                command.add_argument("--tables-dir", help="a warehouse whose hourly tables to use instead of raw feeds")
+            elif is_dataclass(parameter.default):
                 for field in fields(parameter.default):
                     _add_option(command, field.name, field.type, getattr(parameter.default, field.name))
             else:
@@ -84,11 +89,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def job_arguments(options: argparse.Namespace) -> dict[str, Any]:
+def job_arguments(spark: SparkSession, options: argparse.Namespace) -> dict[str, Any]:
     """The keyword arguments for the chosen job."""
     given = vars(options)
 
     def value(parameter: inspect.Parameter) -> Any:
+        if parameter.annotation == Source:
+            if options.tables_dir is None:
+                return options.data_dir
+            return GridData.with_stored_tables(Warehouse(spark, options.tables_dir), options.data_dir)
         if is_dataclass(parameter.default):
             return replace(parameter.default, **{field.name: given[field.name] for field in fields(parameter.default)})
         return given[parameter.name]
@@ -100,7 +109,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gridspill").setLevel(logging.INFO)
-    result = options.job(build_session(options.job.__name__, options.local), **job_arguments(options))
+    spark = build_session(options.job.__name__, options.local)
+    result = options.job(spark, **job_arguments(spark, options))
     if options.result is None:
         result.show(truncate=False)
     else:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridspill.functions.measures import mean_absolute_error
-from gridspill.models.forecaster import FORECAST
+from gridspill.models.forecaster import FORECAST_MWH
 from gridspill.operators.features import BASELINE, FEATURES, TARGET, require_features
 
 # Two weeks of hours. A region with fewer training rows gets no model of its own.
@@ -97,9 +97,9 @@ def fit_regional_forecasters(training: DataFrame, fewest_rows: int = FEWEST_TRAI
 
 def score_by_region(models: DataFrame, frame: DataFrame) -> DataFrame:
     """Add ``forecast_mwh``, clipped at 0; null in a region without a model."""
-    forecast = F.col(FORECAST)
-    scored = apply_ridge(require_features(frame), models, _features(), FORECAST)
-    return scored.withColumn(FORECAST, F.when(forecast < 0, 0.0).otherwise(forecast))
+    forecast = F.col(FORECAST_MWH)
+    scored = apply_ridge(require_features(frame), models, _features(), FORECAST_MWH)
+    return scored.withColumn(FORECAST_MWH, F.when(forecast < 0, 0.0).otherwise(forecast))
 
 
 def compare_regional_forecasters(models: DataFrame, training: DataFrame, test: DataFrame) -> DataFrame:
@@ -110,7 +110,7 @@ def compare_regional_forecasters(models: DataFrame, training: DataFrame, test: D
         .agg(
             F.count("*").alias("test_rows"),
             mean_absolute_error(TARGET, BASELINE).alias("baseline_mae"),
-            mean_absolute_error(TARGET, FORECAST).alias("model_mae"),
+            mean_absolute_error(TARGET, FORECAST_MWH).alias("model_mae"),
         )
     )
     return (

@@ -12,11 +12,9 @@ from gridspill.errors import SchemaMismatchError
 from gridspill.functions.calendar import CALENDAR_FEATURES, calendar_columns
 from gridspill.functions.clock import MICROS_PER_HOUR, from_micros
 from gridspill.operators.capacity import with_capacity
-from gridspill.operators.timeseries import join_hours
+from gridspill.operators.timeseries import REGION_HOUR, join_hours
 from gridspill.sources.schemas import WEATHER_MEASURES
 
-HOUR = ["region", "timestamp"]
-
 BASELINE = "curtailed_lag_24h"
 GRID_FEATURES = ("demand_mwh", "capacity_mwh", "solar_mwh", "wind_mwh")
 LAG_FEATURES = (BASELINE, "curtailed_roll_7d")
@@ -72,7 +70,7 @@ def feature_frame(
     The lags are taken first, so that they also see the hours that the join drops. Capacity shares their shuffle.
     """
     hours = align_hours(with_lags(with_capacity(curtailment, plants, zone)), generation_load, regional_weather)
-    return with_calendar(hours, zone).select(*HOUR, *FEATURES, F.col("total_curtailed_mwh").alias(TARGET))
+    return with_calendar(hours, zone).select(*REGION_HOUR, *FEATURES, F.col("total_curtailed_mwh").alias(TARGET))
 
 
 def complete_rows(frame: DataFrame) -> DataFrame:

@@ -9,9 +9,9 @@ from gridspill.defaults import HORIZON_HOURS, LOCAL_ZONE
 from gridspill.functions.clock import hours_from, is_whole_hour, utc_hour_of_day, within_hours
 from gridspill.functions.measures import known
 from gridspill.operators.capacity import with_capacity
-from gridspill.operators.features import BASELINE, HOUR, LAG_HOURS, ROLLING_HOURS, with_calendar
+from gridspill.operators.features import BASELINE, LAG_HOURS, ROLLING_HOURS, with_calendar
 from gridspill.operators.selection import latest_by
-from gridspill.operators.timeseries import fill_from_same_hour, join_hours
+from gridspill.operators.timeseries import REGION_HOUR, fill_from_same_hour, join_hours
 from gridspill.sources.schemas import GENERATION_LOAD_MEASURES, WEATHER_MEASURES
 
 
@@ -47,7 +47,7 @@ def naive_forecast(curtailment: DataFrame, origin: datetime) -> DataFrame:
         F.try_divide(F.sum("recent_mwh"), F.sum("recent_rows")).alias("curtailed_roll_7d"),
     )
     baseline = F.coalesce(F.try_element_at("last_day", utc_hour_of_day(instant)), "mean")
-    return with_coming_hours(profiles, origin).select(*HOUR, baseline.alias("baseline_mwh"), "curtailed_roll_7d")
+    return with_coming_hours(profiles, origin).select(*REGION_HOUR, baseline.alias("baseline_mwh"), "curtailed_roll_7d")
 
 
 def demand_forecast(load_forecasts: DataFrame, origin: datetime) -> DataFrame:
@@ -58,7 +58,8 @@ def demand_forecast(load_forecasts: DataFrame, origin: datetime) -> DataFrame:
         & known("load_forecast_mw").isNotNull()
     )
     issues = usable.withColumnsRenamed({"interval_start": "timestamp", "load_forecast_mw": "demand_mwh"})
-    return latest_by(issues.select(*HOUR, "published_at", "demand_mwh"), HOUR, ["published_at", "demand_mwh"])
+    precedence = ["published_at", "demand_mwh"]
+    return latest_by(issues.select(*REGION_HOUR, *precedence), REGION_HOUR, precedence)
 
 
 def grid_outlook(

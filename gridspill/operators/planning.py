@@ -12,7 +12,7 @@ from gridspill.functions.geo import has_coordinates
 from gridspill.functions.measures import comparable, correlation, fraction, known, total, totals
 from gridspill.operators.capacity import runs_on
 from gridspill.operators.curtailment import with_grid
-from gridspill.operators.selection import rank_per_key, top_per_key
+from gridspill.operators.selection import rank_per_key, top_per_key, with_key_totals
 from gridspill.operators.spatial import with_cluster
 from gridspill.operators.timeseries import join_hours
 from gridspill.session import materialize
@@ -36,8 +36,7 @@ def rank_bottlenecks(curtailment: DataFrame, regions: DataFrame, zone: str = LOC
     )
     worst_first = [comparable("transmission_mwh").desc(), "region"]
     ranked = rank_per_key(with_grid(regional, regions), ["grid"], worst_first, "grid_rank")
-    grids = ranked.groupBy("grid").agg(F.sum("transmission_mwh").alias("grid_mwh"))
-    return ranked.join(grids, "grid").select(
+    return with_key_totals(ranked, ["grid"], "region", F.sum, grid_mwh="transmission_mwh").select(
         "grid", *regional.columns, F.try_divide("transmission_mwh", "grid_mwh").alias("grid_share"), "grid_rank"
     )
 
@@ -125,13 +124,10 @@ def find_pockets(reports: DataFrame, plants: DataFrame, link_km: float = 10.0) -
         .where(F.col("transmission_mwh") > 0)
     )
     placed = plants.where(has_coordinates()).select("plant_id", "region", "latitude", "longitude")
-    members = with_cluster(materialize(placed.join(congestion, "plant_id")), "plant_id", link_km)
-    pockets = members.groupBy("cluster").agg(
-        F.count("*").alias("pocket_plants"), F.sum("transmission_mwh").alias("pocket_mwh")
-    )
-    return members.join(pockets, "cluster").select(
-        "plant_id", "region", "transmission_mwh", F.col("cluster").alias("pocket_id"), "pocket_plants", "pocket_mwh"
-    )
+    clustered = with_cluster(materialize(placed.join(congestion, "plant_id")), "plant_id", link_km)
+    members = clustered.select("plant_id", "region", "transmission_mwh", F.col("cluster").alias("pocket_id"))
+    sizes = {"pocket_plants": F.lit(1), "pocket_mwh": "transmission_mwh"}
+    return with_key_totals(materialize(members), ["pocket_id"], "plant_id", F.sum, **sizes)
 
 
 def power_quantiles(reports: DataFrame) -> DataFrame:
@@ -152,18 +148,17 @@ def power_quantiles(reports: DataFrame) -> DataFrame:
 def count_curtailed_plants(reports: DataFrame, regions: DataFrame) -> DataFrame:
     """Per grid and report date, the estimated number of different plants curtailed that day and in the week to it.
 
-    Each day's plants go into a theta sketch of bounded size, and a week is the union of seven sketches.
+    A region's plants of a day go into a theta sketch of bounded size. Grids and weeks are unions of those.
     """
-    plant_days = (
+    regional = (
         _curtailing_plants(reports)
         .groupBy("region", "report_date", "plant_id")
         .agg(F.sum("curtailment_mwh").alias("curtailed_mwh"))
-    )
-    daily = (
-        with_grid(plant_days, regions)
-        .groupBy("grid", F.col("report_date").alias("day"))
+        .groupBy("region", F.col("report_date").alias("day"))
         .agg(*totals("curtailed_mwh"), F.theta_sketch_agg("plant_id", _SKETCH_LOG_ENTRIES).alias("plants"))
     )
+    union = F.theta_union_agg("plants", _SKETCH_LOG_ENTRIES)
+    daily = with_grid(regional, regions).groupBy("grid", "day").agg(*totals("curtailed_mwh"), union.alias("plants"))
     own_day = F.col("days_later") == 0
     return (
         daily.withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(6))))
@@ -171,7 +166,7 @@ def count_curtailed_plants(reports: DataFrame, regions: DataFrame) -> DataFrame:
         .agg(
             F.max(F.when(own_day, F.col("curtailed_mwh"))).alias("curtailed_mwh"),
             F.max(F.when(own_day, F.theta_sketch_estimate("plants"))).alias("plants_day"),
-            F.theta_sketch_estimate(F.theta_union_agg("plants", _SKETCH_LOG_ENTRIES)).alias("plants_7d"),
+            F.theta_sketch_estimate(union).alias("plants_7d"),
         )
         .where(F.col("plants_day").isNotNull())
     )

@@ -1,6 +1,6 @@
-"""Choosing and numbering rows without sending a large group to one task."""
+"""Choosing, numbering and totalling rows without sending a large group to one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +11,9 @@ from gridspill.session import shared_root
 # monotonically_increasing_id holds the partition in its upper bits and the row within it in these lower ones.
 _ROW_BITS = 33
 
+# The most parts into which a key is split.
+_SALTS = 4096
+
 
 def latest_by(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Per key, the whole row that is greatest in ``order``. Each task sends on one candidate per key."""
@@ -41,7 +44,19 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], position: str =
 
 def rank_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], rank: str) -> DataFrame:
     """Number all rows of each non-null key from 1 in ``rank``. A large key is sorted by many tasks."""
-    numbered = number_rows(rows, [*keys, *order], rank)
-    firsts = numbered.groupBy(*keys).agg(F.min(rank).alias("first_of_key"))
-    place = (F.col(rank) - F.col("first_of_key") + 1).cast("int")
-    return numbered.join(firsts, list(keys)).select(*rows.columns, place.alias(rank))
+    numbered = with_key_totals(number_rows(rows, [*keys, *order], rank), keys, rank, F.min, first_of_key=rank)
+    return numbered.select(*rows.columns, (F.col(rank) - F.col("first_of_key") + 1).cast("int").alias(rank))
+
+
+def with_key_totals(
+    rows: DataFrame, keys: Sequence[str], row_id: str, combine: Callable[[Column | str], Column], **values: Column | str
+) -> DataFrame:
+    """Add to every row the sum, minimum or maximum (``combine``) of each of ``values`` over its non-null key.
+
+    A window or a join on the key would send a large key to one task. Here a key is salted by ``row_id``: its parts are
+    combined on their own, then with each other, and each row joins its own part. ``rows`` is read twice.
+    """
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(row_id), F.lit(_SALTS)))
+    parts = salted.groupBy(*keys, "salt").agg(*(combine(value).alias(name) for name, value in values.items()))
+    wholes = parts.withColumns({name: combine(name).over(Window.partitionBy(*keys)) for name in values})
+    return salted.join(wholes, [*keys, "salt"]).select(*rows.columns, *values)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from gridspill.defaults import LOCAL_ZONE
 from gridspill.functions.clock import local_hour
 from gridspill.functions.measures import correlation, correlation_from, fraction, varies
-from gridspill.operators.features import HOUR, MEASURED_FEATURES, TARGET
+from gridspill.operators.features import MEASURED_FEATURES, TARGET
 from gridspill.operators.history import MIDDAY
 from gridspill.operators.selection import top_per_key
+from gridspill.operators.timeseries import REGION_HOUR
 
 IRRADIANCE = "irradiance_w_m2"
 CURTAILED = "total_curtailed_mwh"
@@ -59,7 +60,7 @@ def sample_hours(aligned: DataFrame, size: int = 200, seed: int = 0) -> DataFram
     """
     region = Window.partitionBy("region")
     counted = _with_irradiance(aligned).withColumn("population", F.count("*").over(region))
-    drawn = top_per_key(counted, ["region"], [F.xxhash64(F.lit(seed), *HOUR), "timestamp"], size, "draw")
+    drawn = top_per_key(counted, ["region"], [F.xxhash64(F.lit(seed), *REGION_HOUR), "timestamp"], size, "draw")
     sample_no = F.row_number().over(region.orderBy("timestamp"))
     return drawn.select("region", sample_no.alias("sample_no"), "population", "timestamp", IRRADIANCE, CURTAILED)
 

@@ -10,6 +10,7 @@ from gridspill.functions.clock import epoch_hour, floor_to_hour, hour_start, plu
 from gridspill.functions.measures import known
 
 REGION = ("region",)
+REGION_HOUR = ["region", "timestamp"]
 
 
 def hourly_means(

@@ -14,13 +14,15 @@ from gridspill.operators.capacity import with_running_capacity
 from gridspill.operators.selection import latest_by
 from gridspill.operators.spatial import nearest_site
 from gridspill.operators.timeseries import join_hours
-from gridspill.sources.quarantine import OK
 from gridspill.sources.schemas import WEATHER_MEASURES
+from gridspill.sources.verdicts import OK
 from gridspill.sources.weather_payloads import ARCHIVE, FORECAST, payload_readings
 
 # Of two responses the later fetch wins, and of two fetched at once the greater id.
 FETCH_ORDER = ("fetched_at", "payload_id")
 
+_LEAD_DAYS = HORIZON_HOURS // 24
+
 
 def archive_readings(judged: DataFrame, key: str = "point_id") -> DataFrame:
     """Every reading of the good archive responses, with what decides between overlapping ones."""
@@ -108,13 +110,19 @@ def weather_at_plants(weather: DataFrame, points: DataFrame, plants: DataFrame,
     return hours.groupBy("region", "timestamp").agg(*weighted)
 
 
+def forecast_dates(payloads: DataFrame) -> DateRange:
+    """The UTC dates that the forecast responses reach, found without reading their bodies."""
+    forecasts = payloads.where(F.col("endpoint") == FORECAST)
+    return DateRange(*forecasts.agg(F.min("start_date"), F.date_add(F.max("start_date"), _LEAD_DAYS - 1)).first())
+
+
 def forecast_skill(judged: DataFrame, weather: DataFrame, points: DataFrame) -> DataFrame:
     """Per region, variable and lead day, how far each day's newest forecast strayed from the observed weather."""
     lead_day = F.datediff(utc_date("timestamp"), "start_date") + 1
     forecasts = forecast_readings(newest_forecasts(judged), "point_id", "start_date").withColumn("lead_day", lead_day)
     observed = weather.select("point_id", "timestamp", F.struct(*WEATHER_MEASURES).alias("observed"))
     errors = (
-        join_hours(forecasts.where(F.col("lead_day").between(1, HORIZON_HOURS // 24)), observed, keys=["point_id"])
+        join_hours(forecasts.where(F.col("lead_day").between(1, _LEAD_DAYS)), observed, keys=["point_id"])
         .join(points.select("point_id", "region"), "point_id")
         .withColumns({name: F.col(name) - F.col("observed")[name] for name in WEATHER_MEASURES})
         .unpivot(["region", "lead_day"], list(WEATHER_MEASURES), "variable", "error")

@@ -1,5 +1,6 @@
 """Whole jobs. Each takes a session and the folder of raw feeds, and returns its result as a DataFrame.
 
+Those whose parameter is a ``Source`` can start from stored hourly tables instead, and then leave the raw feeds unread.
 Jobs that store something also take ``out_dir``, the root of a ``Warehouse``. Without it they use a new folder under
 ``spark.checkpoint.dir``.
 """

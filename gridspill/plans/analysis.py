@@ -1,5 +1,6 @@
 """Explore history: the data behind the heatmap, the cause series and the other plots."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from gridspill.defaults import TODAY
 from gridspill.functions.impact import DEFAULT_IMPACT, ImpactFactors
 from gridspill.operators import history, signal
-from gridspill.operators.curtailment import grid_curtailment, hourly_curtailment, timed_amounts
-from gridspill.operators.features import HOUR
-from gridspill.plans.grid_data import GridData
+from gridspill.operators.curtailment import grid_curtailment, sum_by_instant
+from gridspill.operators.timeseries import REGION_HOUR
+from gridspill.plans.grid_data import GridData, Source
 from gridspill.session import materialize, side_by_side
 from gridspill.sources.feeds import as_single_region
 from gridspill.sources.schemas import CURTAILMENT_MEASURES
@@ -20,90 +21,90 @@ CAUSE_SERIES_PLOT = "plot_cause_series"
 SCATTER_PLOT = "plot_irradiance_scatter"
 
 
-def go_no_go_check(spark: SparkSession, data_dir: str, out_dir: str | None = None, today: date = TODAY) -> DataFrame:
+def go_no_go_check(spark: SparkSession, source: Source, out_dir: str | None = None, today: date = TODAY) -> DataFrame:
     """Decide per region whether its data is fit for modelling, and store the data of the three plots that show why."""
-    warehouse = Warehouse(spark, out_dir)
-    data = GridData(spark, data_dir, stored_curtailment=materialize(GridData(spark, data_dir).curtailment()))
+    warehouse, data = Warehouse(spark, out_dir), GridData.of(spark, source)
+    data = replace(data, stored_curtailment=materialize(data.curtailment()))
     plots = {
         HEATMAP_PLOT: history.heatmap(data.curtailment(), today),
         CAUSE_SERIES_PLOT: history.causes_by_period(data.curtailment()),
-        SCATTER_PLOT: data.aligned_hours().select(*HOUR, signal.IRRADIANCE, *CURTAILMENT_MEASURES),
+        SCATTER_PLOT: data.aligned_hours().select(*REGION_HOUR, signal.IRRADIANCE, *CURTAILMENT_MEASURES),
     }
     side_by_side(spark, lambda name: warehouse.replace(name, plots[name]), list(plots))
     return signal.modelling_verdicts(warehouse.read(SCATTER_PLOT), data.regions())
 
 
 def history_heatmap(
-    spark: SparkSession, data_dir: str, today: date = TODAY, days: int = history.HEATMAP_DAYS
+    spark: SparkSession, source: Source, today: date = TODAY, days: int = history.HEATMAP_DAYS
 ) -> DataFrame:
     """Every region's curtailment as a dense grid of local day by hour, over the ``days`` days up to yesterday."""
-    return history.heatmap(timed_amounts(GridData(spark, data_dir).reports()), today, days)
+    return history.heatmap(GridData.of(spark, source).curtailed_amounts(), today, days)
 
 
-def cause_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def cause_series(spark: SparkSession, source: Source) -> DataFrame:
     """Transmission against oversupply per region, by day, week and month."""
-    return history.causes_by_period(GridData(spark, data_dir).curtailment())
+    return history.causes_by_period(GridData.of(spark, source).curtailment())
 
 
-def daily_peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_peak_hour(spark: SparkSession, source: Source) -> DataFrame:
     """Each day's hour of highest curtailment, with its cause."""
-    return history.daily_peaks(GridData(spark, data_dir).curtailment())
+    return history.daily_peaks(GridData.of(spark, source).curtailment())
 
 
-def grid_totals(spark: SparkSession, data_dir: str, unassigned: str = "UNASSIGNED") -> DataFrame:
+def grid_totals(spark: SparkSession, source: Source, unassigned: str = "UNASSIGNED") -> DataFrame:
     """Hourly curtailment of whole grids. Regions that belong to none are summed under the label ``unassigned``."""
-    data = GridData(spark, data_dir)
+    data = GridData.of(spark, source)
     return grid_curtailment(data.curtailment(), data.regions(), unassigned)
 
 
-def system_curtailment(spark: SparkSession, data_dir: str, label: str = "CAISO") -> DataFrame:
+def system_curtailment(spark: SparkSession, source: Source, label: str = "CAISO") -> DataFrame:
     """Hourly curtailment of everything in the feed as one series, for an operator that is not split into zones."""
-    return hourly_curtailment(as_single_region(GridData(spark, data_dir).reports(), label))
+    return sum_by_instant(as_single_region(GridData.of(spark, source).curtailed_amounts(), label))
 
 
-def irradiance_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+def irradiance_signal(spark: SparkSession, source: Source) -> DataFrame:
     """How closely each region's curtailment follows the sun: correlation and least-squares line."""
-    return signal.irradiance_fit(GridData(spark, data_dir).aligned_hours())
+    return signal.irradiance_fit(GridData.of(spark, source).aligned_hours())
 
 
-def irradiance_bins(spark: SparkSession, data_dir: str, bin_width: int = 100) -> DataFrame:
+def irradiance_bins(spark: SparkSession, source: Source, bin_width: int = 100) -> DataFrame:
     """How the amount and the chance of curtailment rise with irradiance, in bins of ``bin_width`` W/m²."""
-    return signal.curtailment_by_irradiance(GridData(spark, data_dir).aligned_hours(), bin_width)
+    return signal.curtailment_by_irradiance(GridData.of(spark, source).aligned_hours(), bin_width)
 
 
-def scatter_sample(spark: SparkSession, data_dir: str, size: int = 200, seed: int = 0) -> DataFrame:
+def scatter_sample(spark: SparkSession, source: Source, size: int = 200, seed: int = 0) -> DataFrame:
     """A fair, repeatable sample of each region's hours for plotting curtailment against irradiance."""
-    return signal.sample_hours(GridData(spark, data_dir).aligned_hours(), size, seed)
+    return signal.sample_hours(GridData.of(spark, source).aligned_hours(), size, seed)
 
 
-def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_correlations(spark: SparkSession, source: Source) -> DataFrame:
     """Per region, which measured features move with the target and which merely repeat each other."""
-    return signal.correlation_matrix(GridData(spark, data_dir).training_frame())
+    return signal.correlation_matrix(GridData.of(spark, source).training_frame())
 
 
-def net_load_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def net_load_curve(spark: SparkSession, source: Source) -> DataFrame:
     """Each month's typical day of demand net of solar and wind, with the curtailment in its midday sag."""
-    data = GridData(spark, data_dir)
+    data = GridData.of(spark, source)
     return history.typical_net_load(data.generation_load(), data.curtailment())
 
 
 def evening_ramp(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     midday: tuple[int, int] = history.MIDDAY,
     evening: tuple[int, int] = history.EVENING,
 ) -> DataFrame:
     """Each day's midday low and evening peak of net load: when to charge and when to discharge."""
-    return history.daily_ramps(GridData(spark, data_dir).generation_load(), midday, evening)
+    return history.daily_ramps(GridData.of(spark, source).generation_load(), midday, evening)
 
 
-def curtailment_rate_by_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
+def curtailment_rate_by_fuel(spark: SparkSession, source: Source) -> DataFrame:
     """The share of possible solar and of possible wind output that each region threw away each month."""
-    data = GridData(spark, data_dir)
+    data = GridData.of(spark, source)
     return history.monthly_curtailment_rates(data.reports(), data.feed("fuel_mix"))
 
 
-def curtailment_impact(spark: SparkSession, data_dir: str, impact: ImpactFactors = DEFAULT_IMPACT) -> DataFrame:
+def curtailment_impact(spark: SparkSession, source: Source, impact: ImpactFactors = DEFAULT_IMPACT) -> DataFrame:
     """Each grid's wasted energy month by month, as homes powered, cars charged and carbon avoided."""
-    data = GridData(spark, data_dir)
-    return history.monthly_impact(timed_amounts(data.reports()), data.regions(), impact)
+    data = GridData.of(spark, source)
+    return history.monthly_impact(data.curtailed_amounts(), data.regions(), impact)

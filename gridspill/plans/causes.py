@@ -8,29 +8,29 @@ from pyspark.sql import functions as F
 from gridspill.defaults import TODAY
 from gridspill.functions.clock import utc_midnight
 from gridspill.operators.causes import answer_requests, find_events, tag_coming_hours, tag_hours
-from gridspill.plans.grid_data import GridData
+from gridspill.plans.grid_data import GridData, Source
 
 
-def root_cause_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+def root_cause_tags(spark: SparkSession, source: Source) -> DataFrame:
     """Tag every past hour as transmission or oversupply, preferring the operator's published cause to the rule."""
-    data = GridData(spark, data_dir)
+    data = GridData.of(spark, source)
     return tag_hours(data.curtailment(), data.feed("cause_notices"))
 
 
-def forecast_hour_causes(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def forecast_hour_causes(spark: SparkSession, source: Source, today: date = TODAY) -> DataFrame:
     """Give each of the coming 48 hours the cause that has prevailed in its region at that time of day."""
-    return tag_coming_hours(GridData(spark, data_dir).curtailment(), utc_midnight(today))
+    return tag_coming_hours(GridData.of(spark, source).curtailment(), utc_midnight(today))
 
 
-def root_cause_lookup(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def root_cause_lookup(spark: SparkSession, source: Source, today: date = TODAY) -> DataFrame:
     """Answer the log of requests for the cause of a past or coming hour, however its time was spelt."""
-    data, origin = GridData(spark, data_dir), utc_midnight(today)
+    data, origin = GridData.of(spark, source), utc_midnight(today)
     # Both kinds of tag read exactly these rows, so Spark scans and sums the reports once for the two.
     history = data.curtailment().where(F.col("region").isNotNull() & (F.col("timestamp") < F.lit(origin)))
     past, coming = tag_hours(history, data.feed("cause_notices")), tag_coming_hours(history, origin)
     return answer_requests(data.feed("cause_requests"), past, coming, origin)
 
 
-def curtailment_events(spark: SparkSession, data_dir: str, threshold_mwh: float = 0.0) -> DataFrame:
+def curtailment_events(spark: SparkSession, source: Source, threshold_mwh: float = 0.0) -> DataFrame:
     """Cut history into events, runs of consecutive curtailed hours, and tag each with its cause."""
-    return find_events(GridData(spark, data_dir).curtailment(), threshold_mwh)
+    return find_events(GridData.of(spark, source).curtailment(), threshold_mwh)

@@ -7,7 +7,6 @@ from gridspill.defaults import CAPACITY_DATES, TEST_SPAN_HOURS
 from gridspill.functions.dates import DateRange
 from gridspill.operators.capacity import daily_capacity, with_capacity
 from gridspill.operators.features import (
-    HOUR,
     TARGET,
     assert_complete,
     impute_features,
@@ -16,62 +15,63 @@ from gridspill.operators.features import (
     with_calendar,
     with_lags,
 )
+from gridspill.operators.timeseries import REGION_HOUR
 from gridspill.operators.weather import average_weather, weather_at_plants
-from gridspill.plans.grid_data import GridData
+from gridspill.plans.grid_data import GridData, Source
 from gridspill.session import materialize
 
 
-def aligned_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def aligned_hours(spark: SparkSession, source: Source) -> DataFrame:
     """Curtailment, generation, demand and weather in one row, for every hour at which a region has all of them."""
-    return GridData(spark, data_dir).aligned_hours()
+    return GridData.of(spark, source).aligned_hours()
 
 
-def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_features(spark: SparkSession, source: Source) -> DataFrame:
     """Local hour, weekday and month of every reported hour, with cyclic encodings of hour and month."""
-    return with_calendar(GridData(spark, data_dir).curtailment().select(*HOUR))
+    return with_calendar(GridData.of(spark, source).curtailment().select(*REGION_HOUR))
 
 
-def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def lag_features(spark: SparkSession, source: Source) -> DataFrame:
     """Every hour's curtailment beside that of 24 hours earlier and the mean of the seven days before."""
-    return with_lags(GridData(spark, data_dir).curtailment().select(*HOUR, "total_curtailed_mwh"))
+    return with_lags(GridData.of(spark, source).curtailment().select(*REGION_HOUR, "total_curtailed_mwh"))
 
 
-def capacity_by_date(spark: SparkSession, data_dir: str, dates: DateRange = CAPACITY_DATES) -> DataFrame:
+def capacity_by_date(spark: SparkSession, source: Source, dates: DateRange = CAPACITY_DATES) -> DataFrame:
     """Running plants and their nameplate capacity, in all and by fuel, per region and date."""
-    return daily_capacity(GridData(spark, data_dir).plants(), dates)
+    return daily_capacity(GridData.of(spark, source).plants(), dates)
 
 
-def generation_load_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+def generation_load_capacity(spark: SparkSession, source: Source) -> DataFrame:
     """Hourly solar, wind and demand with the capacity that was in service on that day."""
-    data = GridData(spark, data_dir)
+    data = GridData.of(spark, source)
     return with_capacity(data.generation_load(), data.plants())
 
 
-def region_weather_average(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_weather_average(spark: SparkSession, source: Source) -> DataFrame:
     """Each region's hourly weather as the mean of all its points, rather than that of one."""
-    data = GridData(spark, data_dir)
+    data = GridData.of(spark, source)
     return average_weather(data.weather(), data.feed("weather_points"))
 
 
-def capacity_weighted_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def capacity_weighted_weather(spark: SparkSession, source: Source) -> DataFrame:
     """Each region's hourly sunshine at its solar plants and wind at its wind plants, weighted by their capacity."""
-    data = GridData(spark, data_dir)
+    data = GridData.of(spark, source)
     return weather_at_plants(data.weather(), data.feed("weather_points"), data.plants())
 
 
-def training_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_frame(spark: SparkSession, source: Source) -> DataFrame:
     """The 18 features and the target for every hour that has them all; a region's first week is warm-up."""
-    return assert_complete(GridData(spark, data_dir).training_frame())
+    return assert_complete(GridData.of(spark, source).training_frame())
 
 
-def training_frame_imputed(spark: SparkSession, data_dir: str, test_hours: int = TEST_SPAN_HOURS) -> DataFrame:
+def training_frame_imputed(spark: SparkSession, source: Source, test_hours: int = TEST_SPAN_HOURS) -> DataFrame:
     """The training frame with its warm-up and gap rows kept, filled with means that never see the test period."""
-    frame = materialize(GridData(spark, data_dir).feature_frame())
+    frame = materialize(GridData.of(spark, source).feature_frame())
     return impute_features(frame, split_cutoff(frame, test_hours))
 
 
-def chronological_split(spark: SparkSession, data_dir: str, test_hours: int = TEST_SPAN_HOURS) -> DataFrame:
+def chronological_split(spark: SparkSession, source: Source, test_hours: int = TEST_SPAN_HOURS) -> DataFrame:
     """Every row of the training frame as ``train`` or, within the last ``test_hours`` of the frame, ``test``."""
-    rows = materialize(GridData(spark, data_dir).training_frame().select(*HOUR, TARGET))
+    rows = materialize(GridData.of(spark, source).training_frame().select(*REGION_HOUR, TARGET))
     split = F.when(up_to(split_cutoff(rows, test_hours)), "train").otherwise("test")
-    return rows.select(*HOUR, split.alias("split"), TARGET)
+    return rows.select(*REGION_HOUR, split.alias("split"), TARGET)

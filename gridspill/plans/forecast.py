@@ -12,7 +12,7 @@ from gridspill.functions.impact import DEFAULT_IMPACT, ImpactFactors
 from gridspill.models.evaluation import horizon_errors
 from gridspill.models.forecaster import (
     COMPACT_BOOSTING,
-    FORECAST,
+    FORECAST_MWH,
     Boosting,
     fit_forecaster,
     load_forecaster,
@@ -26,10 +26,10 @@ from gridspill.operators.charging import (
     backtest_windows,
     ranked_windows,
 )
-from gridspill.operators.features import FEATURES, HOUR, with_lags
+from gridspill.operators.features import FEATURES, with_lags
 from gridspill.operators.horizon import demand_forecast, naive_forecast, require_whole_horizon, with_weather
-from gridspill.operators.timeseries import fill_from_same_hour
-from gridspill.plans.grid_data import GridData
+from gridspill.operators.timeseries import REGION_HOUR, fill_from_same_hour
+from gridspill.plans.grid_data import GridData, Source
 from gridspill.session import materialize, side_by_side
 from gridspill.sources.schemas import WEATHER_MEASURES
 from gridspill.sources.warehouse import Warehouse, monday_of, utc_week
@@ -38,25 +38,26 @@ SERVING_MODEL = "serving_model"
 FORECAST_ARCHIVE = "curtailment_forecasts"
 
 
-def baseline_forecast_48h(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def baseline_forecast_48h(spark: SparkSession, source: Source, today: date = TODAY) -> DataFrame:
     """The naive forecast: each region's last observed day, twice."""
-    return naive_forecast(GridData(spark, data_dir).curtailment(), utc_midnight(today)).select(*HOUR, "baseline_mwh")
+    forecast = naive_forecast(GridData.of(spark, source).curtailment(), utc_midnight(today))
+    return forecast.select(*REGION_HOUR, "baseline_mwh")
 
 
-def load_forecast_as_of(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def load_forecast_as_of(spark: SparkSession, source: Source, today: date = TODAY) -> DataFrame:
     """For each coming hour, the newest demand forecast that had been published when the day began."""
-    return demand_forecast(GridData(spark, data_dir).feed("load_forecasts"), utc_midnight(today))
+    return demand_forecast(GridData.of(spark, source).feed("load_forecasts"), utc_midnight(today))
 
 
-def horizon_frame(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def horizon_frame(spark: SparkSession, source: Source, today: date = TODAY) -> DataFrame:
     """The model's 18 features for the coming hours, from forecasts and earlier observations; null where unknown."""
-    data = GridData(spark, data_dir)
-    return with_weather(data.outlook(today), data.regional_weather_forecast(today)).select(*HOUR, *FEATURES)
+    data = GridData.of(spark, source)
+    return with_weather(data.outlook(today), data.regional_weather_forecast(today)).select(*REGION_HOUR, *FEATURES)
 
 
 def curtailment_forecast_48h(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     out_dir: str | None = None,
     today: date = TODAY,
     boosting: Boosting = COMPACT_BOOSTING,
@@ -65,7 +66,7 @@ def curtailment_forecast_48h(
 
     The forecast is stored in ``curtailment_forecasts``, in place of any earlier one of the same origin.
     """
-    warehouse, data = Warehouse(spark, out_dir), GridData(spark, data_dir).materialized()
+    warehouse, data = Warehouse(spark, out_dir), GridData.of(spark, source).materialized()
     forecast = model_forecast(warehouse, data, materialize(data.training_frame()), today, boosting)
     return archive_forecast(warehouse, forecast, today)
 
@@ -77,7 +78,7 @@ def model_forecast(
     outlook = prepare_serving(warehouse, data, frame, today, boosting)
     horizon = materialize(with_weather(outlook, data.regional_weather_forecast(today)))
     scored = score_horizon(load_forecaster(warehouse, SERVING_MODEL), horizon, utc_midnight(today))
-    return require_whole_horizon(materialize(scored.select(*HOUR, FORECAST, "baseline_mwh")))
+    return require_whole_horizon(materialize(scored.select(*REGION_HOUR, FORECAST_MWH, "baseline_mwh")))
 
 
 def prepare_serving(
@@ -109,7 +110,7 @@ def archive_forecast(warehouse: Warehouse, forecast: DataFrame, today: date) ->
 
 def forecast_accuracy_48h(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     out_dir: str | None = None,
     today: date = TODAY,
     boosting: Boosting = COMPACT_BOOSTING,
@@ -119,14 +120,14 @@ def forecast_accuracy_48h(
     The model's test error flatters it, as test rows carry observed weather, output and demand. This is the error that
     a user of the forecast meets.
     """
-    data = GridData(spark, data_dir).materialized()
+    data = GridData.of(spark, source).materialized()
     forecast = model_forecast(Warehouse(spark, out_dir), data, materialize(data.training_frame()), today, boosting)
     return horizon_errors(forecast, data.curtailment(), utc_midnight(today))
 
 
 def charge_action_card(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     out_dir: str | None = None,
     today: date = TODAY,
     boosting: Boosting = COMPACT_BOOSTING,
@@ -134,28 +135,28 @@ def charge_action_card(
     impact: ImpactFactors = DEFAULT_IMPACT,
 ) -> DataFrame:
     """Per region, the model's forecast curve and the battery charging window around its peak, with what it is worth."""
-    forecast = curtailment_forecast_48h(spark, data_dir, out_dir, today, boosting)
+    forecast = curtailment_forecast_48h(spark, source, out_dir, today, boosting)
     return action_cards_with_curve(forecast, threshold_share, impact)
 
 
 def baseline_action_card(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     today: date = TODAY,
     threshold_share: float = THRESHOLD_SHARE,
     impact: ImpactFactors = DEFAULT_IMPACT,
 ) -> DataFrame:
     """The charging advice that the naive forecast gives, for when no model is at hand."""
-    return action_cards(baseline_forecast_48h(spark, data_dir, today), "baseline_mwh", threshold_share, impact)
+    return action_cards(baseline_forecast_48h(spark, source, today), "baseline_mwh", threshold_share, impact)
 
 
 def forecast_charge_runs(
-    spark: SparkSession, data_dir: str, today: date = TODAY, threshold_share: float = THRESHOLD_SHARE
+    spark: SparkSession, source: Source, today: date = TODAY, threshold_share: float = THRESHOLD_SHARE
 ) -> DataFrame:
     """Every stretch of the naive forecast that is worth charging in, ranked by its energy."""
-    return ranked_windows(baseline_forecast_48h(spark, data_dir, today), "baseline_mwh", threshold_share)
+    return ranked_windows(baseline_forecast_48h(spark, source, today), "baseline_mwh", threshold_share)
 
 
-def charge_window_backtest(spark: SparkSession, data_dir: str, threshold_share: float = THRESHOLD_SHARE) -> DataFrame:
+def charge_window_backtest(spark: SparkSession, source: Source, threshold_share: float = THRESHOLD_SHARE) -> DataFrame:
     """For every past day, how much curtailed energy the window chosen from the day before really held."""
-    return backtest_windows(with_lags(GridData(spark, data_dir).curtailment()), threshold_share)
+    return backtest_windows(with_lags(GridData.of(spark, source).curtailment()), threshold_share)

@@ -6,8 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridspill.errors import TableNotFoundError
 from gridspill.functions.clock import utc_midnight
-from gridspill.operators.curtailment import hourly_curtailment
+from gridspill.operators.curtailment import hourly_curtailment, timed_amounts
 from gridspill.operators.features import align_hours, complete_rows, feature_frame
 from gridspill.operators.generation import hourly_generation_load
 from gridspill.operators.horizon import grid_outlook
@@ -15,7 +16,7 @@ from gridspill.operators.weather import hourly_weather, representative_weather,
 from gridspill.plans.stored import CURTAILMENT, GENERATION_LOAD, WEATHER, read_hourly
 from gridspill.session import materialize, side_by_side
 from gridspill.sources.feeds import read_documents, read_feed
-from gridspill.sources.quarantine import without_good_bodies
+from gridspill.sources.verdicts import without_good_bodies
 from gridspill.sources.warehouse import Warehouse
 from gridspill.sources.weather_payloads import ARCHIVE, judge_payloads
 
@@ -33,10 +34,17 @@ class GridData:
     stored_generation_load: DataFrame | None = None
     stored_weather: DataFrame | None = None
 
+    @classmethod
+    def of(cls, spark: SparkSession, source: "Source") -> "GridData":
+        return source if isinstance(source, cls) else cls(spark, source)
+
     @classmethod
     def with_stored_tables(cls, warehouse: Warehouse, data_dir: str) -> "GridData":
-        """The hourly tables of a warehouse, with the other feeds from ``data_dir``."""
-        tables = (read_hourly(warehouse, table) for table in (CURTAILMENT, GENERATION_LOAD, WEATHER))
+        """The hourly tables that a warehouse holds, with everything else from ``data_dir``."""
+        names = CURTAILMENT, GENERATION_LOAD, WEATHER
+        tables = [read_hourly(warehouse, name) if warehouse.exists(name) else None for name in names]
+        if all(table is None for table in tables):
+            raise TableNotFoundError(f"{warehouse.root} holds none of the tables {names}")
         return cls(warehouse.spark, data_dir, *tables)
 
     def materialized(self) -> "GridData":
@@ -68,6 +76,12 @@ class GridData:
             return self.stored_curtailment
         return hourly_curtailment(self.reports())
 
+    def curtailed_amounts(self) -> DataFrame:
+        """Rows that add up to ``curtailment``: all that a coarser sum needs, and one shuffle cheaper."""
+        if self.stored_curtailment is not None:
+            return self.stored_curtailment
+        return timed_amounts(self.reports())
+
     def generation_load(self) -> DataFrame:
         if self.stored_generation_load is not None:
             return self.stored_generation_load
@@ -99,3 +113,7 @@ class GridData:
 
     def regional_weather_forecast(self, today: date) -> DataFrame:
         return representative_weather(weather_forecast(self.judged_payloads(), today), self.regions())
+
+
+# What a job that only reads the hourly tables starts from: a folder of raw feeds, or data with stored tables.
+Source = str | GridData

@@ -6,51 +6,50 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridspill.defaults import TODAY
 from gridspill.operators import planning
-from gridspill.operators.curtailment import timed_amounts
-from gridspill.plans.grid_data import GridData
+from gridspill.plans.grid_data import GridData, Source
 
 
-def bottleneck_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def bottleneck_ranking(spark: SparkSession, source: Source) -> DataFrame:
     """Rank each grid's regions by the energy that they lose to congestion."""
-    data = GridData(spark, data_dir)
+    data = GridData.of(spark, source)
     return planning.rank_bottlenecks(data.curtailment(), data.regions())
 
 
-def storage_siting_ranking(spark: SparkSession, data_dir: str, sites: int = 10) -> DataFrame:
+def storage_siting_ranking(spark: SparkSession, source: Source, sites: int = 10) -> DataFrame:
     """The best sites for a battery in each grid: the plants that waste the most per installed megawatt."""
-    data = GridData(spark, data_dir)
+    data = GridData.of(spark, source)
     return planning.best_storage_sites(data.reports(), data.plants(), data.regions(), sites)
 
 
-def demand_shift_hours(spark: SparkSession, data_dir: str, hours: int = 3) -> DataFrame:
+def demand_shift_hours(spark: SparkSession, source: Source, hours: int = 3) -> DataFrame:
     """The clock hours into which each region's flexible demand should move, on weekdays and at weekends."""
-    return planning.best_shift_hours(GridData(spark, data_dir).curtailment(), hours)
+    return planning.best_shift_hours(GridData.of(spark, source).curtailment(), hours)
 
 
-def region_map_summary(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def region_map_summary(spark: SparkSession, source: Source, today: date = TODAY) -> DataFrame:
     """Place each region on a map by yesterday's plants, with its curtailment per megawatt and its main cause."""
-    data = GridData(spark, data_dir)
-    return planning.map_regions(timed_amounts(data.reports()), data.plants(), data.regions(), today - timedelta(days=1))
+    data = GridData.of(spark, source)
+    return planning.map_regions(data.curtailed_amounts(), data.plants(), data.regions(), today - timedelta(days=1))
 
 
-def zone_cause_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_cause_divergence(spark: SparkSession, source: Source) -> DataFrame:
     """How independently the zones of a grid curtail, and how often one is congested while another is oversupplied."""
-    data = GridData(spark, data_dir)
+    data = GridData.of(spark, source)
     return planning.compare_zones(data.curtailment(), data.regions())
 
 
-def congestion_pockets(spark: SparkSession, data_dir: str, link_km: float = 10.0) -> DataFrame:
+def congestion_pockets(spark: SparkSession, source: Source, link_km: float = 10.0) -> DataFrame:
     """Group congested plants that lie within ``link_km`` of each other, to locate bottlenecks inside a region."""
-    data = GridData(spark, data_dir)
+    data = GridData.of(spark, source)
     return planning.find_pockets(data.reports(), data.plants(), link_km)
 
 
-def curtailment_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def curtailment_quantiles_approx(spark: SparkSession, source: Source) -> DataFrame:
     """Typical and extreme curtailed power of a plant in each region, for sizing a battery."""
-    return planning.power_quantiles(GridData(spark, data_dir).reports())
+    return planning.power_quantiles(GridData.of(spark, source).reports())
 
 
-def curtailed_plants_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def curtailed_plants_approx(spark: SparkSession, source: Source) -> DataFrame:
     """How widespread the waste is: the number of plants that each grid curtailed per day and over the trailing week."""
-    data = GridData(spark, data_dir)
+    data = GridData.of(spark, source)
     return planning.count_curtailed_plants(data.reports(), data.regions())

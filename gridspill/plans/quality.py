@@ -5,12 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from gridspill.defaults import TODAY
-from gridspill.functions.clock import utc_midnight
+from gridspill.functions.clock import utc_date, utc_midnight
 from gridspill.operators import quality
 from gridspill.operators.capacity import with_capacity
 from gridspill.operators.horizon import demand_forecast
-from gridspill.operators.weather import forecast_skill, weather_forecast
-from gridspill.plans.grid_data import GridData
+from gridspill.operators.weather import forecast_dates, forecast_skill, weather_forecast
+from gridspill.plans.grid_data import GridData, Source
 from gridspill.plans.stored import SERIES_KEY, read_hourly
 from gridspill.sources.schemas import DAILY_FEEDS
 from gridspill.sources.warehouse import Warehouse
@@ -23,54 +23,55 @@ def stored_hour_continuity(spark: SparkSession, out_dir: str) -> DataFrame:
     return quality.hourly_table_findings(*(read_hourly(warehouse, table) for table in SERIES_KEY))
 
 
-def table_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_alignment(spark: SparkSession, source: Source) -> DataFrame:
     """The hours that joining the three hourly tables would lose, and which tables do have them."""
-    data = GridData(spark, data_dir)
+    data = GridData.of(spark, source)
     return quality.unaligned_hours(data.curtailment(), data.generation_load(), data.regional_weather())
 
 
-def split_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_check(spark: SparkSession, source: Source) -> DataFrame:
     """Per region and month, whether the reports name causes at all, and how much energy is left without one."""
-    return quality.cause_split_by_month(GridData(spark, data_dir).curtailment())
+    return quality.cause_split_by_month(GridData.of(spark, source).curtailment())
 
 
-def forecast_coverage_check(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def forecast_coverage_check(spark: SparkSession, source: Source, today: date = TODAY) -> DataFrame:
     """Before forecasting: whether each region has weather and demand for all 48 hours, and its first gap if not."""
-    data, origin = GridData(spark, data_dir), utc_midnight(today)
+    data, origin = GridData.of(spark, source), utc_midnight(today)
     weather = weather_forecast(data.judged_payloads(), today)
     demand = demand_forecast(data.feed("load_forecasts"), origin)
     return quality.forecast_coverage(data.regions(), weather, demand, origin)
 
 
-def feed_history_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_history_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Per daily feed and region: how far history goes back, how complete it is and how late it lands."""
-    data = GridData(spark, data_dir)
+    data = GridData.of(spark, source)
     return quality.feed_history({name: data.feed(name) for name in DAILY_FEEDS})
 
 
-def report_category_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_category_profile(spark: SparkSession, source: Source) -> DataFrame:
     """The type, reason and fuel labels that the curtailment feed really uses, and the energy under each."""
-    return quality.report_labels(GridData(spark, data_dir).reports())
+    return quality.report_labels(GridData.of(spark, source).reports())
 
 
-def repeated_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_report_rows(spark: SparkSession, source: Source) -> DataFrame:
     """The daily reports whose repeated rows inflate the curtailment sums, and by how much."""
-    return quality.inflated_reports(GridData(spark, data_dir).reports())
+    return quality.inflated_reports(GridData.of(spark, source).reports())
 
 
-def weather_unit_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_unit_profile(spark: SparkSession, source: Source) -> DataFrame:
     """The units that weather responses declare. Ingest takes wind to be in km/h, so any other unit needs a look."""
-    judged = GridData(spark, data_dir).judged_payloads()
+    judged = GridData.of(spark, source).judged_payloads()
     return quality.unit_usage(declared_units(judged, "endpoint", "payload_id", "point_id"))
 
 
-def capacity_peak_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def capacity_peak_check(spark: SparkSession, source: Source) -> DataFrame:
     """Each month's highest renewable output against registered capacity, which exposes gaps in the plant register."""
-    data = GridData(spark, data_dir)
+    data = GridData.of(spark, source)
     return quality.output_against_capacity(with_capacity(data.generation_load(), data.plants()))
 
 
-def weather_forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_forecast_skill(spark: SparkSession, source: Source) -> DataFrame:
     """How far the weather forecasts that the model is served stray from the observed weather that it is trained on."""
-    data = GridData(spark, data_dir)
-    return forecast_skill(data.judged_payloads(), data.weather(), data.feed("weather_points"))
+    data = GridData.of(spark, source)
+    observed = data.weather().where(forecast_dates(data.feed("weather_payloads")).contains(utc_date("timestamp")))
+    return forecast_skill(data.judged_payloads(), observed, data.feed("weather_points"))

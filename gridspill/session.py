@@ -25,6 +25,7 @@ def build_session(app_name: str = "gridspill", local_cores: int | None = None, *
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        .config("spark.serializer", "org.apache.spark.serializer.KryoSerializer")
     )
     if local_cores is not None:
         builder = (

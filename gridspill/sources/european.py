@@ -12,7 +12,7 @@ from gridspill.functions.causes import OVERSUPPLY_REASON, TRANSMISSION_REASON
 from gridspill.functions.clock import clock_seconds, epoch_hour, hour_start, hours_between, plus_hours
 from gridspill.functions.measures import known, parse_decimal
 from gridspill.operators.selection import latest_by
-from gridspill.sources.quarantine import OK, evaluated_once
+from gridspill.sources.verdicts import OK, evaluated_once
 
 GENERATION_SCHEMA = (
     "area string, period_start timestamp, production_type string, output_mw double, updated_at timestamp"

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from gridspill.functions.clock import parse_offset_time
 from gridspill.functions.measures import parse_decimal
-from gridspill.sources.quarantine import OK, download_failed, evaluated_once
 from gridspill.sources.schemas import FEED_SCHEMAS, FUELS
+from gridspill.sources.verdicts import OK, download_failed, evaluated_once
 
 
 class Field(NamedTuple):

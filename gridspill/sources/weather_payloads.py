@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridspill.functions.clock import parse_utc_minute
-from gridspill.sources.quarantine import OK, download_failed, evaluated_once
+from gridspill.sources.verdicts import OK, download_failed, evaluated_once
 
 
 class Variable(NamedTuple):

@@ -9,7 +9,7 @@ from gridspill.operators.revisions import combine_issue_parts, revised_hours
 from gridspill.operators.weather import archive_readings, newest_readings
 from gridspill.plans.revisions import require_revisable
 from gridspill.plans.stored import CURTAILMENT, GENERATION_LOAD, WEATHER
-from gridspill.sources.quarantine import without_good_bodies
+from gridspill.sources.verdicts import without_good_bodies
 from gridspill.sources.warehouse import Warehouse, utc_week, week_of
 from gridspill.sources.weather_payloads import ARCHIVE, WEATHER_QUARANTINE, judge_payloads
 from gridspill.streaming.batches import CATCH_UP, Batch, Pace, cached, read_landing, start_stream

@@ -3,14 +3,15 @@ from datetime import date
 import pytest
 
 from gridspill import cli
+from gridspill.errors import TableNotFoundError
 from gridspill.functions.dates import DateRange
 from gridspill.models.forecaster import Boosting
-from tests.builders import hour, report, write_feeds
+from tests.builders import curtailment, hour, report, write_feeds
 from tests.comparison import assert_rows
 
 
 def arguments_of(command: str) -> dict:
-    return cli.job_arguments(cli.build_parser().parse_args(command.split()))
+    return cli.job_arguments(None, cli.build_parser().parse_args(command.split()))
 
 
 def test_options_become_the_arguments_of_the_job():
@@ -38,3 +39,15 @@ def test_a_job_runs_and_writes_its_result(spark, tmp_path, monkeypatch):
     data_dir, result = write_feeds(tmp_path, curtailment_reports=[report(hour(0), 2)]), str(tmp_path / "result")
     cli.main(["system_curtailment", "--data-dir", data_dir, "--label", "WEST", "--result", result])
     assert_rows(spark.read.parquet(result), [("WEST", hour(0), 2, 2, 0)])
+
+
+def test_a_report_can_start_from_stored_tables_without_any_raw_feed(spark, tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda *_: spark)
+    result = str(tmp_path / "result")
+    command = ["system_curtailment", "--data-dir", "nowhere", "--tables-dir", warehouse.root, "--result", result]
+    with pytest.raises(TableNotFoundError):
+        cli.main(command)
+
+    warehouse.replace("curtailment", curtailment(spark, {hour(0): 3}))
+    cli.main(command)
+    assert_rows(spark.read.parquet(result).drop("region"), [(hour(0), 3, 0, 3)])

@@ -13,9 +13,10 @@ from gridspill.defaults import TODAY
 from gridspill.errors import NoDataError
 from gridspill.functions.clock import plus_hours, utc_midnight
 from gridspill.models.evaluation import horizon_errors
-from gridspill.models.forecaster import FORECAST, Boosting, fit_forecaster, load_forecaster, score, score_horizon
-from gridspill.operators.features import BASELINE, HOUR
+from gridspill.models.forecaster import FORECAST_MWH, Boosting, fit_forecaster, load_forecaster, score, score_horizon
+from gridspill.operators.features import BASELINE
 from gridspill.operators.horizon import with_weather
+from gridspill.operators.timeseries import REGION_HOUR
 from gridspill.plans import forecast
 from gridspill.plans.grid_data import GridData
 from gridspill.plans.refresh import DailyRefresh, daily_refresh
@@ -82,8 +83,8 @@ def test_a_refresh_publishes_nothing_if_a_feed_is_empty(spark, tmp_path, warehou
 
 def test_every_region_with_history_gets_a_forecast_that_is_better_than_none(awkward_feeds, refreshed, stored):
     published = refreshed[0].read("forecast")
-    assert_matches_sql(published.drop(FORECAST), statement("baseline_forecast_48h"), awkward_feeds)
-    assert all(0 <= mwh < math.inf for (mwh,) in rows_of(published.select(FORECAST)))
+    assert_matches_sql(published.drop(FORECAST_MWH), statement("baseline_forecast_48h"), awkward_feeds)
+    assert all(0 <= mwh < math.inf for (mwh,) in rows_of(published.select(FORECAST_MWH)))
     days = horizon_errors(published, stored.curtailment(), ORIGIN).collect()
     assert {day.lead_day for day in days} == {1, 2}
     assert sum(day.model_mae * day.hours for day in days) < sum(day.actual_mwh for day in days)
@@ -104,14 +105,15 @@ def test_the_second_day_takes_the_first_days_forecast_as_its_lag(refreshed, hori
     model = load_forecaster(refreshed[0], forecast.SERVING_MODEL)
     scored = materialize(score_horizon(model, horizon, ORIGIN))
     second_day = F.col("timestamp") >= F.lit(ORIGIN + timedelta(days=1))
-    first_day_moved = scored.where(~second_day).select("region", plus_hours("timestamp", 24), FORECAST)
-    assert_rows(scored.where(second_day).select(*HOUR, BASELINE), first_day_moved)
-    assert_rows(score(model, scored.drop(FORECAST)), scored)
+    first_day_moved = scored.where(~second_day).select("region", plus_hours("timestamp", 24), FORECAST_MWH)
+    assert_rows(scored.where(second_day).select(*REGION_HOUR, BASELINE), first_day_moved)
+    assert_rows(score(model, scored.drop(FORECAST_MWH)), scored)
 
 
 def test_an_untrained_model_falls_back_on_the_clipped_baseline(refreshed, horizon):
     scored = score_horizon(fit_forecaster(refreshed[0].read("training_frame").limit(0)), horizon, ORIGIN)
-    assert_rows(scored.select(*HOUR, FORECAST), horizon.select(*HOUR, F.greatest("baseline_mwh", F.lit(0.0))))
+    clipped_baseline = horizon.select(*REGION_HOUR, F.greatest("baseline_mwh", F.lit(0.0)))
+    assert_rows(scored.select(*REGION_HOUR, FORECAST_MWH), clipped_baseline)
 
 
 def test_a_forecast_replaces_only_that_of_its_own_origin(spark, warehouse):

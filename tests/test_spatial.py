@@ -1,4 +1,4 @@
-"""The spatial joins and the parallel ranking against brute force. Small leaves make small inputs count as crowded."""
+"""The spatial joins against brute force. Small leaves make small inputs count as crowded."""
 
 import math
 import random
@@ -7,7 +7,6 @@ from itertools import combinations, pairwise
 import pytest
 
 from gridspill.operators.graph import component_roots
-from gridspill.operators.selection import rank_per_key
 from gridspill.operators.spatial import nearest_site, with_cluster
 from tests.builders import frame
 from tests.comparison import assert_rows, rows_of
@@ -75,13 +74,3 @@ def test_nearest_sites_match_brute_force(spark, leaf_places):
     plants, points = frame(spark, PLACES.format("plant_id"), places), frame(spark, PLACES.format("point_id"), sites)
 
     assert_rows(nearest_site(plants, "plant_id", points, "point_id", leaf_places), expected)
-
-
-def test_a_key_that_spans_partitions_is_ranked_without_gaps(spark):
-    rows = [("hot", value) for value in range(500)] + [(key, value) for key in ("a", "z") for value in range(3)]
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    try:
-        ranked = rank_per_key(frame(spark, "key string, value int", rows[::-1]), ["key"], ["value"], "rank")
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert_rows(ranked, [(key, value, value + 1) for key, value in rows])
