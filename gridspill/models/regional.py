@@ -21,6 +21,7 @@ from gridspill.operators.features import BASELINE, FEATURES, TARGET, require_fea
 FEWEST_TRAINING_ROWS = 336
 
 _PENALTY = 0.01
+_POOLED_PENALTY = 0.001
 _HINGE_PASSES = 6
 
 # Features that drift with the season have been seen only a few times, however many rows there are. Left free, they
@@ -130,13 +131,11 @@ def predict_renewable_output(
 
     A region's own model knows its mix of plants. A young region takes one that is fitted on all regions together.
     """
-    has_training = not training.isEmpty()
     for measure, terms in _output_inputs().items():
         inputs = [term * F.col("capacity_mwh") for term in terms]
         prediction = f"predicted_{measure}"
         hours = apply_ridge(hours, fit_ridge_per_region(training, inputs, measure, fewest_rows), inputs, prediction)
-        if has_training:
-            hours = hours.withColumn(prediction, F.coalesce(prediction, _pooled_prediction(training, inputs, measure)))
+        hours = hours.withColumn(prediction, F.coalesce(prediction, _pooled_prediction(training, terms, measure)))
     return hours
 
 
@@ -151,11 +150,17 @@ def _output_inputs() -> dict[str, list[Column]]:
     }
 
 
-def _pooled_prediction(training: DataFrame, inputs: Sequence[Column], target: str) -> Column:
-    examples = training.select(array_to_vector(_vector(inputs)).alias("features"), F.col(target).alias("label"))
-    model = LinearRegression(solver="normal", regParam=_PENALTY).fit(examples)
-    terms = (value * weight for value, weight in zip(inputs, model.coefficients.toArray().tolist(), strict=True))
-    return sum(terms, F.lit(model.intercept))
+def _pooled_prediction(training: DataFrame, terms: Sequence[Column], measure: str) -> Column:
+    """Output by a model of all regions. It learns output per megawatt, so that no large region decides it alone."""
+    capacity = F.col("capacity_mwh")
+    registered = training.where(capacity > 0)
+    if registered.isEmpty():
+        return F.lit(training.agg(F.avg(measure)).first()[0]).cast("double")
+    per_megawatt = F.least(F.try_divide(measure, capacity), F.lit(1.0))
+    examples = registered.select(array_to_vector(_vector(terms)).alias("features"), per_megawatt.alias("label"))
+    model = LinearRegression(solver="normal", regParam=_POOLED_PENALTY).fit(examples)
+    weighted = (term * weight for term, weight in zip(terms, model.coefficients.toArray().tolist(), strict=True))
+    return capacity * sum(weighted, F.lit(model.intercept))
 
 
 def _features() -> list[Column]:
