@@ -81,6 +81,7 @@ def build_parser() -> argparse.ArgumentParser:
             if parameter.annotation == Source:
                 command.add_argument("--data-dir", required=True)
                 command.add_argument("--tables-dir", help="a warehouse whose hourly tables to use instead of raw feeds")
+                _add_option(command, "zone", str, LOCAL_ZONE)
             elif is_dataclass(parameter.default):
                 for field in fields(parameter.default):
                     _add_option(command, field.name, field.type, getattr(parameter.default, field.name))
@@ -96,8 +97,8 @@ def job_arguments(spark: SparkSession, options: argparse.Namespace) -> dict[str,
     def value(parameter: inspect.Parameter) -> Any:
         if parameter.annotation == Source:
             if options.tables_dir is None:
-                return options.data_dir
-            return GridData.with_stored_tables(Warehouse(spark, options.tables_dir), options.data_dir)
+                return GridData(spark, options.data_dir, zone=options.zone)
+            return GridData.with_stored_tables(Warehouse(spark, options.tables_dir), options.data_dir, options.zone)
         if is_dataclass(parameter.default):
             return replace(parameter.default, **{field.name: given[field.name] for field in fields(parameter.default)})
         return given[parameter.name]

@@ -7,6 +7,9 @@ from gridspill.functions.dates import DateRange
 # The clock on which report days, calendar features and advice are read.
 LOCAL_ZONE = "America/Los_Angeles"
 
+# The region label of a system that is not split into zones: the Californian grid operator.
+SYSTEM_LABEL = "CAISO"
+
 # The business date of a run. Jobs never look at the wall clock, so a rerun gives the same result;
 # the command line passes the real date.
 TODAY = date(2026, 3, 29)

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridspill.defaults import TODAY
+from gridspill.defaults import SYSTEM_LABEL, TODAY
 from gridspill.functions.impact import DEFAULT_IMPACT, ImpactFactors
 from gridspill.operators import history, signal
 from gridspill.operators.curtailment import grid_curtailment, sum_by_instant
@@ -26,29 +26,32 @@ def go_no_go_check(spark: SparkSession, source: Source, out_dir: str | None = No
     warehouse, data = Warehouse(spark, out_dir), GridData.of(spark, source)
     data = replace(data, stored_curtailment=materialize(data.curtailment()))
     plots = {
-        HEATMAP_PLOT: history.heatmap(data.curtailment(), today),
-        CAUSE_SERIES_PLOT: history.causes_by_period(data.curtailment()),
+        HEATMAP_PLOT: history.heatmap(data.curtailment(), today, zone=data.zone),
+        CAUSE_SERIES_PLOT: history.causes_by_period(data.curtailment(), zone=data.zone),
         SCATTER_PLOT: data.aligned_hours().select(*REGION_HOUR, signal.IRRADIANCE, *CURTAILMENT_MEASURES),
     }
     side_by_side(spark, lambda name: warehouse.replace(name, plots[name]), list(plots))
-    return signal.modelling_verdicts(warehouse.read(SCATTER_PLOT), data.regions())
+    return signal.modelling_verdicts(warehouse.read(SCATTER_PLOT), data.regions(), zone=data.zone)
 
 
 def history_heatmap(
     spark: SparkSession, source: Source, today: date = TODAY, days: int = history.HEATMAP_DAYS
 ) -> DataFrame:
     """Every region's curtailment as a dense grid of local day by hour, over the ``days`` days up to yesterday."""
-    return history.heatmap(GridData.of(spark, source).curtailed_amounts(), today, days)
+    data = GridData.of(spark, source)
+    return history.heatmap(data.curtailed_amounts(), today, days, zone=data.zone)
 
 
 def cause_series(spark: SparkSession, source: Source) -> DataFrame:
     """Transmission against oversupply per region, by day, week and month."""
-    return history.causes_by_period(GridData.of(spark, source).curtailment())
+    data = GridData.of(spark, source)
+    return history.causes_by_period(data.curtailment(), zone=data.zone)
 
 
 def daily_peak_hour(spark: SparkSession, source: Source) -> DataFrame:
     """Each day's hour of highest curtailment, with its cause."""
-    return history.daily_peaks(GridData.of(spark, source).curtailment())
+    data = GridData.of(spark, source)
+    return history.daily_peaks(data.curtailment(), zone=data.zone)
 
 
 def grid_totals(spark: SparkSession, source: Source, unassigned: str = "UNASSIGNED") -> DataFrame:
@@ -57,7 +60,7 @@ def grid_totals(spark: SparkSession, source: Source, unassigned: str = "UNASSIGN
     return grid_curtailment(data.curtailment(), data.regions(), unassigned)
 
 
-def system_curtailment(spark: SparkSession, source: Source, label: str = "CAISO") -> DataFrame:
+def system_curtailment(spark: SparkSession, source: Source, label: str = SYSTEM_LABEL) -> DataFrame:
     """Hourly curtailment of everything in the feed as one series, for an operator that is not split into zones."""
     return sum_by_instant(as_single_region(GridData.of(spark, source).curtailed_amounts(), label))
 
@@ -85,7 +88,7 @@ def feature_correlations(spark: SparkSession, source: Source) -> DataFrame:
 def net_load_curve(spark: SparkSession, source: Source) -> DataFrame:
     """Each month's typical day of demand net of solar and wind, with the curtailment in its midday sag."""
     data = GridData.of(spark, source)
-    return history.typical_net_load(data.generation_load(), data.curtailment())
+    return history.typical_net_load(data.generation_load(), data.curtailment(), zone=data.zone)
 
 
 def evening_ramp(
@@ -95,16 +98,17 @@ def evening_ramp(
     evening: tuple[int, int] = history.EVENING,
 ) -> DataFrame:
     """Each day's midday low and evening peak of net load: when to charge and when to discharge."""
-    return history.daily_ramps(GridData.of(spark, source).generation_load(), midday, evening)
+    data = GridData.of(spark, source)
+    return history.daily_ramps(data.generation_load(), midday, evening, zone=data.zone)
 
 
 def curtailment_rate_by_fuel(spark: SparkSession, source: Source) -> DataFrame:
     """The share of possible solar and of possible wind output that each region threw away each month."""
     data = GridData.of(spark, source)
-    return history.monthly_curtailment_rates(data.reports(), data.feed("fuel_mix"))
+    return history.monthly_curtailment_rates(data.reports(), data.feed("fuel_mix"), zone=data.zone)
 
 
 def curtailment_impact(spark: SparkSession, source: Source, impact: ImpactFactors = DEFAULT_IMPACT) -> DataFrame:
     """Each grid's wasted energy month by month, as homes powered, cars charged and carbon avoided."""
     data = GridData.of(spark, source)
-    return history.monthly_impact(data.curtailed_amounts(), data.regions(), impact)
+    return history.monthly_impact(data.curtailed_amounts(), data.regions(), impact, zone=data.zone)

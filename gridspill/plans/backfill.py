@@ -1,7 +1,7 @@
 """Rebuild or extend the hourly tables over ranges of dates."""
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from datetime import date, timedelta
 from functools import partial
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gridspill.defaults import TODAY
 from gridspill.errors import RunStopped
-from gridspill.functions.dates import DateRange
+from gridspill.functions.dates import ALL_DATES, DateRange
 from gridspill.functions.measures import total, totals
 from gridspill.operators.curtailment import hourly_curtailment
 from gridspill.operators.generation import hourly_generation_load
@@ -19,7 +19,7 @@ from gridspill.operators.weather import archive_requests, hourly_weather
 from gridspill.plans.grid_data import GridData
 from gridspill.plans.stored import CURTAILMENT, GENERATION_LOAD, WEATHER, store_hourly
 from gridspill.session import materialize, side_by_side
-from gridspill.sources.feeds import read_feed, required_reports
+from gridspill.sources.feeds import read_feed, read_reports, required_reports
 from gridspill.sources.schemas import CURTAILMENT_MEASURES, DAILY_FEEDS
 from gridspill.sources.warehouse import Warehouse
 
@@ -77,16 +77,14 @@ def weather_backfill(
     return outcomes.join(extents, "point_id", "left").fillna({"row_count": 0})
 
 
-def append_report_days(warehouse: Warehouse, reports: DataFrame, batches: Iterable[DateRange]) -> DataFrame:
-    """Append the hours of each range of report dates to ``curtailment``, and return the whole table.
+def curtailment_append(spark: SparkSession, data_dir: str, out_dir: str, dates: DateRange = ALL_DATES) -> DataFrame:
+    """Append the hours of a range of report dates to ``curtailment``, and return the whole table.
 
-    An append never looks at stored rows, so a day that is sent twice is stored twice. To keep the table current without
-    duplicates, use ``gridspill.streaming.tables``.
+    An append never looks at stored rows, so a day that is sent twice is stored twice. ``follow_curtailment`` keeps the
+    table current without duplicates.
     """
-    for dates in batches:
-        hours = hourly_curtailment(reports.where(dates.contains(F.col("report_date"))))
-        store_hourly(warehouse, CURTAILMENT, hours, mode="append")
-    return warehouse.read(CURTAILMENT)
+    hours = hourly_curtailment(read_reports(spark, data_dir, "curtailment_reports", dates))
+    return store_hourly(Warehouse(spark, out_dir), CURTAILMENT, hours, mode="append")
 
 
 def backfill_by_month(
@@ -118,14 +116,16 @@ def backfill_by_month(
     return months
 
 
-def curtailment_backfill_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the monthly backfill as a recovery drill: stop it in its second month, then let a second run finish.
+def curtailment_backfill_resume(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, drill: bool = True
+) -> DataFrame:
+    """Backfill all curtailment month by month, carrying on from an earlier run, and return what each month holds.
 
-    Returns what is stored per region and month, which is the same as after an undisturbed run.
+    With ``drill``, recovery is rehearsed too: the run is stopped while it stores its second month, and started again.
     """
     warehouse, reports = Warehouse(spark, out_dir), read_feed(spark, data_dir, "curtailment_reports")
     try:
-        backfill_by_month(warehouse, reports, should_stop=lambda: len(warehouse.progress(MONTHLY_CURTAILMENT)) == 1)
+        backfill_by_month(warehouse, reports, lambda: drill and len(warehouse.progress(MONTHLY_CURTAILMENT)) == 1)
     except RunStopped as stop:
         log.info("%s; resuming", stop)
         backfill_by_month(warehouse, reports)

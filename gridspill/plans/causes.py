@@ -19,7 +19,8 @@ def root_cause_tags(spark: SparkSession, source: Source) -> DataFrame:
 
 def forecast_hour_causes(spark: SparkSession, source: Source, today: date = TODAY) -> DataFrame:
     """Give each of the coming 48 hours the cause that has prevailed in its region at that time of day."""
-    return tag_coming_hours(GridData.of(spark, source).curtailment(), utc_midnight(today))
+    data = GridData.of(spark, source)
+    return tag_coming_hours(data.curtailment(), utc_midnight(today), zone=data.zone)
 
 
 def root_cause_lookup(spark: SparkSession, source: Source, today: date = TODAY) -> DataFrame:
@@ -27,7 +28,7 @@ def root_cause_lookup(spark: SparkSession, source: Source, today: date = TODAY)
     data, origin = GridData.of(spark, source), utc_midnight(today)
     # Both kinds of tag read exactly these rows, so Spark scans and sums the reports once for the two.
     history = data.curtailment().where(F.col("region").isNotNull() & (F.col("timestamp") < F.lit(origin)))
-    past, coming = tag_hours(history, data.feed("cause_notices")), tag_coming_hours(history, origin)
+    past, coming = tag_hours(history, data.feed("cause_notices")), tag_coming_hours(history, origin, zone=data.zone)
     return answer_requests(data.feed("cause_requests"), past, coming, origin)
 
 

@@ -28,7 +28,8 @@ def aligned_hours(spark: SparkSession, source: Source) -> DataFrame:
 
 def calendar_features(spark: SparkSession, source: Source) -> DataFrame:
     """Local hour, weekday and month of every reported hour, with cyclic encodings of hour and month."""
-    return with_calendar(GridData.of(spark, source).curtailment().select(*REGION_HOUR))
+    data = GridData.of(spark, source)
+    return with_calendar(data.curtailment().select(*REGION_HOUR), zone=data.zone)
 
 
 def lag_features(spark: SparkSession, source: Source) -> DataFrame:
@@ -44,7 +45,7 @@ def capacity_by_date(spark: SparkSession, source: Source, dates: DateRange = CAP
 def generation_load_capacity(spark: SparkSession, source: Source) -> DataFrame:
     """Hourly solar, wind and demand with the capacity that was in service on that day."""
     data = GridData.of(spark, source)
-    return with_capacity(data.generation_load(), data.plants())
+    return with_capacity(data.generation_load(), data.plants(), zone=data.zone)
 
 
 def region_weather_average(spark: SparkSession, source: Source) -> DataFrame:
@@ -56,7 +57,7 @@ def region_weather_average(spark: SparkSession, source: Source) -> DataFrame:
 def capacity_weighted_weather(spark: SparkSession, source: Source) -> DataFrame:
     """Each region's hourly sunshine at its solar plants and wind at its wind plants, weighted by their capacity."""
     data = GridData.of(spark, source)
-    return weather_at_plants(data.weather(), data.feed("weather_points"), data.plants())
+    return weather_at_plants(data.weather(), data.feed("weather_points"), data.plants(), zone=data.zone)
 
 
 def training_frame(spark: SparkSession, source: Source) -> DataFrame:

@@ -136,7 +136,7 @@ def charge_action_card(
 ) -> DataFrame:
     """Per region, the model's forecast curve and the battery charging window around its peak, with what it is worth."""
     forecast = curtailment_forecast_48h(spark, source, out_dir, today, boosting)
-    return action_cards_with_curve(forecast, threshold_share, impact)
+    return action_cards_with_curve(forecast, threshold_share, impact, zone=data.zone)
 
 
 def baseline_action_card(
@@ -147,7 +147,8 @@ def baseline_action_card(
     impact: ImpactFactors = DEFAULT_IMPACT,
 ) -> DataFrame:
     """The charging advice that the naive forecast gives, for when no model is at hand."""
-    return action_cards(baseline_forecast_48h(spark, source, today), "baseline_mwh", threshold_share, impact)
+    data = GridData.of(spark, source)
+    return action_cards(baseline_forecast_48h(spark, data, today), "baseline_mwh", threshold_share, impact, data.zone)
 
 
 def forecast_charge_runs(
@@ -159,4 +160,5 @@ def forecast_charge_runs(
 
 def charge_window_backtest(spark: SparkSession, source: Source, threshold_share: float = THRESHOLD_SHARE) -> DataFrame:
     """For every past day, how much curtailed energy the window chosen from the day before really held."""
-    return backtest_windows(with_lags(GridData.of(spark, source).curtailment()), threshold_share)
+    data = GridData.of(spark, source)
+    return backtest_windows(with_lags(data.curtailment()), threshold_share, zone=data.zone)

@@ -1,11 +1,12 @@
 """The raw feeds of one folder, and the tables that most jobs derive from them."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridspill.defaults import LOCAL_ZONE
 from gridspill.errors import TableNotFoundError
 from gridspill.functions.clock import utc_midnight
 from gridspill.operators.curtailment import hourly_curtailment, timed_amounts
@@ -25,7 +26,8 @@ from gridspill.sources.weather_payloads import ARCHIVE, judge_payloads
 class GridData:
     """Lazy views: nothing is read until a result is asked for, and then only the columns that it needs.
 
-    An hourly table that is already stored can be handed in, and is then used in place of its raw feeds.
+    An hourly table that is already stored can be handed in, and is then used in place of its raw feeds. ``zone`` is the
+    clock of the market, on which its days, calendar features and advice are read.
     """
 
     spark: SparkSession
@@ -33,24 +35,26 @@ class GridData:
     stored_curtailment: DataFrame | None = None
     stored_generation_load: DataFrame | None = None
     stored_weather: DataFrame | None = None
+    zone: str = LOCAL_ZONE
 
     @classmethod
     def of(cls, spark: SparkSession, source: "Source") -> "GridData":
         return source if isinstance(source, cls) else cls(spark, source)
 
     @classmethod
-    def with_stored_tables(cls, warehouse: Warehouse, data_dir: str) -> "GridData":
+    def with_stored_tables(cls, warehouse: Warehouse, data_dir: str, zone: str = LOCAL_ZONE) -> "GridData":
         """The hourly tables that a warehouse holds, with everything else from ``data_dir``."""
         names = CURTAILMENT, GENERATION_LOAD, WEATHER
         tables = [read_hourly(warehouse, name) if warehouse.exists(name) else None for name in names]
         if all(table is None for table in tables):
             raise TableNotFoundError(f"{warehouse.root} holds none of the tables {names}")
-        return cls(warehouse.spark, data_dir, *tables)
+        return cls(warehouse.spark, data_dir, *tables, zone)
 
     def materialized(self) -> "GridData":
         """The same data with its two grid tables computed once, for jobs that use them several times."""
-        tables = side_by_side(self.spark, materialize, [self.curtailment(), self.generation_load()])
-        return GridData(self.spark, self.data_dir, *tables, self.stored_weather)
+        tables = [self.curtailment(), self.generation_load()]
+        curtailment, generation_load = side_by_side(self.spark, materialize, tables)
+        return replace(self, stored_curtailment=curtailment, stored_generation_load=generation_load)
 
     def feed(self, name: str) -> DataFrame:
         return read_feed(self.spark, self.data_dir, name)
@@ -102,14 +106,15 @@ class GridData:
         return align_hours(self.curtailment(), self.generation_load(), self.regional_weather())
 
     def feature_frame(self) -> DataFrame:
-        return feature_frame(self.curtailment(), self.generation_load(), self.regional_weather(), self.plants())
+        tables = self.curtailment(), self.generation_load(), self.regional_weather()
+        return feature_frame(*tables, self.plants(), self.zone)
 
     def training_frame(self) -> DataFrame:
         return complete_rows(self.feature_frame())
 
     def outlook(self, today: date) -> DataFrame:
         history = self.curtailment(), self.generation_load()
-        return grid_outlook(*history, self.feed("load_forecasts"), self.plants(), utc_midnight(today))
+        return grid_outlook(*history, self.feed("load_forecasts"), self.plants(), utc_midnight(today), self.zone)
 
     def regional_weather_forecast(self, today: date) -> DataFrame:
         return representative_weather(weather_forecast(self.judged_payloads(), today), self.regions())

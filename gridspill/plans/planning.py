@@ -12,7 +12,7 @@ from gridspill.plans.grid_data import GridData, Source
 def bottleneck_ranking(spark: SparkSession, source: Source) -> DataFrame:
     """Rank each grid's regions by the energy that they lose to congestion."""
     data = GridData.of(spark, source)
-    return planning.rank_bottlenecks(data.curtailment(), data.regions())
+    return planning.rank_bottlenecks(data.curtailment(), data.regions(), zone=data.zone)
 
 
 def storage_siting_ranking(spark: SparkSession, source: Source, sites: int = 10) -> DataFrame:
@@ -23,7 +23,8 @@ def storage_siting_ranking(spark: SparkSession, source: Source, sites: int = 10)
 
 def demand_shift_hours(spark: SparkSession, source: Source, hours: int = 3) -> DataFrame:
     """The clock hours into which each region's flexible demand should move, on weekdays and at weekends."""
-    return planning.best_shift_hours(GridData.of(spark, source).curtailment(), hours)
+    data = GridData.of(spark, source)
+    return planning.best_shift_hours(data.curtailment(), hours, zone=data.zone)
 
 
 def region_map_summary(spark: SparkSession, source: Source, today: date = TODAY) -> DataFrame:

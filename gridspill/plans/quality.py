@@ -31,7 +31,8 @@ def table_alignment(spark: SparkSession, source: Source) -> DataFrame:
 
 def split_check(spark: SparkSession, source: Source) -> DataFrame:
     """Per region and month, whether the reports name causes at all, and how much energy is left without one."""
-    return quality.cause_split_by_month(GridData.of(spark, source).curtailment())
+    data = GridData.of(spark, source)
+    return quality.cause_split_by_month(data.curtailment(), zone=data.zone)
 
 
 def forecast_coverage_check(spark: SparkSession, source: Source, today: date = TODAY) -> DataFrame:
@@ -45,7 +46,7 @@ def forecast_coverage_check(spark: SparkSession, source: Source, today: date = T
 def feed_history_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Per daily feed and region: how far history goes back, how complete it is and how late it lands."""
     data = GridData.of(spark, source)
-    return quality.feed_history({name: data.feed(name) for name in DAILY_FEEDS})
+    return quality.feed_history({name: data.feed(name) for name in DAILY_FEEDS}, zone=data.zone)
 
 
 def report_category_profile(spark: SparkSession, source: Source) -> DataFrame:
@@ -67,7 +68,8 @@ def weather_unit_profile(spark: SparkSession, source: Source) -> DataFrame:
 def capacity_peak_check(spark: SparkSession, source: Source) -> DataFrame:
     """Each month's highest renewable output against registered capacity, which exposes gaps in the plant register."""
     data = GridData.of(spark, source)
-    return quality.output_against_capacity(with_capacity(data.generation_load(), data.plants()))
+    hours = with_capacity(data.generation_load(), data.plants(), zone=data.zone)
+    return quality.output_against_capacity(hours, zone=data.zone)
 
 
 def weather_forecast_skill(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,3 +1,7 @@
+from datetime import date
+
+from gridspill.plans.forecast import baseline_action_card
+from gridspill.plans.grid_data import GridData
 from gridspill.plans.ingest import ingest_european_market
 from gridspill.sources import european
 from tests.builders import HOUR, frame, utc
@@ -22,7 +26,7 @@ def measure(begins: str, ends: str, energy: str, **fields) -> dict:
     } | fields
 
 
-def test_european_feeds_become_the_same_hourly_tables(spark, warehouse):
+def test_european_feeds_become_hourly_tables_that_the_other_jobs_accept(spark, warehouse):
     first, corrected, quarter_past = MIDNIGHT + 5 * HOUR, MIDNIGHT + 6 * HOUR, MIDNIGHT + HOUR / 4
     generation = [
         ("DE", MIDNIGHT, "B18", 10, first),
@@ -59,3 +63,7 @@ def test_european_feeds_become_the_same_hourly_tables(spark, warehouse):
     assert_rows(hours, expected)
     quarantined = warehouse.read("redispatch_quarantine").select("energy_mwh", "status")
     assert_rows(quarantined, [("1", "bad_time"), ("2", "bad_time"), ("1.5", "bad_value")])
+
+    germany = GridData.with_stored_tables(warehouse, "no other feeds", zone="Europe/Berlin")
+    advice = baseline_action_card(spark, germany, today=date(2025, 10, 27), threshold_share=0.9).first()
+    assert advice.headline.startswith("Charge from Mon 27 Oct 02:00 to Mon 27 Oct 03:00 CET")

@@ -95,10 +95,20 @@ def test_a_retry_heals_a_weather_request_and_a_failure_stops_its_point(spark, au
     assert_rows(warehouse.read(backfill.FAILED_REQUESTS).select("point_id", "last_status"), [(2, "missing_field")])
 
 
-def test_a_day_appended_twice_is_stored_twice(spark, warehouse):
+def test_a_feed_in_daily_folders_is_pruned_by_date(spark, tmp_path):
     reports = feed(spark, "curtailment_reports", [report(hour(12), 1), report(hour(36), 2)])
+    reports.write.partitionBy("report_date").parquet(str(tmp_path / "curtailment_reports.parquet"))
+    for unwanted in tmp_path.glob("*/report_date=2026-01-05/*.parquet"):
+        unwanted.write_text("corrupted for the test")
+    table = ingest.curtailment_ingest(spark, str(tmp_path), dates=DateRange(date(2026, 1, 6)), persist=False)
+    assert_rows(table, [("A", hour(36), 2, 2, 0)])
+
+
+def test_a_day_appended_twice_is_stored_twice(spark, tmp_path, warehouse):
+    data_dir = write_feeds(tmp_path, curtailment_reports=[report(hour(12), 1), report(hour(36), 2)])
     monday, tuesday, sunday = (DateRange(date(2026, 1, day), date(2026, 1, day)) for day in (5, 6, 11))
-    table = backfill.append_report_days(warehouse, reports, [sunday, monday, tuesday, tuesday])
+    for dates in (sunday, monday, tuesday, tuesday):
+        table = backfill.curtailment_append(spark, data_dir, warehouse.root, dates)
     assert_rows(table.select("total_curtailed_mwh"), [(1.0,), (2.0,), (2.0,)])
 
 
