@@ -15,8 +15,8 @@ SYSTEM_LABEL = "CAISO"
 TODAY = date(2026, 3, 29)
 
 # The dates for which capacity is listed, and those for which a download of every daily report is expected.
-CAPACITY_DATES = DateRange(date(2025, 10, 15), date(2026, 3, 31))
-DOWNLOAD_DATES = DateRange(date(2026, 3, 6), date(2026, 3, 10))
+CAPACITY_DATES = DateRange.between("2025-10-15", "2026-03-31")
+DOWNLOAD_DATES = DateRange.between("2026-03-06", "2026-03-10")
 
 # A forecast covers two whole UTC days from 00:00 UTC on the business date.
 HORIZON_HOURS = 48

@@ -1,7 +1,7 @@
 """Inclusive ranges of dates."""
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +14,11 @@ class DateRange:
     start: date | None = None
     end: date | None = None
 
+    @classmethod
+    def between(cls, start: date | str, end: date | str) -> "DateRange":
+        """The range of two dates, times or ISO texts. A time stands for the date on its own clock."""
+        return cls(*(datetime.fromisoformat(str(bound)).date() for bound in (start, end)))
+
     @classmethod
     def trailing(cls, today: date, days: int) -> "DateRange":
         """Yesterday and the ``days`` dates before it. Today is left out because its reports are still partial."""

@@ -57,6 +57,7 @@ def test_a_range_includes_both_ends_and_a_reversed_one_is_empty(spark):
     sizes = spark.range(1).select(F.size(DateRange(first, last).dates()), F.size(DateRange(last, first).dates()))
     assert_rows(sizes, [(4, 0)])
     assert DateRange.trailing(date(2026, 8, 7), days=3) == DateRange(first, last)
+    assert DateRange.between(first, "2026-08-06 23:00-07:00") == DateRange(first, last)
     with pytest.raises(ValueError, match="open range"):
         DateRange(first).dates()
 
