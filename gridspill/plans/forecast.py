@@ -135,7 +135,8 @@ def charge_action_card(
     impact: ImpactFactors = DEFAULT_IMPACT,
 ) -> DataFrame:
     """Per region, the model's forecast curve and the battery charging window around its peak, with what it is worth."""
-    forecast = curtailment_forecast_48h(spark, source, out_dir, today, boosting)
+    data = GridData.of(spark, source)
+    forecast = curtailment_forecast_48h(spark, data, out_dir, today, boosting)
     return action_cards_with_curve(forecast, threshold_share, impact, zone=data.zone)
 
 

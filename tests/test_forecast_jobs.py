@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from gridspill.defaults import TODAY
 from gridspill.errors import NoDataError
 from gridspill.functions.clock import plus_hours, utc_midnight
-from gridspill.models.evaluation import horizon_errors
 from gridspill.models.forecaster import FORECAST_MWH, Boosting, fit_forecaster, load_forecaster, score, score_horizon
 from gridspill.operators.features import BASELINE
 from gridspill.operators.horizon import with_weather
@@ -81,15 +80,21 @@ def test_a_refresh_publishes_nothing_if_a_feed_is_empty(spark, tmp_path, warehou
     assert not Path(warehouse.root).exists()
 
 
-def test_every_region_with_history_gets_a_forecast_that_is_better_than_none(awkward_feeds, refreshed, stored):
+def test_every_region_with_history_gets_a_forecast_that_is_better_than_none(spark, awkward_feeds, refreshed, stored):
     published = refreshed[0].read("forecast")
     assert_matches_sql(published.drop(FORECAST_MWH), statement("baseline_forecast_48h"), awkward_feeds)
     assert all(0 <= mwh < math.inf for (mwh,) in rows_of(published.select(FORECAST_MWH)))
-    days = horizon_errors(published, stored.curtailment(), ORIGIN).collect()
+    days = forecast.forecast_accuracy_48h(spark, stored, boosting=FEW_TREES).collect()
     assert {day.lead_day for day in days} == {1, 2}
     assert sum(day.model_mae * day.hours for day in days) < sum(day.actual_mwh for day in days)
 
 
+def test_the_card_job_on_its_own_agrees_with_the_refresh(spark, refreshed, stored, warehouse):
+    cards = forecast.charge_action_card(spark, stored, warehouse.root, boosting=FEW_TREES)
+    assert_rows(cards, refreshed[0].read("action_cards"))
+    assert_rows(warehouse.read(forecast.FORECAST_ARCHIVE).drop("origin"), refreshed[0].read("forecast"))
+
+
 def test_what_happens_after_the_origin_does_not_change_the_forecast(spark, refreshed, stored, warehouse):
     def spoiled(table):
         later = F.col("timestamp") >= F.lit(ORIGIN)
