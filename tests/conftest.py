@@ -9,13 +9,19 @@ from gridspill.session import build_session
 from gridspill.sources.warehouse import Warehouse
 from tests.awkward_feeds import write_awkward_feeds
 
-# Half an hour off the whole hour, with a clock change of its own: no result may depend on the session's zone.
-SESSION_ZONE = "America/St_Johns"
+SESSION_SETTINGS = {
+    # Half an hour off the whole hour, with a clock change of its own: no result may depend on the session's zone.
+    "spark.sql.session.timeZone": "America/St_Johns",
+    # Many tests generate the same code, and compiling it takes longer than running it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.driver.memory": "4g",
+}
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = build_session("tests", local_cores=4, **{"spark.sql.session.timeZone": SESSION_ZONE})
+    session = build_session("tests", local_cores=4, **SESSION_SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
