@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow
@@ -67,12 +68,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     The folder is made here and removed when the application ends.
     """
     spark = rows.sparkSession
-    folder = fresh_folder(spark, "scratch")
+    folder = f"{temporary_folder(spark)}/rows"
     rows.write.parquet(folder)
-    FileSystem(spark, folder).delete_on_exit(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def temporary_folder(spark: SparkSession) -> str:
+    """Make a folder in shared scratch space that is removed when the application ends."""
+    folder = fresh_folder(spark, "scratch")
+    files = FileSystem(spark, folder)
+    files.make_folder(folder)
+    files.delete_on_exit(folder)
+    return folder
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Name a new folder in shared scratch space, and remove it with all that the block wrote there."""
+    folder = fresh_folder(spark, "scratch")
+    try:
+        yield folder
+    finally:
+        FileSystem(spark, folder).delete(folder)
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A handful of summary rows as a DataFrame of one partition. Going through Arrow needs no Python workers."""
     struct = StructType.fromDDL(schema)
