@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridspill.llm.decontamination import mark_contaminated
 from gridspill.llm.frames import whole_text
+from gridspill.llm.katz import train_and_score
 from gridspill.llm.labelled import id_remainder
 from gridspill.llm.licenses import scan_licenses
 from gridspill.llm.nn_descent import embedding_duplicates
@@ -23,6 +24,14 @@ from gridspill.session import materialize
 from gridspill.sources.feeds import feed_path
 
 
+def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability and perplexity under a Katz trigram model. A tenth of them is ``held_out``."""
+    scores = train_and_score(read_table(spark, data_dir, "documents"), learn=id_remainder(10) != 0)
+    held_out = (~F.col("learnt")).alias("held_out")
+    perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens")).alias("perplexity")
+    return scores.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score", perplexity)
+
+
 def piece_segmentations(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The four best SentencePiece segmentations of every document, and whether the best decodes to its text."""
     return encode_and_verify(read_table(spark, data_dir, "documents"), load_piece_model(model_path))
