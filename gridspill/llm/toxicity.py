@@ -90,7 +90,7 @@ def train_chain_from_flag(
 
 
 def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = 0.5) -> DataFrame:
-    """Add ``p_<category>`` for each category, and ``flagged``: whether the last one reaches ``threshold``.
+    """Add ``p_<category>`` for each category, and ``flagged``: whether the last one exceeds ``threshold``.
 
     Whole texts are read, and a term counts once wherever it stands, so length does not dilute it. Null and empty texts
     get the probabilities of a text without any telling term.
@@ -98,12 +98,12 @@ def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = 0.5) -> Dat
     names = [f"p_{category}" for category in chain.categories]
     scored = with_fields(docs, F.struct(_probabilities(chain).alias("flagged")))
     chances = {name: F.col("flagged")[place] for place, name in enumerate(names)}
-    return scored.withColumns(chances | {"flagged": chances[names[-1]] >= threshold})
+    return scored.withColumns(chances | {"flagged": chances[names[-1]] > threshold})
 
 
 def drop_toxic(docs: DataFrame, chain: Chain, threshold: float = 0.5) -> DataFrame:
     """The rows that ``score_toxicity`` does not flag, unchanged."""
-    return docs.where(_probabilities(chain)[len(chain.categories) - 1] < threshold)
+    return docs.where(_probabilities(chain)[len(chain.categories) - 1] <= threshold)
 
 
 def _probabilities(chain: Chain) -> Column:
