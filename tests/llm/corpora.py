@@ -29,6 +29,12 @@ def documents(spark: SparkSession, rows: Iterable[Sequence], partitions: int = 3
     return spark.createDataFrame(pa.table({"doc_id": ids, "text": texts})).coalesce(partitions)
 
 
+def label_table(spark: SparkSession, rows: Iterable[Sequence], *names: str) -> DataFrame:
+    """``doc_id`` and the named 0/1 labels."""
+    schema = pa.schema({"doc_id": pa.int64()} | dict.fromkeys(names, pa.int32()))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
+
+
 def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
     """Extra columns named like results or working columns, and one whose name needs quoting."""
     return rows.withColumns({name: F.lit("clash") for name in ("key", "row", "a.b", *names)})
@@ -42,3 +48,18 @@ def prose(rng: random.Random, n_words: int, vocabulary: int = 3000) -> str:
 def word(number: int) -> str:
     syllables = ("ba", "ko", "mi", "tu", "le", "sa", "ri", "no", "ve", "du")
     return "".join(syllables[int(digit)] for digit in str(number))
+
+
+def components(nodes: Iterable[int], links: Iterable[Sequence[int]]) -> dict[int, int]:
+    """The least node that each node is connected with."""
+    parent = {node: node for node in nodes}
+
+    def root(node: int) -> int:
+        while parent[node] != node:
+            node = parent[node]
+        return node
+
+    for link in links:
+        low, high = sorted(map(root, link))
+        parent[high] = low
+    return {node: root(node) for node in parent}
