@@ -8,6 +8,9 @@ TOLERANCE = 1e-6
 
 _COMPARED_DECIMALS = 6
 
+# What rounding can leave of an amount, as a share of it, after some thousands of additions.
+ROUNDING_SHARE = 1e-12
+
 
 def known(amount: Column | str) -> Column:
     """The amount with NaN turned into null, so that aggregates skip it and comparisons reject it."""
@@ -50,9 +53,9 @@ def mean_absolute_error(actual: str, predicted: str) -> Column:
 
 
 def varies(values: Column | str, tolerance: float = 0.0) -> Column:
-    """Aggregate: whether the extremes differ at all, and by at least ``tolerance``."""
+    """Aggregate: whether the extremes differ by more than rounding, or by at least ``tolerance``."""
     spread = F.max(values) - F.min(values)
-    return spread >= tolerance if tolerance else spread > 0
+    return spread >= tolerance if tolerance else spread > ROUNDING_SHARE * F.abs(F.max(values))
 
 
 def correlation(x: Column | str, y: Column | str) -> Column:

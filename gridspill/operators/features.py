@@ -40,20 +40,15 @@ def with_lags(curtailment: DataFrame) -> DataFrame:
     """Add the total exactly 24 hours earlier, and the mean total of the 168 hours before each row.
 
     Both go by elapsed time, since ``lag`` would slip at every gap, and neither sees the row itself. The mean is null in
-    a region's first week. It is the difference of two running sums, as a sliding frame adds up 168 rows for each row.
+    a region's first week, and is summed anew for each row so that nothing outside its week can disturb it.
     """
     total, micros = F.col("total_curtailed_mwh"), F.col("micros")
     lag, week = LAG_HOURS * MICROS_PER_HOUR, ROLLING_HOURS * MICROS_PER_HOUR
     series = Window.partitionBy("region").orderBy(micros)
-    before_now = series.rangeBetween(Window.unboundedPreceding, -1)
-    before_week = series.rangeBetween(Window.unboundedPreceding, -week - 1)
-
-    week_sum = F.sum(total).over(before_now) - F.coalesce(F.sum(total).over(before_week), F.lit(0.0))
-    week_rows = F.count(total).over(before_now) - F.count(total).over(before_week)
-    warmed_up = micros - F.min(micros).over(before_now) >= week
+    warmed_up = micros - F.min(micros).over(series) >= week
     lags = {
         BASELINE: F.max(total).over(series.rangeBetween(-lag, -lag)),
-        "curtailed_roll_7d": F.when(warmed_up, F.try_divide(week_sum, week_rows)),
+        "curtailed_roll_7d": F.when(warmed_up, F.avg(total).over(series.rangeBetween(-week, -1))),
     }
     return curtailment.withColumn("micros", F.unix_micros("timestamp")).withColumns(lags).drop("micros")
 

@@ -33,6 +33,14 @@ def test_no_lag_sees_its_own_or_a_later_hour(spark):
     assert all(before[hour(number)] == after[hour(number)] for number in range(201))
 
 
+@pytest.mark.parametrize("outlier", [1e15, 1e18, float("inf")])
+def test_a_value_older_than_a_week_leaves_no_trace_in_the_weekly_mean(spark, outlier):
+    steady = dict.fromkeys(range(400), 1.1)
+    usual, disturbed = lags_by_hour(spark, steady), lags_by_hour(spark, steady | {5: outlier})
+    assert disturbed[hour(173)][1] > 1e12
+    assert all(disturbed[hour(number)] == usual[hour(number)] for number in range(174, 400))
+
+
 def test_a_row_at_the_cutoff_trains(spark):
     rows = curtailment(spark, {hour(0): 0, hour(1): 1, hour(2): 2, hour(11): 11})
     training, test = split_at(rows.select("timestamp"), split_cutoff(rows, test_hours=10))
