@@ -16,7 +16,7 @@ from gridspill.operators.horizon import grid_outlook
 from gridspill.operators.weather import hourly_weather, representative_weather, weather_forecast
 from gridspill.plans.stored import CURTAILMENT, GENERATION_LOAD, WEATHER, read_hourly
 from gridspill.session import materialize, side_by_side
-from gridspill.sources.feeds import read_documents, read_feed
+from gridspill.sources.feeds import read_feed
 from gridspill.sources.verdicts import without_good_bodies
 from gridspill.sources.warehouse import Warehouse
 from gridspill.sources.weather_payloads import ARCHIVE, judge_payloads
@@ -69,7 +69,7 @@ class GridData:
         return self.feed("plants")
 
     def judged_payloads(self) -> DataFrame:
-        return judge_payloads(read_documents(self.spark, self.data_dir, "weather_payloads"))
+        return judge_payloads(self.feed("weather_payloads"))
 
     def judged_archive(self) -> DataFrame:
         """The archive responses: the good ones as typed arrays, the bad ones with their body."""

@@ -5,12 +5,8 @@ from pyspark.sql import functions as F
 
 from gridspill.errors import NoDataError
 from gridspill.functions.dates import ALL_DATES, DateRange
-from gridspill.sources.filesystem import FileSystem
 from gridspill.sources.schemas import FEED_SCHEMAS
 
-# A Parquet row group is read by one task, and is usually at most this large.
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
-
 
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A whole feed with its declared schema."""
@@ -27,18 +23,6 @@ def required_reports(spark: SparkSession, data_dir: str, name: str, days: DateRa
     return require_rows(read_reports(spark, data_dir, name, days), name, days)
 
 
-def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A feed whose rows are whole documents, so that parsing costs far more than scanning.
-
-    A large feed is parsed where it is scanned. One with too few row groups to keep every core busy is dealt out first.
-    """
-    feed, path = read_feed(spark, data_dir, name), feed_path(data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if FileSystem(spark, path).size(path) < cores * _ROW_GROUP_BYTES:
-        return feed.repartition(cores)
-    return feed
-
-
 def require_rows(rows: DataFrame, feed: str, days: DateRange = ALL_DATES) -> DataFrame:
     """Return ``rows``, or raise ``NoDataError`` so that an empty feed never replaces a good table."""
     if rows.isEmpty():

@@ -52,31 +52,19 @@ REPORT_FIELDS = {
 
 REPORT_DAY = ("feed", "region", "report_date")
 
-_REGION_FOLDERS = 16
 
-
-def land_reports(files: DataFrame, folder: str, region_folders: int = _REGION_FOLDERS) -> None:
-    """Write downloads, with their bodies, to a new folder laid out by feed, region and day.
-
-    Up to ``region_folders`` regions get a folder each. More regions share that many folders by hash, sorted by region
-    within each file, because a file for every region and day would bury the file system in tiny files.
-    """
-    few_regions = files.select("region").distinct().limit(region_folders + 1).count() <= region_folders
-    shard = F.concat(F.lit("shard-"), F.pmod(F.xxhash64("region"), F.lit(region_folders)).cast("string"))
-    layout = ("feed", "regions", "report_date")
-    (
-        files.withColumn("regions", F.url_encode("region") if few_regions else shard)
-        .hint("rebalance", *layout)
-        .sortWithinPartitions(*layout, "region")
-        .write.partitionBy(*layout)
-        .parquet(folder)
-    )
+def land_reports(files: DataFrame, folder: str) -> None:
+    """Write downloads, with their bodies, to a new folder laid out by feed, URL-encoded region and day."""
+    encoded = files.withColumn("region", F.url_encode("region"))
+    encoded.hint("rebalance", *REPORT_DAY).write.partitionBy(*REPORT_DAY).parquet(folder)
 
 
 def read_landed_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """The downloads that ``land_reports`` wrote. Filters on feed and day prune folders."""
+    """The downloads that ``land_reports`` wrote. Filters on feed, region and day prune folders."""
     schema = spark.read.schema(FEED_SCHEMAS["report_files"]).parquet().schema
-    return spark.read.schema(schema).parquet(folder).select(*schema.names)
+    # Spark reads the folder of an empty name back as null.
+    region = F.url_decode(F.coalesce("region", F.lit("")))
+    return spark.read.schema(schema).parquet(folder).withColumn("region", region).select(*schema.names)
 
 
 def judge_reports(files: DataFrame) -> DataFrame:

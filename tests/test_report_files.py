@@ -47,13 +47,12 @@ def test_bad_reports_are_quarantined_whole(spark, tmp_path, warehouse):
     assert_rows(quarantined, [(2, "Gone", "http_error")])
 
 
-@pytest.mark.parametrize(("region_folders", "most_folders"), [(16, 6), (2, 2)])
-def test_landed_reports_read_back_unchanged_from_few_folders(spark, tmp_path, region_folders, most_folders):
-    regions = ["007", "a/b", "Zoné", "", "A", "a"]
+def test_landed_reports_read_back_unchanged_from_a_folder_per_feed_region_and_day(spark, tmp_path):
+    regions = ["007", "a/b", "Zoné", "", "A", "a", "50% +*", *(f"R{number}" for number in range(20))]
     files = feed(spark, "report_files", [report_file(n, f"{LOAD}\r", region=name) for n, name in enumerate(regions)])
-    land_reports(files, str(tmp_path / "landed"), region_folders)
+    land_reports(files, str(tmp_path / "landed"))
     assert_rows(read_landed_reports(spark, str(tmp_path / "landed")), files)
-    assert len(list(tmp_path.glob("landed/feed=load/*/report_date=2026-03-08"))) == most_folders
+    assert len(list(tmp_path.glob("landed/feed=load/region=*/report_date=2026-03-08"))) == len(regions)
 
 
 def test_a_day_takes_its_last_good_report_or_is_skipped_whole(spark, tmp_path, warehouse):
