@@ -12,6 +12,8 @@ from gridspill.functions.measures import known
 REGION = ("region",)
 REGION_HOUR = ["region", "timestamp"]
 
+_HOURS_PER_WEEK = 168
+
 
 def hourly_means(
     readings: DataFrame, measures: Mapping[str, str], keys: Sequence[str] = REGION, time: str = "interval_start"
@@ -28,6 +30,15 @@ def hourly_means(
     )
 
 
+def explode_hours(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
+    """Repeat each row for every hour number from ``first`` to ``last``, if there is any.
+
+    The range is expanded by weeks and then by hours, so one stray year does not build an array of millions.
+    """
+    weeks = rows.where(first <= last).withColumn(name, F.explode_outer(F.sequence(first, last, F.lit(_HOURS_PER_WEEK))))
+    return weeks.withColumn(name, F.explode_outer(F.sequence(name, F.least(F.col(name) + _HOURS_PER_WEEK - 1, last))))
+
+
 def fill_missing_hours(hourly: DataFrame, keys: Sequence[str] = REGION, spans: Sequence[Column] = ()) -> DataFrame:
     """Give each series a row for every hour from its first to its last; the added rows hold nulls.
 
@@ -45,9 +56,7 @@ def fill_missing_hours(hourly: DataFrame, keys: Sequence[str] = REGION, spans: S
         first, last, spanned = F.greatest(first, opens), F.least(last, closes), spanned & opens.isNotNull()
 
     reaches = hourly.withColumns({"first_hour": F.when(spanned, first), "last_hour": last})
-    filled = reaches.where(F.col("first_hour") <= F.col("last_hour")).withColumn(
-        "filled_hour", F.explode(F.sequence("first_hour", "last_hour"))
-    )
+    filled = explode_hours(reaches, "filled_hour", F.col("first_hour"), F.col("last_hour"))
     own_hour = F.col("filled_hour") == hour
     return filled.select(
         *keys,

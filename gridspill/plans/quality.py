@@ -32,7 +32,7 @@ def table_alignment(spark: SparkSession, source: Source) -> DataFrame:
 def split_check(spark: SparkSession, source: Source) -> DataFrame:
     """Per region and month, whether the reports name causes at all, and how much energy is left without one."""
     data = GridData.of(spark, source)
-    return quality.cause_split_by_month(data.curtailment(), zone=data.zone)
+    return quality.cause_split_by_month(data.curtailed_amounts(), zone=data.zone)
 
 
 def forecast_coverage_check(spark: SparkSession, source: Source, today: date = TODAY) -> DataFrame:
