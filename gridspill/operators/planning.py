@@ -152,8 +152,7 @@ def count_curtailed_plants(reports: DataFrame, regions: DataFrame) -> DataFrame:
     """
     regional = (
         _curtailing_plants(reports)
-        .groupBy("region", "report_date", "plant_id")
-        .agg(F.sum("curtailment_mwh").alias("curtailed_mwh"))
+        .withColumnRenamed("curtailment_mwh", "curtailed_mwh")
         .groupBy("region", F.col("report_date").alias("day"))
         .agg(*totals("curtailed_mwh"), F.theta_sketch_agg("plant_id", _SKETCH_LOG_ENTRIES).alias("plants"))
     )
