@@ -4,8 +4,8 @@
                       = weight(context) * P(word | context less its oldest word)    otherwise
 
 Each weight makes its context's probabilities add up to exactly 1. What discounting frees among single words is the
-probability of the unknown word. See Katz, "Estimation of Probabilities from Sparse Data for the Language Model Component
-of a Speech Recognizer" (1987).
+probability of the unknown word. See Katz, "Estimation of Probabilities from Sparse Data for the Language Model
+Component of a Speech Recognizer" (1987).
 
 Tokens are the words between ASCII white space, with A to Z lower-cased, and then one end token; so a null or empty text
 is one token. A model is a folder with a ``vocabulary`` and the tables ``counts`` and ``weights``, partitioned by shard.
@@ -66,7 +66,7 @@ class KatzModel(NamedTuple):
 
 
 def train_katz(docs: DataFrame, path: str, order: int = 3, layout: Layout = Layout()) -> KatzModel:
-    """Learn from all of ``docs`` and store the model in the new folder ``path``. Without rows, every word is unknown."""
+    """Learn from ``docs`` and store the model in the new folder ``path``. Without rows, every word is unknown."""
     with scratch_folder(docs.sparkSession) as scratch:
         return _train(docs, F.lit(True), path, scratch, order, layout)[0]
 
@@ -147,7 +147,7 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 def _frequent_endings(
     blocks: DataFrame, vocabulary: DataFrame, n_words: int, order: int, threshold: float
 ) -> list[tuple[list[int], int]]:
-    """The shorter n-grams that occur over ``threshold`` times. They consist of frequent words, which have the least ids."""
+    """The shorter n-grams that occur over ``threshold`` times. Their words are frequent too, so have the least ids."""
     words = vocabulary.where(F.col("count") > threshold).select(F.array("id"), "count").collect()
     n_frequent = len(words)
 
@@ -160,7 +160,8 @@ def _frequent_endings(
                 ids = as_lists(distinct.T.ravel(), np.arange(distinct.shape[1] + 1) * width)
                 yield pa.record_batch({"ids": ids, "count": np.bincount(place)})
 
-    longer = blocks.mapInArrow(candidates, "ids array<long>, count long").groupBy("ids").agg(F.sum("count").alias("count"))
+    per_block = blocks.mapInArrow(candidates, "ids array<long>, count long")
+    longer = per_block.groupBy("ids").agg(F.sum("count").alias("count"))
     return sorted(map(tuple, [*words, *longer.where(F.col("count") > threshold).collect()]))
 
 
@@ -220,7 +221,7 @@ def _backoff_weights(counts: DataFrame, model: KatzModel) -> DataFrame:
 
 
 def _score(blocks: DataFrame, model: KatzModel, folder: str, per_token: bool, layout: Layout) -> DataFrame:
-    """Each block asks the shards for the counts and weights that its tokens need, and evaluates them on their return."""
+    """Each block asks the shards for the counts and weights that its tokens need, and evaluates the answers."""
     spark, router = blocks.sparkSession, model.router
     n_tokens = blocks.select(F.explode("lengths").alias("length")).agg(F.sum("length")).first()[0] or 1
     copies = ceil(n_tokens / (2 * router.n_shards * layout.shard_tokens))
@@ -260,7 +261,7 @@ def _evaluate(model: KatzModel, per_token: bool, rows: pa.Table, answers: pa.Tab
         return tables.gather(model.router, _asked_for(grams, learnt, width), answers.filter(pc.field("width") == width))
 
     counts = np.array(answered(model.order))
-    # A token's context is the n-gram that ends just before it. Before a text's first token stands the start of every text.
+    # A token's context is the n-gram that ends just before it. The first token's occurs once in every text.
     context_counts = np.vstack([np.full(len(learnt), model.n_tokens), np.roll(counts[:-1], 1, axis=1)])
     context_counts[1:, bounds[:-1]] = model.n_texts
     log_weights = np.zeros(counts.shape)
@@ -289,6 +290,6 @@ def _evaluate(model: KatzModel, per_token: bool, rows: pa.Table, answers: pa.Tab
             "train_tokens": np.full(len(bounds) - 1, model.n_tokens),
             "base_score": list_sums(base, bounds),
             "score": list_sums(scores, bounds),
-            "token_scores": as_lists(scores, bounds) if per_token else pa.nulls(len(bounds) - 1, pa.list_(pa.float64())),
+            "token_scores": as_lists(scores, bounds) if per_token else as_lists(scores[:0], 0 * bounds),
         }
     )

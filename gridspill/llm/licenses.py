@@ -54,7 +54,7 @@ class _Notice(NamedTuple):
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_coverage: float = 0.8) -> DataFrame:
-    """Add ``notices``, the best match of each licence in the whole text, and the first one's ``license`` and ``coverage``.
+    """Add ``notices``, each licence's best match in the whole text, and the first's ``license`` and ``coverage``.
 
     Coverage is the share of a template's words that patience alignment finds in order, ignoring case, punctuation and
     layout. Every stretch of text that holds enough of a template's words is aligned, so a notice is found wherever it

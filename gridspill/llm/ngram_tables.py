@@ -81,7 +81,7 @@ def own_values(shard: Entries) -> Sequence[np.ndarray]:
 
 
 def distinct_grams(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams, sorted so that those with the same ending are neighbours, and each one's place among them."""
+    """The distinct n-grams, sorted so that equal endings are neighbours, and each one's place among them."""
     key = np.zeros(grams.shape[1], np.int64)
     for words in grams:
         size = int(words.max(initial=0)) + 1
@@ -108,7 +108,7 @@ def ending_runs(grams: np.ndarray) -> Iterator[np.ndarray]:
 
 def summed(entries: Entries) -> Entries:
     grams, place = distinct_grams(entries.grams)
-    return Entries(grams, [np.bincount(place, values, grams.shape[1]).astype(values.dtype) for values in entries.values])
+    return Entries(grams, [np.bincount(place, values).astype(values.dtype) for values in entries.values])
 
 
 def packets(router: Router, entries: Entries) -> pa.RecordBatch:
@@ -144,8 +144,8 @@ def sum_by_gram(sent: DataFrame, derive: Derive = own_values) -> DataFrame:
 def look_up(table: DataFrame, questions: DataFrame, derive: Derive, copies: int) -> DataFrame:
     """Answer the packets of n-grams that each ``block`` sends to a table of one value, with packets of ``columns``.
 
-    ``derive`` gets a whole shard, to which the n-grams asked for were added with the value 0, and returns the columns to
-    answer from. Each shard is sent to ``copies`` tasks, which share its questions.
+    ``derive`` gets a whole shard, to which the n-grams asked for were added with the value 0, and returns the columns
+    to answer from. Each shard is sent to ``copies`` tasks, which share its questions.
     """
 
     def answer(key: tuple[pa.Scalar, ...], stored: pa.Table, asked: pa.Table) -> pa.Table:
@@ -162,8 +162,9 @@ def look_up(table: DataFrame, questions: DataFrame, derive: Derive, copies: int)
             asked = asked.drop_columns("columns").append_column("columns", answers)
         return asked.drop_columns("copy")
 
-    copied = table.select("width", "shard", "columns", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-    shards = copied.toDF("held_width", "held_shard", "held", "held_copy").groupBy("held_width", "held_shard", "held_copy")
+    address = "held_width", "held_shard", "held_copy"
+    copied = table.select("width", "shard", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))), "columns")
+    shards = copied.toDF(*address, "held").groupBy(*address)
     shared = questions.withColumn("copy", F.pmod(F.hash("block"), F.lit(copies))).groupBy("width", "shard", "copy")
     return shards.cogroup(shared).applyInArrow(answer, f"{PACKETS}, block long")
 

@@ -33,8 +33,8 @@ class Descent(NamedTuple):
     Lists start with room for ``neighbours`` and double while every entry is a link. They are seeded from the leaves of
     ``trees`` random-hyperplane orderings. In a step, each node is introduced to the neighbours of ``fan_out`` nodes on
     its list and of as many that list it. Steps end once they add links to at most the share ``tolerance`` of the linked
-    nodes. Then ``audit_size`` nodes are compared with all others, and below ``min_recall`` the search goes on with twice
-    as many new trees, ``attempts`` times in all. A task holds one leaf, or one block of nodes and their candidates.
+    nodes. Then ``audit_size`` nodes are compared with all others, and below ``min_recall`` the search goes on with
+    twice as many new trees, ``attempts`` times in all. A task holds one leaf, or a block of nodes and their candidates.
     """
 
     neighbours: int = 8
@@ -72,7 +72,7 @@ def embedding_duplicates(vectors: DataFrame, min_cosine: float = 0.93, settings:
 
 
 def neighbour_graph(nodes: DataFrame, min_cosine: float, settings: Descent) -> tuple[DataFrame, float]:
-    """The audited graph and its recall. A list is sorted by falling cosine, and its first ``links`` entries are links."""
+    """The audited graph and its recall. A list is sorted by falling cosine, so it starts with its ``links``."""
     graph, planted = None, 0
     for attempt in range(settings.attempts):
         trees = range(planted, planted + (settings.trees << attempt))
@@ -132,7 +132,7 @@ def _leaf_mates(nodes: DataFrame, trees: range, min_cosine: float, settings: Des
 
 
 def _neighbours_of_neighbours(graph: DataFrame, settings: Descent) -> DataFrame:
-    """The lists of a few nodes that each node lists or is listed by: links first, and else a draw that varies by step."""
+    """The lists of a few nodes that each node lists or is listed by: links first, by a draw that varies by step."""
     entries = graph.select("node", "links", F.posexplode("neighbours").alias("place", "other"))
     both_ways = F.array(
         F.struct(F.col("node"), F.col("other").alias("via")),

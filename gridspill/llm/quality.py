@@ -77,7 +77,7 @@ def train_quality(
     """Learn ``labels.quality`` (1 is good) from the texts of at most ``max_labelled`` labelled documents.
 
     Every path from the root of one of ``trees`` random trees is a candidate rule of at most ``depth`` conditions, and
-    ``penalty`` is the lasso's. Without examples of both classes the model has no rules and gives the smoothed base rate.
+    ``penalty`` is the lasso's. Without examples of both classes there are no rules, only a smoothed base rate.
     """
     texts = labelled_texts(docs, labels, (F.col("quality") == 1).cast("double"), max_labelled)
     measured = with_fields(texts, text_statistics()).select("label", *STATISTICS)

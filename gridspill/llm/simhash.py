@@ -48,7 +48,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
 
 
 def _classes(docs: DataFrame, shingle_words: int, max_distance: int, n_parts: int) -> tuple[DataFrame, DataFrame]:
-    """Each row's fingerprint, and for each fingerprint the key of its ``first`` row and of its component's ``keeper``."""
+    """Each row's fingerprint, and for each fingerprint the keys of its ``first`` row and its component's ``keeper``."""
     prints = materialize(docs.select(row_key().alias("key"), fingerprint(shingle_words).alias("fingerprint")))
     distinct = materialize(prints.groupBy("fingerprint").agg(_least("key").alias("first")))
     roots = component_roots(spanning_links(distinct.select("fingerprint"), max_distance, n_parts))

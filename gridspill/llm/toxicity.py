@@ -59,7 +59,9 @@ class Training(NamedTuple):
     penalty: float = 0.5
 
 
-def train_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], settings: Training = Training()) -> Chain:
+def train_chain(
+    docs: DataFrame, labels: DataFrame, categories: Sequence[str], settings: Training = Training()
+) -> Chain:
     """Learn the 0/1 columns ``categories`` of ``labels``, in that order.
 
     A null label teaches nothing about its category. Equal texts count once, as positive if any copy is. A category

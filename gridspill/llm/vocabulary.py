@@ -31,9 +31,11 @@ def word_blocks(docs: DataFrame, learn: Column, block_bytes: int) -> DataFrame:
 
     Block numbers depend on how the input is read, so the result must be stored before it is used twice.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), learn.eqNullSafe(True).alias("learnt"), whole_text().alias("text"))
+    learnt = learn.eqNullSafe(True).alias("learnt")
+    texts = docs.select(F.col("doc_id").cast("long"), learnt, whole_text().alias("text"))
     schema = f"{_TEXTS}, words array<string>, counts array<long>, codes binary"
-    return texts.mapInArrow(partial(_cut_blocks, block_bytes), schema).withColumn("block", F.monotonically_increasing_id())
+    blocks = texts.mapInArrow(partial(_cut_blocks, block_bytes), schema)
+    return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
 def count_words(blocks: DataFrame) -> DataFrame:
