@@ -18,8 +18,14 @@ TODAY = date(2026, 3, 29)
 CAPACITY_DATES = DateRange.between("2025-10-15", "2026-03-31")
 DOWNLOAD_DATES = DateRange.between("2026-03-06", "2026-03-10")
 
+# The past dates whose forecast inputs are rebuilt.
+PAST_ORIGINS = DateRange.between("2026-01-31", "2026-03-31")
+
 # A forecast covers two whole UTC days from 00:00 UTC on the business date.
 HORIZON_HOURS = 48
 
 # The last 60 days of history are held out to test models.
 TEST_SPAN_HOURS = 1440
+
+# Superseded files stay this long, so that a reader who opened the table before can finish.
+RETENTION_HOURS = 24.0

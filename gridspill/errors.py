@@ -26,7 +26,7 @@ class ConcurrentWriteError(RuntimeError):
 
 
 class LostCheckpointError(RuntimeError):
-    """A stream's checkpoint is behind its table, so there is no telling which files have been counted."""
+    """A stream's checkpoint is new or behind its table, so there is no telling which files have been counted."""
 
 
 class RunStopped(RuntimeError):

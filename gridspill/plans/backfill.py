@@ -12,16 +12,16 @@ from gridspill.defaults import TODAY
 from gridspill.errors import RunStopped
 from gridspill.functions.dates import ALL_DATES, DateRange
 from gridspill.functions.measures import total, totals
-from gridspill.operators.curtailment import hourly_curtailment
+from gridspill.operators.curtailment import hourly_curtailment, sum_by_instant
 from gridspill.operators.generation import hourly_generation_load
 from gridspill.operators.quality import stack_labelled, unreported_days
 from gridspill.operators.weather import archive_requests, hourly_weather
 from gridspill.plans.grid_data import GridData
-from gridspill.plans.stored import CURTAILMENT, GENERATION_LOAD, WEATHER, store_hourly
+from gridspill.plans.stored import CURTAILMENT, GENERATION_LOAD, WEATHER, refuse_to_empty, store_hourly
 from gridspill.session import materialize, side_by_side
 from gridspill.sources.feeds import read_feed, read_reports, required_reports
 from gridspill.sources.schemas import CURTAILMENT_MEASURES, DAILY_FEEDS
-from gridspill.sources.warehouse import Warehouse
+from gridspill.sources.warehouse import Warehouse, utc_week
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +29,8 @@ SKIPPED_DAYS = "backfill_skipped_days"
 FAILED_REQUESTS = "weather_failed_requests"
 MONTHLY_CURTAILMENT = "curtailment_by_report_month"
 
+_BACKFILLED = "backfilled_months"
+
 
 def grid_backfill(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, today: date = TODAY, days: int = 30
@@ -61,7 +63,7 @@ def weather_backfill(
     """Rebuild ``weather`` from yesterday and the ``days`` UTC dates before it, and return a receipt per point.
 
     A request that no retry has healed could hide months of weather, so its point is left out altogether and the request
-    is listed in ``weather_failed_requests``.
+    is listed in ``weather_failed_requests``. Rather than empty a stored table, it raises ``NoDataError``.
     """
     warehouse, dates = Warehouse(spark, out_dir), DateRange.trailing(today, days)
     judged = materialize(GridData(spark, data_dir).judged_archive().drop("body"))
@@ -72,6 +74,7 @@ def weather_backfill(
     points = requests.groupBy("point_id").agg(F.count_if("failed").alias("failed_requests"))
     sound = F.col("failed_requests") == 0
     weather = hourly_weather(judged, dates).join(points.where(sound), "point_id", "left_semi")
+    refuse_to_empty(warehouse, WEATHER, weather)
     extents = store_hourly(warehouse, WEATHER, weather).groupBy("point_id").agg(*_extent())
     outcomes = points.select("point_id", F.when(sound, "stored").otherwise("failed").alias("status"), "failed_requests")
     return outcomes.join(extents, "point_id", "left").fillna({"row_count": 0})
@@ -116,19 +119,17 @@ def backfill_by_month(
     return months
 
 
-def curtailment_backfill_resume(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, drill: bool = True
-) -> DataFrame:
+def curtailment_backfill_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Backfill all curtailment month by month, carrying on from an earlier run, and return what each month holds.
 
-    With ``drill``, recovery is rehearsed too: the run is stopped while it stores its second month, and started again.
+    Once every month is stored, they replace table ``curtailment``; until then its readers keep the earlier table.
     """
-    warehouse, reports = Warehouse(spark, out_dir), read_feed(spark, data_dir, "curtailment_reports")
-    try:
-        backfill_by_month(warehouse, reports, lambda: drill and len(warehouse.progress(MONTHLY_CURTAILMENT)) == 1)
-    except RunStopped as stop:
-        log.info("%s; resuming", stop)
-        backfill_by_month(warehouse, reports)
+    warehouse = Warehouse(spark, out_dir)
+    backfill_by_month(warehouse, read_feed(spark, data_dir, "curtailment_reports"))
+    finished = sorted(warehouse.progress(MONTHLY_CURTAILMENT))
+    if finished and warehouse.progress(CURTAILMENT).get(_BACKFILLED) != finished:
+        hours = sum_by_instant(warehouse.read(MONTHLY_CURTAILMENT))
+        warehouse.replace(CURTAILMENT, hours, utc_week(), {_BACKFILLED: finished})
     months = warehouse.read(MONTHLY_CURTAILMENT).groupBy("region", "month")
     return months.agg(F.count("*").alias("row_count"), *totals(*CURTAILMENT_MEASURES))
 

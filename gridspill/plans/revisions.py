@@ -13,7 +13,7 @@ from gridspill.operators.revisions import (
     revised_hours,
 )
 from gridspill.plans.grid_data import GridData
-from gridspill.plans.stored import CURTAILMENT, read_hourly
+from gridspill.plans.stored import CURTAILMENT, read_combined, read_hourly
 from gridspill.session import materialize
 from gridspill.sources.warehouse import Warehouse, week_of, weeks_in
 
@@ -42,7 +42,7 @@ def merge_revisions(warehouse: Warehouse, revisions: DataFrame) -> dict[str, int
     require_revisable(warehouse)
     revised, week = materialize(revised_hours(revisions)), week_of("report_date")
     weeks = weeks_in(revised, week)
-    before = warehouse.read(CURTAILMENT, weeks)
+    before = read_combined(warehouse, CURTAILMENT, weeks)
     warehouse.replace_weeks(CURTAILMENT, apply_whole_revisions(before, revised), week, weeks)
 
     days = dict(warehouse.replace(REVISED_DAYS, revised_days(before, revised)).groupBy("action").count().collect())

@@ -1,11 +1,20 @@
-"""The three hourly tables in a warehouse: their names, and how they are written and read."""
+"""The three hourly tables in a warehouse: their names, and how they are written and read.
 
-from pyspark.sql import DataFrame
+A table is either replaced whole or grown by increments. An increment is only appended, so it costs what arrived. The
+parts of an hour are then put together on reading, until a compaction does so for good.
+"""
 
-from gridspill.operators.generation import generation_load_from_sums
-from gridspill.operators.revisions import hours_in_force
-from gridspill.operators.weather import FETCH_ORDER
-from gridspill.sources.warehouse import Warehouse, utc_week
+from collections.abc import Iterable
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+
+from gridspill.errors import NoDataError
+from gridspill.operators.curtailment import sum_by_instant
+from gridspill.operators.generation import add_reading_sums, generation_load_from_sums
+from gridspill.operators.revisions import combine_issue_parts, hours_in_force
+from gridspill.operators.weather import FETCH_ORDER, newest_readings
+from gridspill.sources.warehouse import Progress, Warehouse, utc_week, week_of
 
 CURTAILMENT = "curtailment"
 GENERATION_LOAD = "generation_load"
@@ -13,13 +22,15 @@ WEATHER = "weather"
 
 SERIES_KEY = {CURTAILMENT: "region", GENERATION_LOAD: "region", WEATHER: "point_id"}
 
+_IN_PARTS = "in_parts"
+
 
 def read_hourly(warehouse: Warehouse, table: str) -> DataFrame:
     """An hourly table as its readers see it, whichever job maintains it.
 
     Jobs that update a table in place store the parts of an hour and where they came from; that is hidden here.
     """
-    stored = warehouse.read(table)
+    stored = read_combined(warehouse, table)
     if "revised_at" in stored.columns:
         return hours_in_force(stored)
     if "fuel_rows" in stored.columns:
@@ -27,6 +38,35 @@ def read_hourly(warehouse: Warehouse, table: str) -> DataFrame:
     return stored.drop(*FETCH_ORDER, "position")
 
 
+def read_combined(warehouse: Warehouse, table: str, weeks: Iterable[date] | None = None) -> DataFrame:
+    """A table, or some of its weeks, as it would be stored after a compaction."""
+    in_parts = warehouse.progress(table).get(_IN_PARTS)
+    stored = warehouse.read(table, weeks)
+    # Asked twice, because an increment or a compaction may be published while the table is opened.
+    return _combined(stored) if in_parts or warehouse.progress(table).get(_IN_PARTS) else stored
+
+
+def add_increment(warehouse: Warehouse, table: str, arrived: DataFrame, progress: Progress | None = None) -> None:
+    """Reduce newly arrived amounts, reading sums, report hours or weather readings, and append them to their table."""
+    warehouse.append(table, _combined(arrived), _week(arrived), {**(progress or {}), _IN_PARTS: True})
+
+
+def compact(warehouse: Warehouse, table: str) -> list[date]:
+    """Rewrite, in one step, the weeks that increments have left in several parts, and return them."""
+    if not warehouse.progress(table).get(_IN_PARTS):
+        return []
+    weeks = sorted(week for week, parts in warehouse.parts_by_week(table).items() if parts > 1)
+    rows = _combined(warehouse.read(table, weeks))
+    warehouse.replace_weeks(table, rows, _week(rows), weeks, {_IN_PARTS: False})
+    return weeks
+
+
+def refuse_to_empty(warehouse: Warehouse, table: str, usable: DataFrame) -> None:
+    """Raise ``NoDataError`` if a table that has rows is about to be rebuilt from nothing, as after an outage."""
+    if warehouse.exists(table) and usable.isEmpty() and not warehouse.read(table).isEmpty():
+        raise NoDataError(f"there is nothing usable to replace table '{table}' with")
+
+
 def store_hourly(warehouse: Warehouse, table: str, rows: DataFrame, mode: str = "replace") -> DataFrame:
     """Write an hourly table by week, log the rows written and the rows now stored, and return the stored table."""
     warehouse.write(table, rows, mode, utc_week())
@@ -36,3 +76,18 @@ def store_hourly(warehouse: Warehouse, table: str, rows: DataFrame, mode: str =
 def in_series_order(table: str, rows: DataFrame) -> DataFrame:
     """An hourly table series by series, each in ascending time. A total order would cost a sampling pass."""
     return rows.repartition(SERIES_KEY[table]).sortWithinPartitions(SERIES_KEY[table], "timestamp")
+
+
+def _combined(parts: DataFrame) -> DataFrame:
+    if "revised_at" in parts.columns:
+        return combine_issue_parts(parts)
+    if "fuel_rows" in parts.columns:
+        return add_reading_sums(parts)
+    if "position" in parts.columns:
+        return newest_readings(parts)
+    return sum_by_instant(parts)
+
+
+def _week(rows: DataFrame) -> Column:
+    """All parts of a row lie in one week: that of its report if it can be revised, else that of its hour."""
+    return week_of("report_date") if "revised_at" in rows.columns else utc_week()

@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Hadoop can reach."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import SparkSession
 
 
@@ -13,14 +15,8 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
-    def size(self, path: str) -> int:
-        """Bytes in a file, or in all files under a folder."""
-        return self._files.getContentSummary(self._path(path)).getLength()
-
-    def last_match(self, pattern: str) -> str | None:
-        """The name of the last path, in sorted order, that matches a glob pattern."""
-        matches = self._files.globStatus(self._path(pattern))
-        return matches[-1].getPath().getName() if matches else None
+    def modified_at(self, path: str) -> datetime:
+        return datetime.fromtimestamp(self._files.getFileStatus(self._path(path)).getModificationTime() / 1000, UTC)
 
     def names(self, folder: str) -> list[str]:
         """The sorted names of a folder's children."""

@@ -13,9 +13,10 @@ published together, a restarted job knows exactly what not to repeat. One job at
 import json
 import logging
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +33,7 @@ log = logging.getLogger(__name__)
 WRITE_MODES = ("replace", "append")
 
 _UNPARTITIONED = "all"
+_JSON_INSTANTS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 Progress = Mapping[str, Any]
 
@@ -43,6 +45,13 @@ class WriteReceipt(NamedTuple):
     stored_rows: int
 
 
+class Expiry(NamedTuple):
+    """Superseded folders past their retention: those ``removed``, and those of earlier runs, which are ``left``."""
+
+    removed: list[str]
+    left: list[str]
+
+
 @dataclass(frozen=True)
 class _Pointer:
     version: int = 0
@@ -50,22 +59,26 @@ class _Pointer:
     folders: dict[str, list[str]] = field(default_factory=dict)
     progress: dict[str, Any] = field(default_factory=dict)
 
+    @property
+    def all_folders(self) -> set[str]:
+        return {folder for folders in self.folders.values() for folder in folders}
+
 
 def week_of(day: Column | str) -> Column:
     """The Monday of a date's week. Tables that are updated in part are laid out by week."""
     return F.trunc(day, "week")
 
 
-def monday_of(day: date) -> date:
-    """``week_of`` for a single date."""
-    return day - timedelta(days=day.weekday())
-
-
 def utc_week(instant: Column | str = "timestamp") -> Column:
     """The Monday of an instant's UTC week: the layout of the hourly tables."""
     return week_of(utc_date(instant))
 
 
+def write_id() -> Column:
+    """On the rows of a stored table: the write that each came from."""
+    return F.regexp_extract("_metadata.file_path", r"/data/(\w+)/(?:week=[^/]+/)?[^/]+$", 1)
+
+
 def weeks_in(rows: DataFrame, week: Column) -> list[date]:
     """The distinct weeks of ``rows``, oldest first. The calendar bounds the list, not the size of the data."""
     return sorted(row[0] for row in rows.select(week).distinct().collect())
@@ -78,6 +91,7 @@ class Warehouse:
         self.spark = spark
         self.root = fresh_folder(spark, "warehouse") if root is None else str(root).rstrip("/")
         self._files = FileSystem(spark, self.root)
+        self._own_folders: set[str] = set()
 
     def exists(self, name: str) -> bool:
         return self._pointer(name).version > 0
@@ -90,6 +104,11 @@ class Warehouse:
         """The weeks that a table laid out by week holds."""
         return sorted(date.fromisoformat(week) for week in self._weekly(name, self._pointer(name)).folders)
 
+    def parts_by_week(self, name: str) -> dict[date, int]:
+        """For each week of a table laid out by week, the number of writes that it consists of."""
+        folders = self._weekly(name, self._published(name)).folders
+        return {date.fromisoformat(week): len(parts) for week, parts in folders.items()}
+
     def read(self, name: str, weeks: Iterable[date] | None = None) -> DataFrame:
         """The table as it is now, or only some of its weeks. Later writes do not change the DataFrame."""
         pointer = self._published(name)
@@ -98,10 +117,6 @@ class Warehouse:
         folders = self._weekly(name, pointer).folders
         return self._scan(name, pointer.schema, [folders.get(str(week), []) for week in sorted(set(weeks))])
 
-    def conform(self, name: str, rows: DataFrame) -> DataFrame:
-        """``rows`` in the table's column order. Raises ``SchemaMismatchError`` if names or types differ."""
-        return self._fit(name, rows)[1]
-
     def write(self, name: str, rows: DataFrame, mode: str = "replace", week: Column | None = None) -> WriteReceipt:
         """``replace`` or ``append``, then count what was written and what the table now holds."""
         if mode not in WRITE_MODES:
@@ -162,25 +177,57 @@ class Warehouse:
 
     def save_json(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish ``rows`` as JSON lines, for people and dashboards, and return them as stored."""
-        instants = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-        writer = rows.write.options(ignoreNullFields=False, timeZone="UTC", timestampFormat=instants)
-        return self.spark.read.schema(rows.schema).json(self.save(name, writer.json), timestampFormat=instants)
+        self.save(name, rows.write.options(ignoreNullFields=False, timeZone="UTC", timestampFormat=_JSON_INSTANTS).json)
+        return self.load_json(name, rows.schema)
+
+    def load_json(self, name: str, schema: StructType | str) -> DataFrame:
+        """The rows last published by ``save_json``; none if there has been no such call."""
+        folders = [self.location(name)] if self.exists(name) else []
+        return self.spark.read.schema(schema).json(folders, timestampFormat=_JSON_INSTANTS)
 
     def location(self, name: str) -> str:
         """The folder last published by ``save``."""
         return self._path(name, self._published(name).folders[_UNPARTITIONED][-1])
 
-    def superseded_folders(self, name: str) -> list[str]:
-        """Folders that are no longer part of the table, for a retention job to expire once readers have moved on."""
-        live = {folder for folders in self._published(name).folders.values() for folder in folders}
-        superseded = []
+    def usage(self, name: str) -> tuple[int, int]:
+        """The number and bytes of a table's data files, superseded ones included."""
+        self._published(name)
+        files = self.spark.read.load(self._path(name, "data"), "binaryFile", recursiveFileLookup=True)
+        count, size = files.agg(F.count("*"), F.sum("length")).first()
+        return count, size or 0
+
+    def superseded_folders(self, name: str, retention: timedelta = timedelta(0)) -> list[str]:
+        """Folders that have not been part of the table at any moment of the last ``retention``."""
+        newest, since = self._published(name), datetime.now(UTC) - retention
+        needed = newest.all_folders
+        for version in range(newest.version, 1, -1):
+            if not retention or self._files.modified_at(self._pointer_path(name, version)) <= since:
+                break
+            needed |= self._read_pointer(name, version - 1).all_folders
+
+        superseded, partly_needed = [], {folder.rpartition("/")[0] for folder in needed}
         for write in self._children(name, "data"):
-            if any(folder.startswith(f"{write}/") for folder in live):
-                superseded += [week for week in self._children(name, write, "week=") if week not in live]
-            elif write not in live:
+            if write in partly_needed:
+                superseded += [week for week in self._children(name, write, "week=") if week not in needed]
+            elif write not in needed:
                 superseded.append(write)
         return [self._path(name, folder) for folder in superseded]
 
+    def expire(self, name: str, retention: timedelta) -> Expiry:
+        """Remove those of the ``superseded_folders`` that this very object wrote, and name the others.
+
+        Nothing is ever removed merely because it was found under ``root``. What earlier runs wrote is for the owner of
+        the storage to remove.
+        """
+        expiry = Expiry([], [])
+        for folder in self.superseded_folders(name, retention):
+            if {folder, folder.rpartition("/")[0]} & self._own_folders:
+                self._files.delete(folder)
+                expiry.removed.append(folder)
+            else:
+                expiry.left.append(folder)
+        return expiry
+
     def _fit(self, name: str, rows: DataFrame) -> tuple[_Pointer, DataFrame]:
         """The table's pointer, and ``rows`` in the table's column order."""
         pointer = self._pointer(name)
@@ -215,13 +262,14 @@ class Warehouse:
         except Exception:
             self._files.delete(self._path(name, folder))
             raise
+        self._own_folders.add(self._path(name, folder))
         return folder
 
     def _publish(self, name: str, pointer: _Pointer, progress: Progress | None = None) -> None:
         pointer = replace(pointer, version=pointer.version + 1, progress={**pointer.progress, **(progress or {})})
         draft = self._path(name, f"pointers/_{uuid.uuid4().hex}.draft")
         self._files.write_text(draft, json.dumps(asdict(pointer)))
-        if not self._files.rename_if_absent(draft, self._path(name, f"pointers/{pointer.version:08d}.json")):
+        if not self._files.rename_if_absent(draft, self._pointer_path(name, pointer.version)):
             raise ConcurrentWriteError(f"another job has published version {pointer.version} of '{name}'")
 
     def _scan(self, name: str, schema: str, folders: Iterable[list[str]]) -> DataFrame:
@@ -229,10 +277,22 @@ class Warehouse:
         return self.spark.read.schema(_parse_schema(schema)).parquet(*paths)
 
     def _pointer(self, name: str) -> _Pointer:
-        newest = self._files.last_match(self._path(name, "pointers/*.json"))
-        if newest is None:
-            return _Pointer()
-        return _Pointer(**json.loads(self._files.read_text(self._path(name, f"pointers/{newest}"))))
+        """The newest pointer. Versions have no gaps, so it is found by bisection rather than by listing them all."""
+
+        def is_absent(version: int) -> bool:
+            return not self._files.exists(self._pointer_path(name, version))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        newest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_absent) - 1
+        return self._read_pointer(name, newest) if newest else _Pointer()
+
+    def _read_pointer(self, name: str, version: int) -> _Pointer:
+        return _Pointer(**json.loads(self._files.read_text(self._pointer_path(name, version))))
+
+    def _pointer_path(self, name: str, version: int) -> str:
+        return self._path(name, f"pointers/{version:08d}.json")
 
     def _published(self, name: str) -> _Pointer:
         pointer = self._pointer(name)

@@ -8,11 +8,13 @@ from datetime import timedelta
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gridspill.defaults import LOCAL_ZONE
 from gridspill.functions.clock import local_date, plus_hours
 from gridspill.models.evaluation import daily_baseline_errors
 from gridspill.operators.causes import find_events
 from gridspill.operators.curtailment import timed_amounts
 from gridspill.operators.features import LAG_HOURS
+from gridspill.plans.stored import read_combined
 from gridspill.sources.warehouse import Warehouse, utc_week, week_of, weeks_in
 from gridspill.streaming.batches import CATCH_UP, Batch, Pace, cached, read_landing, start_stream
 from gridspill.streaming.tables import add_reports
@@ -34,18 +36,22 @@ def stream_events(
         add_reports(batch, EVENT_HOURS)
         if batch.is_new_to(EVENTS):
             _repair_events(batch, threshold_mwh)
+        batch.expire_if_due(EVENTS)
 
     reports = read_landing(warehouse.spark, landing, "curtailment_reports", pace)
     return start_stream(warehouse, EVENTS, reports, apply, pace)
 
 
-def stream_baseline_errors(warehouse: Warehouse, landing: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+def stream_baseline_errors(
+    warehouse: Warehouse, landing: str, pace: Pace = CATCH_UP, zone: str = LOCAL_ZONE
+) -> StreamingQuery:
     """Keep table ``baseline_errors`` current. A late report corrects its own day and the day that it forecasts."""
 
     def apply(batch: Batch) -> None:
         add_reports(batch, BASELINE_ERROR_HOURS)
         if batch.is_new_to(BASELINE_ERRORS):
-            _rescore_days(batch)
+            _rescore_days(batch, zone)
+        batch.expire_if_due(BASELINE_ERRORS)
 
     reports = read_landing(warehouse.spark, landing, "curtailment_reports", pace)
     return start_stream(warehouse, BASELINE_ERRORS, reports, apply, pace)
@@ -59,7 +65,8 @@ def _repair_events(batch: Batch, threshold_mwh: float) -> None:
     """
     warehouse, end_week = batch.warehouse, utc_week("event_end")
     if not warehouse.exists(EVENTS):
-        warehouse.replace(EVENTS, find_events(warehouse.read(EVENT_HOURS), threshold_mwh), end_week, batch.progress)
+        events = find_events(read_combined(warehouse, EVENT_HOURS), threshold_mwh)
+        warehouse.replace(EVENTS, events, end_week, batch.progress)
         return
 
     arrived = timed_amounts(batch.rows)
@@ -76,18 +83,19 @@ def _repair_events(batch: Batch, threshold_mwh: float) -> None:
     restarts = changes.join(events, "region", "left").groupBy("region")
     with cached(restarts.agg(F.min(F.least("changed", reopened)).alias("restart"))) as restarts:
         first_week = weeks_in(restarts, utc_week("restart"))[0]
-        hours = warehouse.read(EVENT_HOURS, [week for week in hour_weeks if week >= first_week])
+        hours = read_combined(warehouse, EVENT_HOURS, [week for week in hour_weeks if week >= first_week])
         recut = find_events(hours.join(restarts, "region").where(F.col("timestamp") >= F.col("restart")), threshold_mwh)
         final = F.col("restart").isNull() | (F.col("event_start") < F.col("restart"))
         kept = events.join(restarts, "region", "left").where(final).drop("restart")
         warehouse.replace_weeks(EVENTS, kept.unionByName(recut), end_week, open_weeks, batch.progress)
 
 
-def _rescore_days(batch: Batch) -> None:
+def _rescore_days(batch: Batch, zone: str) -> None:
     """Score anew the local weeks that hold an arrived hour or the hour that it forecasts."""
     affected = F.explode(F.array("timestamp", plus_hours("timestamp", LAG_HOURS))).alias("timestamp")
-    weeks = weeks_in(timed_amounts(batch.rows).select(affected).distinct(), week_of(local_date("timestamp")))
+    weeks = weeks_in(timed_amounts(batch.rows).select(affected).distinct(), week_of(local_date("timestamp", zone)))
     # A local week and the day before it lie within three UTC weeks.
-    hours = batch.warehouse.read(BASELINE_ERROR_HOURS, {week + step * _WEEK for week in weeks for step in (-1, 0, 1)})
-    errors = daily_baseline_errors(hours).where(week_of("day").isin(weeks))
+    around = {week + step * _WEEK for week in weeks for step in (-1, 0, 1)}
+    hours = read_combined(batch.warehouse, BASELINE_ERROR_HOURS, around)
+    errors = daily_baseline_errors(hours, zone).where(week_of("day").isin(weeks))
     batch.warehouse.replace_weeks(BASELINE_ERRORS, errors, week_of("day"), weeks, batch.progress)

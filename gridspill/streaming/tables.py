@@ -3,14 +3,14 @@
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridspill.operators.curtailment import sum_by_instant, timed_amounts
-from gridspill.operators.generation import add_reading_sums, reading_sums, stack_readings
-from gridspill.operators.revisions import combine_issue_parts, revised_hours
-from gridspill.operators.weather import archive_readings, newest_readings
+from gridspill.operators.curtailment import timed_amounts
+from gridspill.operators.generation import reading_sums, stack_readings
+from gridspill.operators.revisions import revised_hours
+from gridspill.operators.weather import archive_readings
 from gridspill.plans.revisions import require_revisable
 from gridspill.plans.stored import CURTAILMENT, GENERATION_LOAD, WEATHER
 from gridspill.sources.verdicts import without_good_bodies
-from gridspill.sources.warehouse import Warehouse, utc_week, week_of
+from gridspill.sources.warehouse import Warehouse
 from gridspill.sources.weather_payloads import ARCHIVE, WEATHER_QUARANTINE, judge_payloads
 from gridspill.streaming.batches import CATCH_UP, Batch, Pace, cached, read_landing, start_stream
 
@@ -23,14 +23,14 @@ def stream_curtailment(warehouse: Warehouse, landing: str, pace: Pace = CATCH_UP
 
 def add_reports(batch: Batch, table: str) -> None:
     """Add a batch of curtailment reports to a table of hourly sums."""
-    batch.merge(table, timed_amounts(batch.rows), sum_by_instant, utc_week())
+    batch.add(table, timed_amounts(batch.rows))
 
 
 def stream_revisions(warehouse: Warehouse, landing: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Apply reissued reports to a table built by ``store_revisable``. They may come in parts and in any order."""
 
     def apply(batch: Batch) -> None:
-        batch.merge(CURTAILMENT, revised_hours(batch.rows), combine_issue_parts, week_of("report_date"))
+        batch.add(CURTAILMENT, revised_hours(batch.rows))
 
     require_revisable(warehouse)
     revisions = read_landing(warehouse.spark, landing, "curtailment_revisions", pace)
@@ -47,7 +47,7 @@ def stream_generation_load(
     """
 
     def apply(batch: Batch) -> None:
-        batch.merge(GENERATION_LOAD, reading_sums(batch.rows), add_reading_sums, utc_week())
+        batch.add(GENERATION_LOAD, reading_sums(batch.rows))
 
     fuel_mix = read_landing(warehouse.spark, fuel_landing, "fuel_mix", pace)
     load = read_landing(warehouse.spark, load_landing, "load_readings", pace)
@@ -63,7 +63,7 @@ def stream_weather(warehouse: Warehouse, landing: str, pace: Pace = CATCH_UP) ->
     def apply(batch: Batch) -> None:
         with cached(without_good_bodies(judge_payloads(batch.rows))) as judged:
             batch.quarantine(WEATHER_QUARANTINE, judged)
-            batch.merge(WEATHER, archive_readings(judged), newest_readings, utc_week())
+            batch.add(WEATHER, archive_readings(judged))
 
     payloads = read_landing(warehouse.spark, landing, "weather_payloads", pace)
     return start_stream(warehouse, "weather_archive", payloads.where(F.col("endpoint") == ARCHIVE), apply, pace)
