@@ -5,7 +5,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from gridspill.defaults import TODAY
-from gridspill.operators import planning
+from gridspill.operators import battery, planning
+from gridspill.operators.history import EVENING
 from gridspill.plans.grid_data import GridData, Source
 
 
@@ -21,6 +22,18 @@ def storage_siting_ranking(spark: SparkSession, source: Source, sites: int = 10)
     return planning.best_storage_sites(data.reports(), data.plants(), data.regions(), sites)
 
 
+def battery_storage_simulation(
+    spark: SparkSession,
+    source: Source,
+    powers_mw: tuple[int, ...] = battery.POWERS_MW,
+    storage_hours: float = battery.STORAGE_HOURS,
+    evening: tuple[int, int] = EVENING,
+) -> DataFrame:
+    """How much curtailed energy batteries of several sizes would have stored and returned, per region and month."""
+    data = GridData.of(spark, source)
+    return battery.simulate_batteries(data.curtailment(), powers_mw, storage_hours, evening, data.zone)
+
+
 def demand_shift_hours(spark: SparkSession, source: Source, hours: int = 3) -> DataFrame:
     """The clock hours into which each region's flexible demand should move, on weekdays and at weekends."""
     data = GridData.of(spark, source)
