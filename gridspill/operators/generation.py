@@ -10,7 +10,8 @@ from gridspill.functions.measures import known
 from gridspill.operators.timeseries import REGION, fill_missing_hours, hourly_means
 from gridspill.sources.schemas import FUELS, GENERATION_LOAD_MEASURES
 
-_POWER = dict(zip(GENERATION_LOAD_MEASURES, ("solar_mw", "wind_mw", "load_mw"), strict=True))
+# The reading whose hourly mean each measure is.
+POWER = dict(zip(GENERATION_LOAD_MEASURES, ("solar_mw", "wind_mw", "load_mw"), strict=True))
 
 
 def hourly_fuel_mix(fuel_mix: DataFrame, keys: Sequence[str] = REGION) -> DataFrame:
@@ -34,7 +35,7 @@ def stack_readings(fuel_mix: DataFrame, load: DataFrame, keys: Sequence[str] = R
 def reading_sums(stacked: DataFrame, keys: Sequence[str] = REGION) -> DataFrame:
     """Per hour with readings, each feed's rows and each measure's sum and count. Unlike means, these add up."""
     parts = []
-    for power in _POWER.values():
+    for power in POWER.values():
         parts += [F.sum(known(power)).alias(f"{power}_sum"), F.count(known(power)).alias(f"{power}_count")]
     return stacked.groupBy(*keys, floor_to_hour("interval_start").alias("timestamp")).agg(
         F.count_if("is_fuel").alias("fuel_rows"), F.count_if(~F.col("is_fuel")).alias("load_rows"), *parts
@@ -49,7 +50,7 @@ def add_reading_sums(sums: DataFrame, keys: Sequence[str] = REGION) -> DataFrame
 
 def generation_load_from_sums(sums: DataFrame, keys: Sequence[str] = REGION) -> DataFrame:
     """The hourly generation and demand table that ``reading_sums`` stand for."""
-    means = [F.try_divide(f"{power}_sum", f"{power}_count").alias(energy) for energy, power in _POWER.items()]
+    means = [F.try_divide(f"{power}_sum", f"{power}_count").alias(energy) for energy, power in POWER.items()]
     hours = sums.select(*keys, "timestamp", *means, "fuel_rows", "load_rows")
     filled = fill_missing_hours(hours, keys, spans=[F.col("fuel_rows") > 0, F.col("load_rows") > 0])
     return filled.drop("fuel_rows", "load_rows")

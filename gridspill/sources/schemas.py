@@ -28,6 +28,11 @@ _CURTAILMENT_REPORT = (
     f"{_DAILY_REPORT}, plant_id bigint, interval_start timestamp, interval_end timestamp, curtailment_type string, "
     "curtailment_reason string, fuel_type string, curtailment_mwh double, curtailment_mw double"
 )
+_WEATHER_PAYLOAD = (
+    "payload_id bigint, point_id bigint, endpoint string, start_date date, end_date date, fetched_at timestamp, "
+    "http_status int, body string"
+)
+_FORECAST_HOUR = ", ".join(f"{name}: double" for name in (*WEATHER_MEASURES, "load_forecast_mw"))
 
 FEED_SCHEMAS = {
     "curtailment_reports": _CURTAILMENT_REPORT,
@@ -39,10 +44,7 @@ FEED_SCHEMAS = {
         "file_id bigint, feed string, region string, report_date date, fetched_at timestamp, http_status int, "
         "body string"
     ),
-    "weather_payloads": (
-        "payload_id bigint, point_id bigint, endpoint string, start_date date, end_date date, fetched_at timestamp, "
-        "http_status int, body string"
-    ),
+    "weather_payloads": _WEATHER_PAYLOAD,
     "weather_points": "point_id bigint, region string, latitude double, longitude double",
     "grid_regions": "region string, grid string, point_id bigint",
     "plants": (
@@ -53,4 +55,17 @@ FEED_SCHEMAS = {
         "notice_id bigint, region string, interval_start timestamp, published_at timestamp, cause string, remark string"
     ),
     "cause_requests": "request_id bigint, region string, requested_at timestamp, asked_time string",
+    "forecast_history": (
+        "issue_id bigint, feed string, region string, published_at timestamp, first_hour timestamp, "
+        f"hours array<struct<{_FORECAST_HOUR}>>"
+    ),
+    "foreign_readings": (
+        "region string, feed string, landed_at timestamp, interval_start timestamp, resolution_minutes int, "
+        "production_type string, power_mw double"
+    ),
+    "redispatch_measures": (
+        "notice_id bigint, measure_id bigint, region string, published_at timestamp, starts_at timestamp, "
+        "ends_at timestamp, power_mw double, direction string, production_type string, reason string"
+    ),
+    "foreign_weather_payloads": f"{_WEATHER_PAYLOAD}, region string, time_zone string, capacity_mw double",
 }
