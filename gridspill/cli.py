@@ -25,8 +25,10 @@ from gridspill.plans import (
     quality,
     refresh,
     revisions,
+    second_market,
     tables,
     training,
+    upkeep,
 )
 from gridspill.plans.grid_data import GridData, Source
 from gridspill.session import build_session
@@ -49,7 +51,9 @@ _JOB_MODULES = (
     analysis,
     planning,
     refresh,
+    second_market,
     streams,
+    upkeep,
 )
 
 
@@ -127,7 +131,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, annotation: Any, de
     if kinds[0] is bool:
         how = {"action": argparse.BooleanOptionalAction}
     elif get_origin(annotation) is tuple:
-        how = {"type": kinds[0], "nargs": len(kinds)}
+        how = {"type": kinds[0], "nargs": "+" if ... in kinds else len(kinds)}
     else:
         how = {"type": date.fromisoformat if kinds[0] is date else kinds[0]}
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gridspill.defaults import LOCAL_ZONE
-from gridspill.functions.clock import is_weekend, local_date, local_hour
+from gridspill.functions.clock import Zone, is_weekend, local_date, local_hour
 
 CALENDAR_FEATURES = (
     "hour_of_day",
@@ -36,7 +36,7 @@ def cyclic(position: Column, period: int) -> tuple[Column, Column]:
     return look_up(math.sin), look_up(math.cos)
 
 
-def calendar_columns(instant: Column | str = "timestamp", zone: str = LOCAL_ZONE) -> dict[str, Column]:
+def calendar_columns(instant: Column | str = "timestamp", zone: Zone = LOCAL_ZONE) -> dict[str, Column]:
     """The ``CALENDAR_FEATURES`` on the local clock. Monday is day 0 and January is month 1."""
     hour, day = local_hour(instant, zone), local_date(instant, zone)
     month = F.month(day)

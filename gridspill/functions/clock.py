@@ -15,6 +15,9 @@ SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 MICROS_PER_HOUR = SECONDS_PER_HOUR * 1_000_000
 
+# The name of one time zone, or a column that names each row's own.
+Zone = str | Column
+
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 # Building blocks of the accepted time formats. Whether the digits name a real time is left to the cast.
@@ -82,17 +85,17 @@ def utc_hour_of_day(instant: Column | str) -> Column:
     return F.pmod(epoch_hour(instant), F.lit(24)).cast("int")
 
 
-def local_date(instant: Column | str, zone: str = LOCAL_ZONE) -> Column:
+def local_date(instant: Column | str, zone: Zone = LOCAL_ZONE) -> Column:
     """The date of the instant on the local clock."""
     return utc_date(F.from_utc_timestamp(instant, zone))
 
 
-def local_hour(instant: Column | str, zone: str = LOCAL_ZONE) -> Column:
+def local_hour(instant: Column | str, zone: Zone = LOCAL_ZONE) -> Column:
     """The hour of the instant on the local clock, 0 to 23."""
     return utc_hour_of_day(F.from_utc_timestamp(instant, zone))
 
 
-def local_month(instant: Column | str, zone: str = LOCAL_ZONE) -> Column:
+def local_month(instant: Column | str, zone: Zone = LOCAL_ZONE) -> Column:
     """The first date of the instant's month on the local clock."""
     return F.trunc(local_date(instant, zone), "month")
 
@@ -102,12 +105,19 @@ def is_weekend(day: Column) -> Column:
     return F.weekday(day) >= 5
 
 
-def format_local(instant: Column | str, pattern: str, zone: str = LOCAL_ZONE) -> Column:
+def format_local(instant: Column | str, pattern: str, zone: Zone = LOCAL_ZONE) -> Column:
     """The instant as the local clock shows it. ``to_json`` is the one formatter that takes a zone of its own."""
+    if isinstance(zone, Column):
+        instant, zone = F.from_utc_timestamp(instant, zone), "UTC"
     document = F.to_json(F.array(instant), {"timestampFormat": pattern, "timeZone": zone})
     return F.get_json_object(document, "$[0]")
 
 
+def zone_label(instant: Column | str, zone: Zone = LOCAL_ZONE) -> Column:
+    """What to call the local clock: an abbreviation such as ``PDT``, or the zone's name if it differs by row."""
+    return zone if isinstance(zone, Column) else format_local(instant, "z", zone)
+
+
 def parse_utc_minute(text: Column) -> Column:
     """Read ``2026-03-29T00:00`` as UTC; null for any other shape or an impossible time."""
     return F.when(text.rlike(rf"\A{_DATE}T\d\d:\d\d\z"), F.timestamp_seconds(clock_seconds(text)))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridspill.defaults import LOCAL_ZONE
-from gridspill.functions.clock import local_date
+from gridspill.functions.clock import Zone, local_date
 from gridspill.functions.dates import DateRange
 from gridspill.functions.measures import known
 from gridspill.operators.timeseries import as_of_join
@@ -60,7 +60,7 @@ def daily_capacity(plants: DataFrame, days: DateRange) -> DataFrame:
     return with_running_capacity(plants.select("region").distinct().withColumn("day", F.explode(days.dates())), plants)
 
 
-def with_capacity(hours: DataFrame, plants: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+def with_capacity(hours: DataFrame, plants: DataFrame, zone: Zone = LOCAL_ZONE) -> DataFrame:
     """Add ``capacity_mwh``: what the region's plants in service on that local date could make in an hour."""
     dated = with_running_capacity(hours.withColumn("day", local_date("timestamp", zone)), plants)
     return dated.select(*hours.columns, F.col("capacity_mw").alias("capacity_mwh"))

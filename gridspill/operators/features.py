@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridspill.defaults import LOCAL_ZONE, TEST_SPAN_HOURS
 from gridspill.errors import SchemaMismatchError
 from gridspill.functions.calendar import CALENDAR_FEATURES, calendar_columns
-from gridspill.functions.clock import MICROS_PER_HOUR, from_micros
+from gridspill.functions.clock import MICROS_PER_HOUR, Zone, from_micros
 from gridspill.operators.capacity import with_capacity
 from gridspill.operators.timeseries import REGION_HOUR, join_hours
 from gridspill.sources.schemas import WEATHER_MEASURES
@@ -31,7 +31,7 @@ def align_hours(curtailment: DataFrame, generation_load: DataFrame, regional_wea
     return join_hours(join_hours(curtailment, generation_load), regional_weather)
 
 
-def with_calendar(hours: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+def with_calendar(hours: DataFrame, zone: Zone = LOCAL_ZONE) -> DataFrame:
     """Add the calendar features of each row's timestamp."""
     return hours.withColumns(calendar_columns("timestamp", zone))
 
@@ -58,7 +58,7 @@ def feature_frame(
     generation_load: DataFrame,
     regional_weather: DataFrame,
     plants: DataFrame,
-    zone: str = LOCAL_ZONE,
+    zone: Zone = LOCAL_ZONE,
 ) -> DataFrame:
     """Every aligned hour with its features, some of them null, and its target.
 

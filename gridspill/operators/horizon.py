@@ -2,11 +2,11 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridspill.defaults import HORIZON_HOURS, LOCAL_ZONE
-from gridspill.functions.clock import hours_from, is_whole_hour, utc_hour_of_day, within_hours
+from gridspill.functions.clock import Zone, hours_from, is_whole_hour, utc_hour_of_day, within_hours
 from gridspill.functions.measures import known
 from gridspill.operators.capacity import with_capacity
 from gridspill.operators.features import BASELINE, LAG_HOURS, ROLLING_HOURS, with_calendar
@@ -63,20 +63,20 @@ def demand_forecast(load_forecasts: DataFrame, origin: datetime) -> DataFrame:
 
 
 def grid_outlook(
-    curtailment: DataFrame,
+    baseline: DataFrame,
     generation_load: DataFrame,
     load_forecasts: DataFrame,
     plants: DataFrame,
     origin: datetime,
-    zone: str = LOCAL_ZONE,
+    zone: Zone = LOCAL_ZONE,
 ) -> DataFrame:
-    """The rows of the naive forecast with every feature but the weather, which is the part that keeps being updated.
+    """The rows of ``naive_forecast`` with every feature but the weather, which is the part that keeps being updated.
 
     Demand is the operator's forecast. Solar, wind and missing demand repeat the last day seen. The 24-hour lag is known
     for the first day only.
     """
     demand = demand_forecast(load_forecasts, origin).drop("published_at")
-    hours = join_hours(naive_forecast(curtailment, origin), demand, "left")
+    hours = join_hours(baseline, demand, "left")
     hours = fill_from_same_hour(hours, generation_load, GENERATION_LOAD_MEASURES, origin)
     lag = F.when(within_hours(F.col("timestamp"), origin, LAG_HOURS), F.col("baseline_mwh"))
     return with_calendar(with_capacity(hours, plants, zone), zone).withColumn(BASELINE, lag)
@@ -90,9 +90,10 @@ def with_weather(outlook: DataFrame, weather: DataFrame, key: str = "region") ->
     return join_hours(outlook, forecast, "left", [key]).withColumns(values).drop("weather")
 
 
-def require_whole_horizon(forecast: DataFrame) -> DataFrame:
-    """Return ``forecast``, or raise unless every region has 48 rows, each with a value."""
-    counts = forecast.groupBy("region").agg(F.count("*").alias("rows"), F.count(known("forecast_mwh")).alias("values"))
-    if short := counts.where((F.col("rows") != HORIZON_HOURS) | (F.col("values") != HORIZON_HOURS)).first():
-        raise ValueError(f"a forecast needs {HORIZON_HOURS} hours per region, but found {short.asDict()}")
-    return forecast
+def assert_whole_horizon(forecast: DataFrame) -> DataFrame:
+    """Make reading ``forecast_mwh`` fail unless every region has 48 rows with values, so no write gets through."""
+    region = Window.partitionBy("region")
+    rows, values = F.count("*").over(region), F.count(known("forecast_mwh")).over(region)
+    whole = (rows == HORIZON_HOURS) & (values == HORIZON_HOURS)
+    failure = F.raise_error(F.concat(F.lit(f"a forecast needs {HORIZON_HOURS} hours with values in region "), "region"))
+    return forecast.withColumn("forecast_mwh", F.when(whole, F.col("forecast_mwh")).otherwise(failure))

@@ -1,19 +1,20 @@
 """The next 48 hours, from 00:00 UTC on the business date: forecasts and what to do about them."""
 
 from datetime import date
-from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridspill.defaults import TODAY
-from gridspill.functions.clock import utc_midnight
+from gridspill.defaults import LOCAL_ZONE, PAST_ORIGINS, TODAY
+from gridspill.functions.clock import utc_date, utc_midnight
+from gridspill.functions.dates import DateRange
 from gridspill.functions.impact import DEFAULT_IMPACT, ImpactFactors
 from gridspill.models.evaluation import horizon_errors
 from gridspill.models.forecaster import (
-    COMPACT_BOOSTING,
     FORECAST_MWH,
+    FULL_BOOSTING,
     Boosting,
+    Forecaster,
     fit_forecaster,
     load_forecaster,
     save_forecaster,
@@ -27,12 +28,13 @@ from gridspill.operators.charging import (
     ranked_windows,
 )
 from gridspill.operators.features import FEATURES, with_lags
-from gridspill.operators.horizon import demand_forecast, naive_forecast, require_whole_horizon, with_weather
+from gridspill.operators.horizon import assert_whole_horizon, demand_forecast, naive_forecast, with_weather
+from gridspill.operators.point_in_time import past_horizons
 from gridspill.operators.timeseries import REGION_HOUR, fill_from_same_hour
 from gridspill.plans.grid_data import GridData, Source
-from gridspill.session import materialize, side_by_side
+from gridspill.session import materialize
 from gridspill.sources.schemas import WEATHER_MEASURES
-from gridspill.sources.warehouse import Warehouse, monday_of, utc_week
+from gridspill.sources.warehouse import Warehouse
 
 SERVING_MODEL = "serving_model"
 FORECAST_ARCHIVE = "curtailment_forecasts"
@@ -55,74 +57,84 @@ def horizon_frame(spark: SparkSession, source: Source, today: date = TODAY) -> D
     return with_weather(data.outlook(today), data.regional_weather_forecast(today)).select(*REGION_HOUR, *FEATURES)
 
 
+def point_in_time_frame(
+    spark: SparkSession, data_dir: str, origins: DateRange = PAST_ORIGINS, zone: str = LOCAL_ZONE
+) -> DataFrame:
+    """The features and baseline that each past origin's forecast would have had, from only what had arrived by then."""
+    feeds = "curtailment_reports", "fuel_mix", "load_readings", "load_forecasts", "forecast_history", "plants"
+    return past_horizons(*map(GridData(spark, data_dir).feed, feeds), origins, zone)
+
+
 def curtailment_forecast_48h(
     spark: SparkSession,
     source: Source,
     out_dir: str | None = None,
     today: date = TODAY,
-    boosting: Boosting = COMPACT_BOOSTING,
+    boosting: Boosting = FULL_BOOSTING,
 ) -> DataFrame:
     """Forecast every region's curtailment beside the baseline, with a model fitted on all hours before today.
 
     The forecast is stored in ``curtailment_forecasts``, in place of any earlier one of the same origin.
     """
     warehouse, data = Warehouse(spark, out_dir), GridData.of(spark, source).materialized()
-    forecast = model_forecast(warehouse, data, materialize(data.training_frame()), today, boosting)
-    return archive_forecast(warehouse, forecast, today)
+    fit_serving_model(warehouse, materialize(data.training_frame()), today, boosting)
+    return serve_saved_model(spark, data, warehouse.root, warehouse.root, today).drop("origin", "trained_until")
 
 
-def model_forecast(
-    warehouse: Warehouse, data: GridData, frame: DataFrame, today: date, boosting: Boosting
+def serve_saved_model(
+    spark: SparkSession, source: Source, model_dir: str, out_dir: str | None = None, today: date = TODAY
 ) -> DataFrame:
-    """Score the coming hours with the saved and reloaded model, and check that every region has all 48."""
-    outlook = prepare_serving(warehouse, data, frame, today, boosting)
-    horizon = materialize(with_weather(outlook, data.regional_weather_forecast(today)))
-    scored = score_horizon(load_forecaster(warehouse, SERVING_MODEL), horizon, utc_midnight(today))
-    return require_whole_horizon(materialize(scored.select(*REGION_HOUR, FORECAST_MWH, "baseline_mwh")))
+    """Forecast with the model in service in the warehouse ``model_dir``, fitting nothing.
 
+    A model that is absent or expects other features raises before any write. The forecast is stored in
+    ``curtailment_forecasts``, in place of any earlier one of the same ``origin``, with the model's ``trained_until``.
+    """
+    model = load_forecaster(Warehouse(spark, model_dir), SERVING_MODEL)
+    forecast = _score_coming_hours(model, GridData.of(spark, source), today)
+    trained_until = F.lit(model.trained_until).cast("timestamp")
+    return archive_forecast(Warehouse(spark, out_dir), forecast.withColumn("trained_until", trained_until), today)
+
+
+def fit_serving_model(warehouse: Warehouse, frame: DataFrame, today: date, boosting: Boosting = FULL_BOOSTING) -> None:
+    """Put a model fitted on the frame's hours before today in service."""
+    known_hours = frame.where(F.col("timestamp") < F.lit(utc_midnight(today)))
+    save_forecaster(warehouse, SERVING_MODEL, fit_forecaster(known_hours, boosting))
 
-def prepare_serving(
+
+def model_forecast(
     warehouse: Warehouse, data: GridData, frame: DataFrame, today: date, boosting: Boosting
 ) -> DataFrame:
-    """Save a model fitted on the frame's hours before today, and return the coming hours that it is to score.
+    """Fit and save the serving model, and score the coming hours with it as reloaded."""
+    fit_serving_model(warehouse, frame, today, boosting)
+    return _score_coming_hours(load_forecaster(warehouse, SERVING_MODEL), data, today)
 
-    The hours carry the last weather seen at the same time of day, which stands in where no weather forecast comes.
-    """
-    origin = utc_midnight(today)
-    known_hours = frame.where(F.col("timestamp") < F.lit(origin))
-    steps = [
-        lambda: save_forecaster(warehouse, SERVING_MODEL, fit_forecaster(known_hours, boosting)),
-        lambda: materialize(fill_from_same_hour(data.outlook(today), known_hours, WEATHER_MEASURES, origin)),
-    ]
-    _, outlook = side_by_side(warehouse.spark, call, steps)
-    return outlook
+
+def with_last_weather(hours: DataFrame, data: GridData, today: date) -> DataFrame:
+    """Where coming hours have no weather, let the last that was seen at the same time of day stand in."""
+    return fill_from_same_hour(hours, data.regional_weather(), WEATHER_MEASURES, utc_midnight(today))
 
 
 def archive_forecast(warehouse: Warehouse, forecast: DataFrame, today: date) -> DataFrame:
-    """Store a forecast under its ``origin`` beside those of other days, and return it as stored."""
-    origin, week = F.lit(utc_midnight(today)), [monday_of(today)]
-    rows = forecast.withColumn("origin", origin)
-    if warehouse.exists(FORECAST_ARCHIVE):
-        rows = rows.unionByName(warehouse.read(FORECAST_ARCHIVE, week).where(F.col("origin") != origin))
-    warehouse.replace_weeks(FORECAST_ARCHIVE, rows, utc_week("origin"), week)
-    return warehouse.read(FORECAST_ARCHIVE, week).where(F.col("origin") == origin).drop("origin")
+    """Store a forecast under its ``origin``, and return it as stored. Each origin has a folder of its own."""
+    rows = forecast.select(F.lit(utc_midnight(today)).alias("origin"), "*")
+    warehouse.replace_weeks(FORECAST_ARCHIVE, rows, utc_date("origin"), [today])
+    return warehouse.read(FORECAST_ARCHIVE, [today])
 
 
 def forecast_accuracy_48h(
-    spark: SparkSession,
-    source: Source,
-    out_dir: str | None = None,
-    today: date = TODAY,
-    boosting: Boosting = COMPACT_BOOSTING,
+    spark: SparkSession, data_dir: str, today: date = TODAY, boosting: Boosting = FULL_BOOSTING, zone: str = LOCAL_ZONE
 ) -> DataFrame:
-    """Forecast from a past date as it would have been done then, and compare with what followed, by lead day.
+    """Forecast from a past date with only what had arrived by then, and compare with what followed, by lead day.
 
-    The model's test error flatters it, as test rows carry observed weather, output and demand. This is the error that
-    a user of the forecast meets.
+    The model's test error flatters it, as test rows carry observed weather, output and demand, and complete lags. Here
+    training and features see no row that landed, was fetched or was published after the origin.
     """
-    data = GridData.of(spark, source).materialized()
-    forecast = model_forecast(Warehouse(spark, out_dir), data, materialize(data.training_frame()), today, boosting)
-    return horizon_errors(forecast, data.curtailment(), utc_midnight(today))
+    origin = utc_midnight(today)
+    then = GridData(spark, data_dir, zone=zone, as_of=origin).materialized()
+    model = fit_forecaster(materialize(then.training_frame().where(F.col("timestamp") < F.lit(origin))), boosting)
+    hours = point_in_time_frame(spark, data_dir, DateRange(today, today), zone)
+    forecast = score_horizon(model, materialize(with_last_weather(hours, then, today)), origin)
+    return horizon_errors(forecast, GridData(spark, data_dir).curtailment(), origin)
 
 
 def charge_action_card(
@@ -130,7 +142,7 @@ def charge_action_card(
     source: Source,
     out_dir: str | None = None,
     today: date = TODAY,
-    boosting: Boosting = COMPACT_BOOSTING,
+    boosting: Boosting = FULL_BOOSTING,
     threshold_share: float = THRESHOLD_SHARE,
     impact: ImpactFactors = DEFAULT_IMPACT,
 ) -> DataFrame:
@@ -163,3 +175,10 @@ def charge_window_backtest(spark: SparkSession, source: Source, threshold_share:
     """For every past day, how much curtailed energy the window chosen from the day before really held."""
     data = GridData.of(spark, source)
     return backtest_windows(with_lags(data.curtailment()), threshold_share, zone=data.zone)
+
+
+def _score_coming_hours(model: Forecaster, data: GridData, today: date) -> DataFrame:
+    outlook = with_last_weather(data.outlook(today), data, today)
+    horizon = materialize(with_weather(outlook, data.regional_weather_forecast(today)))
+    scored = score_horizon(model, horizon, utc_midnight(today))
+    return assert_whole_horizon(scored.select(*REGION_HOUR, FORECAST_MWH, "baseline_mwh"))

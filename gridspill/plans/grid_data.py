@@ -1,41 +1,50 @@
 """The raw feeds of one folder, and the tables that most jobs derive from them."""
 
 from dataclasses import dataclass, replace
-from datetime import date
+from datetime import date, datetime
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspill.defaults import LOCAL_ZONE
 from gridspill.errors import TableNotFoundError
-from gridspill.functions.clock import utc_midnight
+from gridspill.functions.clock import Zone, utc_midnight
 from gridspill.operators.curtailment import hourly_curtailment, timed_amounts
 from gridspill.operators.features import align_hours, complete_rows, feature_frame
 from gridspill.operators.generation import hourly_generation_load
-from gridspill.operators.horizon import grid_outlook
+from gridspill.operators.horizon import grid_outlook, naive_forecast
 from gridspill.operators.weather import hourly_weather, representative_weather, weather_forecast
 from gridspill.plans.stored import CURTAILMENT, GENERATION_LOAD, WEATHER, read_hourly
 from gridspill.session import materialize, side_by_side
-from gridspill.sources.feeds import read_feed
+from gridspill.sources.feeds import read_feed, require_rows
+from gridspill.sources.schemas import DAILY_FEEDS
 from gridspill.sources.verdicts import without_good_bodies
 from gridspill.sources.warehouse import Warehouse
 from gridspill.sources.weather_payloads import ARCHIVE, judge_payloads
 
+# The columns in which feeds say when a row became known.
+_ARRIVAL_TIMES = ("landed_at", "fetched_at", "published_at")
+
 
 @dataclass(frozen=True)
 class GridData:
     """Lazy views: nothing is read until a result is asked for, and then only the columns that it needs.
 
     An hourly table that is already stored can be handed in, and is then used in place of its raw feeds. ``zone`` is the
-    clock of the market, on which its days, calendar features and advice are read.
+    clock of the market, on which its days, calendar features and advice are read. With ``as_of``, the feeds hold only
+    the rows that had arrived by then.
     """
 
+    weather_feed: ClassVar[str] = "weather_payloads"
+
     spark: SparkSession
     data_dir: str
     stored_curtailment: DataFrame | None = None
     stored_generation_load: DataFrame | None = None
     stored_weather: DataFrame | None = None
-    zone: str = LOCAL_ZONE
+    zone: Zone = LOCAL_ZONE
+    as_of: datetime | None = None
 
     @classmethod
     def of(cls, spark: SparkSession, source: "Source") -> "GridData":
@@ -50,14 +59,35 @@ class GridData:
             raise TableNotFoundError(f"{warehouse.root} holds none of the tables {names}")
         return cls(warehouse.spark, data_dir, *tables, zone)
 
+    def with_tables(self, curtailment: DataFrame, generation_load: DataFrame, weather: DataFrame) -> "GridData":
+        return replace(
+            self, stored_curtailment=curtailment, stored_generation_load=generation_load, stored_weather=weather
+        )
+
     def materialized(self) -> "GridData":
-        """The same data with its two grid tables computed once, for jobs that use them several times."""
-        tables = [self.curtailment(), self.generation_load()]
-        curtailment, generation_load = side_by_side(self.spark, materialize, tables)
-        return replace(self, stored_curtailment=curtailment, stored_generation_load=generation_load)
+        """The same data with its hourly tables computed once, for jobs that use them several times."""
+        tables = [self.curtailment(), self.generation_load(), self.weather()]
+        return self.with_tables(*side_by_side(self.spark, materialize, tables))
 
     def feed(self, name: str) -> DataFrame:
-        return read_feed(self.spark, self.data_dir, name)
+        rows = read_feed(self.spark, self.data_dir, name)
+        arrival = next((column for column in _ARRIVAL_TIMES if column in rows.columns), None) if self.as_of else None
+        return rows if arrival is None else rows.where(F.col(arrival) <= F.lit(self.as_of))
+
+    def require_feeds(self) -> None:
+        """Raise ``NoDataError`` if a feed without which nothing can be forecast is empty."""
+        for name in (*DAILY_FEEDS, self.weather_feed, "grid_regions"):
+            require_rows(self.feed(name), name)
+
+    def with_zone(self, regional: DataFrame) -> DataFrame:
+        """The rows of regions with whatever ``zone`` needs to be read on them."""
+        return regional
+
+    def load_forecasts(self) -> DataFrame:
+        return self.feed("load_forecasts")
+
+    def cause_notices(self) -> DataFrame:
+        return self.feed("cause_notices")
 
     def reports(self) -> DataFrame:
         return self.feed("curtailment_reports")
@@ -69,7 +99,7 @@ class GridData:
         return self.feed("plants")
 
     def judged_payloads(self) -> DataFrame:
-        return judge_payloads(self.feed("weather_payloads"))
+        return judge_payloads(self.feed(self.weather_feed))
 
     def judged_archive(self) -> DataFrame:
         """The archive responses: the good ones as typed arrays, the bad ones with their body."""
@@ -78,7 +108,7 @@ class GridData:
     def curtailment(self) -> DataFrame:
         if self.stored_curtailment is not None:
             return self.stored_curtailment
-        return hourly_curtailment(self.reports())
+        return self._curtailment_from_feeds()
 
     def curtailed_amounts(self) -> DataFrame:
         """Rows that add up to ``curtailment``: all that a coarser sum needs, and one shuffle cheaper."""
@@ -89,7 +119,7 @@ class GridData:
     def generation_load(self) -> DataFrame:
         if self.stored_generation_load is not None:
             return self.stored_generation_load
-        return hourly_generation_load(self.feed("fuel_mix"), self.feed("load_readings"))
+        return self._generation_load_from_feeds()
 
     def weather(self) -> DataFrame:
         if self.stored_weather is not None:
@@ -106,19 +136,26 @@ class GridData:
         return align_hours(self.curtailment(), self.generation_load(), self.regional_weather())
 
     def feature_frame(self) -> DataFrame:
-        tables = self.curtailment(), self.generation_load(), self.regional_weather()
+        tables = self.with_zone(self.curtailment()), self.generation_load(), self.regional_weather()
         return feature_frame(*tables, self.plants(), self.zone)
 
     def training_frame(self) -> DataFrame:
         return complete_rows(self.feature_frame())
 
     def outlook(self, today: date) -> DataFrame:
-        history = self.curtailment(), self.generation_load()
-        return grid_outlook(*history, self.feed("load_forecasts"), self.plants(), utc_midnight(today), self.zone)
+        origin = utc_midnight(today)
+        baseline = self.with_zone(naive_forecast(self.curtailment(), origin))
+        return grid_outlook(baseline, self.generation_load(), self.load_forecasts(), self.plants(), origin, self.zone)
 
     def regional_weather_forecast(self, today: date) -> DataFrame:
         return representative_weather(weather_forecast(self.judged_payloads(), today), self.regions())
 
+    def _curtailment_from_feeds(self) -> DataFrame:
+        return hourly_curtailment(self.reports())
+
+    def _generation_load_from_feeds(self) -> DataFrame:
+        return hourly_generation_load(self.feed("fuel_mix"), self.feed("load_readings"))
+
 
 # What a job that only reads the hourly tables starts from: a folder of raw feeds, or data with stored tables.
 Source = str | GridData

@@ -1,100 +1,101 @@
 """Bring European market feeds into the shape of our own, so that the same jobs serve a second market.
 
-Generation and load come per bidding zone in UTC, and a value may be published again later. Generation has one row per
-production type. Curtailment comes as German redispatch measures: one row per order, lasting minutes or days, with
-clock times and numbers written the German way.
+Output and demand come in long form, and a value may be sent again later. Curtailment comes as redispatch measures:
+orders to turn a plant down or up for minutes or days, which later notices restate. Labels are read in any case and
+without their padding.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridspill.functions.causes import OVERSUPPLY_REASON, TRANSMISSION_REASON
-from gridspill.functions.clock import clock_seconds, epoch_hour, hour_start, hours_between, plus_hours
-from gridspill.functions.measures import known, parse_decimal
+from gridspill.functions.clock import epoch_hour, floor_to_hour, hour_start, hours_between, plus_hours
+from gridspill.functions.measures import known
 from gridspill.operators.selection import latest_by
-from gridspill.sources.verdicts import OK, evaluated_once
-
-GENERATION_SCHEMA = (
-    "area string, period_start timestamp, production_type string, output_mw double, updated_at timestamp"
-)
-LOAD_SCHEMA = "area string, period_start timestamp, total_load_mw double, updated_at timestamp"
-REDISPATCH_SCHEMA = (
-    "area string, begins string, begins_zone string, ends string, ends_zone string, reason string, direction string, "
-    "energy_source string, energy_mwh string"
-)
-
-# Production type codes of the European transparency platform: solar; wind offshore and onshore.
-SOLAR_TYPES = ("B16",)
-WIND_TYPES = ("B18", "B19")
-
-# The labels of the redispatch list. Only renewable plants that are turned down are curtailment.
-TURNED_DOWN = "Wirkleistungseinspeisung reduzieren"
-RENEWABLE = "Erneuerbar"
-GRID_REASONS = ("Strombedingter Redispatch", "Spannungsbedingter Redispatch", "Einspeisemanagement")
-BALANCE_REASONS = ("Systembilanz",)
-
-# Hours ahead of UTC. The list names the zone of every time, which tells the two 02:30s of an autumn night apart.
-_ZONE_HOURS = {"UTC": 0, "CET": 1, "CEST": 2}
-
-
-def as_fuel_mix(generation: DataFrame) -> DataFrame:
-    """One reading per area and period from the newest value of each type, offshore and onshore wind added up."""
-    kind, output = F.col("production_type"), known("output_mw")
-    renewables = generation.where(kind.isin(*SOLAR_TYPES, *WIND_TYPES))
-    newest = latest_by(renewables, ["area", "period_start", "production_type"], ["updated_at", output])
-    return newest.groupBy(F.col("area").alias("region"), F.col("period_start").alias("interval_start")).agg(
-        F.sum(F.when(kind.isin(*SOLAR_TYPES), output)).alias("solar_mw"),
-        F.sum(F.when(kind.isin(*WIND_TYPES), output)).alias("wind_mw"),
+from gridspill.operators.timeseries import explode_hours
+from gridspill.sources.verdicts import OK
+
+# The labels of the feeds, in lower case.
+GENERATION, LOAD = "generation", "load"
+SOLAR_TYPES = ("solar",)
+WIND_TYPES = ("wind onshore", "wind offshore")
+TURNED_DOWN = "down"
+CONGESTION, SURPLUS = "congestion", "surplus"
+
+
+def region_settings(payloads: DataFrame) -> DataFrame:
+    """Each region's ``point_id``, ``capacity_mw`` and ``time_zone``, from its last weather request, good or bad.
+
+    A region whose time zone is unknown has no calendar, and is left out.
+    """
+    requests = payloads.select("region", "payload_id", "point_id", "capacity_mw", "time_zone")
+    some_noon = F.try_make_timestamp(*map(F.lit, (2020, 1, 1, 12, 0, 0)), F.col("time_zone"))
+    return latest_by(requests, ["region"], ["payload_id"]).where(some_noon.isNotNull()).drop("payload_id")
+
+
+def as_fuel_mix(readings: DataFrame) -> DataFrame:
+    """A reading per region and hour. Types are averaged apart, so a gap in offshore wind does not lower the wind."""
+    kind, power = F.col("kind"), F.col("power_mw")
+    return (
+        _hourly_power(readings.where(F.col("feed") == GENERATION), _label("production_type"))
+        .groupBy("region", "interval_start")
+        .agg(
+            F.sum(F.when(kind.isin(*SOLAR_TYPES), power)).alias("solar_mw"),
+            F.sum(F.when(kind.isin(*WIND_TYPES), power)).alias("wind_mw"),
+        )
     )
 
 
-def as_load_readings(load: DataFrame) -> DataFrame:
-    """The newest demand reading per area and period."""
-    return latest_by(load, ["area", "period_start"], ["updated_at", known("total_load_mw")]).select(
-        F.col("area").alias("region"),
-        F.col("period_start").alias("interval_start"),
-        F.col("total_load_mw").alias("load_mw"),
-    )
+def as_load_readings(readings: DataFrame) -> DataFrame:
+    """A demand reading per region and hour."""
+    return _hourly_power(readings.where(F.col("feed") == LOAD), F.lit(LOAD)).withColumnRenamed("power_mw", "load_mw")
 
 
-def judge_redispatch(measures: DataFrame) -> DataFrame:
-    """Add each measure's ``start``, ``end`` and ``energy``, and a ``status``: ``bad_time``, ``bad_value`` or ``ok``."""
-    parsed = evaluated_once(measures, "start", _instant("begins", "begins_zone"))
-    parsed = evaluated_once(parsed, "end", _instant("ends", "ends_zone"))
-    parsed = evaluated_once(parsed, "energy", _number("energy_mwh"))
-    timed = F.when(F.col("energy").isNull(), "bad_value").otherwise(OK)
-    return parsed.withColumn("status", F.when(F.col("start") < F.col("end"), timed).otherwise("bad_time"))
+def judge_measures(notices: DataFrame) -> DataFrame:
+    """Each measure as its last notice states it, with a ``status``: ``bad_time``, ``bad_value`` or ``ok``."""
+    timed = F.when((F.col("power_mw") >= 0) & (F.col("power_mw") < float("inf")), OK).otherwise("bad_value")
+    status = F.when(F.col("starts_at") < F.col("ends_at"), timed).otherwise("bad_time")
+    return latest_by(notices, ["measure_id"], ["published_at", "notice_id"]).withColumn("status", status)
 
 
-def as_curtailment_reports(judged: DataFrame) -> DataFrame:
-    """One report row per curtailing measure and hour that it touches, its energy shared out by elapsed time."""
-    curtailing = judged.where(
-        (F.col("status") == OK) & (F.col("direction") == TURNED_DOWN) & (F.col("energy_source") == RENEWABLE)
-    )
-    hours = curtailing.withColumn("hour", F.explode(F.sequence(epoch_hour("start"), epoch_hour("end"))))
-    opens = hour_start(F.col("hour"))
-    covered = hours_between(F.greatest("start", opens), F.least("end", plus_hours(opens, 1)))
-    reason = F.col("reason")
-    return hours.where(covered > 0).select(
-        F.col("area").alias("region"),
+def as_curtailment_reports(judged: DataFrame, readings: DataFrame) -> DataFrame:
+    """A report row for each hour that a measure turns solar or wind down, and a 0 for each hour that the feeds cover.
+
+    Measures name only the curtailed hours. From a region's first reading to its last, an hour without one is known to
+    be quiet; without those zeros, forecasts would learn that every hour is curtailed.
+    """
+    is_renewable = _label("production_type").isin(*SOLAR_TYPES, *WIND_TYPES)
+    in_force = (F.col("status") == OK) & (F.col("power_mw") > 0)
+    curtailing = judged.where(in_force & (_label("direction") == TURNED_DOWN) & is_renewable)
+    opens, reason = hour_start(F.col("hour")), _label("reason")
+    duration = hours_between(F.greatest("starts_at", opens), F.least("ends_at", plus_hours(opens, 1)))
+    curtailed = explode_hours(curtailing, "hour", epoch_hour("starts_at"), epoch_hour("ends_at")).where(duration > 0)
+    reports = curtailed.select(
+        "region",
         opens.alias("interval_start"),
-        F.when(reason.isin(*GRID_REASONS), TRANSMISSION_REASON)
-        .when(reason.isin(*BALANCE_REASONS), OVERSUPPLY_REASON)
+        (F.col("power_mw") * duration).alias("curtailment_mwh"),
+        F.when(reason == CONGESTION, TRANSMISSION_REASON)
+        .when(reason == SURPLUS, OVERSUPPLY_REASON)
         .alias("curtailment_reason"),
-        (F.col("energy") * covered / hours_between("start", "end")).alias("curtailment_mwh"),
     )
 
+    hour = epoch_hour("interval_start")
+    spans = readings.groupBy("region").agg(F.min(hour).alias("first"), F.max(hour).alias("last"))
+    covered = explode_hours(spans, "hour", F.col("first"), F.col("last"))
+    quiet = covered.select("region", opens.alias("interval_start"), F.lit(0.0).alias("curtailment_mwh"))
+    return reports.unionByName(quiet, allowMissingColumns=True)
+
 
-def _instant(clock_time: str, zone: str) -> Column:
-    """Read ``29.03.2026 14:15`` in the named zone; null if either is unknown."""
-    text = F.col(clock_time)
-    iso = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), F.concat(text.substr(1, 2), text.substr(11, 6)))
-    offsets = F.map_from_arrays(F.lit(list(_ZONE_HOURS)), F.lit(list(_ZONE_HOURS.values())))
-    instant = plus_hours(F.timestamp_seconds(clock_seconds(iso)), -F.try_element_at(offsets, zone))
-    return F.when(text.rlike(r"\A\d\d\.\d\d\.\d{4} \d\d:\d\d\z"), instant)
+def _hourly_power(readings: DataFrame, kind: Column) -> DataFrame:
+    """Per region, ``kind`` and hour, the mean of the newest value of each interval, weighted by its length."""
+    timed = readings.where(F.col("interval_start").isNotNull())
+    values = timed.withColumns({"kind": kind, "power_mw": known("power_mw")})
+    newest = latest_by(values, ["region", "kind", "interval_start"], ["landed_at", "power_mw", "resolution_minutes"])
+    minutes = F.when(F.col("power_mw").isNotNull(), F.greatest("resolution_minutes", F.lit(1)))
+    mean = F.try_divide(F.sum(F.col("power_mw") * minutes), F.sum(minutes))
+    by_hour = newest.groupBy("region", "kind", floor_to_hour("interval_start").alias("interval_start"))
+    return by_hour.agg(mean.alias("power_mw"))
 
 
-def _number(text: str) -> Column:
-    """Read ``1.234,5``; null for anything else, such as a point used for the fraction."""
-    german = F.col(text).rlike(r"\A-?(?:\d+|\d{1,3}(?:\.\d{3})+)(?:,\d+)?\z")
-    return F.when(german, parse_decimal(F.translate(text, ",.", ".")))
+def _label(name: str) -> Column:
+    return F.lower(F.trim(name))

@@ -13,6 +13,11 @@ def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMAS[name]).parquet(feed_path(data_dir, name))
 
 
+def empty_feed(spark: SparkSession, name: str) -> DataFrame:
+    """A feed that a market does not have: its columns and no rows."""
+    return spark.read.schema(FEED_SCHEMAS[name]).parquet()
+
+
 def read_reports(spark: SparkSession, data_dir: str, name: str, days: DateRange = ALL_DATES) -> DataFrame:
     """The daily reports of a feed within a range. Days without a report are simply absent."""
     return read_feed(spark, data_dir, name).where(days.contains(F.col("report_date")))

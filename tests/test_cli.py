@@ -20,6 +20,7 @@ def test_options_become_the_arguments_of_the_job():
     training = arguments_of("forecast_model_train --data-dir feeds --trees 300 --learning-rate 0.05")
     assert training["boosting"] == Boosting(trees=300, max_depth=6, learning_rate=0.05)
     assert arguments_of("evening_ramp --data-dir feeds --midday 11 14")["midday"] == [11, 14]
+    assert arguments_of("battery_storage_simulation --data-dir feeds --powers-mw 5")["powers_mw"] == [5]
 
 
 def test_a_backfill_runs_up_to_the_real_date():

@@ -1,69 +1,129 @@
-from datetime import date
+"""The second market, on made-up feeds around the night in which European clocks go forward."""
 
-from gridspill.plans.forecast import baseline_action_card
-from gridspill.plans.grid_data import GridData
-from gridspill.plans.ingest import ingest_european_market
-from gridspill.sources import european
-from tests.builders import HOUR, frame, utc
+import math
+from pathlib import Path
+
+import pytest
+from pyspark.sql import functions as F
+
+from gridspill.errors import NoDataError
+from gridspill.models.forecaster import Boosting
+from gridspill.operators.features import TARGET
+from gridspill.plans import refresh
+from gridspill.plans.second_market import (
+    REDISPATCH_QUARANTINE,
+    foreign_feed_ingest,
+    foreign_market_refresh,
+    market_warehouse,
+)
+from tests.builders import HOUR, NAN, hour, payload, utc, weather_body, write_feeds
 from tests.comparison import assert_rows
 
-MIDNIGHT = utc("2025-10-26")
-
-
-def measure(begins: str, ends: str, energy: str, **fields) -> dict:
-    """A made-up redispatch order in the night on which German clocks go back."""
-    (begin_time, begin_zone), (end_time, end_zone) = begins.split(), ends.split()
-    return {
-        "area": "DE",
-        "begins": f"26.10.2025 {begin_time}",
-        "begins_zone": begin_zone,
-        "ends": f"26.10.2025 {end_time}",
-        "ends_zone": end_zone,
-        "reason": european.GRID_REASONS[0],
-        "direction": european.TURNED_DOWN,
-        "energy_source": european.RENEWABLE,
-        "energy_mwh": energy,
-    } | fields
-
-
-def test_european_feeds_become_hourly_tables_that_the_other_jobs_accept(spark, warehouse):
-    first, corrected, quarter_past = MIDNIGHT + 5 * HOUR, MIDNIGHT + 6 * HOUR, MIDNIGHT + HOUR / 4
-    generation = [
-        ("DE", MIDNIGHT, "B18", 10, first),
-        ("DE", MIDNIGHT, "B19", 999, first),
-        ("DE", MIDNIGHT, "B19", 30, corrected),
-        ("DE", MIDNIGHT, "B04", 500, first),
-        ("DE", quarter_past, "B19", 20, first),
-        ("DE", MIDNIGHT + 2 * HOUR, "B16", 1, first),
+ORIGIN = utc("2026-03-29")
+
+
+def reading(start, kind: str | None, mw: float | None, **fields) -> dict:
+    usual = {"region": "DE", "feed": "generation" if kind else "load", "landed_at": hour(50), "resolution_minutes": 60}
+    return usual | {"interval_start": start, "production_type": kind, "power_mw": mw} | fields
+
+
+def measure(number: int, start, end, mw: float | None, **fields) -> dict:
+    usual = {"notice_id": number, "measure_id": number, "region": "DE", "published_at": hour(0)}
+    labels = {"direction": "Down", "production_type": "Solar", "reason": "Congestion"}
+    return usual | labels | {"starts_at": start, "ends_at": end, "power_mw": mw} | fields
+
+
+def request(payload_id: int, region: str, zone: str, body: str | None = None, **fields) -> dict:
+    return payload(payload_id, body, region=region, time_zone=zone, capacity_mw=100.0) | fields
+
+
+def test_readings_and_measures_become_hourly_tables_with_zeros_for_quiet_hours(spark, tmp_path, warehouse):
+    readings = [
+        reading(hour(0), "Wind Offshore", 10),
+        reading(hour(0), "Wind Onshore", 999, resolution_minutes=30),
+        reading(hour(0), " wind ONSHORE", 30, resolution_minutes=30, landed_at=hour(51)),
+        *[reading(hour(0.5), "Wind Onshore", 60, resolution_minutes=15)] * 2,
+        reading(hour(0.75), "Wind Onshore", NAN, resolution_minutes=15),
+        reading(hour(0), "Fossil Gas", 500),
+        reading(hour(3), "Solar", 1),
+        reading(None, "Solar", 7),
+        reading(hour(0), None, 100),
+        reading(hour(3), None, 80),
+        reading(hour(0), "Solar", 5, region="nowhere"),
+    ]
+    measures = [
+        *[measure(1, hour(0.5), hour(2), 800)] * 2,
+        measure(2, hour(1), hour(1.25), 2, reason="surplus ", production_type="Wind Offshore"),
+        measure(3, hour(1), hour(2), 2, reason="Trial run"),
+        measure(4, hour(1), hour(2), 50, direction="Up"),
+        measure(5, hour(1), hour(2), 50, production_type="Fossil Gas"),
+        measure(6, hour(2), hour(9), 70),
+        measure(7, hour(2), hour(9), 0, measure_id=6),
+        measure(8, hour(2), hour(1), 1),
+        measure(9, None, hour(1), 1),
+        measure(10, hour(1), hour(2), NAN),
+        measure(11, hour(20), hour(21), 4),
     ]
-    load = [("DE", MIDNIGHT, 900, first), ("DE", MIDNIGHT, 100, corrected), ("DE", MIDNIGHT + 2 * HOUR, 80, first)]
-    redispatch = [
-        measure("02:30 CEST", "03:00 CET", "1.200,0"),
-        measure("01:00 UTC", "01:15 UTC", "0,5", reason=european.BALANCE_REASONS[0]),
-        measure("01:00 UTC", "02:00 UTC", "2", reason="Probefahrt"),
-        measure("01:00 UTC", "02:00 UTC", "50", direction="Wirkleistungseinspeisung erhöhen"),
-        measure("01:00 UTC", "02:00 UTC", "50", energy_source="Konventionell"),
-        measure("02:00 CET", "02:00 CEST", "1"),
-        measure("02:00 MSK", "04:00 CET", "2"),
-        measure("02:00 CET", "04:00 CET", "1.5"),
+    requests = [request(1, "DE", "Europe/Berlin"), request(2, "nowhere", "UTC"), request(3, "nowhere", "Mars/Olympus")]
+    data_dir = write_feeds(
+        tmp_path, foreign_readings=readings, redispatch_measures=measures, foreign_weather_payloads=requests
+    )
+
+    expected = [
+        ("DE", hour(0), 400, 400, 0, None, 50, 100),
+        ("DE", hour(1), 802.5, 800, 0.5, None, None, None),
+        ("DE", hour(2), 0, 0, 0, None, None, None),
+        ("DE", hour(3), 0, 0, 0, 1, None, 80),
+        ("DE", hour(20), 4, 4, 0, None, None, None),
     ]
+    assert_rows(foreign_feed_ingest(spark, data_dir, warehouse.root), expected)
+    quarantined = market_warehouse(warehouse).read(REDISPATCH_QUARANTINE).select("measure_id", "status")
+    assert_rows(quarantined, [(8, "bad_time"), (9, "bad_time"), (10, "bad_value")])
 
-    hours = ingest_european_market(
-        warehouse,
-        frame(spark, european.GENERATION_SCHEMA, generation),
-        frame(spark, european.LOAD_SCHEMA, load),
-        frame(spark, european.REDISPATCH_SCHEMA, redispatch),
+
+def test_midday_measures_forecast_quiet_nights_on_each_regions_own_clock(spark, tmp_path, warehouse):
+    hours = [ORIGIN - number * HOUR for number in range(240, 0, -1)]
+    sunshine = weather_body(hours, shortwave_radiation=[800 * (10 <= start.hour < 13) for start in hours])
+    zones = {"FI": "Europe/Helsinki", "PT": "Europe/Lisbon"}
+    middays = [(region, start) for region in zones for start in hours if start.hour == 10]
+    data_dir = write_feeds(
+        tmp_path,
+        foreign_readings=[
+            reading(start, kind, 20, region=region)
+            for region in zones
+            for start in hours
+            for kind in ("Solar", "Wind Onshore", None)
+        ],
+        redispatch_measures=[measure(n, at, at + 3 * HOUR, 30, region=name) for n, (name, at) in enumerate(middays)],
+        foreign_weather_payloads=[request(n, *region, sunshine, point_id=n) for n, region in enumerate(zones.items())],
     )
 
+    forecast = foreign_market_refresh(spark, data_dir, warehouse.root, boosting=Boosting(trees=2))
+
+    # Both clocks go forward one hour after the origin.
     expected = [
-        ("DE", MIDNIGHT, 400, 400, 0, None, 30, 100),
-        ("DE", MIDNIGHT + HOUR, 802.5, 800, 0.5, None, None, None),
-        ("DE", MIDNIGHT + 2 * HOUR, None, None, None, 1, None, 80),
+        (region, ORIGIN + n * HOUR, (n + ahead + (n > 0)) % 24, 72, 30 * (10 <= n % 24 < 13))
+        for region, ahead in (("FI", 2), ("PT", 0))
+        for n in range(48)
     ]
-    assert_rows(hours, expected)
-    quarantined = warehouse.read("redispatch_quarantine").select("energy_mwh", "status")
-    assert_rows(quarantined, [("1", "bad_time"), ("2", "bad_time"), ("1.5", "bad_value")])
+    assert_rows(forecast.select(forecast.columns[:5]), expected)
+    assert all(0 <= row.forecast_mwh < math.inf for row in forecast.collect())
+    assert_rows(forecast.groupBy("region").agg(F.count_if("in_window")), [("FI", 3), ("PT", 3)])
+    local_middays = [("FI", 12), ("FI", 13), ("FI", 14), ("PT", 10), ("PT", 11), ("PT", 12)]
+    assert_rows(forecast.where("type = 'transmission'").select("region", "hour_of_day"), local_middays * 2)
+
+    market = market_warehouse(warehouse)
+    assert_rows(market.read("heatmap").where("curtailed_mwh > 0").select("region", "hour"), local_middays * 10)
+    targets = market.read(refresh.TRAINING_FRAME).groupBy(TARGET, "capacity_mwh").count()
+    assert_rows(targets, [(0, 100, 126), (30, 100, 18)])
+    assert all(zones[card.region] in card.headline for card in market.read(refresh.ACTION_CARDS).collect())
+    assert [path.name for path in Path(warehouse.root).iterdir()] == ["second_market"]
+
 
-    germany = GridData.with_stored_tables(warehouse, "no other feeds", zone="Europe/Berlin")
-    advice = baseline_action_card(spark, germany, today=date(2025, 10, 27), threshold_share=0.9).first()
-    assert advice.headline.startswith("Charge from Mon 27 Oct 02:00 to Mon 27 Oct 03:00 CET")
+@pytest.mark.parametrize(("kinds", "missing"), [(["Solar"], "load"), (["Solar", None], "foreign_weather_payloads")])
+def test_nothing_is_published_without_load_or_weather(spark, tmp_path, warehouse, kinds, missing):
+    readings, requests = [reading(hour(0), kind, 1) for kind in kinds], [request(1, "DE", "Europe/Berlin")]
+    data_dir = write_feeds(tmp_path, foreign_readings=readings, foreign_weather_payloads=requests)
+    with pytest.raises(NoDataError, match=f"'{missing}'"):
+        foreign_market_refresh(spark, data_dir, warehouse.root)
+    assert not Path(warehouse.root).exists()

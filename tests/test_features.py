@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from gridspill.functions.dates import DateRange
 from gridspill.operators.capacity import daily_capacity
 from gridspill.operators.features import FEATURES, TARGET, assert_complete, split_at, split_cutoff, with_lags
-from gridspill.operators.horizon import naive_forecast, require_whole_horizon
+from gridspill.operators.horizon import assert_whole_horizon, naive_forecast
 from tests.builders import NAN, curtailment, feed, hour, plant
 from tests.comparison import assert_rows, rows_of
 
@@ -70,5 +70,5 @@ def test_the_naive_forecast_repeats_the_latest_value_of_each_hour_or_else_the_me
 
 def test_a_short_forecast_is_refused(spark):
     short = curtailment(spark, {hour(number): 1 for number in range(47)}).withColumn("forecast_mwh", F.lit(1.0))
-    with pytest.raises(ValueError, match="48 hours"):
-        require_whole_horizon(short)
+    with pytest.raises(PySparkException, match="48 hours"):
+        assert_whole_horizon(short).collect()

@@ -7,11 +7,13 @@ from pathlib import Path
 
 import pyarrow.parquet
 import pytest
+from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
 from gridspill.defaults import TODAY
-from gridspill.errors import NoDataError
+from gridspill.errors import NoDataError, SchemaMismatchError, TableNotFoundError
 from gridspill.functions.clock import plus_hours, utc_midnight
+from gridspill.models import forecaster
 from gridspill.models.forecaster import FORECAST_MWH, Boosting, fit_forecaster, load_forecaster, score, score_horizon
 from gridspill.operators.features import BASELINE
 from gridspill.operators.horizon import with_weather
@@ -24,7 +26,7 @@ from gridspill.session import materialize
 from gridspill.sources.warehouse import Warehouse
 from gridspill.streaming.forecast import FORECAST_QUARANTINE
 from gridspill.streaming.jobs import follow_forecast
-from tests.builders import curtailment, hour, land, report, weather_body, write_feeds
+from tests.builders import curtailment, daily_row, hour, land, payload, report, weather_body, write_feeds
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 
 ORIGIN = utc_midnight(TODAY)
@@ -80,11 +82,40 @@ def test_a_refresh_publishes_nothing_if_a_feed_is_empty(spark, tmp_path, warehou
     assert not Path(warehouse.root).exists()
 
 
+def test_a_weather_outage_leaves_every_table_and_the_model_standing(spark, tmp_path, refreshed):
+    outage = write_feeds(
+        tmp_path,
+        **dict.fromkeys(["curtailment_reports", "fuel_mix", "load_readings"], [daily_row(hour(0))]),
+        grid_regions=[("A", "G", 1)],
+        weather_payloads=[payload(1, "Unavailable", http_status=503)],
+    )
+    before = sorted(Path(refreshed[0].root).rglob("*"))
+    with pytest.raises(NoDataError, match="weather_payloads"):
+        daily_refresh(spark, outage, refreshed[0].root, TODAY + timedelta(days=1))
+    assert sorted(Path(refreshed[0].root).rglob("*")) == before
+
+
+def test_a_saved_model_gives_the_same_forecast_and_fits_nothing(spark, refreshed, stored, warehouse, monkeypatch):
+    monkeypatch.delattr(Estimator, "fit")
+    served = forecast.serve_saved_model(spark, stored, refreshed[0].root, warehouse.root)
+    assert_rows(served.drop("origin", "trained_until"), refreshed[0].read("forecast"))
+    assert_rows(served.select("origin", "trained_until").distinct(), [(ORIGIN, ORIGIN - timedelta(hours=1))])
+
+
+def test_an_absent_or_unfitting_model_stops_serving_before_any_write(spark, refreshed, stored, warehouse, monkeypatch):
+    with pytest.raises(TableNotFoundError):
+        forecast.serve_saved_model(spark, stored, warehouse.root, warehouse.root)
+    monkeypatch.setattr(forecaster, "FEATURES", (*forecaster.FEATURES, "humidity"))
+    with pytest.raises(SchemaMismatchError, match="humidity"):
+        forecast.serve_saved_model(spark, stored, refreshed[0].root, warehouse.root)
+    assert not Path(warehouse.root).exists()
+
+
 def test_every_region_with_history_gets_a_forecast_that_is_better_than_none(spark, awkward_feeds, refreshed, stored):
     published = refreshed[0].read("forecast")
     assert_matches_sql(published.drop(FORECAST_MWH), statement("baseline_forecast_48h"), awkward_feeds)
     assert all(0 <= mwh < math.inf for (mwh,) in rows_of(published.select(FORECAST_MWH)))
-    days = forecast.forecast_accuracy_48h(spark, stored, boosting=FEW_TREES).collect()
+    days = forecast.forecast_accuracy_48h(spark, awkward_feeds, boosting=FEW_TREES).collect()
     assert {day.lead_day for day in days} == {1, 2}
     assert sum(day.model_mae * day.hours for day in days) < sum(day.actual_mwh for day in days)
 
@@ -92,7 +123,8 @@ def test_every_region_with_history_gets_a_forecast_that_is_better_than_none(spar
 def test_the_card_job_on_its_own_agrees_with_the_refresh(spark, refreshed, stored, warehouse):
     cards = forecast.charge_action_card(spark, stored, warehouse.root, boosting=FEW_TREES)
     assert_rows(cards, refreshed[0].read("action_cards"))
-    assert_rows(warehouse.read(forecast.FORECAST_ARCHIVE).drop("origin"), refreshed[0].read("forecast"))
+    archived = warehouse.read(forecast.FORECAST_ARCHIVE)
+    assert_rows(archived.drop("origin", "trained_until"), refreshed[0].read("forecast"))
 
 
 def test_what_happens_after_the_origin_does_not_change_the_forecast(spark, refreshed, stored, warehouse):

@@ -7,6 +7,7 @@ import pytest
 from gridspill.errors import BadPayloadError, NoDataError, RunStopped
 from gridspill.functions.dates import DateRange
 from gridspill.plans import backfill, ingest
+from gridspill.plans.stored import read_hourly
 from gridspill.sources.weather_payloads import WEATHER_QUARANTINE
 from tests.builders import HOUR, daily_row, feed, hour, local_hours, payload, report, utc, weather_body, write_feeds
 from tests.comparison import assert_rows, physical_plan, rows_of
@@ -69,6 +70,15 @@ def test_weather_takes_whole_utc_days_and_quarantines_bad_responses(spark, augus
     assert ingest.weather_history_ingest(spark, august, persist=False).count() == 8784
 
 
+@pytest.mark.parametrize("job", [ingest.weather_history_ingest, backfill.weather_backfill])
+def test_an_outage_does_not_empty_the_weather_table(spark, august, tmp_path, warehouse, job):
+    ingest.weather_history_ingest(spark, august, warehouse.root, FOUR_DAYS)
+    outage = write_feeds(tmp_path, weather_payloads=[payload(1, "Unavailable", http_status=503)])
+    with pytest.raises(NoDataError, match="weather"):
+        job(spark, outage, warehouse.root)
+    assert warehouse.read("weather").count() == 96
+
+
 def test_a_strict_run_stops_before_any_write(spark, august, warehouse):
     with pytest.raises(BadPayloadError, match="2 archive"):
         ingest.weather_history_ingest(spark, august, warehouse.root, strict=True)
@@ -125,3 +135,13 @@ def test_a_stopped_backfill_resumes_without_redoing_or_doubling_a_month(spark, w
     assert backfill.backfill_by_month(warehouse, reports) == []
     stored = warehouse.read(backfill.MONTHLY_CURTAILMENT).select("month", "total_curtailed_mwh")
     assert_rows(stored, [(month, month.month) for month in months])
+
+
+def test_a_finished_backfill_becomes_the_hourly_table_once(spark, tmp_path, warehouse):
+    reported_twice = [report(hour(12), 1), report(hour(12), 2, report_date=date(2026, 2, 1))]
+    data_dir, tables = write_feeds(tmp_path, curtailment_reports=reported_twice), []
+    for _ in range(2):
+        backfill.curtailment_backfill_resume(spark, data_dir, warehouse.root)
+        tables.append(read_hourly(warehouse, "curtailment"))
+    assert_rows(tables[1], [("A", hour(12), 3, 3, 0)])
+    assert tables[0].inputFiles() == tables[1].inputFiles()

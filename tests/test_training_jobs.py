@@ -3,6 +3,7 @@
 import json
 import math
 import random
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 
 from gridspill.functions.measures import mean_absolute_error
 from gridspill.models.evaluation import horizon_errors
-from gridspill.models.forecaster import Boosting
+from gridspill.models.forecaster import Boosting, load_forecaster
 from gridspill.models.regional import fit_ridge_per_region
 from gridspill.plans import training
+from gridspill.plans.forecast import SERVING_MODEL
 from gridspill.plans.grid_data import GridData
 from gridspill.session import materialize
 from gridspill.sources.schemas import WEATHER_MEASURES
@@ -61,6 +63,61 @@ def saved_json(warehouse, name: str) -> list[dict]:
     return [json.loads(line) for file in files for line in file.read_text().splitlines()]
 
 
+def frame_hours(after: int, until: int) -> list[tuple[str, int]]:
+    """The fleet's complete rows in a span: a week old, with a value a day earlier and with wind."""
+    aged = [(region, number) for region, (_, numbers) in FLEET.items() for number in numbers[168:]]
+    return [(region, number) for region, number in aged if after < number <= until and number not in (500, 524, 700)]
+
+
+def baseline_error(fleet: GridData, hours: list[tuple[str, int]]) -> float:
+    totals = {(region, instant): mwh for region, instant, mwh, *_ in rows_of(fleet.curtailment())}
+    return np.mean([abs(totals[region, hour(n)] - totals[region, hour(n - 24)]) for region, n in hours])
+
+
+def test_training_holds_out_the_last_1440_hours(spark, fleet):
+    ((*figures, model_mae, improvement),) = rows_of(training.forecast_model_train(spark, fleet, boosting=ONE_TREE))
+    tested = frame_hours(759, 2199)
+    assert figures == pytest.approx([len(frame_hours(0, 759)), len(tested), baseline_error(fleet, tested)])
+    assert 0.5 < improvement == pytest.approx(1 - model_mae / figures[2])
+
+
+def test_the_backtest_has_four_folds_of_360_hours(spark, fleet):
+    folds = training.rolling_origin_backtest(spark, fleet, ONE_TREE)
+    tested = {cutoff: frame_hours(cutoff, cutoff + 360) for cutoff in (759, 1119, 1479, 1839)}
+    expected = [
+        (fold, hour(cutoff), len(frame_hours(0, cutoff)), len(hours), baseline_error(fleet, hours), True)
+        for fold, (cutoff, hours) in enumerate(tested.items(), 1)
+    ]
+    assert_rows(folds.withColumn("model_mae", F.col("model_mae") < F.col("baseline_mae")), expected)
+
+
+def test_output_is_predicted_for_exactly_the_test_hours(spark, fleet):
+    predicted = rows_of(training.renewable_output_model(spark, fleet))
+    assert sorted(row[:2] for row in predicted) == sorted((region, hour(n)) for region, n in frame_hours(759, 2199))
+    solar, _, guessed_solar, guessed_wind = np.array([row[2:] for row in predicted], float).T
+    assert np.abs(solar - guessed_solar).mean() < 0.5 * np.abs(solar - solar.mean()).mean()
+    assert np.abs(guessed_wind).max() < 1e-6
+
+
+def test_training_takes_the_tuned_settings_and_releases_only_a_model_that_wins(spark, fleet, warehouse):
+    tuned = training.tuned_model_train(spark, fleet, warehouse.root, trees=2).first()
+    best = [(3, 0.05), (3, 0.1), (6, 0.05), (6, 0.1)][np.argmin(tuned.validation_maes)]
+    assert (tuned.max_depth, tuned.learning_rate, tuned.trees, tuned.released) == (*best, 2, True)
+    assert saved_json(warehouse, training.MODEL_METRICS)[0]["learning_rate"] == tuned.learning_rate
+    assert load_forecaster(warehouse, SERVING_MODEL)[1:] == (len(frame_hours(0, 759)), hour(759))
+
+    saved = [warehouse.location(name) for name in (SERVING_MODEL, training.TUNING_METRICS)]
+    steady = replace(fleet, stored_curtailment=fleet.curtailment().withColumn("total_curtailed_mwh", F.lit(1.0)))
+    beaten = training.tuned_model_train(spark, steady, warehouse.root, trees=2, retune=False).first()
+    assert (*beaten[:4], beaten.baseline_mae, beaten.released) == (*tuned[:4], 0, False)
+    assert [warehouse.location(name) for name in (SERVING_MODEL, training.TUNING_METRICS)] == saved
+
+
+def test_without_rows_tuning_chooses_nothing_and_nothing_is_released(spark, tmp_path):
+    outcome = training.tuned_model_train(spark, write_feeds(tmp_path))
+    assert_rows(outcome, [([None] * 4, 6, 0.05, 300, 0, 0, None, None, False)])
+
+
 def test_the_saved_model_serves_regions_of_any_size_even_unseen_ones(spark, fleet):
     scores = training.forecast_model_scores(spark, fleet, boosting=ONE_TREE)
     errors = [mean_absolute_error("actual_mwh", guess) for guess in ("forecast_mwh", "baseline_mwh")]
