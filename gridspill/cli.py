@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields, is_dataclass, replace
 from datetime import date, datetime
-from types import NoneType
+from types import ModuleType, NoneType
 from typing import Any, get_args, get_origin
 from zoneinfo import ZoneInfo
 
@@ -57,27 +57,28 @@ _JOB_MODULES = (
 )
 
 
-def find_jobs() -> dict[str, Job]:
-    """Every public function of the job modules that starts from a session."""
+def find_jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Job]:
+    """Every public function of the job modules that starts from a session and returns rows."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith("_")
         and "spark" in inspect.signature(function).parameters
+        and inspect.signature(function).return_annotation is DataFrame
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
     """One subcommand per job."""
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of a cluster")
     shared.add_argument("--result", metavar="FOLDER", help="write the result to this new folder instead of showing it")
     parser = argparse.ArgumentParser(prog="gridspill", description="Curtailment analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, parents=[shared], help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -110,8 +111,8 @@ def job_arguments(spark: SparkSession, options: argparse.Namespace) -> dict[str,
     return {parameter.name: value(parameter) for parameter in _parameters(options.job)}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
+    options = build_parser(modules).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gridspill").setLevel(logging.INFO)
     spark = build_session(options.job.__name__, options.local)
