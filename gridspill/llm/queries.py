@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspill.llm.decontamination import mark_contaminated
-from gridspill.llm.frames import whole_text
+from gridspill.llm.frames import read_table, whole_text
 from gridspill.llm.katz import train_and_score
 from gridspill.llm.labelled import id_remainder
 from gridspill.llm.licenses import scan_licenses
@@ -21,7 +21,6 @@ from gridspill.llm.simhash import simhash_components
 from gridspill.llm.token_counts import count_tokens
 from gridspill.llm.toxicity import Chain, score_toxicity, train_chain_from_flag
 from gridspill.session import materialize
-from gridspill.sources.feeds import feed_path
 
 
 def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,13 +98,8 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> Chain:
 
 def encode_and_verify(docs: DataFrame, model: PieceModel) -> DataFrame:
     """What ``encode`` makes of each document, with ``round_trip``: whether its pieces decode to its text."""
-    round_trip = (decode("piece_ids", model) == whole_text()).alias("round_trip")
-    n_pieces = F.size("piece_ids").cast("long").alias("n_pieces")
-    return encode(docs, model).select("doc_id", "piece_ids", n_pieces, "log_probability", "alternatives", round_trip)
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(feed_path(data_dir, name))
+    encoded, n_pieces = encode(docs, model, verify=True), F.size("piece_ids").cast("long").alias("n_pieces")
+    return encoded.select("doc_id", "piece_ids", n_pieces, "log_probability", "alternatives", "round_trip")
 
 
 def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
