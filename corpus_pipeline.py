@@ -7,9 +7,10 @@ its labelled documents. Every stage but the last returns some of its input rows,
 from pyspark.sql import DataFrame, SparkSession
 
 from gridspill.llm.decontamination import drop_contaminated
+from gridspill.llm.frames import read_table
 from gridspill.llm.pieces import load_piece_model
 from gridspill.llm.quality import drop_low_quality
-from gridspill.llm.queries import encode_and_verify, quality_model, read_table, toxicity_model
+from gridspill.llm.queries import encode_and_verify, quality_model, toxicity_model
 from gridspill.llm.simhash import drop_near_duplicates
 from gridspill.llm.toxicity import drop_toxic
 from gridspill.session import materialize
