@@ -27,6 +27,7 @@ def build_session(app_name: str = "gridspill", local_cores: int | None = None, *
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         .config("spark.serializer", "org.apache.spark.serializer.KryoSerializer")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     if local_cores is not None:
         builder = (
