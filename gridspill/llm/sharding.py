@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridspill.llm.frames import whole_text
-from gridspill.operators.selection import rank_per_key
+from gridspill.operators.selection import number_rows, with_key_totals
 from gridspill.session import materialize, shared_root, small_table
 
 
@@ -46,14 +46,15 @@ def assign_shards(
     line, total = _end_to_end(keyed.groupBy("group").agg(F.sum("size").alias("size"), F.min("order").alias("order")))
 
     def groups_on(pages: Collection[int]) -> list[tuple[int, int]]:
-        touched = F.sequence(_quotient("start", page_size), _quotient(F.col("end") - 1, page_size))
-        on_pages = line.select("start", "end", F.explode(touched).alias("page")).where(F.col("page").isin(*pages))
-        return [(start, end) for start, end, _ in on_pages.collect()]
+        starts = sorted(page * page_size for page in pages)
+        touched = _count_up_to(starts, F.col("end") - 1) > _count_up_to(starts, F.col("start") - page_size)
+        return [tuple(span) for span in line.where(touched).select("start", "end").collect()]
 
     cuts = minimax_cuts(total, n_shards, page_size, groups_on)
-    shards = materialize(line.select("group", "start", _shard_at(F.col("start"), cuts).alias("shard")))
-    slotted = rank_per_key(keyed.join(shards, "group"), ["shard"], ["start", "order"], "slot")
-    placed = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot").cast("long") - 1)
+    shards = materialize(line.select("group", "start", _count_up_to(cuts, F.col("start")).alias("shard")))
+    numbered = number_rows(keyed.join(shards, "group"), ["start", "order"])
+    slotted = with_key_totals(numbered, ["shard"], "position", F.min, first="position")
+    placed = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("position") - F.col("first"))
     return slotted.select(placed.alias("row")).select("row.*")
 
 
@@ -109,16 +110,12 @@ def _end_to_end(groups: DataFrame) -> tuple[DataFrame, int]:
     return materialize(ended.select("group", (F.col("end") - F.col("size")).alias("start"), "end")), offsets[-1]
 
 
-def _shard_at(offset: Column, cuts: list[int]) -> Column:
-    """The number of cuts at or before ``offset``, by binary search."""
-    table = F.from_json(F.lit(str(cuts)), "array<bigint>")
-    strides = F.array(*(F.lit(1 << bit) for bit in reversed(range(len(cuts).bit_length()))))
+def _count_up_to(ascending: list[int], offset: Column) -> Column:
+    """How many of the values are at most ``offset``, by binary search."""
+    table = F.from_json(F.lit(str(ascending)), "array<bigint>")
+    strides = F.array(*(F.lit(1 << bit) for bit in reversed(range(len(ascending).bit_length()))))
 
     def advance(passed: Column, stride: Column) -> Column:
         return F.when(F.get(table, passed + stride - 1) <= offset, passed + stride).otherwise(passed)
 
     return F.aggregate(strides, F.lit(0), advance)
-
-
-def _quotient(value: Column | str, divisor: int) -> Column:
-    return F.call_function("div", value, F.lit(divisor))
