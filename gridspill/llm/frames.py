@@ -14,7 +14,7 @@ from gridspill.llm.arrays import bounds_of, run_bounds
 from gridspill.sources.feeds import feed_path
 
 # Working on a text takes some tens of times its size, so a task handles this many bytes of text at a time.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 # A dense array is added up by many tasks, each taking a stripe of this many values.
 _STRIPE = 1 << 17

@@ -38,6 +38,9 @@ _STEM_LENGTHS = (4, 6)
 # A feature is offered to a classifier only from this chi-square on, which chance gives once in a hundred times.
 _MIN_CHI_SQUARE = 6.63
 
+# It must also be this many times as common in a category as outside. Words that only tell the language are not.
+_MIN_LIFT = 5
+
 
 class Chain(NamedTuple):
     """Category ``c`` has the log odds ``intercepts[c]``, plus ``weights[c, f]`` for each of ``features`` in the text,
@@ -124,9 +127,8 @@ def _predict(chain: Chain, texts: pa.Array) -> pa.Array:
 def _features(texts: pa.Array, known: pa.Array | None = None) -> Tokens:
     """The distinct terms and stems of each text; only those that are ``known``, if given."""
     tokens = terms(texts)
-    stems = (pc.utf8_replace_slice(tokens.vocabulary, length, 2**31, "-") for length in _STEM_LENGTHS)
-    names = pa.concat_arrays([tokens.vocabulary, *stems])
-    known = names.unique() if known is None else known
+    names = pa.concat_arrays([tokens.vocabulary, *(_stems(tokens.vocabulary, length) for length in _STEM_LENGTHS)])
+    known = names.drop_null().unique() if known is None else known
     of_term = pc.index_in(names, known).fill_null(-1).to_numpy().reshape(1 + len(_STEM_LENGTHS), -1).T
 
     telling = (of_term >= 0).any(axis=1)[tokens.codes]
@@ -135,6 +137,11 @@ def _features(texts: pa.Array, known: pa.Array | None = None) -> Tokens:
     return distinct_tokens(Tokens(known, codes[codes >= 0], bounds))
 
 
+def _stems(words: pa.Array, length: int) -> pa.Array:
+    """The first characters of each word and a hyphen; null for a shorter word."""
+    return pc.if_else(pc.less(pc.utf8_length(words), length), None, pc.utf8_replace_slice(words, length, 2**31, "-"))
+
+
 def _feature_lists(texts: pa.Array) -> pa.Array:
     present = _features(texts)
     return as_lists(present.vocabulary.take(present.codes), present.bounds)
@@ -210,11 +217,11 @@ def _screen(
 
 
 def _chi_square(in_negatives: Column, in_positives: Column, negatives: float, positives: float) -> Column:
-    """Of a feature's two-by-two table; null unless it is in two positive texts and more common in those."""
+    """Of a feature's two-by-two table; null unless it is in two positive texts and far more common in those."""
     excess = in_positives * negatives - in_negatives * positives
     holding, total = in_negatives + in_positives, negatives + positives
     score = F.try_divide(excess * excess * total, holding * (total - holding) * negatives * positives)
-    return F.when((in_positives >= 2) & (excess > 0), score)
+    return F.when((in_positives >= 2) & (in_positives * negatives > _MIN_LIFT * in_negatives * positives), score)
 
 
 def _holders(examples: DataFrame, ids: np.ndarray, features: list[str]) -> dict[str, np.ndarray]:
