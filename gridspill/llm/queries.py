@@ -15,7 +15,7 @@ from gridspill.llm.licenses import scan_licenses
 from gridspill.llm.nn_descent import embedding_duplicates
 from gridspill.llm.pieces import PieceModel, load_piece_model
 from gridspill.llm.quality import RuleEnsemble, score_quality, train_quality
-from gridspill.llm.segmentation import decode, encode
+from gridspill.llm.segmentation import encode
 from gridspill.llm.sharding import assign_shards, text_digest, text_size
 from gridspill.llm.simhash import simhash_components
 from gridspill.llm.token_counts import count_tokens

@@ -7,6 +7,7 @@ from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -25,7 +26,7 @@ _ENCODING = pa.struct(
 _DECODED_TOGETHER = 256
 
 
-def encode(docs: DataFrame, model: PieceModel, n_best: int = 4) -> DataFrame:
+def encode(docs: DataFrame, model: PieceModel, n_best: int = 4, verify: bool = False) -> DataFrame:
     """Add the ``piece_ids`` and ``log_probability`` of each whole text's best segmentation, and its runners-up.
 
     A forward Viterbi pass scores the best path to every lattice node. A backward A* search then takes those scores as
@@ -34,11 +35,13 @@ def encode(docs: DataFrame, model: PieceModel, n_best: int = 4) -> DataFrame:
     0-based ``start`` are replaced. ``segmentations`` spells them out.
 
     Null and empty texts have no pieces. Characters outside the vocabulary become byte pieces, so ``decode`` returns
-    every text exactly. Of equally likely segmentations, the one with the longer last piece comes first.
+    every text exactly; ``verify`` decodes on the spot and says so in ``round_trip``. Of equally likely segmentations,
+    the one with the longer last piece comes first.
     """
     if n_best < 1:
         raise ValueError("n_best must be at least 1")
-    return with_fields(docs, per_text(partial(_encode, model, n_best), from_arrow_type(_ENCODING).simpleString()))
+    fields = from_arrow_type(_ENCODING).add("round_trip", "boolean") if verify else from_arrow_type(_ENCODING)
+    return with_fields(docs, per_text(partial(_encode, model, n_best, verify), fields.simpleString()))
 
 
 def segmentations(encoded: DataFrame) -> DataFrame:
@@ -65,25 +68,25 @@ def decode(piece_ids: Column | str, model: PieceModel) -> Column:
     A null array and control pieces give no text. Null ids, ids outside the vocabulary and bytes that are not UTF-8
     give the replacement character.
     """
-    surfaces, prefix = pa.concat_arrays([model.surfaces, pa.array(["�".encode()])]), model.prefix
 
     @F.arrow_udf("string")
     def decode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
             for first in range(0, len(lists), _DECODED_TOGETHER):
-                yield _decode(surfaces, prefix, lists.slice(first, _DECODED_TOGETHER))
+                yield _decode(model, lists.slice(first, _DECODED_TOGETHER))
 
     return decode_pieces(piece_ids)
 
 
-def _decode(surfaces: pa.Array, prefix: str, lists: pa.ListArray) -> pa.Array:
+def _decode(model: PieceModel, lists: pa.ListArray) -> pa.Array:
+    surfaces, prefix = pa.concat_arrays([model.surfaces, pa.array(["�".encode()])]), model.prefix
     ids, invalid = lists.flatten().fill_null(-1).to_numpy(), len(surfaces) - 1
     data, piece_bounds = from_binaries(surfaces.take(np.where((ids < 0) | (ids > invalid), invalid, ids)))
     texts = as_binaries(data, piece_bounds[bounds_of(lists.value_lengths().fill_null(0).to_numpy())])
     return pa.array([text.decode(errors="replace").removeprefix(prefix) for text in texts.to_pylist()], pa.string())
 
 
-def _encode(model: PieceModel, n_best: int, texts: pa.Array) -> pa.Array:
+def _encode(model: PieceModel, n_best: int, verify: bool, texts: pa.Array) -> pa.Array:
     tokens = pre_tokens(model, texts)
     lattice = viterbi_lattice(model, tokens.vocabulary)
     word_pieces, word_bounds = _best_paths(lattice)
@@ -103,10 +106,12 @@ def _encode(model: PieceModel, n_best: int, texts: pa.Array) -> pa.Array:
             yield {"log_probability": best_score - top_score + score, "edits": edits}
 
     per_doc = zip(tokens.bounds[:-1].tolist(), tokens.bounds[1:].tolist(), best_scores.tolist(), strict=True)
+    piece_ids = as_lists(word_pieces[ranges(word_bounds[tokens.codes], lengths)], starts[tokens.bounds])
     return as_structs(
-        piece_ids=as_lists(word_pieces[ranges(word_bounds[tokens.codes], lengths)], starts[tokens.bounds]),
+        piece_ids=piece_ids,
         log_probability=best_scores,
         alternatives=pa.array([list(alternatives(*doc)) for doc in per_doc], _ALTERNATIVES),
+        **({"round_trip": pc.equal(_decode(model, piece_ids), texts)} if verify else {}),
     )
 
 
