@@ -3,6 +3,7 @@
 Nothing else in the library depends on this package. Unless an operator says otherwise:
 
 - it reads the columns ``doc_id`` (an integer) and ``text``, and treats a null text as an empty one;
+- bytes that are not UTF-8 are read as the replacement character;
 - null and repeated ids are allowed, and every input row gets its result;
 - other columns pass through, except that a result replaces a column of the same name;
 - an empty table gives an empty result with the usual columns.

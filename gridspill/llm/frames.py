@@ -44,7 +44,8 @@ def per_text(function: Callable[[pa.Array], pa.Array], return_type: str) -> Colu
 
 
 def whole_text() -> Column:
-    return F.coalesce(F.col("text"), F.lit(""))
+    """``text``, with null made empty and bytes that are not UTF-8 replaced."""
+    return F.coalesce(F.make_valid_utf8("text"), F.lit(""))
 
 
 def row_key() -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspill.llm.decontamination import mark_contaminated
-from gridspill.llm.frames import read_table, whole_text
+from gridspill.llm.frames import read_table
 from gridspill.llm.katz import train_and_score
 from gridspill.llm.labelled import id_remainder
 from gridspill.llm.licenses import scan_licenses
@@ -16,7 +16,7 @@ from gridspill.llm.nn_descent import embedding_duplicates
 from gridspill.llm.pieces import PieceModel, load_piece_model
 from gridspill.llm.quality import RuleEnsemble, score_quality, train_quality
 from gridspill.llm.segmentation import encode
-from gridspill.llm.sharding import assign_shards, text_digest, text_size
+from gridspill.llm.sharding import assign_shards, text_bytes, text_digest, text_size
 from gridspill.llm.simhash import simhash_components
 from gridspill.llm.token_counts import count_tokens
 from gridspill.llm.toxicity import Chain, score_toxicity, train_chain_from_flag
@@ -46,7 +46,7 @@ def byte_balanced_shards(spark: SparkSession, data_dir: str, n_shards: int = 8)
 
     ``law`` names what is balanced. ``grown_shard`` is null, as adding a shard moves every cut.
     """
-    columns = text_size().alias("size"), F.crc32(whole_text()).alias("text_crc32"), text_digest().alias("digest")
+    columns = text_size().alias("size"), F.crc32(text_bytes()).alias("text_crc32"), text_digest().alias("digest")
     measured = materialize(read_table(spark, data_dir, "documents").select("doc_id", *columns))
     placed = assign_shards(measured, n_shards, F.col("size"), F.col("digest"), F.col("doc_id"))
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")

@@ -7,19 +7,23 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridspill.llm.frames import whole_text
 from gridspill.operators.selection import number_rows, with_key_totals
 from gridspill.session import materialize, shared_root, small_table
 
 
+def text_bytes() -> Column:
+    """The bytes of ``text`` as they are stored; none for a null."""
+    return F.coalesce("text", F.lit("")).cast("binary")
+
+
 def text_size() -> Column:
     """The UTF-8 bytes of a text, and one for the separator after it."""
-    return F.octet_length(whole_text()).cast("long") + 1
+    return F.octet_length(text_bytes()).cast("long") + 1
 
 
 def text_digest() -> Column:
     """Equal for equal texts; a null text equals an empty one."""
-    return F.unhex(F.sha2(whole_text(), 256))
+    return F.unhex(F.sha2(text_bytes(), 256))
 
 
 def assign_shards(

@@ -1,6 +1,6 @@
 """The parts of the corpus jobs' results that plain DuckDB SQL can state. The tests hold the jobs to them."""
 
-# The columns of katz_scores that do not depend on discounting.
+# The columns of katz_scores that do not depend on discounting. The table held_out_ids lists the texts left out.
 UNIGRAM_BASELINE_SQL = r"""
 WITH tokens AS (
     SELECT doc_id, doc_id IN (SELECT doc_id FROM held_out_ids) AS held_out,

@@ -70,7 +70,7 @@ def train_chain(
     A null label teaches nothing about its category. Equal texts count once, as positive if any copy is. A category
     without positive or without negative examples gets its smoothed base rate.
     """
-    label = F.array(*(F.col(name).cast("int") for name in categories))
+    label = F.array(*((F.col(name) == 1).cast("int") for name in categories))
     known = F.when(F.array_max(label).isNotNull(), label)
     return _fit_chain(labelled_texts(docs, labels, known, settings.max_labelled), tuple(categories), settings)
 

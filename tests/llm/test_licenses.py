@@ -4,6 +4,7 @@ from itertools import combinations, pairwise
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from gridspill.llm.license_templates import TEMPLATES, Template
 from gridspill.llm.licenses import scan_licenses
@@ -81,6 +82,12 @@ def test_odd_rows_and_scattered_words_have_no_licence(spark):
     assert rows_of(scan_licenses(documents(spark, []))) == []
 
 
+def test_bytes_that_are_not_utf8_do_not_hide_a_notice(spark):
+    # Corrupted on purpose.
+    docs = spark.range(1).select(F.lit(b"\xff\xc3 All rights\xe2reserved").cast("string").alias("text"))
+    assert rows_of(scan_licenses(docs).select("coverage")) == [(1.0,)]
+
+
 def test_a_template_must_hold_the_words_that_it_requires(spark):
     with pytest.raises(ValueError, match="requires"):
         scan_licenses(documents(spark, []), [Template("Made-Up", "some words", "others")])
