@@ -49,6 +49,16 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return ordered[run_bounds(ordered)[:-1]]
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of integers from 0 up. Sorting values with their places in the low bits is far faster."""
+    place_bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + place_bits > 63:
+        return np.argsort(keys, kind="stable")
+    placed = keys.astype(np.int64) << place_bits | np.arange(len(keys))
+    placed.sort()
+    return placed & (1 << place_bits) - 1
+
+
 def find_sorted(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The place of each wanted value in sorted ``keys``, or -1."""
     if not len(keys):

@@ -14,6 +14,7 @@ is one token. A model is a folder with a ``vocabulary`` and the tables ``counts`
 import json
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 from math import ceil
 from typing import NamedTuple
 
@@ -24,12 +25,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspill.llm import ngram_tables as tables
-from gridspill.llm.arrays import as_lists, bounds_of, list_sums, places
+from gridspill.llm.arrays import as_lists, bounds_of, list_sums
 from gridspill.llm.frames import sum_arrays
 from gridspill.llm.good_turing import MAX_DISCOUNTED, discount_ratios, discounted, frequency_spectrum, unseen_mass
 from gridspill.llm.ngram_tables import PACKETS, Entries, Router
 from gridspill.llm.packing import store, unpack
-from gridspill.llm.vocabulary import END, count_words, id_blocks, word_blocks
+from gridspill.llm.vocabulary import END, count_words, id_blocks, parts_needed, word_blocks
 from gridspill.session import scratch_folder, temporary_folder
 from gridspill.sources.filesystem import FileSystem
 
@@ -83,9 +84,11 @@ def score_texts(docs: DataFrame, model: KatzModel, per_token: bool = False, layo
     added to each count, as a yardstick. With ``per_token``, ``token_scores`` lists the terms of ``score``.
     """
     spark, folder = docs.sparkSession, temporary_folder(docs.sparkSession)
+    n_parts = parts_needed(docs, layout.block_bytes, model.n_words)
     with scratch_folder(spark) as scratch:
-        words = store(word_blocks(docs, F.lit(False), layout.block_bytes), scratch)
-        blocks = store(id_blocks(words, spark.read.parquet(f"{model.path}/vocabulary")), f"{folder}/blocks")
+        words = store(word_blocks(docs, F.lit(False), layout.block_bytes, n_parts), scratch)
+        vocabulary = spark.read.parquet(f"{model.path}/vocabulary")
+        blocks = store(id_blocks(words, vocabulary, n_parts), f"{folder}/blocks")
     return _score(blocks, model, folder, per_token, layout).drop("learnt")
 
 
@@ -101,11 +104,11 @@ def _train(
 ) -> tuple[KatzModel, DataFrame]:
     if order < 2:
         raise ValueError("a backoff model needs an order of at least 2")
-    spark = docs.sparkSession
+    spark, n_parts = docs.sparkSession, parts_needed(docs, layout.block_bytes)
     with scratch_folder(spark) as scratch:
-        words = store(word_blocks(docs, learn, layout.block_bytes), scratch)
+        words = store(word_blocks(docs, learn, layout.block_bytes, n_parts), scratch)
         vocabulary = store(count_words(words), f"{path}/vocabulary")
-        blocks = store(id_blocks(words, vocabulary), blocks_path)
+        blocks = store(id_blocks(words, vocabulary, n_parts), blocks_path)
 
     count = F.col("count")
     n_texts, n_tokens, n_words, *spectrum = vocabulary.agg(
@@ -134,8 +137,11 @@ def _train(
 def _block_grams(block: dict, n_words: int, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram that ends at each token, and whether its text is learnt. Texts start after copies of a start id."""
     ids, bounds = unpack(block["ids"]), bounds_of(block["lengths"])
-    place = places(bounds)
-    grams = np.array([np.where(place < back, n_words + 1, np.roll(ids, back)) for back in range(order)])
+    grams = np.empty((order, len(ids)), np.int64)
+    grams[0] = ids
+    for newer, older in pairwise(grams):
+        older[1:] = newer[:-1]
+        older[bounds[:-1]] = n_words + 1
     return grams, np.repeat(block["learnt"], block["lengths"])
 
 
@@ -170,8 +176,7 @@ def _count_blocks(
 ) -> Iterator[pa.RecordBatch]:
     for block in _rows(batches):
         grams, learnt = _block_grams(block, n_words, order)
-        distinct, place = tables.distinct_grams(grams.compress(learnt, axis=1))
-        yield tables.packets(router, Entries(distinct, [np.bincount(place)]))
+        yield tables.packets(router, Entries(grams.compress(learnt, axis=1), [np.ones(learnt.sum(), np.int64)]))
 
 
 def _ending_counts(router: Router, shard: Entries) -> np.ndarray:
@@ -204,7 +209,7 @@ def _backoff_weights(counts: DataFrame, model: KatzModel) -> DataFrame:
     def to_contexts(grams: np.ndarray, ending_counts: np.ndarray) -> pa.RecordBatch:
         freed = discounted(1 - ratios[len(grams) - 1], ending_counts[-1])
         taken = discounted(ratios[len(grams) - 2], ending_counts[-2])
-        return tables.packets(router, tables.summed(Entries(grams[1:], [ending_counts[-1], freed, taken])))
+        return tables.packets(router, Entries(grams[1:], [ending_counts[-1], freed, taken]))
 
     def from_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (to_contexts(*ngrams) for row in _rows(batches) for ngrams in _own_ngrams(router, row))
@@ -248,8 +253,7 @@ def _questions(model: KatzModel, widths: Sequence[int], batches: Iterator[pa.Rec
     for block in _rows(batches):
         grams, learnt = _block_grams(block, model.n_words, model.order)
         for width in widths:
-            distinct, _ = tables.distinct_grams(_asked_for(grams, learnt, width))
-            sent = tables.packets(model.router, Entries(distinct, []))
+            sent = tables.packets(model.router, Entries(_asked_for(grams, learnt, width), []))
             yield sent.append_column("block", pa.array(np.full(len(sent), block["block"])))
 
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridspill.llm.arrays import find_sorted, owners, run_bounds
+from gridspill.llm.arrays import run_bounds, stable_order
 from gridspill.llm.packing import pack, unpack
 
 PACKETS = "width int, shard int, columns array<binary>"
@@ -25,6 +25,9 @@ _PACKET_TYPES = pa.schema({"width": pa.int32(), "shard": pa.int32(), "columns":
 
 # The odd number nearest to 2**64 divided by the golden ratio, as in Fibonacci hashing.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
+_NO_WORDS = np.uint64(1)
+
+_OLDER_WORD_BITS = 14
 
 
 class Router:
@@ -37,10 +40,8 @@ class Router:
     def __init__(self, n_shards: int, frequent: Sequence[tuple[Sequence[int], int]]):
         self.n_shards, self.frequent = n_shards, frequent
         by_width = [self.frequent_of(width) for width in {len(ids) for ids, _ in frequent} | {1}]
-        hashes = np.concatenate([reduce(_mix, grams, np.uint64(0)) for grams, _ in by_width])
-        order = np.argsort(hashes)
-        self._hashes = hashes[order]
-        self._counts = np.append(np.concatenate([counts for _, counts in by_width])[order], 0)
+        self._hashes = pd.Index(np.concatenate([reduce(_mix, grams, _NO_WORDS) for grams, _ in by_width]))
+        self._counts = np.concatenate([*(counts for _, counts in by_width), [0]])
 
     def frequent_of(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The frequent n-grams of one width, and their counts."""
@@ -50,19 +51,26 @@ class Router:
 
     def frequent_counts(self, grams: np.ndarray) -> np.ndarray:
         """``[length - 1, n-gram]``: the count of each ending that is frequent, else 0."""
-        return self._walk(grams)[1]
+        counts = np.zeros(grams.shape, np.int64)
+        for found, (rows, _, count) in zip(counts, self._walk(grams), strict=True):
+            found[rows] = count
+        return counts
 
     def shard_of(self, grams: np.ndarray) -> np.ndarray:
-        return (self._walk(grams)[0] % self.n_shards).astype(np.min_scalar_type(self.n_shards))
-
-    def _walk(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hashes, counts = np.zeros(grams.shape[1], np.uint64), np.zeros(grams.shape, np.int64)
-        rows = np.arange(grams.shape[1])
-        for words, found in zip(grams, counts, strict=True):
-            hashes[rows] = mixed = _mix(hashes[rows], words[rows])
-            found[rows] = count = self._counts[find_sorted(self._hashes, mixed)]
-            rows = rows[count > 0]
-        return hashes, counts
+        routed_by = np.empty(grams.shape[1], np.uint64)
+        for rows, hashes, _ in self._walk(grams):
+            routed_by[rows] = hashes
+        return ((routed_by >> 32) * self.n_shards >> 32).view(np.int64)
+
+    def _walk(self, grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each length: the n-grams whose shorter endings are all frequent, and this ending's hash and count."""
+        rows, hashes = np.arange(grams.shape[1]), _NO_WORDS
+        for words in grams:
+            hashes = _mix(hashes, words[rows])
+            counts = self._counts[self._hashes.get_indexer(hashes)]
+            yield rows, hashes, counts
+            frequent = np.flatnonzero(counts > 0)
+            rows, hashes = rows[frequent], hashes[frequent]
 
 
 class Entries(NamedTuple):
@@ -82,20 +90,10 @@ def own_values(shard: Entries) -> Sequence[np.ndarray]:
 
 def distinct_grams(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams, sorted so that equal endings are neighbours, and each one's place among them."""
-    key = np.zeros(grams.shape[1], np.int64)
-    for words in grams:
-        size = int(words.max(initial=0)) + 1
-        if size > len(words):
-            words, values = pd.factorize(words, sort=True)
-            size = len(values)
-        if (int(key.max(initial=0)) + 1) * size >= 2**63:
-            key = pd.factorize(key, sort=True)[0]
-        key = key * size + words
-    order = np.argsort(key)
-    bounds = run_bounds(key[order])
-    place = np.empty(len(order), np.int64)
-    place[order] = owners(bounds)
-    return grams.take(order[bounds[:-1]], axis=1), place
+    order = np.arange(grams.shape[1])
+    for digit in _digits(grams, 63 - len(order).bit_length()):
+        order = order[stable_order(digit[order])]
+    return _without_repeats(grams, order)
 
 
 def ending_runs(grams: np.ndarray) -> Iterator[np.ndarray]:
@@ -106,19 +104,13 @@ def ending_runs(grams: np.ndarray) -> Iterator[np.ndarray]:
         yield np.flatnonzero(starts)
 
 
-def summed(entries: Entries) -> Entries:
-    grams, place = distinct_grams(entries.grams)
-    return Entries(grams, [np.bincount(place, values).astype(values.dtype) for values in entries.values])
-
-
 def packets(router: Router, entries: Entries) -> pa.RecordBatch:
-    """Sorted, distinct entries as one row for each shard."""
-    shards = router.shard_of(entries.grams)
-    order = np.argsort(shards, kind="stable")
-    grams, values = entries.grams.take(order, axis=1), [column[order] for column in entries.values]
+    """Entries as one row for each shard, with the values of equal n-grams added up."""
+    grams, place, shards = _dispatch(router, entries.grams)
+    values = _sums(place, entries.values)
     rows = [
-        _packet(int(shards[order[first]]), Entries(grams[:, first:end], [column[first:end] for column in values]))
-        for first, end in pairwise(run_bounds(shards[order]))
+        _packet(int(shards[first]), Entries(grams[:, first:end], [column[first:end] for column in values]))
+        for first, end in pairwise(run_bounds(shards))
     ]
     return pa.RecordBatch.from_pylist(rows, _PACKET_TYPES)
 
@@ -135,8 +127,10 @@ def sum_by_gram(sent: DataFrame, derive: Derive = own_values) -> DataFrame:
 
     def merge(key: tuple[pa.Scalar, ...], received: pa.Table) -> pa.Table:
         width, shard = (part.as_py() for part in key)
-        merged = summed(entries_of(width, received["columns"].to_pylist()))
-        return pa.Table.from_pylist([_packet(shard, Entries(merged.grams, derive(merged)))], _PACKET_TYPES)
+        entries = entries_of(width, received["columns"].to_pylist())
+        grams, place = distinct_grams(entries.grams)
+        values = derive(Entries(grams, _sums(place, entries.values)))
+        return pa.Table.from_pylist([_packet(shard, Entries(grams, values))], _PACKET_TYPES)
 
     return sent.groupBy("width", "shard").applyInArrow(merge, PACKETS)
 
@@ -171,12 +165,49 @@ def look_up(table: DataFrame, questions: DataFrame, derive: Derive, copies: int)
 
 def gather(router: Router, grams: np.ndarray, answers: pa.Table) -> list[np.ndarray]:
     """The columns that ``look_up`` returned for the packets of some n-grams, in the order of those n-grams."""
-    distinct, place = distinct_grams(grams)
-    sent_as = np.empty(distinct.shape[1], np.int64)
-    sent_as[np.argsort(router.shard_of(distinct), kind="stable")] = np.arange(len(sent_as))
+    _, place, _ = _dispatch(router, grams)
     received = (map(unpack, columns) for columns in answers.sort_by("shard")["columns"].to_pylist())
-    rows = sent_as[place]
-    return [np.concatenate(parts)[rows] for parts in zip(*received, strict=True)]
+    return [np.concatenate(parts)[place] for parts in zip(*received, strict=True)]
+
+
+def _dispatch(router: Router, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The n-grams to send, by shard and newest word; each given one's place among them; and their shards.
+
+    The older words are only hashed into a few bits, so that one sort is enough. Where two such hashes agree, an
+    n-gram may be sent more than once, which costs a few bytes and changes no result.
+    """
+    shards = router.shard_of(grams)
+    key = shards * (grams[0].max(initial=0) + 1) + grams[0]
+    hash_bits = min(_OLDER_WORD_BITS, 63 - int(key.max(initial=0)).bit_length())
+    older = reduce(_mix, grams[1:], _NO_WORDS) >> 64 - hash_bits
+    sent, place = _without_repeats(grams, stable_order(key << hash_bits | older.view(np.int64)))
+    sent_to = np.empty(sent.shape[1], np.int64)
+    sent_to[place] = shards
+    return sent, place, sent_to
+
+
+def _digits(grams: np.ndarray, digit_bits: int) -> list[np.ndarray]:
+    """The n-grams as long numbers, newest word highest, cut into digits from the lowest."""
+    word_bits = max(int(grams.max(initial=0)).bit_length(), 1)
+    digits = []
+    for lowest in range(0, word_bits * len(grams), digit_bits):
+        shifts = ((words, word_bits * place - lowest) for place, words in enumerate(grams[::-1]))
+        shifted = (words << by if by >= 0 else words >> -by for words, by in shifts if -word_bits < by < digit_bits)
+        digits.append(reduce(np.bitwise_or, shifted) & (1 << digit_bits) - 1)
+    return digits
+
+
+def _without_repeats(grams: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    ordered = grams.take(order, axis=1)
+    is_new = np.ones(len(order), bool)
+    is_new[1:] = (ordered[:, 1:] != ordered[:, :-1]).any(axis=0)
+    place = np.empty(len(order), np.int64)
+    place[order] = np.cumsum(is_new) - 1
+    return ordered.take(np.flatnonzero(is_new), axis=1), place
+
+
+def _sums(place: np.ndarray, columns: Sequence[np.ndarray]) -> list[np.ndarray]:
+    return [np.bincount(place, values).astype(values.dtype) for values in columns]
 
 
 def _packet(shard: int, entries: Entries) -> dict:
@@ -190,6 +221,5 @@ def _no_entries(width: int) -> Entries:
 
 
 def _mix(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
-    mixed = (hashes + words.astype(np.uint64) + np.uint64(1)) * _MIXER
-    mixed = (mixed ^ mixed >> 32) * _MIXER
-    return mixed ^ mixed >> 29
+    mixed = (hashes + words.view(np.uint64)) * _MIXER
+    return (mixed ^ mixed >> 32) * _MIXER

@@ -1,22 +1,25 @@
-"""A corpus as blocks of word ids, by joins against a vocabulary of any size.
+"""A corpus as blocks of word ids, against a vocabulary of any size.
 
-Ids are frequency ranks from 1, so that most are small and pack well. A block joins each of its words once, however
-often it occurs.
+Ids are frequency ranks from 1, so that most are small and pack well. The vocabulary is split by hash into ``n_parts``,
+and a block sends each part its distinct words of that part in one row.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridspill.llm.arrays import as_lists, owners
+from gridspill.llm.arrays import as_lists, as_structs, owners, run_bounds, stable_order
 from gridspill.llm.frames import text_slices, whole_text
 from gridspill.llm.packing import pack, unpack
-from gridspill.llm.words import index_tokens, split_words
+from gridspill.llm.words import hash_words, index_tokens, split_words
 from gridspill.operators.selection import number_rows
+from gridspill.session import materialize
 
 UNKNOWN = 0
 
@@ -26,54 +29,81 @@ END = ""
 _TEXTS = "doc_ids array<long>, learnt array<boolean>, lengths array<long>"
 
 
-def word_blocks(docs: DataFrame, learn: Column, block_bytes: int) -> DataFrame:
-    """A row for each ``block`` of texts, with its distinct ``words`` and how often the texts marked ``learn`` use them.
+def parts_needed(docs: DataFrame, block_bytes: int, known_words: int = 0) -> int:
+    """So many parts that one takes about as much memory as a block does, beside a vocabulary of ``known_words``."""
+    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return 1 + (text_bytes // 4 + 16 * known_words) // block_bytes
+
+
+def word_blocks(docs: DataFrame, learn: Column, block_bytes: int, n_parts: int) -> DataFrame:
+    """A row for each ``block`` of texts, with its distinct words and how often the texts marked ``learn`` use them.
 
     Block numbers depend on how the input is read, so the result must be stored before it is used twice.
     """
     learnt = learn.eqNullSafe(True).alias("learnt")
     texts = docs.select(F.col("doc_id").cast("long"), learnt, whole_text().alias("text"))
-    schema = f"{_TEXTS}, words array<string>, counts array<long>, codes binary"
-    blocks = texts.mapInArrow(partial(_cut_blocks, block_bytes), schema)
+    schema = f"{_TEXTS}, parts array<struct<part: long, words: string, counts: binary>>, codes binary"
+    blocks = texts.mapInArrow(partial(_cut_blocks, block_bytes, n_parts), schema)
     return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
 def count_words(blocks: DataFrame) -> DataFrame:
     """``id``, ``word`` and ``count`` of every token in the texts marked ``learn``."""
-    used = blocks.select(F.inline(F.arrays_zip("words", "counts"))).where(F.col("counts") > 0)
-    counts = used.groupBy(F.col("words").alias("word")).agg(F.sum("counts").alias("count"))
-    return number_rows(counts, [F.desc("count"), "word"], "id")
 
+    def count_part(received: pa.Table) -> pa.Table:
+        words = pc.split_pattern(received["words"].combine_chunks(), " ").flatten().dictionary_encode()
+        uses = np.concatenate([unpack(packed) for packed in received["counts"].to_pylist()])
+        counts = np.bincount(words.indices.to_numpy(), uses).astype(np.int64)
+        return pa.table({"word": words.dictionary, "count": counts}).filter(counts > 0)
+
+    counts = blocks.select(F.inline("parts")).groupBy("part").applyInArrow(count_part, "word string, count long")
+    return number_rows(materialize(counts), [F.desc("count"), "word"], "id")
 
-def id_blocks(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
+
+def id_blocks(blocks: DataFrame, vocabulary: DataFrame, n_parts: int) -> DataFrame:
     """The blocks with their tokens as packed ``ids``."""
 
+    def look_up(known: pa.Table, asked: pa.Table) -> pa.Table:
+        wanted = pc.split_pattern(asked["words"].combine_chunks(), " ")
+        places = pc.index_in(wanted.flatten(), known["word"]).fill_null(-1).to_numpy()
+        ids = np.append(known["id"].to_numpy(), UNKNOWN)[places]
+        answers = pa.array([pack(ids[first:end]) for first, end in pairwise(wanted.offsets.to_pylist())], pa.binary())
+        return pa.table({"asker": asked["block"], "part": asked["part"], "ids": answers})
+
     def translate(block: pa.Table, found: pa.Table) -> pa.Table:
-        codes = unpack(block["codes"][0].as_py())
-        ids = np.full(codes.max() + 1, UNKNOWN)
-        ids[found["code"].to_numpy()] = found["id"].to_numpy()
-        return block.drop_columns("codes").append_column("ids", pa.array([pack(ids[codes])]))
-
-    asked = blocks.select(F.col("block").alias("asker"), F.posexplode("words").alias("code", "word"))
-    found = asked.join(vocabulary, "word").select("asker", "code", "id")
-    together = blocks.drop("words", "counts").groupBy("block").cogroup(found.groupBy("asker"))
+        ids = np.concatenate([unpack(packed) for packed in found.sort_by("part")["ids"].to_pylist()])
+        tokens = pack(ids[unpack(block["codes"][0].as_py())])
+        return block.drop_columns("codes").append_column("ids", pa.array([tokens]))
+
+    known = vocabulary.select("word", "id", F.pmod(F.xxhash64("word"), F.lit(n_parts)).alias("own_part"))
+    asked = blocks.select("block", F.inline("parts")).drop("counts").groupBy("part")
+    found = known.groupBy("own_part").cogroup(asked).applyInArrow(look_up, "asker long, part long, ids binary")
+    together = blocks.drop("parts").groupBy("block").cogroup(found.groupBy("asker"))
     return together.applyInArrow(translate, f"{_TEXTS}, block long, ids binary")
 
 
-def _cut_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_blocks(block_bytes: int, n_parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in text_slices(batch["text"], block_bytes):
-            texts = batch[rows]
-            tokens = index_tokens(*split_words(texts["text"]))
-            end = len(tokens.vocabulary)
-            codes, bounds = np.insert(tokens.codes, tokens.bounds[1:], end), tokens.bounds + np.arange(len(texts) + 1)
-            is_learnt = texts["learnt"].to_numpy(zero_copy_only=False)[owners(bounds)]
-            lists = {
-                "doc_ids": texts["doc_id"],
-                "learnt": texts["learnt"],
-                "lengths": np.diff(bounds),
-                "words": pa.concat_arrays([tokens.vocabulary, pa.array([END], tokens.vocabulary.type)]),
-                "counts": np.bincount(codes[is_learnt], minlength=end + 1),
-            }
-            row = {name: as_lists(values, np.array([0, len(values)])) for name, values in lists.items()}
-            yield pa.record_batch(row | {"codes": [pack(codes)]})
+            yield _block(batch[rows], n_parts)
+
+
+def _block(texts: pa.RecordBatch, n_parts: int) -> pa.RecordBatch:
+    """The block's row. Its ``codes`` are places in the words of its parts, taken one after the other."""
+    tokens = index_tokens(*split_words(texts["text"]))
+    words = pa.concat_arrays([tokens.vocabulary, pa.array([END], tokens.vocabulary.type)])
+    codes = np.insert(tokens.codes, tokens.bounds[1:], len(words) - 1)
+    bounds = tokens.bounds + np.arange(len(texts) + 1)
+    counts = np.bincount(codes[texts["learnt"].to_numpy(zero_copy_only=False)[owners(bounds)]], minlength=len(words))
+
+    part = hash_words(words).view(np.int64) % n_parts
+    order = stable_order(part)
+    cuts = run_bounds(part[order])
+    parts = as_structs(
+        part=part[order[cuts[:-1]]],
+        words=pc.binary_join(as_lists(words.take(order), cuts), " "),
+        counts=pa.array([pack(counts[order[first:end]]) for first, end in pairwise(cuts)]),
+    )
+    lists = {"doc_ids": texts["doc_id"], "learnt": texts["learnt"], "lengths": np.diff(bounds), "parts": parts}
+    row = {name: as_lists(values, np.array([0, len(values)])) for name, values in lists.items()}
+    return pa.record_batch(row | {"codes": [pack(stable_order(order)[codes])]})
