@@ -28,7 +28,7 @@ from gridspill.llm import ngram_tables as tables
 from gridspill.llm.arrays import as_lists, bounds_of, list_sums
 from gridspill.llm.frames import sum_arrays
 from gridspill.llm.good_turing import MAX_DISCOUNTED, discount_ratios, discounted, frequency_spectrum, unseen_mass
-from gridspill.llm.ngram_tables import PACKETS, Entries, Router
+from gridspill.llm.ngram_tables import PACKETS, SHARDS, Entries, Router
 from gridspill.llm.packing import store, unpack
 from gridspill.llm.vocabulary import END, count_words, id_blocks, parts_needed, word_blocks
 from gridspill.session import scratch_folder, temporary_folder
@@ -47,10 +47,11 @@ _SCORES = (
 
 
 class Layout(NamedTuple):
-    """How much a task holds: a block of texts, or the n-grams of so many tokens. No score depends on either."""
+    """The sizes of a block and a shard, and the most packets that either sends. No score depends on them."""
 
     block_bytes: int = 6 << 20
     shard_tokens: int = 1 << 20
+    fan_out: int = 512
 
 
 class KatzModel(NamedTuple):
@@ -119,17 +120,17 @@ def _train(
     ).first()
     threshold = max(_FREQUENT_SHARE * layout.shard_tokens, MAX_DISCOUNTED + 1)
     frequent = _frequent_endings(blocks, vocabulary, n_words, order, threshold)
-    router = Router(max(ceil(n_tokens / layout.shard_tokens), 1), frequent)
+    router = Router(max(ceil(n_tokens / layout.shard_tokens), 1), frequent, layout.fan_out)
 
     sent = blocks.mapInArrow(partial(_count_blocks, router, n_words, order), PACKETS)
-    counts = store(tables.sum_by_gram(sent), f"{path}/counts", ["width", "shard"])
+    counts = store(tables.sum_by_gram(router, sent), f"{path}/counts", ["width", "shard"])
     spectra = sum_arrays(counts, partial(_spectra, router), (order - 1, MAX_DISCOUNTED + 2))
     ratios = np.array([discount_ratios(np.array(of_order, float)) for of_order in (spectrum, *spectra)])
     unknown_mass = unseen_mass(ratios[0], np.array(spectrum), n_tokens)
     model = KatzModel(path, order, n_texts, n_tokens, n_words, ratios, unknown_mass, router)
 
     store(_backoff_weights(counts, model), f"{path}/weights", ["width", "shard"])
-    saved = model._asdict() | {"ratios": ratios.tolist(), "router": [router.n_shards, frequent]}
+    saved = model._asdict() | {"ratios": ratios.tolist(), "router": [router.n_shards, frequent, layout.fan_out]}
     FileSystem(spark, path).write_text(f"{path}/model.json", json.dumps(saved))
     return model, blocks
 
@@ -176,7 +177,8 @@ def _count_blocks(
 ) -> Iterator[pa.RecordBatch]:
     for block in _rows(batches):
         grams, learnt = _block_grams(block, n_words, order)
-        yield tables.packets(router, Entries(grams.compress(learnt, axis=1), [np.ones(learnt.sum(), np.int64)]))
+        once_each = Entries(grams.compress(learnt, axis=1), [np.ones(learnt.sum(), np.int64)])
+        yield tables.packets(router, once_each, block["block"])
 
 
 def _ending_counts(router: Router, shard: Entries) -> np.ndarray:
@@ -206,13 +208,13 @@ def _backoff_weights(counts: DataFrame, model: KatzModel) -> DataFrame:
     the words that never follow it."""
     router, ratios, n_tokens = model.router, model.ratios, model.n_tokens
 
-    def to_contexts(grams: np.ndarray, ending_counts: np.ndarray) -> pa.RecordBatch:
+    def to_contexts(grams: np.ndarray, ending_counts: np.ndarray, sender: int = -1) -> pa.RecordBatch:
         freed = discounted(1 - ratios[len(grams) - 1], ending_counts[-1])
         taken = discounted(ratios[len(grams) - 2], ending_counts[-2])
-        return tables.packets(router, Entries(grams[1:], [ending_counts[-1], freed, taken]))
+        return tables.packets(router, Entries(grams[1:], [ending_counts[-1], freed, taken]), sender)
 
     def from_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (to_contexts(*ngrams) for row in _rows(batches) for ngrams in _own_ngrams(router, row))
+        return (to_contexts(*ngrams, row["shard"]) for row in _rows(batches) for ngrams in _own_ngrams(router, row))
 
     def normalise(contexts: Entries) -> list[np.ndarray]:
         total, freed, taken = contexts.values
@@ -222,7 +224,7 @@ def _backoff_weights(counts: DataFrame, model: KatzModel) -> DataFrame:
     frequent = [router.frequent_of(width)[0] for width in range(2, model.order + 1)]
     from_frequent = pa.Table.from_batches([to_contexts(grams, router.frequent_counts(grams)) for grams in frequent])
     sent = counts.mapInArrow(from_shards, PACKETS).union(counts.sparkSession.createDataFrame(from_frequent))
-    return tables.sum_by_gram(sent, normalise)
+    return tables.sum_by_gram(router, sent, normalise)
 
 
 def _score(blocks: DataFrame, model: KatzModel, folder: str, per_token: bool, layout: Layout) -> DataFrame:
@@ -232,14 +234,13 @@ def _score(blocks: DataFrame, model: KatzModel, folder: str, per_token: bool, la
     copies = ceil(n_tokens / (2 * router.n_shards * layout.shard_tokens))
 
     def answers(table: str, widths: Sequence[int], derive: tables.Derive) -> DataFrame:
-        questions = blocks.mapInArrow(partial(_questions, model, widths), f"{PACKETS}, block long")
-        stored = spark.read.schema(PACKETS).parquet(f"{model.path}/{table}")
-        return store(tables.look_up(stored, questions, derive, copies), f"{folder}/{table}")
+        questions = blocks.mapInArrow(partial(_questions, model, widths), PACKETS)
+        stored = spark.read.schema(SHARDS).parquet(f"{model.path}/{table}")
+        return store(tables.look_up(router, stored, questions, derive, copies), f"{folder}/{table}")
 
     counts = answers("counts", [model.order], partial(_ending_counts, router))
     weights = answers("weights", range(1, model.order), tables.own_values)
-    returned = counts.union(weights).withColumnRenamed("block", "asker")
-    together = blocks.groupBy("block").cogroup(returned.groupBy("asker"))
+    together = blocks.groupBy("block").cogroup(counts.union(weights).groupBy("sender"))
     scores = together.applyInArrow(lambda block, found: _evaluate(model, per_token, block, found), _SCORES)
     return scores if per_token else scores.drop("token_scores")
 
@@ -253,8 +254,7 @@ def _questions(model: KatzModel, widths: Sequence[int], batches: Iterator[pa.Rec
     for block in _rows(batches):
         grams, learnt = _block_grams(block, model.n_words, model.order)
         for width in widths:
-            sent = tables.packets(model.router, Entries(_asked_for(grams, learnt, width), []))
-            yield sent.append_column("block", pa.array(np.full(len(sent), block["block"])))
+            yield tables.packets(model.router, Entries(_asked_for(grams, learnt, width), []), block["block"])
 
 
 def _evaluate(model: KatzModel, per_token: bool, rows: pa.Table, answers: pa.Table) -> pa.Table:

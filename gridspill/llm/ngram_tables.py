@@ -1,27 +1,32 @@
 """Summing and looking up values by n-gram, in tables that are split into shards of bounded size.
 
 N-grams are the columns of an array of word ids with the newest word first: ``grams[:k]`` are their last ``k`` words and
-``grams[1:]`` their contexts. A row ``(width, shard, columns)`` packs many n-grams of one shard, each once, so the
-shuffles carry a few bytes for each and a frequent n-gram weighs no more than a rare one.
+``grams[1:]`` their contexts. A packet is a row with many n-grams for one shard, each once, so the shuffles carry a few
+bytes for each and a frequent n-gram weighs no more than a rare one.
+
+With very many shards a sender would have next to nothing for each. It then addresses ranges of shards, and relays merge
+what several senders have for a range and pass it on to narrower ones. Packets thus stay large at any size of corpus.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
-from itertools import pairwise
+from functools import partial, reduce
+from itertools import count, pairwise
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from gridspill.llm.arrays import run_bounds, stable_order
+from gridspill.llm.arrays import bounds_of, run_bounds, stable_order
 from gridspill.llm.packing import pack, unpack
 
-PACKETS = "width int, shard int, columns array<binary>"
+SHARDS = "width int, shard int, columns array<binary>"
+PACKETS = f"{SHARDS}, sender long"
 
-_PACKET_TYPES = pa.schema({"width": pa.int32(), "shard": pa.int32(), "columns": pa.list_(pa.binary())})
+_SHARD_TYPES = pa.schema({"width": pa.int32(), "shard": pa.int32(), "columns": pa.list_(pa.binary())})
 
 # The odd number nearest to 2**64 divided by the golden ratio, as in Fibonacci hashing.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -35,25 +40,29 @@ class Router:
 
     No shard can then be crowded by one ending, and the count of any ending is at hand in a shard: a rare ending has all
     its n-grams there, and the counts of the ``frequent`` ones, a few for each shard, are kept here.
+
+    No sender addresses more than about ``fan_out`` ranges. ``spans`` are the shards in a range at each hop, down to 1.
     """
 
-    def __init__(self, n_shards: int, frequent: Sequence[tuple[Sequence[int], int]]):
+    def __init__(self, n_shards: int, frequent: Sequence[tuple[Sequence[int], int]], fan_out: int):
         self.n_shards, self.frequent = n_shards, frequent
+        hops = next(hops for hops in count(1) if max(fan_out, 2) ** hops >= n_shards)
+        self.spans = [ceil(n_shards ** (1 / hops)) ** later for later in reversed(range(hops))]
         by_width = [self.frequent_of(width) for width in {len(ids) for ids, _ in frequent} | {1}]
         self._hashes = pd.Index(np.concatenate([reduce(_mix, grams, _NO_WORDS) for grams, _ in by_width]))
         self._counts = np.concatenate([*(counts for _, counts in by_width), [0]])
 
     def frequent_of(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The frequent n-grams of one width, and their counts."""
-        rows = np.array([[*ids, count] for ids, count in self.frequent if len(ids) == width], np.int64)
+        rows = np.array([[*ids, times] for ids, times in self.frequent if len(ids) == width], np.int64)
         columns = rows.reshape(-1, width + 1).T
         return columns[:-1], columns[-1]
 
     def frequent_counts(self, grams: np.ndarray) -> np.ndarray:
         """``[length - 1, n-gram]``: the count of each ending that is frequent, else 0."""
         counts = np.zeros(grams.shape, np.int64)
-        for found, (rows, _, count) in zip(counts, self._walk(grams), strict=True):
-            found[rows] = count
+        for found, (rows, _, times) in zip(counts, self._walk(grams), strict=True):
+            found[rows] = times
         return counts
 
     def shard_of(self, grams: np.ndarray) -> np.ndarray:
@@ -104,15 +113,15 @@ def ending_runs(grams: np.ndarray) -> Iterator[np.ndarray]:
         yield np.flatnonzero(starts)
 
 
-def packets(router: Router, entries: Entries) -> pa.RecordBatch:
-    """Entries as one row for each shard, with the values of equal n-grams added up."""
-    grams, place, shards = _dispatch(router, entries.grams)
+def packets(router: Router, entries: Entries, sender: int, hop: int = 0) -> pa.RecordBatch:
+    """Entries as one row for each shard, or range of shards, with the values of equal n-grams added up."""
+    grams, place, shards = _dispatch(router, entries.grams, hop)
     values = _sums(place, entries.values)
     rows = [
         _packet(int(shards[first]), Entries(grams[:, first:end], [column[first:end] for column in values]))
         for first, end in pairwise(run_bounds(shards))
     ]
-    return pa.RecordBatch.from_pylist(rows, _PACKET_TYPES)
+    return pa.RecordBatch.from_pylist(rows, _SHARD_TYPES).append_column("sender", pa.array(np.full(len(rows), sender)))
 
 
 def entries_of(width: int, packed: Sequence[Sequence[bytes]]) -> Entries:
@@ -122,7 +131,7 @@ def entries_of(width: int, packed: Sequence[Sequence[bytes]]) -> Entries:
     return Entries(np.array(columns[:width]), columns[width:])
 
 
-def sum_by_gram(sent: DataFrame, derive: Derive = own_values) -> DataFrame:
+def sum_by_gram(router: Router, sent: DataFrame, derive: Derive = own_values) -> DataFrame:
     """Merge packets into one row for each width and shard, with what ``derive`` makes of each n-gram's sums."""
 
     def merge(key: tuple[pa.Scalar, ...], received: pa.Table) -> pa.Table:
@@ -130,53 +139,85 @@ def sum_by_gram(sent: DataFrame, derive: Derive = own_values) -> DataFrame:
         entries = entries_of(width, received["columns"].to_pylist())
         grams, place = distinct_grams(entries.grams)
         values = derive(Entries(grams, _sums(place, entries.values)))
-        return pa.Table.from_pylist([_packet(shard, Entries(grams, values))], _PACKET_TYPES)
+        return pa.Table.from_pylist([_packet(shard, Entries(grams, values))], _SHARD_TYPES)
 
-    return sent.groupBy("width", "shard").applyInArrow(merge, PACKETS)
+    for hop, span in enumerate(router.spans[:-1], 1):
+        sent = _pass_on(router, _by_relay(sent, span), hop)
+    return sent.groupBy("width", "shard").applyInArrow(merge, SHARDS)
 
 
-def look_up(table: DataFrame, questions: DataFrame, derive: Derive, copies: int) -> DataFrame:
-    """Answer the packets of n-grams that each ``block`` sends to a table of one value, with packets of ``columns``.
+def look_up(
+    router: Router, table: DataFrame, questions: DataFrame, derive: Derive, copies: int, hop: int = 0
+) -> DataFrame:
+    """Answer packets of n-grams from a table of one value. Each packet comes back with its ``columns`` replaced.
 
     ``derive`` gets a whole shard, to which the n-grams asked for were added with the value 0, and returns the columns
     to answer from. Each shard is sent to ``copies`` tasks, which share its questions.
     """
 
-    def answer(key: tuple[pa.Scalar, ...], stored: pa.Table, asked: pa.Table) -> pa.Table:
-        if len(asked):
-            width = key[0].as_py()
-            wanted = [entries_of(width, [columns]).grams for columns in asked["columns"].to_pylist()]
-            own = entries_of(width, stored["held"].to_pylist()) if len(stored) else _no_entries(width)
-            grams, place = distinct_grams(np.hstack([own.grams, *wanted]))
-            own_place, *places = np.split(place, np.cumsum([part.shape[1] for part in (own.grams, *wanted[:-1])]))
-            values = np.zeros(grams.shape[1], own.values[0].dtype)
-            values[own_place] = own.values[0]
-            columns = derive(Entries(grams, [values]))
-            answers = pa.array([[pack(column[rows]) for column in columns] for rows in places])
-            asked = asked.drop_columns("columns").append_column("columns", answers)
-        return asked.drop_columns("copy")
-
-    address = "held_width", "held_shard", "held_copy"
-    copied = table.select("width", "shard", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))), "columns")
-    shards = copied.toDF(*address, "held").groupBy(*address)
-    shared = questions.withColumn("copy", F.pmod(F.hash("block"), F.lit(copies))).groupBy("width", "shard", "copy")
-    return shards.cogroup(shared).applyInArrow(answer, f"{PACKETS}, block long")
-
-
-def gather(router: Router, grams: np.ndarray, answers: pa.Table) -> list[np.ndarray]:
+    def hand_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+        return _answered(asked, lambda grams: gather(router, grams, answers, hop + 1))
+
+    def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
+        return _answered(asked, partial(_find, derive, stored["columns"].to_pylist()))
+
+    relays = _by_relay(questions, router.spans[hop] * copies)
+    if hop + 1 < len(router.spans):
+        answers = look_up(router, table, _pass_on(router, relays, hop + 1), derive, copies, hop + 1)
+        return relays.cogroup(answers.groupBy("width", "sender")).applyInArrow(hand_back, PACKETS)
+    first_copy = F.col("shard").cast("long") * copies
+    copied = table.withColumn("relay", F.explode(F.sequence(first_copy, first_copy + copies - 1)))
+    return relays.cogroup(copied.groupBy("width", "relay")).applyInArrow(answer, PACKETS)
+
+
+def gather(router: Router, grams: np.ndarray, answers: pa.Table, hop: int = 0) -> list[np.ndarray]:
     """The columns that ``look_up`` returned for the packets of some n-grams, in the order of those n-grams."""
-    _, place, _ = _dispatch(router, grams)
+    _, place, _ = _dispatch(router, grams, hop)
     received = (map(unpack, columns) for columns in answers.sort_by("shard")["columns"].to_pylist())
     return [np.concatenate(parts)[place] for parts in zip(*received, strict=True)]
 
 
-def _dispatch(router: Router, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _by_relay(sent: DataFrame, relays_each: int) -> GroupedData:
+    """Share the packets for each shard, or range, among so many groups by their sender."""
+    relay = F.col("shard").cast("long") * relays_each + F.pmod(F.xxhash64("sender"), F.lit(relays_each))
+    return sent.withColumn("relay", relay).groupBy("width", "relay")
+
+
+def _pass_on(router: Router, relays: GroupedData, hop: int) -> DataFrame:
+    def forward(key: tuple[pa.Scalar, ...], received: pa.Table) -> pa.Table:
+        width, relay = (part.as_py() for part in key)
+        entries = entries_of(width, received.sort_by("sender")["columns"].to_pylist())
+        return pa.Table.from_batches([packets(router, entries, relay, hop)])
+
+    return relays.applyInArrow(forward, PACKETS)
+
+
+def _answered(asked: pa.Table, columns_for: Callable[[np.ndarray], Sequence[np.ndarray]]) -> pa.Table:
+    """The packets with their answers. ``columns_for`` gets all their n-grams, in the order that ``_pass_on`` saw."""
+    asked = asked.sort_by("sender").drop_columns("relay")
+    if not len(asked):
+        return asked
+    wanted = [entries_of(len(columns), [columns]).grams for columns in asked["columns"].to_pylist()]
+    columns, bounds = columns_for(np.hstack(wanted)), bounds_of([grams.shape[1] for grams in wanted])
+    answers = [[pack(column[first:end]) for column in columns] for first, end in pairwise(bounds)]
+    return asked.drop_columns("columns").append_column("columns", pa.array(answers))
+
+
+def _find(derive: Derive, stored: Sequence[Sequence[bytes]], wanted: np.ndarray) -> list[np.ndarray]:
+    own_grams, (own,) = entries_of(len(wanted), stored) if stored else Entries(wanted[:, :0], wanted[:1, :0])
+    grams, place = distinct_grams(np.hstack([own_grams, wanted]))
+    values = np.zeros(grams.shape[1], own.dtype)
+    values[place[: len(own)]] = own
+    return [column[place[len(own) :]] for column in derive(Entries(grams, [values]))]
+
+
+def _dispatch(router: Router, grams: np.ndarray, hop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The n-grams to send, by shard and newest word; each given one's place among them; and their shards.
 
     The older words are only hashed into a few bits, so that one sort is enough. Where two such hashes agree, an
     n-gram may be sent more than once, which costs a few bytes and changes no result.
     """
-    shards = router.shard_of(grams)
+    shards = router.shard_of(grams) // router.spans[hop]
     key = shards * (grams[0].max(initial=0) + 1) + grams[0]
     hash_bits = min(_OLDER_WORD_BITS, 63 - int(key.max(initial=0)).bit_length())
     older = reduce(_mix, grams[1:], _NO_WORDS) >> 64 - hash_bits
@@ -216,10 +257,6 @@ def _packet(shard: int, entries: Entries) -> dict:
     return {"width": len(entries.grams), "shard": shard, "columns": list(map(pack, columns))}
 
 
-def _no_entries(width: int) -> Entries:
-    return Entries(np.zeros((width, 0), np.int64), [np.zeros(0, np.int64)])
-
-
 def _mix(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
     mixed = (hashes + words.view(np.uint64)) * _MIXER
     return (mixed ^ mixed >> 32) * _MIXER

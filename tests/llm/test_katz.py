@@ -18,8 +18,8 @@ from gridspill.llm.packing import pack, unpack
 from tests.comparison import assert_rows, rows_of
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashes
 
-# So small that a few thousand tokens make many blocks, shards and frequent endings.
-TINY = Layout(block_bytes=4000, shard_tokens=400)
+# So small that a few thousand tokens make many blocks, shards, relays and frequent endings.
+TINY = Layout(block_bytes=4000, shard_tokens=400, fan_out=3)
 
 RNG = random.Random(1)
 TEXTS = [f"{prose(RNG, RNG.randint(1, 40), 600)} one hot phrase {prose(RNG, 3)}" for _ in range(150)]
@@ -71,7 +71,7 @@ def saved(spark, tmp_path_factory):
     return load_katz(spark, path)
 
 
-@pytest.mark.parametrize(("order", "layout"), [(2, Layout()), (3, TINY), (4, TINY)])
+@pytest.mark.parametrize(("order", "layout"), [(2, Layout()), (3, TINY), (4, TINY._replace(fan_out=99))])
 def test_scores_equal_the_definition_however_the_tables_are_split(spark, order, layout):
     learnt = [doc_id is not None and doc_id % 4 != 0 for doc_id, _ in ROWS]
     plain = PlainKatz([text for (_, text), is_learnt in zip(ROWS, learnt, strict=True) if is_learnt], order)
