@@ -53,12 +53,17 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
 
 
+def unused_name() -> str:
+    """A name for a working column that cannot clash with the caller's."""
+    return f"working_{uuid.uuid4().hex}"
+
+
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     """Add the fields of a struct as columns, replacing those of the same names.
 
     The struct goes through a generator, which keeps Spark from copying it into every later filter and expression.
     """
-    holder = f"fields_{uuid.uuid4().hex}"
+    holder = unused_name()
     held = rows.withColumn(holder, F.explode(F.array(fields)))
     return held.withColumns({name: held[holder][name] for name in held.schema[holder].dataType.names}).drop(holder)
 
