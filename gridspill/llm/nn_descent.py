@@ -1,10 +1,13 @@
-"""Near-duplicate vectors by NN-descent: a neighbour of a neighbour is likely to be a neighbour.
+"""A neighbour graph by NN-descent: a neighbour of a neighbour is likely to be a neighbour.
 
 See Dong, Charikar and Li, "Efficient K-Nearest Neighbor Graph Construction for Generic Similarity Measures" (2011). The
 graph is a stored table of neighbour lists. Candidates come from joins, and NumPy only computes cosines in small blocks.
+
+Nodes have a number ``node``, an ``embedding``, a ``radius`` as in ``gridspill.llm.vectors``, and a ``space``, outside
+which they are never compared.
 """
 
-from functools import partial
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -12,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridspill.llm.arrays import as_lists, bounds_of, from_lists, owners, places
+from gridspill.llm.arrays import as_lists, bounds_of, from_lists
 from gridspill.llm.frames import sum_arrays
-from gridspill.operators.graph import component_roots
+from gridspill.llm.vectors import best_cosines, unit_rows
 from gridspill.operators.selection import number_rows, top_per_key
 from gridspill.session import materialize
 
@@ -30,14 +33,16 @@ class RecallError(RuntimeError):
 class Descent(NamedTuple):
     """How the graph is searched.
 
-    Lists start with room for ``neighbours`` and double while every entry is a link. They are seeded from the leaves of
-    ``trees`` random-hyperplane orderings. In a step, each node is introduced to the neighbours of ``fan_out`` nodes on
-    its list and of as many that list it. Steps end once they add links to at most the share ``tolerance`` of the linked
-    nodes. Then ``audit_size`` nodes are compared with all others, and below ``min_recall`` the search goes on with
-    twice as many new trees, ``attempts`` times in all. A task holds one leaf, or a block of nodes and their candidates.
+    Lists start with room for ``neighbours`` and double while every entry is a link, up to ``max_room``. They are seeded
+    from the leaves of ``trees`` random-hyperplane orderings. In a step, each node is introduced to the neighbours of
+    ``fan_out`` nodes on its list and of as many that list it. Steps end once they add links to at most the share
+    ``tolerance`` of the linked nodes. Then ``audit_size`` nodes are compared with all others, and below ``min_recall``
+    the search goes on with twice as many new trees, ``attempts`` times in all. A task holds one leaf, or a block of
+    nodes and their candidates.
     """
 
     neighbours: int = 8
+    max_room: int = 128
     fan_out: int = 4
     trees: int = 8
     leaf_size: int = 512
@@ -48,67 +53,42 @@ class Descent(NamedTuple):
     attempts: int = 6
 
 
-def embedding_duplicates(vectors: DataFrame, min_cosine: float = 0.93, settings: Descent = Descent()) -> DataFrame:
-    """For each row of ``vec_id``, ``embedding`` and ``label``: ``n_links``, ``component_id``, ``kept`` and ``recall``.
+def neighbour_graph(nodes: DataFrame, min_cosine: float, settings: Descent) -> tuple[DataFrame, float | None]:
+    """The graph and its audited recall. ``neighbours`` go by falling cosine, and the first ``links`` are links.
 
-    Vectors of equal label and length link if the search finds their cosine, in double precision, to be at least
-    ``min_cosine``. ``n_links`` counts the other rows linked directly, ``component_id`` is the least id that links lead
-    to, and a row is ``kept`` if that is its own. ``recall`` is what the audit measured. Null labels, and vectors that
-    are null, empty, zero or hold a null or non-finite value, link with nothing. Equal vectors are searched as one, so
-    copies cost nothing, while a group of distinct near copies has as many list entries as it has links.
+    If a list is saturated at ``max_room``, the graph cannot hold all links. It is returned at once, with no recall.
     """
-    rows = vectors.select("vec_id", F.when(_is_comparable(), F.struct("label", "embedding")).alias("value"))
-    usable = rows.where(F.col("value").isNotNull())
-    distinct = materialize(usable.groupBy("value").agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id")))
-    # Numbering along a tree puts close vectors in the same block, where they share most of their candidates.
-    placed = distinct.withColumns({"space": _space(), "signature": _signatures(range(1))[0]})
-    nodes = materialize(number_rows(placed, ["space", "signature", "value"], "node").drop("signature"))
-    graph, recall = neighbour_graph(nodes, min_cosine, settings)
-
-    linked = usable.join(_classes(nodes, graph), "value").select("vec_id", "n_links", "component_id")
-    alone = rows.where(F.col("value").isNull()).select("vec_id", F.lit(0), "vec_id")
-    kept = F.col("vec_id").eqNullSafe(F.col("component_id"))
-    return linked.union(alone).withColumns({"kept": kept, "recall": F.lit(recall)})
-
-
-def neighbour_graph(nodes: DataFrame, min_cosine: float, settings: Descent) -> tuple[DataFrame, float]:
-    """The audited graph and its recall. A list is sorted by falling cosine, so it starts with its ``links``."""
     graph, planted = None, 0
     for attempt in range(settings.attempts):
         trees = range(planted, planted + (settings.trees << attempt))
-        graph = _improve(nodes, graph, _leaf_mates(nodes, trees, min_cosine, settings), min_cosine, settings)
-        planted, settled = trees.stop, False
-        while not settled:
-            graph = _improve(nodes, graph, _neighbours_of_neighbours(graph, settings), min_cosine, settings)
-            gained, linked = graph.agg(F.count_if("gained"), F.count_if(F.col("links") > 0)).first()
-            settled = gained <= settings.tolerance * linked
+        offers, planted = _leaf_mates(nodes, trees, min_cosine, settings), trees.stop
+        for step in count():
+            graph = _improve(nodes, graph, offers, min_cosine, settings)
+            links = F.col("links")
+            tallies = F.count_if("gained"), F.count_if(links > 0), F.count_if(links >= settings.max_room)
+            gained, linked, overfull = graph.agg(*tallies).first()
+            if overfull:
+                return graph, None
+            if step and gained <= settings.tolerance * linked:
+                break
+            offers = _neighbours_of_neighbours(graph, settings)
         recall = _audit(nodes, graph, min_cosine, settings.audit_size)
         if recall >= settings.min_recall:
             return graph, recall
     raise RecallError(f"recall is {recall:.3f} after {planted} trees; {settings.min_recall} is required")
 
 
-def _is_comparable() -> Column:
-    finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
-    return F.col("label").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)
-
-
-def _space() -> Column:
-    """Only vectors of the same space are compared."""
-    return F.struct(F.col("value.label"), F.size("value.embedding").alias("dimensions"))
-
-
-def _signatures(trees: range) -> Column:
-    """For each tree, the sides of its random hyperplanes on which a vector lies. Sorting by them walks the tree."""
+def signatures(trees: range) -> Column:
+    """For each tree, the sides of its random hyperplanes on which ``embedding`` lies. Their order walks the tree."""
 
     @F.arrow_udf("array<long>")
-    def signatures(embeddings: pa.Array) -> pa.Array:
-        units = _unit_rows(embeddings)
+    def sides(embeddings: pa.Array) -> pa.Array:
+        units = unit_rows(embeddings)
         planes = (np.random.default_rng(tree).standard_normal((units.shape[1], _SIGNATURE_BITS)) for tree in trees)
         codes = np.stack([(units @ normals > 0) @ (1 << np.arange(_SIGNATURE_BITS)) for normals in planes], axis=1)
         return as_lists(codes.ravel(), np.arange(len(units) + 1) * len(trees))
 
-    return signatures("value.embedding")
+    return sides("embedding")
 
 
 def _leaf_mates(nodes: DataFrame, trees: range, min_cosine: float, settings: Descent) -> DataFrame:
@@ -116,19 +96,20 @@ def _leaf_mates(nodes: DataFrame, trees: range, min_cosine: float, settings: Des
 
     def closest_in_leaf(leaf: pa.Table) -> pa.Table:
         leaf = leaf.sort_by("node")
-        ids, units = leaf["node"].to_numpy(), _unit_rows(leaf["embedding"])
-        cosines = units @ units.T
+        ids, radii, units = leaf["node"].to_numpy(), leaf["radius"].to_numpy(), unit_rows(leaf["embedding"])
+        cosines = best_cosines(units @ units.T, radii[:, None] + radii)
         np.fill_diagonal(cosines, -np.inf)
-        kth = max(len(ids) - settings.neighbours, 0)
-        cutoff = np.clip(np.partition(cosines, kth, axis=1)[:, [kth]], -1.0, min_cosine)
-        rows, columns = np.nonzero(cosines >= cutoff)
-        return pa.table({"node": ids, "candidates": as_lists(ids[columns], _row_bounds(rows, len(ids)))})
+        ranks = [max(len(ids) - room, 0) for room in (settings.max_room, settings.neighbours)]
+        at_most, at_least = np.partition(cosines, ranks, axis=1)[:, ranks].T
+        rows, columns = np.nonzero(cosines >= np.clip(min_cosine, at_most, at_least)[:, None])
+        candidates = as_lists(ids[columns], np.searchsorted(rows, np.arange(len(ids) + 1)))
+        return pa.table({"node": ids, "candidates": candidates})
 
-    in_trees = nodes.select("node", "space", F.posexplode_outer(_signatures(trees)).alias("tree", "signature"))
+    in_trees = nodes.select("node", "space", F.posexplode_outer(signatures(trees)).alias("tree", "signature"))
     ordered = number_rows(in_trees, ["tree", "space", "signature", "node"])
     leaf = F.floor(F.col("position") / settings.leaf_size).alias("leaf")
-    leaves = ordered.select("node", "tree", "space", leaf).join(nodes.select("node", "value.embedding"), "node")
-    return leaves.groupBy("tree", "space", "leaf").applyInArrow(closest_in_leaf, "node long, candidates array<long>")
+    leaves = ordered.select("node", "tree", leaf).join(nodes, "node").groupBy("tree", "space", "leaf")
+    return leaves.applyInArrow(closest_in_leaf, "node long, candidates array<long>")
 
 
 def _neighbours_of_neighbours(graph: DataFrame, settings: Descent) -> DataFrame:
@@ -161,27 +142,26 @@ def _improve(
     needed = asking.select(
         F.col("block").alias("wanted_in"), F.explode(F.array_append("candidates", F.col("node"))).alias("id")
     ).distinct()
-    supplied = needed.join(nodes.select(F.col("node").alias("id"), "value.embedding"), "id")
+    supplied = needed.join(nodes.select(F.col("node").alias("id"), "embedding", "radius"), "id")
     blocks = asking.groupBy("block").cogroup(supplied.groupBy("wanted_in"))
-    rank = partial(_best_lists, min_cosine, settings.neighbours)
-    return materialize(blocks.applyInArrow(lambda left, right: rank(left, right), _GRAPH))
+    return materialize(blocks.applyInArrow(lambda left, right: _best_lists(min_cosine, settings, left, right), _GRAPH))
 
 
-def _best_lists(min_cosine: float, least_room: int, asking: pa.Table, supplied: pa.Table) -> pa.Table:
+def _best_lists(min_cosine: float, settings: Descent, asking: pa.Table, supplied: pa.Table) -> pa.Table:
     supplied = supplied.sort_by("id")
-    ids, units = supplied["id"].to_numpy(), _unit_rows(supplied["embedding"])
+    ids, radii, units = supplied["id"].to_numpy(), supplied["radius"].to_numpy(), unit_rows(supplied["embedding"])
     candidates, bounds = from_lists(asking["candidates"])
     offered = np.split(np.searchsorted(ids, candidates), bounds[1:-1])
 
     lists, links = [], []
     for own, others in zip(np.searchsorted(ids, asking["node"].to_numpy()), offered, strict=True):
         others = np.sort(others[others != own])
-        cosines = units[others] @ units[own]
+        cosines = best_cosines(units[others] @ units[own], radii[others] + radii[own])
         links.append(np.count_nonzero(cosines >= min_cosine))
-        room = least_room
+        room = settings.neighbours
         while room <= links[-1]:
             room *= 2
-        lists.append(ids[others[np.argsort(-cosines, kind="stable")[:room]]])
+        lists.append(ids[others[np.argsort(-cosines, kind="stable")[: min(room, settings.max_room)]]])
 
     neighbours = as_lists(np.concatenate(lists), bounds_of([len(entries) for entries in lists]))
     gained = np.array(links) > asking["links"].to_numpy()
@@ -189,50 +169,27 @@ def _best_lists(min_cosine: float, least_room: int, asking: pa.Table, supplied:
 
 
 def _audit(nodes: DataFrame, graph: DataFrame, min_cosine: float, size: int) -> float:
-    """The share of a few nodes' true links that their lists hold: over all links or per node, whichever is lower."""
-    vectors = nodes.select("node", F.xxhash64("space").alias("space"), "value.embedding")
-    audited = vectors.orderBy(F.xxhash64("node")).limit(size).join(graph.select("node", "links"), "node").toArrow()
+    """The share of a few nodes' true links that their lists hold: over all links or per node, whichever is lower.
+
+    A ball stands for many vectors, so balls are drawn apart from the single vectors.
+    """
+    vectors, draw = nodes.withColumn("space", F.xxhash64("space")), F.xxhash64("node")
+    balls = vectors.where(F.col("radius") > 0).orderBy(draw).limit(size // 2)
+    chosen = balls.union(vectors.where(F.col("radius") == 0).orderBy(draw).limit(size))
+    audited = F.broadcast(chosen).join(graph.select("node", "links"), "node").toArrow()
+    node, space, radius, found = (audited[name].to_numpy() for name in ("node", "space", "radius", "links"))
+    queries = unit_rows(audited["embedding"])
 
     def true_links(batch: pa.RecordBatch) -> np.ndarray:
-        counts, queries = np.zeros(len(audited)), _unit_rows(audited["embedding"])
+        counts = np.zeros(len(queries))
         for first in range(0, len(batch), _AUDITED_AT_A_TIME):
             some = batch.slice(first, _AUDITED_AT_A_TIME)
-            units = _unit_rows(some["embedding"])
-            width = min(units.shape[1], queries.shape[1])
-            close = units[:, :width] @ queries[:, :width].T >= min_cosine
-            close &= some["space"].to_numpy()[:, None] == audited["space"].to_numpy()
-            counts += (close & (some["node"].to_numpy()[:, None] != audited["node"].to_numpy())).sum(axis=0)
+            units = unit_rows(some["embedding"])[:, : queries.shape[1]]
+            cosines = best_cosines(units @ queries[:, : units.shape[1]].T, some["radius"].to_numpy()[:, None] + radius)
+            others = (some["space"].to_numpy()[:, None] == space) & (some["node"].to_numpy()[:, None] != node)
+            counts += (others & (cosines >= min_cosine)).sum(axis=0)
         return counts
 
-    true = sum_arrays(vectors, true_links, (len(audited),))
-    found, true = audited["links"].to_numpy()[true > 0], true[true > 0]
+    true = sum_arrays(vectors, true_links, (len(queries),))
+    found, true = found[true > 0], true[true > 0]
     return float(min(found.sum() / true.sum(), np.mean(found / true), 1.0)) if len(true) else 1.0
-
-
-def _classes(nodes: DataFrame, graph: DataFrame) -> DataFrame:
-    """For each distinct ``value``, from the links found in either direction: ``n_links`` and ``component_id``."""
-    found = graph.select("node", F.explode(F.slice("neighbours", 1, F.col("links").cast("int"))).alias("other"))
-    ends = F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")
-    links = materialize(found.select(*ends).distinct())
-    arcs = links.toDF("node", "other").union(links.select("b", "a"))
-    weighed = arcs.join(nodes.select(F.col("node").alias("other"), "copies"), "other")
-    degrees = weighed.groupBy("node").agg(F.sum("copies").alias("degree"))
-
-    rooted = nodes.join(component_roots(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
-    components = materialize(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
-    n_links = (F.coalesce("degree", F.lit(0)) + F.col("copies") - 1).alias("n_links")
-    classes = rooted.join(degrees, "node", "left").join(components, "root")
-    return materialize(classes.select("value", n_links, "component_id"))
-
-
-def _unit_rows(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The vectors as rows of length 1, shorter ones padded with zeros. Scaling first keeps their squares finite."""
-    values, bounds = from_lists(embeddings)
-    matrix = np.zeros((len(bounds) - 1, np.diff(bounds).max(initial=1)))
-    matrix[owners(bounds), places(bounds)] = values
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
-def _row_bounds(sorted_rows: np.ndarray, n_rows: int) -> np.ndarray:
-    return np.searchsorted(sorted_rows, np.arange(n_rows + 1))

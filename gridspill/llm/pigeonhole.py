@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridspill.llm.arrays import as_lists, from_lists, owners, places, ranges, run_bounds
+from gridspill.llm.forests import spanning_forest
 from gridspill.llm.frames import sum_arrays
 from gridspill.session import materialize
 
@@ -174,7 +175,7 @@ def _verify(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     for batch in batches:
         for a, b in _candidates(batch):
             close = (np.bitwise_count((a ^ b).view(np.uint64)) <= max_distance) & (a < b)
-            yield pa.record_batch(_spanning_forest(a[close], b[close]), ["a", "b"])
+            yield spanning_forest(a[close], b[close])
 
 
 def _candidates(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -184,18 +185,3 @@ def _candidates(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]
     starts, sizes = member_bounds[tile], np.diff(member_bounds)[tile]
     for first, end in pairwise(run_bounds(np.cumsum(sizes) // _PROBES_AT_A_TIME)):
         yield np.repeat(probes[first:end], sizes[first:end]), members[ranges(starts[first:end], sizes[first:end])]
-
-
-def _spanning_forest(a: np.ndarray, b: np.ndarray) -> list[np.ndarray]:
-    """Links from each node to the least node that the pairs connect it with."""
-    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
-    left, right = np.split(ends, 2)
-    root = np.arange(len(nodes))
-    while len(left):
-        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
-        apart = root[left] != root[right]
-        left, right = root[left[apart]], root[right[apart]]
-    joined = np.flatnonzero(root != np.arange(len(nodes)))
-    return [nodes[joined], nodes[root[joined]]]

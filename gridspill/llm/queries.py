@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspill.llm.decontamination import mark_contaminated
+from gridspill.llm.embedding_dedup import embedding_duplicates
 from gridspill.llm.frames import read_table
 from gridspill.llm.katz import train_and_score
 from gridspill.llm.labelled import id_remainder
 from gridspill.llm.licenses import scan_licenses
-from gridspill.llm.nn_descent import embedding_duplicates
 from gridspill.llm.pieces import PieceModel, load_piece_model
 from gridspill.llm.quality import RuleEnsemble, score_quality, train_quality
 from gridspill.llm.segmentation import encode

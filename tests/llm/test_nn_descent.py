@@ -3,7 +3,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
-from gridspill.llm.nn_descent import Descent, RecallError, embedding_duplicates
+from gridspill.llm import embedding_dedup
+from gridspill.llm.embedding_dedup import embedding_duplicates
+from gridspill.llm.nn_descent import Descent, RecallError, neighbour_graph
 from tests.comparison import assert_rows, rows_of
 from tests.llm.corpora import components, with_clashes
 
@@ -39,6 +41,25 @@ def test_lists_grow_until_a_large_group_a_chain_and_pairs_equal_brute_force(spar
     assert_rows(found, [(*row, 1.0) for row in brute_force(vectors, labels)])
 
 
+def test_tight_crowds_are_counted_exactly_without_listing_their_pairs(spark, monkeypatch):
+    rng, entries = np.random.default_rng(3), []
+    centres = 4 * np.pad([(1, 0), (np.cos(0.4), np.sin(0.4))], ((0, 0), (0, 14)))
+    crowds = np.repeat(centres, [1400, 600], axis=0) + 0.08 * rng.standard_normal((2000, 16))
+    rim = centres[0] + 0.35 * rng.standard_normal((40, 16))
+    vectors = np.vstack([rng.standard_normal((100, 16)), rim, crowds, crowds[:50], rim[:5]])
+
+    def counting(*arguments):
+        graph, recall = neighbour_graph(*arguments)
+        entries.append(graph.selectExpr("sum(size(neighbours))").first()[0])
+        return graph, recall
+
+    monkeypatch.setattr(embedding_dedup, "neighbour_graph", counting)
+    labels = np.zeros(len(vectors), int)
+    found = embedding_duplicates(embeddings(spark, as_rows(vectors, labels)))
+    assert_rows(found.drop("recall"), brute_force(vectors, labels))
+    assert max(entries) <= 128 * len(vectors)
+
+
 def test_default_settings_find_lone_pairs_near_the_threshold(spark):
     rng = np.random.default_rng(1)
     background = rng.standard_normal((3000, 64))
