@@ -93,11 +93,19 @@ def describe_parts(fingerprints: DataFrame, count: int, groups: list[list[int]],
         return np.array([np.bincount(_extract(values, chunk), minlength=size) for chunk in all_chunks])
 
     shares = sum_arrays(fingerprints, histograms, (len(all_chunks), size)) / max(count, 1)
-    apart = np.bitwise_count(np.arange(size, dtype=np.uint16)[:, None] ^ np.arange(size, dtype=np.uint16))
-    nearby = iter(np.stack([shares @ (apart == distance) for distance in range(max_distance + 1)], axis=-1))
+    nearby = iter(sums_by_distance(shares, max_distance))
     return [Part(bits, chunks, [next(nearby) for _ in chunks]) for bits, chunks in zip(groups, chunked, strict=True)]
 
 
+def sums_by_distance(histograms: np.ndarray, max_distance: int) -> np.ndarray:
+    """``[row, value, d]`` is the sum of a histogram over the values ``d`` bits from that one, built up bit by bit."""
+    values = np.arange(histograms.shape[1])
+    sums = histograms[:, :, None] * np.eye(1, max_distance + 1)
+    for bit in range((len(values) - 1).bit_length()):
+        sums[:, :, 1:] += sums[:, values ^ 1 << bit, :-1]
+    return sums
+
+
 def estimated_costs(part: Part, count: int, values: np.ndarray) -> np.ndarray:
     """For each fingerprint and threshold from -1 up: the candidates expected on this part, plus the probes' cost."""
     n_distances = part.nearby[0].shape[1]

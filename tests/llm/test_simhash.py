@@ -14,6 +14,7 @@ from gridspill.llm.pigeonhole import (
     estimated_costs,
     group_correlated_bits,
     spanning_links,
+    sums_by_distance,
 )
 from gridspill.llm.simhash import drop_near_duplicates, simhash_components
 from tests.comparison import assert_rows, rows_of
@@ -100,6 +101,14 @@ def test_correlated_bits_share_a_part_and_that_crowded_part_is_left_out(spark):
     assert (thresholds[0] == -1).all() and (thresholds.sum(axis=0) == 4 - 4 + 1).all()
 
 
+def test_histograms_are_summed_by_distance_as_by_comparing_all_values():
+    histograms = np.random.default_rng(2).integers(0, 100, (3, 64))
+    apart = np.bitwise_count(np.arange(64)[:, None] ^ np.arange(64))
+    expected = np.stack([histograms @ (apart == distance) for distance in range(8)], axis=-1)
+    assert np.array_equal(sums_by_distance(histograms, 7), expected)
+    assert np.array_equal(sums_by_distance(histograms, 0), expected[:, :, :1])
+
+
 def test_thresholds_are_the_cheapest_that_the_pigeonhole_rule_allows():
     costs = np.cumsum(np.random.default_rng(1).random((3, 50, 6)) ** 3, axis=2)
     allowed = [units for units in product(range(6), repeat=3) if sum(units) == 5]
