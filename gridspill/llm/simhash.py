@@ -39,12 +39,21 @@ def simhash_components(docs: DataFrame, shingle_words: int = 4, max_distance: in
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, n_parts: int = 3) -> DataFrame:
-    """One whole row of each component of ``simhash_components``: the one with the least id, once even if repeated."""
-    _, classes = _classes(docs, shingle_words, max_distance, n_parts)
-    keepers = classes.where(F.col("keeper") == F.col("first")).select(F.col("keeper").alias("key"))
-    kept = docs.select(row_key().alias("key"), F.struct("*").alias("row")).join(keepers, "key", "left_semi")
-    copy = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string"))))
-    return kept.withColumn("copy", copy).where(F.col("copy") == 1).select("row.*")
+    """One whole row of each component of ``simhash_components``: the one with the least id, once even if repeated.
+
+    Texts meet only the keys of rows that go or repeat. Those are stored first, so Spark can broadcast them if few.
+    """
+    prints, classes = _classes(docs, shingle_words, max_distance, n_parts)
+    judged = prints.groupBy("key", "fingerprint").count().join(classes, "fingerprint")
+    stays = (F.col("key") == F.col("keeper")).alias("stays")
+    contested = materialize(judged.where(~stays | (F.col("count") > 1)).select("key", stays))
+
+    rows = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
+    repeated = rows.join(contested.where("stays"), "key", "left_semi")
+    # Ranking by the key's fields does not rely on the join's partitions, so a hot key is split and thinned in parts.
+    same_key = Window.partitionBy("key.doc_id", "key.text_hash").orderBy(F.xxhash64(F.col("row").cast("string")))
+    once = repeated.withColumn("copy", F.row_number().over(same_key)).where(F.col("copy") == 1)
+    return rows.join(contested, "key", "left_anti").select("row.*").union(once.select("row.*"))
 
 
 def _classes(docs: DataFrame, shingle_words: int, max_distance: int, n_parts: int) -> tuple[DataFrame, DataFrame]:
