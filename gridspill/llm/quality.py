@@ -89,7 +89,7 @@ def train_quality(
         return RuleEnsemble(math.log((counts.get(1, 0) + 1) / (counts.get(0, 0) + 1)), {})
 
     lasso = LogisticRegression(regParam=penalty, elasticNetParam=1.0, standardization=False, maxIter=60)
-    fitted = lasso.fit(_with_features(sample, [_holds(rule, F.col).cast("double") for rule in rules]))
+    fitted = lasso.fit(_with_features(sample, rule_indicators(rules)))
     weights = zip(rules, fitted.coefficients.toArray().tolist(), strict=True)
     return RuleEnsemble(fitted.intercept, {rule: weight for rule, weight in weights if weight})
 
@@ -112,13 +112,22 @@ def quality_score(model: RuleEnsemble) -> Column:
     """The model compiled into one expression over ``text``."""
 
     def probability(statistics: Column) -> Column:
-        terms = [F.when(_holds(rule, statistics.getField), w).otherwise(0.0) for rule, w in model.weights.items()]
+        terms = [F.when(_holds(rule, statistics), w).otherwise(0.0) for rule, w in model.weights.items()]
         return 1 / (1 + F.exp(-_balanced_sum([F.lit(model.intercept), *terms])))
 
     used = {condition.statistic for rule in model.weights for condition in rule}
     return _let(text_statistics(tuple(name for name in STATISTICS if name in used)), probability)
 
 
+def rule_indicators(rules: list[Rule]) -> Column:
+    """An array over the columns of the statistics, with 1.0 for each rule that holds and 0.0 for the others.
+
+    Candidates come in hundreds, so they go to Spark as one expression instead of one call for every comparison.
+    """
+    tests = (" AND ".join(f"{name} {'>' if above else '<='} {limit}D" for name, above, limit in rule) for rule in rules)
+    return F.expr(f"array({', '.join(tests)})").cast("array<double>")
+
+
 def text_statistics(names: tuple[str, ...] = STATISTICS) -> Column:
     """A struct of the named statistics of the whole ``text``. None of them depends on its language."""
     text = whole_text()
@@ -146,8 +155,8 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def _holds(rule: Rule, statistic: Callable[[str], Column]) -> Column:
-    tests = (statistic(name) > limit if above else statistic(name) <= limit for name, above, limit in rule)
+def _holds(rule: Rule, statistics: Column) -> Column:
+    tests = (statistics[name] > limit if above else statistics[name] <= limit for name, above, limit in rule)
     return reduce(and_, tests)
 
 
@@ -157,15 +166,15 @@ def _balanced_sum(terms: list[Column]) -> Column:
     return _balanced_sum(terms[:half]) + _balanced_sum(terms[half:]) if half else terms[0]
 
 
-def _with_features(sample: DataFrame, features: list[Column]) -> DataFrame:
-    return sample.select("label", array_to_vector(F.array(*features)).alias("features"))
+def _with_features(sample: DataFrame, features: Column) -> DataFrame:
+    return sample.select("label", array_to_vector(features).alias("features"))
 
 
 def _tree_paths(sample: DataFrame, trees: int, depth: int) -> list[Rule]:
     """The distinct paths to all nodes of a random forest, read from the table of nodes that MLlib saves."""
     spark = sample.sparkSession
     learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=256, minInstancesPerNode=2, seed=_SEED)
-    forest = learner.fit(_with_features(sample, [F.col(name) for name in STATISTICS]))
+    forest = learner.fit(_with_features(sample, F.array(*STATISTICS)))
     with scratch_folder(spark) as folder:
         forest.save(folder)
         nodes = {(tree, node.id): node for tree, node in spark.read.parquet(f"{folder}/data").collect()}

@@ -8,10 +8,12 @@ from gridspill.llm.quality import (
     Condition,
     RuleEnsemble,
     drop_low_quality,
+    rule_indicators,
     score_quality,
     text_statistics,
     train_quality,
 )
+from gridspill.session import small_table
 from tests.comparison import assert_rows, physical_plan, rows_of
 from tests.llm.corpora import ODD_ROWS, documents, label_table, prose, with_clashes
 
@@ -50,6 +52,13 @@ def test_a_few_rules_classify_held_out_texts_however_the_rows_are_split(spark, c
     assert train_quality(documents(spark, rows[::-1], partitions=1), labels) == model
 
 
+def test_candidate_rules_keep_every_digit_of_their_thresholds(spark):
+    limit = 1e-7 / 3
+    rules = [(Condition("words", True, limit),), (Condition("words", False, limit), Condition("words", True, -1.0))]
+    measured = small_table(spark, [(limit,), (math.nextafter(limit, 1),), (-1.0,)], "words double")
+    assert [held for (held,) in measured.select(rule_indicators(rules)).collect()] == [[0, 1], [1, 0], [0, 0]]
+
+
 def test_statistics_of_a_small_text(spark):
     measured = documents(spark, [(1, "Go go go!\n\n1 1 #, b.\nGo go go!")]).select(text_statistics()).first()[0]
     assert measured.asDict() == dict(zip(STATISTICS, [10, 3, 10 / 3, 0.6, 2 / 3, 0.1, 0.2, 0.2, 0.1, 0.2, 0.2]))
