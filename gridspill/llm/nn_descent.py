@@ -7,6 +7,8 @@ Nodes have a number ``node``, an ``embedding``, a ``radius`` as in ``gridspill.l
 which they are never compared.
 """
 
+from collections.abc import Iterator
+from functools import partial
 from itertools import count
 from typing import NamedTuple
 
@@ -15,15 +17,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridspill.llm.arrays import as_lists, bounds_of, from_lists
-from gridspill.llm.frames import sum_arrays
+from gridspill.llm.arrays import as_lists, bounds_of, from_lists, run_bounds
 from gridspill.llm.vectors import best_cosines, unit_rows
 from gridspill.operators.selection import number_rows, top_per_key
-from gridspill.session import materialize
+from gridspill.session import materialize, temporary_folder
 
 _GRAPH = "node long, neighbours array<long>, links long, gained boolean"
+_OFFERS = "node long, candidates array<long>"
 _SIGNATURE_BITS = 48
-_AUDITED_AT_A_TIME = 2048
+_COSINES_AT_A_TIME = 1 << 20
+
+# Every task gets a whole block of audited nodes, so blocks double in size only this often.
+_AUDIT_DOUBLINGS = 4
 
 
 class RecallError(RuntimeError):
@@ -36,9 +41,12 @@ class Descent(NamedTuple):
     Lists start with room for ``neighbours`` and double while every entry is a link, up to ``max_room``. They are seeded
     from the leaves of ``trees`` random-hyperplane orderings. In a step, each node is introduced to the neighbours of
     ``fan_out`` nodes on its list and of as many that list it. Steps end once they add links to at most the share
-    ``tolerance`` of the linked nodes. Then ``audit_size`` nodes are compared with all others, and below ``min_recall``
-    the search goes on with twice as many new trees, ``attempts`` times in all. A task holds one leaf, or a block of
-    nodes and their candidates.
+    ``tolerance`` of the linked nodes. Then blocks of nodes, the first of ``audit_size``, are compared with all others
+    until ``audit_linked`` of them had a true link or no node is left, and the links so found are added. If nodes are
+    left and recall is below ``min_recall``, the search goes on with twice as many new trees, ``attempts`` times in all.
+    A task holds one leaf, or a block of nodes and their candidates.
+
+    The rarer links are, the longer the audit takes: below ``audit_linked`` linked nodes it tries all pairs of a space.
     """
 
     neighbours: int = 8
@@ -51,14 +59,16 @@ class Descent(NamedTuple):
     audit_size: int = 1024
     min_recall: float = 0.98
     attempts: int = 6
+    audit_linked: int = 400
 
 
 def neighbour_graph(nodes: DataFrame, min_cosine: float, settings: Descent) -> tuple[DataFrame, float | None]:
     """The graph and its audited recall. ``neighbours`` go by falling cosine, and the first ``links`` are links.
 
+    Recall is 1 once every node has been audited, and otherwise an estimate from the nodes of the last audit.
     If a list is saturated at ``max_room``, the graph cannot hold all links. It is returned at once, with no recall.
     """
-    graph, planted = None, 0
+    graph, planted, audit = None, 0, _Audit(nodes, min_cosine, settings)
     for attempt in range(settings.attempts):
         trees = range(planted, planted + (settings.trees << attempt))
         offers, planted = _leaf_mates(nodes, trees, min_cosine, settings), trees.stop
@@ -72,7 +82,15 @@ def neighbour_graph(nodes: DataFrame, min_cosine: float, settings: Descent) -> t
             if step and gained <= settings.tolerance * linked:
                 break
             offers = _neighbours_of_neighbours(graph, settings)
-        recall = _audit(nodes, graph, min_cosine, settings.audit_size)
+        recall, true_links = audit.measure(graph)
+        if recall < settings.min_recall and attempt + 1 == settings.attempts:
+            break
+        if recall < 1:
+            graph = _improve(nodes, graph, true_links, min_cosine, settings)
+            if not graph.where(F.col("links") >= settings.max_room).isEmpty():
+                return graph, None
+        if not audit.waiting:
+            return graph, 1.0
         if recall >= settings.min_recall:
             return graph, recall
     raise RecallError(f"recall is {recall:.3f} after {planted} trees; {settings.min_recall} is required")
@@ -109,7 +127,7 @@ def _leaf_mates(nodes: DataFrame, trees: range, min_cosine: float, settings: Des
     ordered = number_rows(in_trees, ["tree", "space", "signature", "node"])
     leaf = F.floor(F.col("position") / settings.leaf_size).alias("leaf")
     leaves = ordered.select("node", "tree", leaf).join(nodes, "node").groupBy("tree", "space", "leaf")
-    return leaves.applyInArrow(closest_in_leaf, "node long, candidates array<long>")
+    return leaves.applyInArrow(closest_in_leaf, _OFFERS)
 
 
 def _neighbours_of_neighbours(graph: DataFrame, settings: Descent) -> DataFrame:
@@ -168,28 +186,67 @@ def _best_lists(min_cosine: float, settings: Descent, asking: pa.Table, supplied
     return pa.table({"node": asking["node"], "neighbours": neighbours, "links": links, "gained": gained})
 
 
-def _audit(nodes: DataFrame, graph: DataFrame, min_cosine: float, size: int) -> float:
-    """The share of a few nodes' true links that their lists hold: over all links or per node, whichever is lower.
+class _Audit:
+    """Compares nodes with all others, in a random order. None is drawn twice, as its mended list would flatter recall.
 
-    A ball stands for many vectors, so balls are drawn apart from the single vectors.
+    A ball stands for many vectors, so balls are drawn apart from the single vectors. ``waiting`` has, for each of the
+    two kinds that is not used up, the least draw still to come.
     """
-    vectors, draw = nodes.withColumn("space", F.xxhash64("space")), F.xxhash64("node")
-    balls = vectors.where(F.col("radius") > 0).orderBy(draw).limit(size // 2)
-    chosen = balls.union(vectors.where(F.col("radius") == 0).orderBy(draw).limit(size))
-    audited = F.broadcast(chosen).join(graph.select("node", "links"), "node").toArrow()
-    node, space, radius, found = (audited[name].to_numpy() for name in ("node", "space", "radius", "links"))
-    queries = unit_rows(audited["embedding"])
 
-    def true_links(batch: pa.RecordBatch) -> np.ndarray:
-        counts = np.zeros(len(queries))
-        for first in range(0, len(batch), _AUDITED_AT_A_TIME):
-            some = batch.slice(first, _AUDITED_AT_A_TIME)
-            units = unit_rows(some["embedding"])[:, : queries.shape[1]]
-            cosines = best_cosines(units @ queries[:, : units.shape[1]].T, some["radius"].to_numpy()[:, None] + radius)
-            others = (some["space"].to_numpy()[:, None] == space) & (some["node"].to_numpy()[:, None] != node)
-            counts += (others & (cosines >= min_cosine)).sum(axis=0)
-        return counts
-
-    true = sum_arrays(vectors, true_links, (len(queries),))
-    found, true = found[true > 0], true[true > 0]
-    return float(min(found.sum() / true.sum(), np.mean(found / true), 1.0)) if len(true) else 1.0
+    def __init__(self, nodes: DataFrame, min_cosine: float, settings: Descent):
+        self.vectors = nodes.withColumn("space", F.xxhash64("space"))
+        self.min_cosine, self.settings = min_cosine, settings
+        self.waiting = dict.fromkeys((True, False), -(2**63))
+
+    def measure(self, graph: DataFrame) -> tuple[float, DataFrame]:
+        """The share of some new nodes' true links that their lists hold, and those links as offers.
+
+        The share is over all links or per node, whichever is lower. An audit that sees no link has used up all nodes.
+        """
+        spark, folder = graph.sparkSession, temporary_folder(graph.sparkSession)
+        tallies = []
+        for balls in list(self.waiting):
+            enough = len(tallies) + max(self.settings.audit_linked, 1)
+            for block in self._blocks(balls):
+                found = self.vectors.mapInArrow(partial(_true_links, self.min_cosine, block), _OFFERS)
+                found.write.mode("append").parquet(folder)
+                by_node = spark.read.schema(_OFFERS).parquet(folder).groupBy("node")
+                linked = by_node.agg(F.sum(F.size("candidates")).alias("true_links"))
+                tallies = F.broadcast(linked).join(graph, "node").select("links", "true_links").collect()
+                if len(tallies) >= enough:
+                    break
+        found, true = np.array(tallies).reshape(-1, 2).T
+        recall = float(min(found.sum() / true.sum(), np.mean(found / true), 1.0)) if tallies else 1.0
+        return recall, spark.read.schema(_OFFERS).parquet(folder)
+
+    def _blocks(self, balls: bool) -> Iterator[pa.Table]:
+        """The waiting nodes of one kind. XXH64 maps longs one to one, so no two nodes share a draw."""
+        drawn = self.vectors.where((F.col("radius") > 0) == balls).withColumn("draw", F.xxhash64("node"))
+        for step in count():
+            size = max(self.settings.audit_size, 1) << min(step, _AUDIT_DOUBLINGS)
+            block = drawn.where(F.col("draw") >= self.waiting.pop(balls)).orderBy("draw").limit(size + 1).toArrow()
+            if len(block) > size:
+                self.waiting[balls] = block["draw"][size].as_py()
+            if len(block):
+                yield block.slice(0, size)
+            if balls not in self.waiting:
+                return
+
+
+def _true_links(min_cosine: float, audited: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The nodes of the batches that each audited node links with, as its ``candidates``."""
+    node, space, radius = (audited[name].to_numpy() for name in ("node", "space", "radius"))
+    queries = unit_rows(audited["embedding"])
+    for batch in batches:
+        spaces = batch["space"].to_numpy()
+        for shared in np.intersect1d(spaces, space):
+            others, asking = batch.filter(spaces == shared), np.flatnonzero(space == shared)
+            ids, radii, units = others["node"].to_numpy(), others["radius"].to_numpy(), unit_rows(others["embedding"])
+            at_a_time = max(_COSINES_AT_A_TIME // len(ids), 1)
+            for own in np.split(asking, range(at_a_time, len(asking), at_a_time)):
+                cosines = best_cosines(queries[own, : units.shape[1]] @ units.T, radius[own, None] + radii)
+                rows, columns = np.nonzero((cosines >= min_cosine) & (node[own, None] != ids))
+                if len(rows):
+                    bounds = run_bounds(rows)
+                    linked = node[own[rows[bounds[:-1]]]]
+                    yield pa.record_batch({"node": linked, "candidates": as_lists(ids[columns], bounds)})

@@ -70,6 +70,17 @@ def test_default_settings_find_lone_pairs_near_the_threshold(spark):
     assert 300 < true.sum() < 800 and (found <= true).all() and found.sum() >= 0.98 * true.sum()
 
 
+def test_rare_pairs_that_the_search_and_the_first_audited_block_miss_are_found(spark):
+    rng = np.random.default_rng(4)
+    axes = np.linalg.qr(rng.standard_normal((64, 64))).Q
+    vectors = np.vstack([rng.standard_normal((1400, 64)), axes[:5], 0.935 * axes[:5] + 0.355 * axes[5:10]])
+    labels = np.zeros(len(vectors), int)
+    weak = Descent(trees=1, leaf_size=4, audit_size=32)
+    expected = [(*row, 1.0) for row in brute_force(vectors, labels)]
+    assert sum(row[1] for row in expected) == 10
+    assert_rows(embedding_duplicates(embeddings(spark, as_rows(vectors, labels)), settings=weak), expected)
+
+
 def test_an_audit_that_stays_below_its_target_raises(spark):
     background = np.random.default_rng(2).standard_normal((200, 32))
     rows = as_rows(np.vstack([background, background + 0.3 * background[::-1]]), np.zeros(400, int))
