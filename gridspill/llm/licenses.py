@@ -3,7 +3,8 @@
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import pairwise
+from heapq import heapify, heappop, heappush
+from itertools import groupby, pairwise
 from math import ceil
 from typing import NamedTuple
 
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from gridspill.llm.arrays import owners
+from gridspill.llm.arrays import bounds_of, owners
 from gridspill.llm.frames import per_text, with_fields
 from gridspill.llm.license_templates import TEMPLATES, Template
 from gridspill.llm.patience import align
@@ -53,14 +54,19 @@ class _Notice(NamedTuple):
     end_word: int
 
 
+# A notice, and the places of its matched words.
+_Match = tuple[_Notice, list[int]]
+
+
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_coverage: float = 0.8) -> DataFrame:
-    """Add ``notices``, each licence's best match in the whole text, and the first's ``license`` and ``coverage``.
+    """Add ``notices``, every licence notice in the whole text, and the first's ``license`` and ``coverage``.
 
     Coverage is the share of a template's words that patience alignment finds in order, ignoring case, punctuation and
     layout. Every stretch of text that holds enough of a template's words is aligned, so a notice is found wherever it
     stands and however often. Notices are ordered by matched words, then coverage, position and licence, and one that
-    lies mostly inside a better one is dropped. Their ``start_word`` counts from 0 and ``end_word`` is excluded. A text
-    without a notice, such as a null or empty one, has a null ``license`` and the coverage 0.
+    lies mostly inside a better one, or is only pieced together from tighter ones, is dropped. Their ``start_word``
+    counts from 0 and ``end_word`` is excluded. A text without a notice, such as a null or empty one, has a null
+    ``license`` and the coverage 0.
     """
     if not 0 < min_coverage <= 1:
         raise ValueError("min_coverage must be above 0 and at most 1")
@@ -90,7 +96,7 @@ def _scan(vocabulary: pa.Array, patterns: list[_Pattern], texts: pa.Array) -> pa
     for pattern in patterns:
         for text in _possible_holders(pattern, shared, holders, len(vocabulary)):
             found[text] += _notices(pattern, words[tokens.bounds[text] : tokens.bounds[text + 1]])
-    return pa.array([_distinct_notices(notices) for notices in found], _NOTICES)
+    return pa.array([_distinct_notices(_unspliced(matches)) for matches in found], _NOTICES)
 
 
 def _possible_holders(pattern: _Pattern, words: np.ndarray, holders: np.ndarray, size: int) -> list[int]:
@@ -104,22 +110,43 @@ def _possible_holders(pattern: _Pattern, words: np.ndarray, holders: np.ndarray,
     return np.flatnonzero(enough & complete).tolist()
 
 
-def _notices(pattern: _Pattern, words: np.ndarray) -> Iterator[_Notice]:
-    """The best alignment in each run of windows that hold enough of the template's words."""
+def _notices(pattern: _Pattern, words: np.ndarray) -> Iterator[_Match]:
+    """The template's alignments that do not overlap, the fullest and then the tightest first.
+
+    Each window that holds enough of the template's words waits under the best rank that it could reach, and once
+    aligned under its true one. If a better alignment takes some of its words, what is left of it is aligned again.
+    """
     width = _STRETCH * len(pattern.words)
     ceilings = _window_overlaps(pattern, words, width)
     promising = np.flatnonzero(ceilings >= pattern.min_matched)
-    for run in np.split(promising, np.flatnonzero(np.diff(promising) > 1) + 1):
-        best = []
-        for last in run[np.argsort(-ceilings[run], kind="stable")].tolist():
-            if ceilings[last] <= len(best):
-                break
-            first = max(last + 1 - width, 0)
-            matched = [first + place for place, _ in align(words[first : last + 1].tolist(), pattern.words)]
-            if len(matched) > len(best) and set(pattern.required) <= set(words[matched].tolist()):
-                best = matched
-        if len(best) >= pattern.min_matched:
-            yield _Notice(pattern.license, len(best) / len(pattern.words), len(best), best[0], best[-1] + 1)
+    usable, taken = bounds_of(np.isin(words, pattern.words)), bytearray(len(words))
+    queue = [(-most, most, last, []) for last, most in zip(promising.tolist(), ceilings[promising].tolist())]
+    heapify(queue)
+    while queue:
+        *_, last, matched = heappop(queue)
+        if matched and taken.find(1, start := matched[0], end := matched[-1] + 1) < 0:
+            taken[start:end] = b"\1" * (end - start)
+            yield _Notice(pattern.license, len(matched) / len(pattern.words), len(matched), start, end), matched
+        first, end = max(last + 1 - width, 0), min(last + 1, len(words))
+        # What lies before a taken span is left to the windows that end there.
+        first = max(first, taken.rfind(1, first, end) + 1)
+        if usable[end] - usable[first] >= pattern.min_matched:
+            window = words[first:end].tolist()
+            common = [window[place] for place, _ in align(window, pattern.words)]
+            if len(common) >= pattern.min_matched and set(pattern.required) <= set(common):
+                matched = [first + place for place in _tight_places(window, common)]
+                heappush(queue, (-len(matched), matched[-1] + 1 - matched[0], last, matched))
+
+
+def _tight_places(window: list[int], common: list[int]) -> list[int]:
+    """Where a subsequence stands if it ends as early and then starts as late as it can, clear of its neighbours."""
+    end, found = 0, []
+    for word in common:
+        end = window.index(word, end) + 1
+    for place in reversed(range(end)):
+        if len(found) < len(common) and window[place] == common[-1 - len(found)]:
+            found.append(place)
+    return found[::-1]
 
 
 def _window_overlaps(pattern: _Pattern, words: np.ndarray, width: int) -> np.ndarray:
@@ -135,11 +162,25 @@ def _window_overlaps(pattern: _Pattern, words: np.ndarray, width: int) -> np.nda
     return np.cumsum(changes)
 
 
+def _unspliced(matches: list[_Match]) -> list[_Notice]:
+    """The notices with a word that no tighter one has. CC BY-NC beside CC BY-SA must not pass for CC BY-NC-SA."""
+
+    def inserted_words(match: _Match) -> int:
+        return match[0].end_word - match[0].start_word - match[0].matched_words
+
+    explained, kept = set(), []
+    for _, group in groupby(sorted(matches, key=inserted_words), inserted_words):
+        own = [(notice, places) for notice, places in group if not explained.issuperset(places)]
+        kept += [notice for notice, _ in own]
+        explained.update(place for _, places in own for place in places)
+    return kept
+
+
 def _distinct_notices(notices: list[_Notice]) -> list[_Notice]:
-    claimed, best = set(), {}
+    claimed, kept = set(), []
     for notice in sorted(notices, key=lambda n: (-n.matched_words, -n.coverage, n.start_word, n.license)):
         span = range(notice.start_word, notice.end_word)
         if 2 * len(claimed.intersection(span)) <= len(span):
             claimed.update(span)
-            best.setdefault(notice.license, notice)
-    return list(best.values())
+            kept.append(notice)
+    return kept

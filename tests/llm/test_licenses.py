@@ -64,7 +64,21 @@ def test_coverage_counts_the_template_words_found_in_order(spark):
         3: [],
         4: [],
         5: [],
-        6: [("Made-Up", 1.0, 10, 0, 10)],
+        6: [("Made-Up", 1.0, 10, start, start + 10) for start in range(0, 500, 10)],
+    }
+
+
+def test_related_and_repeated_notices_a_few_words_apart_are_all_listed(spark):
+    # Made-up notices.
+    rows = [
+        (1, "Licensed under CC BY-NC 4.0. Code licensed under CC BY 4.0."),
+        (2, "Licensed under CC BY-NC 4.0. Code licensed under CC BY-SA 4.0."),
+        (3, "Code under the MIT License, fonts under the MIT License."),
+    ]
+    assert dict(scan_licenses(documents(spark, rows)).select("doc_id", "notices").collect()) == {
+        1: [("CC-BY-NC-4.0", 1.0, 6, 1, 7), ("CC-BY-4.0", 1.0, 5, 9, 14)],
+        2: [("CC-BY-NC-4.0", 1.0, 6, 1, 7), ("CC-BY-SA-4.0", 1.0, 6, 9, 15)],
+        3: [("MIT", 1.0, 4, 1, 5), ("MIT", 1.0, 4, 6, 10)],
     }
 
 
