@@ -54,7 +54,8 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, n_parts: int = 3,
     parts = describe_parts(fingerprints, count, groups, max_distance)
     probing = partial(_probes, parts, count, max_distance, tile_size)
     probes = fingerprints.mapInArrow(probing, "part int, key long, probes array<long>")
-    met = probes.join(_index_tiles(fingerprints, parts, tile_size), ["part", "key"])
+    # Spark takes both sides to be as small as the fingerprints that they expand, and would broadcast one of them.
+    met = probes.join(_index_tiles(fingerprints, parts, tile_size).hint("merge"), ["part", "key"])
     return met.select("probes", "members").mapInArrow(partial(_verify, max_distance), "a long, b long")
 
 

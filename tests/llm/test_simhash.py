@@ -118,3 +118,8 @@ def test_thresholds_are_the_cheapest_that_the_pigeonhole_rule_allows():
 
 def test_an_empty_table_gives_no_rows(spark):
     assert rows_of(drop_near_duplicates(documents(spark, []))) == []
+
+
+def test_probes_and_tiles_are_never_broadcast(spark, capsys):
+    spanning_links(spark.range(50).selectExpr("xxhash64(id) AS fingerprint"), 4).explain()
+    assert re.findall(r"(\w+Join) .*Inner", capsys.readouterr().out) == ["SortMergeJoin"]
