@@ -33,7 +33,7 @@ def simhash_components(docs: DataFrame, shingle_words: int = 4, max_distance: in
     fingerprint before the search, so a large group of them costs no more than one document.
     """
     prints, classes = _classes(docs, shingle_words, max_distance, n_parts)
-    return prints.join(classes, "fingerprint").select(
+    return prints.join(classes.hint("merge"), "fingerprint").select(
         "key.doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id")
     )
 
@@ -44,7 +44,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     Texts meet only the keys of rows that go or repeat. Those are stored first, so Spark can broadcast them if few.
     """
     prints, classes = _classes(docs, shingle_words, max_distance, n_parts)
-    judged = prints.groupBy("key", "fingerprint").count().join(classes, "fingerprint")
+    judged = prints.groupBy("key", "fingerprint").count().join(classes.hint("merge"), "fingerprint")
     stays = (F.col("key") == F.col("keeper")).alias("stays")
     contested = materialize(judged.where(~stays | (F.col("count") > 1)).select("key", stays))
 
@@ -57,7 +57,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
 
 
 def _classes(docs: DataFrame, shingle_words: int, max_distance: int, n_parts: int) -> tuple[DataFrame, DataFrame]:
-    """Each row's fingerprint, and for each fingerprint the keys of its ``first`` row and its component's ``keeper``."""
+    """Each row's fingerprint, and for each fingerprint the keys of its ``first`` row and its component's ``keeper``.
+
+    Tables with a row for nearly every document are joined by merging, as they are far larger in memory than on disk.
+    """
     prints = materialize(docs.select(row_key().alias("key"), fingerprint(shingle_words).alias("fingerprint")))
     distinct = materialize(prints.groupBy("fingerprint").agg(_least("key").alias("first")))
     roots = component_roots(spanning_links(distinct.select("fingerprint"), max_distance, n_parts))
@@ -65,7 +68,7 @@ def _classes(docs: DataFrame, shingle_words: int, max_distance: int, n_parts: in
     rooted = linked.withColumn("root", F.coalesce("root", "fingerprint"))
     # Joining stored totals lets adaptive execution split a component or fingerprint that holds much of the corpus.
     keepers = materialize(rooted.groupBy("root").agg(_least("first").alias("keeper")))
-    return prints, materialize(rooted.join(keepers, "root").drop("root"))
+    return prints, materialize(rooted.join(keepers.hint("merge"), "root").drop("root"))
 
 
 def _least(key: str) -> Column:

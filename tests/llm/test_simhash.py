@@ -123,3 +123,8 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_probes_and_tiles_are_never_broadcast(spark, capsys):
     spanning_links(spark.range(50).selectExpr("xxhash64(id) AS fingerprint"), 4).explain()
     assert re.findall(r"(\w+Join) .*Inner", capsys.readouterr().out) == ["SortMergeJoin"]
+
+
+def test_the_classes_of_all_documents_are_never_broadcast(spark, capsys):
+    simhash_components(documents(spark, ROWS[:3])).explain()
+    assert re.findall(r"\w+Join", capsys.readouterr().out) == ["SortMergeJoin"]
