@@ -69,7 +69,8 @@ def find_leaks(
     matches again. ``cosine`` is 0 for a verbatim copy none of whose passages reaches ``evidence.min_cosine``.
 
     The benchmark is taken in blocks of about twice ``semantics.rank`` passages, which a space of that rank renders
-    well. So what is sent to the tasks is bounded, and each block costs one scan of the corpus without a shuffle.
+    well. So what is sent to the tasks is bounded. Each block's space is fitted on the stored terms of the whole corpus,
+    and searching it costs one scan of the texts without a shuffle.
     """
     leaks = _leaks(docs, _searches(docs, benchmark, evidence, semantics))
     return leaks.select("key.doc_id", *_LEAKS.value_type.names)

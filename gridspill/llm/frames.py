@@ -19,6 +19,9 @@ SLICE_BYTES = 2 << 20
 # A dense array is added up by many tasks, each taking a stripe of this many values.
 _STRIPE = 1 << 17
 
+# Parts of an array of doubles, as their bytes.
+STRIPES = "start long, values binary"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(feed_path(data_dir, name))
@@ -80,12 +83,17 @@ def sum_arrays(rows: DataFrame, partial: Callable[[pa.RecordBatch], np.ndarray],
             if (stripe := total[start : start + _STRIPE]).any():
                 yield pa.record_batch({"start": [start], "values": [stripe.tobytes()]})
 
+    result = np.zeros(size)
+    for start, values in sum_stripes(rows.mapInArrow(sum_task, STRIPES)).collect():
+        result[start : start + _STRIPE] = np.frombuffer(values)
+    return result.reshape(shape)
+
+
+def sum_stripes(stripes: DataFrame) -> DataFrame:
+    """Add up the ``STRIPES`` that have the same ``start``."""
+
     def sum_stripe(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stripe = sum(np.frombuffer(values.as_buffer()) for batch in batches for values in batch["values"])
         yield pa.record_batch({"start": [key[0].as_py()], "values": [stripe.tobytes()]})
 
-    schema = "start long, values binary"
-    result = np.zeros(size)
-    for start, values in rows.mapInArrow(sum_task, schema).groupBy("start").applyInArrow(sum_stripe, schema).collect():
-        result[start : start + _STRIPE] = np.frombuffer(values)
-    return result.reshape(shape)
+    return stripes.groupBy("start").applyInArrow(sum_stripe, STRIPES)

@@ -15,8 +15,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridspill.llm.arrays import as_lists, bounds_of, find_sorted, from_lists, owners, places, ranges, sorted_distinct
-from gridspill.llm.frames import sum_arrays, text_slices, whole_text
+from gridspill.llm.arrays import (
+    as_binaries,
+    as_lists,
+    bounds_of,
+    from_binaries,
+    owners,
+    places,
+    ranges,
+    sorted_distinct,
+)
+from gridspill.llm.frames import per_text, sum_arrays, text_slices
 from gridspill.llm.svd import randomised_svd
 from gridspill.llm.words import Tokens, hash_words, terms
 from gridspill.session import materialize
@@ -27,29 +36,35 @@ BUCKETS = 1 << 20
 _PADDING = BUCKETS
 
 _PASSAGES_AT_A_TIME = 128
-_SAMPLE_PER_TASK = 1024
+
+# Every task of the decomposition sends on a matrix of sums, so tasks are few and long.
+_FEWEST_PASSAGES_PER_TASK = 300_000
+_MOST_PASSAGES_PER_TASK = 10_000_000
+
+# Stored terms are cut into passages this many bytes at a time.
+_CUT_BYTES = 1 << 18
 
 
 class Semantics(NamedTuple):
     """How the latent space is made.
 
-    Document frequencies count the whole corpus. The SVD is fitted on all query passages and at most ``sample_passages``
-    of the corpus, which together weigh ``sample_weight`` times as much as the queries. Its columns are the queries'
-    terms and the ``common_terms`` most frequent others.
+    Document frequencies count the whole corpus. The SVD is fitted on all passages of the queries and of the corpus,
+    the latter together weighing ``corpus_weight`` times as much as the former. Its columns are the queries' terms and
+    the ``common_terms`` most frequent others.
     """
 
     stride: int = 16
     rank: int = 256
-    sample_passages: int = 4096
-    sample_weight: float = 1.0
+    corpus_weight: float = 1.0
     common_terms: int = 2048
 
 
 class Corpus(NamedTuple):
-    """The inverse document frequency of each bucket, and a stored sample of passages with their ``buckets``."""
+    """The inverse document frequency of each bucket, and all texts stored as the ``buckets`` of their terms."""
 
     idf: np.ndarray
-    sample: DataFrame
+    texts: DataFrame
+    n_passages: int
 
 
 class Passages(NamedTuple):
@@ -72,35 +87,36 @@ class LatentIndex(NamedTuple):
 
 
 def describe_corpus(docs: DataFrame, settings: Semantics) -> Corpus:
-    """Count in how many documents each term occurs, and draw the sample of passages."""
-    texts = docs.select(whole_text().alias("text"))
-    counts = sum_arrays(texts, _frequencies, (BUCKETS + 2,))
-    n_texts, n_terms = counts[BUCKETS:]
-    idf = np.append(1 + np.log((n_texts + 1) / (counts[:BUCKETS] + 1)), 0.0).astype(np.float32)
-
-    # Texts are drawn first, generously, so that only a few of them have to be cut into passages.
-    share = 4 * settings.sample_passages * settings.stride / max(n_terms, 1)
-    drawn = texts.where(F.shiftrightunsigned(F.xxhash64("text"), 1) < float(share) * 2.0**63)
-    cut = drawn.mapInArrow(partial(_passage_rows, settings.stride), "buckets array<int>").distinct()
-    sample = cut.orderBy(F.xxhash64("buckets")).limit(settings.sample_passages)
-    return Corpus(idf, materialize(sample.repartition(ceil(max(settings.sample_passages, 1) / _SAMPLE_PER_TASK))))
+    """Cut every text into terms once, and count its passages and in how many documents each term occurs."""
+    texts = materialize(docs.select(per_text(lambda some: _packed(terms(some)), "binary").alias("buckets")))
+    counts = sum_arrays(texts, partial(_frequencies, settings.stride), (BUCKETS + 2,))
+    n_texts, n_passages = counts[BUCKETS:]
+    idf = np.zeros(BUCKETS + 1, np.float32)
+    idf[:BUCKETS] = 1 + np.log((n_texts + 1) / (counts[:BUCKETS] + 1))
+    return Corpus(idf, texts, int(n_passages))
 
 
 def build_index(corpus: Corpus, queries: Tokens, settings: Semantics) -> LatentIndex:
-    """Decompose the TF-IDF matrix of query and sample passages, and place the query passages in the space found."""
-    passages = cut_passages(queries, settings.stride)
+    """Decompose the TF-IDF matrix of query and corpus passages, and place the query passages in the space found."""
+    spark, passages = corpus.texts.sparkSession, cut_passages(queries, settings.stride)
     own = _buckets(passages)
-    columns = np.union1d(own, np.argsort(corpus.idf[:BUCKETS], kind="stable")[: settings.common_terms])
-    sample_scale = (settings.sample_weight * len(own) / max(settings.sample_passages, 1)) ** 0.5
-    query_rows = corpus.sample.sparkSession.createDataFrame(pa.table({"buckets": _as_rows(own)})).coalesce(1)
-    rows = query_rows.withColumn("scale", F.lit(1.0)).union(corpus.sample.withColumn("scale", F.lit(sample_scale)))
-    weighted = rows.mapInArrow(partial(_tf_idf_rows, corpus.idf, columns), "columns array<long>, values array<double>")
-    _, basis = randomised_svd(materialize(weighted), len(columns), settings.rank)
-
+    columns = np.union1d(own[own != _PADDING], np.argsort(corpus.idf[:BUCKETS], kind="stable")[: settings.common_terms])
+    # With the frequent terms first, the sums that most passages add to lie close together in memory.
+    columns = columns[np.argsort(corpus.idf[columns], kind="stable")]
     row_of = np.full(BUCKETS + 1, len(columns), np.int32)
     row_of[columns] = np.arange(len(columns))
-    term_vectors = np.pad(basis * corpus.idf[columns, None], ((0, 1), (0, 0))).astype(np.float32)
-    vectors = term_vectors[row_of[own]].sum(axis=1)
+
+    scale = (settings.corpus_weight * len(own) / max(corpus.n_passages, 1)) ** 0.5
+    busy = min(spark.sparkContext.defaultParallelism, corpus.n_passages // _FEWEST_PASSAGES_PER_TASK)
+    texts = corpus.texts.coalesce(max(busy, ceil(corpus.n_passages / _MOST_PASSAGES_PER_TASK), 1))
+    query_rows = spark.createDataFrame(pa.table({"buckets": _packed(queries)})).coalesce(1)
+    rows = texts.withColumn("scale", F.lit(scale)).union(query_rows.withColumn("scale", F.lit(1.0)))
+    weighted = partial(_tf_idf_rows, corpus.idf, row_of, settings.stride)
+    _, basis = randomised_svd(rows, len(columns), settings.rank, expand=weighted)
+
+    basis *= corpus.idf[columns, None]
+    term_vectors = np.pad(basis.astype(np.float32), ((0, 1), (0, 0)))
+    vectors = sum(term_vectors[rows] for rows in row_of[own].T)
     unit = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
     return LatentIndex(settings.stride, corpus.idf, row_of, term_vectors @ unit.T, passages.text)
 
@@ -138,11 +154,15 @@ def count_passages(n_terms: np.ndarray, stride: int) -> np.ndarray:
 
 
 def cut_passages(tokens: Tokens, stride: int) -> Passages:
-    n_terms = np.diff(tokens.bounds)
+    return _cut(_term_buckets(tokens), tokens.bounds, stride)
+
+
+def _cut(buckets: np.ndarray, text_bounds: np.ndarray, stride: int) -> Passages:
+    n_terms = np.diff(text_bounds)
     n_passages = count_passages(n_terms, stride)
     first_strides = bounds_of(n_passages + (n_passages > 0))
     padded = np.full(first_strides[-1] * stride, _PADDING, np.int32)
-    padded[ranges(first_strides[:-1] * stride, n_terms)] = _term_buckets(tokens)[tokens.codes]
+    padded[ranges(first_strides[:-1] * stride, n_terms)] = buckets
     bounds = bounds_of(n_passages)
     first = ranges(first_strides[:-1], n_passages)
     strides, _ = _split_repeats(padded.reshape(-1, stride))
@@ -150,7 +170,17 @@ def cut_passages(tokens: Tokens, stride: int) -> Passages:
 
 
 def _term_buckets(tokens: Tokens) -> np.ndarray:
-    return (hash_words(tokens.vocabulary) % BUCKETS).astype(np.int32)
+    return (hash_words(tokens.vocabulary) % BUCKETS).astype(np.int32).take(tokens.codes)
+
+
+def _packed(tokens: Tokens) -> pa.BinaryArray:
+    """The buckets of each text's terms as bytes, which Spark moves far faster than arrays."""
+    return as_binaries(_term_buckets(tokens).view(np.uint8), 4 * tokens.bounds)
+
+
+def _unpacked(texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    data, bounds = from_binaries(texts)
+    return data.view(np.int32), bounds // 4
 
 
 def _split_repeats(buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -169,37 +199,32 @@ def _joined_strides(passages: Passages) -> np.ndarray:
     return np.hstack([passages.strides[passages.first], passages.strides[passages.first + 1]])
 
 
-def _as_rows(matrix: np.ndarray) -> pa.ListArray:
-    return as_lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
-
-
 def _vector_lengths(idf: np.ndarray, buckets: np.ndarray) -> np.ndarray:
     """The length of each passage's TF-IDF vector, given its distinct buckets."""
     return np.linalg.norm(idf.take(buckets), axis=1)
 
 
-def _frequencies(batch: pa.RecordBatch) -> np.ndarray:
-    """The documents that hold each bucket, followed by the numbers of texts and of terms."""
+def _frequencies(stride: int, batch: pa.RecordBatch) -> np.ndarray:
+    """The documents that hold each bucket, followed by the numbers of texts and of passages."""
     counts = np.zeros(BUCKETS + 2)
-    for rows in text_slices(batch["text"]):
-        tokens = terms(batch["text"][rows])
-        held = sorted_distinct(owners(tokens.bounds) * BUCKETS + _term_buckets(tokens)[tokens.codes])
-        counts[:BUCKETS] += np.bincount(held % BUCKETS, minlength=BUCKETS)
-        counts[BUCKETS:] += len(tokens.bounds) - 1, len(tokens.codes)
+    for rows in text_slices(batch["buckets"], _CUT_BYTES):
+        buckets, bounds = _unpacked(batch["buckets"][rows])
+        np.add.at(counts, sorted_distinct(owners(bounds) * BUCKETS + buckets) & BUCKETS - 1, 1.0)
+        counts[BUCKETS:] += len(bounds) - 1, count_passages(np.diff(bounds), stride).sum()
     return counts
 
 
-def _passage_rows(stride: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in text_slices(batch["text"]):
-            yield pa.record_batch({"buckets": _as_rows(_buckets(cut_passages(terms(batch["text"][rows]), stride)))})
-
-
-def _tf_idf_rows(idf: np.ndarray, columns: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each passage as a vector of length ``scale``, of which the chosen columns are kept."""
+def _tf_idf_rows(
+    idf: np.ndarray, row_of: np.ndarray, stride: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each passage of the texts as a vector of length ``scale``, of which the terms that have a row are kept."""
     for batch in batches:
-        buckets = from_lists(batch["buckets"])[0].reshape(len(batch), -1)
-        values = idf[buckets] * (batch["scale"].to_numpy() / _vector_lengths(idf, buckets))[:, None]
-        found = find_sorted(columns, buckets.ravel()).reshape(buckets.shape)
-        kept, bounds = found >= 0, bounds_of((found >= 0).sum(axis=1))
-        yield pa.record_batch({"columns": as_lists(found[kept], bounds), "values": as_lists(values[kept], bounds)})
+        for rows in text_slices(batch["buckets"], _CUT_BYTES):
+            passages = _cut(*_unpacked(batch["buckets"][rows]), stride)
+            buckets = _buckets(passages)
+            values, columns = idf.take(buckets), row_of.take(buckets)
+            scales = batch["scale"][rows].to_numpy()[passages.text] / np.linalg.norm(values, axis=1)
+            known = columns != row_of[_PADDING]
+            kept, bounds = np.flatnonzero(known), bounds_of(known.sum(axis=1))
+            entries = columns.take(kept), (values * scales[:, None]).take(kept)
+            yield pa.record_batch([as_lists(part, bounds) for part in entries], ["columns", "values"])

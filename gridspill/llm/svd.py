@@ -1,42 +1,106 @@
 """Randomised singular value decomposition of a tall sparse matrix whose rows are spread over a cluster."""
 
-from functools import partial
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gridspill.llm.arrays import from_lists, owners
-from gridspill.llm.frames import sum_arrays
+from gridspill.llm.arrays import bounds_of, from_lists, run_bounds
+from gridspill.llm.frames import STRIPES, sum_arrays, sum_stripes
+from gridspill.session import materialize
 
-_ROWS_AT_A_TIME = 128
+Batches = Iterator[pa.RecordBatch]
+
+_ROWS_AT_A_TIME = 1024
+
+# The Gram matrix is stored in stripes of this many rows, and a task sums a band of about this many cells.
+_STRIPE_ROWS = 32
+_BAND_CELLS = 1 << 24
 
 
 def randomised_svd(
-    rows: DataFrame, n_columns: int, rank: int, oversampling: int = 16, power_steps: int = 2, seed: int = 0
+    rows: DataFrame,
+    n_columns: int,
+    rank: int,
+    oversampling: int = 16,
+    power_steps: int = 2,
+    seed: int = 0,
+    expand: Callable[[Batches], Batches] = iter,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The largest singular values, and the right singular vectors as columns. Values that are zero are left out.
 
-    Each row has the arrays ``columns`` and ``values``; a repeated column adds up. This is the subspace iteration of
-    Halko, Martinsson and Tropp, "Finding Structure with Randomness" (2011). The rows never move: each step sends out a
-    basis of ``n_columns`` by ``rank + oversampling`` numbers and sums products of that size.
+    Each row has the arrays ``columns`` and ``values``, or ``expand`` makes such rows inside the tasks; a repeated
+    column adds up. This is the subspace iteration of Halko, Martinsson and Tropp, "Finding Structure with Randomness"
+    (2011). The rows never move: they are summed into their Gram matrix, which stays on the cluster, and each step sends
+    out a basis of ``n_columns`` by ``rank + oversampling`` numbers and sums products of that size.
     """
+    gram = _half_gram(rows, n_columns, expand)
     basis = np.random.default_rng(seed).standard_normal((n_columns, min(rank + oversampling, n_columns)))
     for _ in range(power_steps):
-        basis = np.linalg.qr(sum_arrays(rows, partial(_gram_times, basis), basis.shape)).Q
-    squares, rotation = np.linalg.eigh(basis.T @ sum_arrays(rows, partial(_gram_times, basis), basis.shape))
+        basis = _orthonormal(sum_arrays(gram, partial(_gram_times, basis), basis.shape))
+    squares, rotation = np.linalg.eigh(basis.T @ sum_arrays(gram, partial(_gram_times, basis), basis.shape))
     kept = np.flatnonzero(squares > 1e-10 * squares.max(initial=0))[::-1][:rank]
     return np.sqrt(squares[kept]), basis @ rotation[:, kept]
 
 
-def _gram_times(basis: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
-    """``A.T @ A @ basis`` for the rows ``A`` of a batch. A few rows at a time are made dense over their own columns."""
+def _half_gram(rows: DataFrame, n_columns: int, expand: Callable[[Batches], Batches]) -> DataFrame:
+    """Stripes of the lower triangle ``L`` for which ``L + L.T`` is ``A.T @ A``. Each band costs a scan of the rows."""
+    firsts = np.arange(0, n_columns, _STRIPE_ROWS)
+    borders = np.append(firsts, n_columns)[run_bounds(firsts**2 // 2 // _BAND_CELLS)].tolist()
+    bands = (rows.mapInArrow(partial(_sum_band, expand, first, end), STRIPES) for first, end in pairwise(borders))
+    return materialize(sum_stripes(reduce(DataFrame.union, bands))).coalesce(2 * (len(borders) - 1))
+
+
+def _sum_band(expand: Callable[[Batches], Batches], first: int, end: int, batches: Batches) -> Batches:
+    """Rows ``first`` to ``end`` of the triangle, summed over one task's rows."""
+    starts = bounds_of(np.arange(first, end) + 1)
+    band = np.zeros(starts[-1])
+    for batch in expand(batches):
+        for offset in range(0, len(batch), _ROWS_AT_A_TIME):
+            columns, values = _sorted_entries(batch.slice(offset, _ROWS_AT_A_TIME), end)
+            for place, column in enumerate(columns.T):
+                inside = np.flatnonzero((first <= column) & (column < end))
+                cells, products = columns[inside, : place + 1], values[inside, : place + 1]
+                cells += starts[column[inside] - first, None]
+                products *= values[inside, place, None]
+                products[:, place] /= 2
+                np.add.at(band, cells.ravel(), products.ravel())
+    for row in range(0, end - first, _STRIPE_ROWS):
+        if (stripe := band[starts[row] : starts[min(row + _STRIPE_ROWS, end - first)]]).any():
+            yield pa.record_batch({"start": [first + row], "values": [stripe.tobytes()]})
+
+
+def _sorted_entries(batch: pa.RecordBatch, padding: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows' columns in ascending order and their values, padded to the longest row."""
+    (flat_columns, bounds), (flat_values, _) = from_lists(batch["columns"]), from_lists(batch["values"])
+    filled = np.arange(np.diff(bounds).max()) < np.diff(bounds)[:, None]
+    place_bits = len(flat_values).bit_length()
+    entries = np.full(filled.shape, padding << place_bits)
+    entries[filled] = flat_columns.astype(np.int64) << place_bits | np.arange(len(flat_values))
+    entries.sort(axis=1)
+    return entries >> place_bits, flat_values.take(entries & (1 << place_bits) - 1)
+
+
+def _gram_times(basis: np.ndarray, stripes: pa.RecordBatch) -> np.ndarray:
+    """``(L + L.T) @ basis`` for the part ``L`` of the triangle that some stripes hold."""
     product = np.zeros_like(basis)
-    for first in range(0, len(batch), _ROWS_AT_A_TIME):
-        some = batch.slice(first, _ROWS_AT_A_TIME)
-        (columns, bounds), (values, _) = from_lists(some["columns"]), from_lists(some["values"])
-        used, local = np.unique(columns, return_inverse=True)
-        dense = np.zeros((len(some), len(used)))
-        np.add.at(dense, (owners(bounds), local), values)
-        product[used] += dense.T @ (dense @ basis[used])
+    for first, values in zip(stripes["start"].to_pylist(), stripes["values"], strict=True):
+        end = min(first + _STRIPE_ROWS, len(basis))
+        dense = np.zeros((end - first, end))
+        dense[np.tri(end - first, end, first, bool)] = np.frombuffer(values.as_buffer())
+        product[first:end] += dense @ basis[:end]
+        product[:end] += dense.T @ basis[first:end]
     return product
+
+
+def _orthonormal(vectors: np.ndarray) -> np.ndarray:
+    """An orthonormal basis of the columns' span. Factoring a few rows at a time spares copies of all of them."""
+    triangle = vectors[:0]
+    for first in range(0, len(vectors), _ROWS_AT_A_TIME):
+        triangle = np.linalg.qr(np.vstack([triangle, vectors[first : first + _ROWS_AT_A_TIME]]), mode="r")
+    _, lengths, directions = np.linalg.svd(triangle)
+    kept = lengths > 1e-12 * lengths.max(initial=0)
+    return vectors @ (directions[kept].T / lengths[kept])

@@ -7,9 +7,11 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import DataFrame
 
+from gridspill.llm import svd
 from gridspill.llm.decontamination import common_subsequence_length, drop_contaminated, find_leaks, mark_contaminated
-from gridspill.llm.latent import Semantics
+from gridspill.llm.latent import Semantics, build_index, describe_corpus, similar_passages
 from gridspill.llm.svd import randomised_svd
+from gridspill.llm.words import terms
 from tests.comparison import assert_rows, rows_of
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashes
 
@@ -17,7 +19,7 @@ RNG = random.Random(6)
 ITEMS = [prose(RNG, length, 10**5) for length in [20, 40, 300, *RNG.choices(range(12, 70), k=57)]]
 
 # A rank so low that the items need several blocks.
-LOW_RANK = Semantics(rank=40, sample_passages=256, common_terms=128)
+LOW_RANK = Semantics(rank=40, common_terms=128)
 
 
 def benchmark(spark, texts, answers=None) -> DataFrame:
@@ -52,6 +54,31 @@ def test_the_randomised_decomposition_equals_the_exact_one(spark):
     assert np.abs(exact.Vh[:5] @ vectors) == pytest.approx(np.eye(5), abs=1e-6)
 
 
+def test_a_matrix_summed_in_several_bands_decomposes_like_the_whole(spark, monkeypatch):
+    monkeypatch.setattr(svd, "_BAND_CELLS", 1000)
+    rng, matrix = np.random.default_rng(1), np.zeros((200, 100))
+    columns, values = rng.integers(0, 100, (200, 12)), rng.standard_normal((200, 12))
+    np.add.at(matrix, (np.arange(200)[:, None], columns), values)
+    rows = spark.createDataFrame(pa.table({"columns": list(columns), "values": list(values)}))
+    assert randomised_svd(rows, 100, rank=100)[0] == pytest.approx(np.linalg.svd(matrix).S)
+
+
+def test_the_latent_space_is_that_of_every_passage_of_the_corpus(spark):
+    rng = np.random.default_rng(3)
+    held = (rng.random((6002, 18)) < np.linspace(0.3, 0.7, 18)) | np.eye(1, 18, dtype=bool)
+    texts = [" ".join(f"w{term}" for term in np.flatnonzero(row)) for row in held]
+    settings = Semantics(rank=4, common_terms=18)
+    corpus = describe_corpus(documents(spark, enumerate(texts[2:])), settings)
+    index = build_index(corpus, terms(pa.array(texts[:2])), settings)
+    found = [cosine for *_, cosine in similar_passages(index, terms(pa.array(texts[:20])), -1.0)]
+
+    unit = held * (1 + np.log(6001 / (held[2:].sum(axis=0) + 1)))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    basis = np.linalg.svd(np.vstack([unit[:2], unit[2:] * (2 / 6000) ** 0.5]), full_matrices=False).Vh[:4].T
+    queries = unit[:2] @ basis
+    assert found == pytest.approx((unit[:20] @ basis @ queries.T / np.linalg.norm(queries, axis=1)).ravel(), abs=1e-4)
+
+
 def test_every_planted_copy_and_paraphrase_is_found_and_nothing_else(spark):
     copies = [buried(item.upper().replace(" ", " —\n")) for item in ITEMS]
     paraphrases = [buried(reworded(item, {4, 9})) for item in ITEMS]
