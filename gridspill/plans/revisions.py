@@ -14,7 +14,7 @@ from gridspill.operators.revisions import (
 )
 from gridspill.plans.grid_data import GridData
 from gridspill.plans.stored import CURTAILMENT, read_combined, read_hourly
-from gridspill.session import materialize
+from gridspill.session import materialize, materialize_in_small_tasks
 from gridspill.sources.warehouse import Warehouse, week_of, weeks_in
 
 log = logging.getLogger(__name__)
@@ -61,4 +61,5 @@ def curtailment_revision_merge(spark: SparkSession, data_dir: str, out_dir: str
 def curtailment_revision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours that revisions add, change or remove, with old and new amounts: what dependent results must redo."""
     data = GridData(spark, data_dir)
-    return changed_hours(original_hours(data.reports()), revised_hours(data.feed("curtailment_revisions")))
+    original, revised = original_hours(data.reports()), revised_hours(data.feed("curtailment_revisions"))
+    return materialize_in_small_tasks(changed_hours(original, revised))
