@@ -12,6 +12,7 @@ from gridspill.operators.horizon import demand_forecast
 from gridspill.operators.weather import forecast_dates, forecast_skill, weather_forecast
 from gridspill.plans.grid_data import GridData, Source
 from gridspill.plans.stored import SERIES_KEY, read_hourly
+from gridspill.session import materialize_in_small_tasks
 from gridspill.sources.schemas import DAILY_FEEDS
 from gridspill.sources.warehouse import Warehouse
 from gridspill.sources.weather_payloads import declared_units
@@ -26,7 +27,8 @@ def stored_hour_continuity(spark: SparkSession, out_dir: str) -> DataFrame:
 def table_alignment(spark: SparkSession, source: Source) -> DataFrame:
     """The hours that joining the three hourly tables would lose, and which tables do have them."""
     data = GridData.of(spark, source)
-    return quality.unaligned_hours(data.curtailment(), data.generation_load(), data.regional_weather())
+    tables = data.curtailment(), data.generation_load(), data.regional_weather()
+    return materialize_in_small_tasks(quality.unaligned_hours(*tables))
 
 
 def split_check(spark: SparkSession, source: Source) -> DataFrame:

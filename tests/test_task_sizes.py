@@ -9,6 +9,7 @@ from gridspill.session import session_settings, small_tasks
 JOBS = [
     "point_in_time_frame",
     "curtailment_revision_changes",
+    "table_alignment",
 ]
 
 
