@@ -18,7 +18,7 @@ from gridspill.operators.features import (
 from gridspill.operators.timeseries import REGION_HOUR
 from gridspill.operators.weather import average_weather, weather_at_plants
 from gridspill.plans.grid_data import GridData, Source
-from gridspill.session import materialize
+from gridspill.session import materialize, materialize_in_small_tasks
 
 
 def aligned_hours(spark: SparkSession, source: Source) -> DataFrame:
@@ -57,7 +57,8 @@ def region_weather_average(spark: SparkSession, source: Source) -> DataFrame:
 def capacity_weighted_weather(spark: SparkSession, source: Source) -> DataFrame:
     """Each region's hourly sunshine at its solar plants and wind at its wind plants, weighted by their capacity."""
     data = GridData.of(spark, source)
-    return weather_at_plants(data.weather(), data.feed("weather_points"), data.plants(), zone=data.zone)
+    weighted = weather_at_plants(data.weather(), data.feed("weather_points"), data.plants(), zone=data.zone)
+    return materialize_in_small_tasks(weighted)
 
 
 def training_frame(spark: SparkSession, source: Source) -> DataFrame:
