@@ -11,6 +11,7 @@ JOBS = [
     "curtailment_revision_changes",
     "table_alignment",
     "capacity_weighted_weather",
+    "fuel_mix_hourly",
 ]
 
 
