@@ -58,7 +58,7 @@ def report_category_profile(spark: SparkSession, source: Source) -> DataFrame:
 
 def repeated_report_rows(spark: SparkSession, source: Source) -> DataFrame:
     """The daily reports whose repeated rows inflate the curtailment sums, and by how much."""
-    return quality.inflated_reports(GridData.of(spark, source).reports())
+    return materialize_in_small_tasks(quality.inflated_reports(GridData.of(spark, source).reports()))
 
 
 def weather_unit_profile(spark: SparkSession, source: Source) -> DataFrame:

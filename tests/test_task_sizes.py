@@ -4,7 +4,9 @@ import pytest
 
 from gridspill import session
 from gridspill.cli import find_jobs
+from gridspill.operators.quality import inflated_reports
 from gridspill.session import session_settings, small_tasks
+from tests.builders import feed, hour, report
 
 JOBS = [
     "point_in_time_frame",
@@ -12,6 +14,7 @@ JOBS = [
     "table_alignment",
     "capacity_weighted_weather",
     "fuel_mix_hourly",
+    "repeated_report_rows",
 ]
 
 
@@ -41,3 +44,8 @@ def test_partitions_follow_the_input_and_settings_return_even_after_a_failure(sp
             raise KeyError
     assert partitions[1] == pytest.approx(10 * partitions[0], rel=0.2)
     assert spark.conf.getAll == before
+
+
+def test_copies_of_report_rows_are_counted_in_one_shuffle(spark, capsys):
+    inflated_reports(feed(spark, "curtailment_reports", [report(hour(0), 1)] * 2)).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
