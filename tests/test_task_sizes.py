@@ -5,6 +5,9 @@ import pytest
 from gridspill import session
 from gridspill.cli import find_jobs
 from gridspill.operators.quality import inflated_reports
+from gridspill.operators.revisions import revised_hours
+from gridspill.plans import stored
+from gridspill.plans.revisions import store_revisable
 from gridspill.session import session_settings, small_tasks
 from tests.builders import feed, hour, report
 
@@ -49,3 +52,12 @@ def test_partitions_follow_the_input_and_settings_return_even_after_a_failure(sp
 def test_copies_of_report_rows_are_counted_in_one_shuffle(spark, capsys):
     inflated_reports(feed(spark, "curtailment_reports", [report(hour(0), 1)] * 2)).explain()
     assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_a_revised_table_is_added_up_by_as_many_tasks_as_its_rows_need(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(stored, "_REPORT_HOURS_PER_TASK", 2)
+    reports = feed(spark, "curtailment_reports", [report(hour(0), 1, region=f"R{number}") for number in range(10)])
+    store_revisable(warehouse, reports)
+    stored.add_increment(warehouse, stored.CURTAILMENT, revised_hours(reports))
+    hours = stored.read_hourly(warehouse, stored.CURTAILMENT)
+    assert (hours.count(), hours.rdd.getNumPartitions()) == (10, 10)
