@@ -98,3 +98,12 @@ def test_one_task_lands_all_days_of_a_region(spark, tmp_path):
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         land_reports(files, str(tmp_path / "landed"))
     assert len({file.name.split("-")[1] for file in tmp_path.rglob("part-*.parquet")}) == 1
+
+
+def test_the_feeds_are_parsed_without_opening_the_landed_files_again(spark, tmp_path, monkeypatch):
+    fuel_mix = report_file(2, f"Interval Start,Solar,Wind\n{THREE},1,2", feed="fuel_mix")
+    data_dir = write_feeds(tmp_path, report_files=[report_file(1, f"{LOAD}\n{THREE},5"), fuel_mix])
+    monkeypatch.setattr(downloads, "store_hourly", lambda warehouse, table, rows: rows)
+    hours = downloads.generation_load_files_ingest(spark, data_dir)
+    assert_rows(hours, [("A", utc("2026-03-08T10:00"), 1, 2, 5)])
+    assert not any("report_date=" in file for file in hours.inputFiles())
