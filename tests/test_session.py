@@ -1,3 +1,5 @@
+import re
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -30,6 +32,30 @@ def test_materialized_rows_are_read_from_the_shared_folder(spark):
     assert all(shared_root(spark).removeprefix("file:") in file for file in copy.inputFiles())
 
 
+def test_materializing_hands_freed_memory_back_to_the_system(spark):
+    memory = spark._jvm.org.apache.spark.unsafe.Platform
+    status = Path(f"/proc/{spark.sparkContext._gateway.proc.pid}/status")
+
+    def resident_mb() -> int:
+        return int(re.search(r"VmRSS:\s+(\d+)", status.read_text())[1]) >> 10
+
+    materialize(spark.range(3))
+    size = 100_000
+    addresses = [memory.allocateMemory(size) for _ in range(4000)]
+    for address in addresses:
+        memory.copyMemory(None, addresses[0], None, address, size)
+    # The pieces still in use keep the allocator from shrinking by itself.
+    in_use = set(addresses[9::10])
+    for address in set(addresses) - in_use:
+        memory.freeMemory(address)
+    before = resident_mb()
+    materialize(spark.range(3))
+    after = resident_mb()
+    for address in in_use:
+        memory.freeMemory(address)
+    assert after < before - 150
+
+
 def test_jobs_run_side_by_side_keep_their_order_and_their_errors(spark):
     assert side_by_side(spark, lambda size: spark.range(size).count(), [3, 1, 2]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
