@@ -1,3 +1,4 @@
+import re
 from datetime import date
 
 import pytest
@@ -8,8 +9,8 @@ from gridspill.functions.dates import DateRange
 from gridspill.operators.capacity import daily_capacity
 from gridspill.operators.features import FEATURES, TARGET, assert_complete, split_at, split_cutoff, with_lags
 from gridspill.operators.horizon import assert_whole_horizon, naive_forecast
-from tests.builders import NAN, curtailment, feed, hour, plant
-from tests.comparison import assert_rows, rows_of
+from tests.builders import NAN, curtailment, feed, frame, hour, plant
+from tests.comparison import assert_rows, physical_plan, rows_of
 
 
 def lags_by_hour(spark, totals: dict) -> dict:
@@ -72,3 +73,17 @@ def test_a_short_forecast_is_refused(spark):
     short = curtailment(spark, {hour(number): 1 for number in range(47)}).withColumn("forecast_mwh", F.lit(1.0))
     with pytest.raises(PySparkException, match="48 hours"):
         assert_whole_horizon(short).collect()
+
+
+def test_the_weekly_mean_comes_from_running_sums_whatever_the_gaps_and_repeats(spark):
+    numbers = [*range(0, 400, 3), *range(100, 300, 7), 168.5, *range(700, 900)]
+    totals = [(number, None if place % 11 == 0 else place % 13) for place, number in enumerate(numbers)]
+    rows = [("A", hour(number), mwh) for number, mwh in totals]
+    lagged = with_lags(frame(spark, "region string, timestamp timestamp, total_curtailed_mwh double", rows))
+
+    def by_hand(now: float) -> float | None:
+        week = [mwh for number, mwh in totals if now - 168 <= number < now and mwh is not None]
+        return sum(week) / len(week) if week and now >= 168 else None
+
+    assert_rows(lagged.select("timestamp", "curtailed_roll_7d"), [(hour(now), by_hand(now)) for now in numbers])
+    assert all(first == last for first, last in re.findall(r"RangeFrame, (-?\d+), (-?\d+)", physical_plan(lagged)))
