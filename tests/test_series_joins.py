@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from gridspill.operators.features import TARGET
-from gridspill.plans import forecast, training
+from gridspill.plans import forecast, refresh, training
 from gridspill.plans.grid_data import GridData
 from tests.builders import hour, payload, weather_body, write_feeds
 from tests.comparison import assert_rows, physical_plan
@@ -57,3 +57,7 @@ def test_forecasts_store_the_weather_of_representative_points_once_and_no_other(
     assert_rows(stored.weather().select("point_id"), [(1,)])
     assert_rows(stored.regional_weather().select("region", "temp_c"), [("A", 1), ("B", 1)])
     assert_rows(stored.regional_weather(), raw.regional_weather())
+
+
+def test_the_daily_refresh_joins_by_series(spark, small_feeds, shuffles_saved):
+    assert shuffles_saved(refresh.daily_refresh, spark, small_feeds) > 0
