@@ -61,3 +61,7 @@ def test_forecasts_store_the_weather_of_representative_points_once_and_no_other(
 
 def test_the_daily_refresh_joins_by_series(spark, small_feeds, shuffles_saved):
     assert shuffles_saved(refresh.daily_refresh, spark, small_feeds) > 0
+
+
+def test_the_accuracy_check_joins_by_series(spark, small_feeds, shuffles_saved):
+    assert shuffles_saved(forecast.forecast_accuracy_48h, spark, small_feeds) > 0
