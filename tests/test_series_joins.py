@@ -5,9 +5,11 @@ from collections.abc import Callable
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from gridspill.defaults import TODAY
 from gridspill.operators.features import TARGET
 from gridspill.plans import forecast, refresh, training
 from gridspill.plans.grid_data import GridData
+from gridspill.streaming.forecast import prepare_live_forecast
 from tests.builders import hour, payload, weather_body, write_feeds
 from tests.comparison import assert_rows, physical_plan
 
@@ -65,3 +67,7 @@ def test_the_daily_refresh_joins_by_series(spark, small_feeds, shuffles_saved):
 
 def test_the_accuracy_check_joins_by_series(spark, small_feeds, shuffles_saved):
     assert shuffles_saved(forecast.forecast_accuracy_48h, spark, small_feeds) > 0
+
+
+def test_the_live_forecast_joins_by_series(spark, small_feeds, warehouse, shuffles_saved):
+    assert shuffles_saved(prepare_live_forecast, warehouse, GridData(spark, small_feeds), TODAY) > 0
