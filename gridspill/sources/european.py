@@ -87,14 +87,18 @@ def as_curtailment_reports(judged: DataFrame, readings: DataFrame) -> DataFrame:
 
 
 def _hourly_power(readings: DataFrame, kind: Column) -> DataFrame:
-    """Per region, ``kind`` and hour, the mean of the newest value of each interval, weighted by its length."""
+    """Per region, ``kind`` and hour, the mean of the newest value of each interval, weighted by its length.
+
+    One shuffle by region and hour serves the choice of the newest values, their means, and any sum over the kinds.
+    """
     timed = readings.where(F.col("interval_start").isNotNull())
-    values = timed.withColumns({"kind": kind, "power_mw": known("power_mw")})
-    newest = latest_by(values, ["region", "kind", "interval_start"], ["landed_at", "power_mw", "resolution_minutes"])
+    values = timed.withColumns({"kind": kind, "power_mw": known("power_mw"), "hour": floor_to_hour("interval_start")})
+    interval, precedence = ["hour", "region", "kind", "interval_start"], ["landed_at", "power_mw", "resolution_minutes"]
+    newest = latest_by(values.repartition("region", "hour"), interval, precedence)
     minutes = F.when(F.col("power_mw").isNotNull(), F.greatest("resolution_minutes", F.lit(1)))
     mean = F.try_divide(F.sum(F.col("power_mw") * minutes), F.sum(minutes))
-    by_hour = newest.groupBy("region", "kind", floor_to_hour("interval_start").alias("interval_start"))
-    return by_hour.agg(mean.alias("power_mw"))
+    means = newest.groupBy("region", "kind", "hour").agg(mean.alias("power_mw"))
+    return means.withColumnRenamed("hour", "interval_start")
 
 
 def _label(name: str) -> Column:

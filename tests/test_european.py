@@ -16,8 +16,9 @@ from gridspill.plans.second_market import (
     foreign_market_refresh,
     market_warehouse,
 )
-from tests.builders import HOUR, NAN, hour, payload, utc, weather_body, write_feeds
-from tests.comparison import assert_rows
+from gridspill.sources.european import as_fuel_mix, as_load_readings
+from tests.builders import HOUR, NAN, feed, hour, payload, utc, weather_body, write_feeds
+from tests.comparison import assert_rows, physical_plan
 
 ORIGIN = utc("2026-03-29")
 
@@ -127,3 +128,11 @@ def test_nothing_is_published_without_load_or_weather(spark, tmp_path, warehouse
     with pytest.raises(NoDataError, match=f"'{missing}'"):
         foreign_market_refresh(spark, data_dir, warehouse.root)
     assert not Path(warehouse.root).exists()
+
+
+def test_readings_become_hours_in_one_shuffle(spark):
+    rows = [reading(hour(0), "Solar", 9), reading(hour(0), "Solar", 2, landed_at=hour(51))]
+    rows += [reading(hour(0.5), "Solar", 4), reading(hour(0), "Wind Onshore", 5), reading(hour(0), None, 7)]
+    readings = feed(spark, "foreign_readings", rows)
+    assert [physical_plan(hours(readings)).count(") Exchange") for hours in (as_fuel_mix, as_load_readings)] == [1, 1]
+    assert_rows(as_fuel_mix(readings), [("DE", hour(0), 3, 5)])
