@@ -4,6 +4,7 @@ import math
 from collections import Counter
 from datetime import timedelta
 from pathlib import Path
+from threading import Event
 
 import pyarrow.parquet
 import pytest
@@ -15,6 +16,7 @@ from gridspill.errors import NoDataError, SchemaMismatchError, TableNotFoundErro
 from gridspill.functions.clock import plus_hours, utc_midnight
 from gridspill.models import forecaster
 from gridspill.models.forecaster import FORECAST_MWH, Boosting, fit_forecaster, load_forecaster, score, score_horizon
+from gridspill.models.scoring import prediction
 from gridspill.operators.features import BASELINE
 from gridspill.operators.horizon import with_weather
 from gridspill.operators.timeseries import REGION_HOUR
@@ -111,6 +113,26 @@ def test_an_absent_or_unfitting_model_stops_serving_before_any_write(spark, refr
     assert not Path(warehouse.root).exists()
 
 
+def test_the_features_are_built_while_the_model_loads(spark, refreshed, stored, warehouse, monkeypatch):
+    building = Event()
+
+    def load_slowly(*given):
+        assert building.wait(60)
+        return load_forecaster(*given)
+
+    monkeypatch.setattr(forecast, "load_forecaster", load_slowly)
+    monkeypatch.setattr(forecast, "with_weather", lambda *given: building.set() or with_weather(*given))
+    served = forecast.serve_saved_model(spark, stored, refreshed[0].root, warehouse.root)
+    assert_rows(served.drop("origin", "trained_until"), refreshed[0].read("forecast"))
+
+
+def test_the_trees_are_fetched_once_for_both_days(refreshed, horizon, monkeypatch):
+    fetched = []
+    monkeypatch.setattr(forecaster, "prediction", lambda *given: fetched.append(given) or prediction(*given))
+    score_horizon(load_forecaster(refreshed[0], forecast.SERVING_MODEL), horizon, ORIGIN)
+    assert len(fetched) == 1
+
+
 def test_every_region_with_history_gets_a_forecast_that_is_better_than_none(spark, awkward_feeds, refreshed, stored):
     published = refreshed[0].read("forecast")
     assert_matches_sql(published.drop(FORECAST_MWH), statement("baseline_forecast_48h"), awkward_feeds)

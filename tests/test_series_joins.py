@@ -4,13 +4,15 @@ from collections.abc import Callable
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from gridspill.defaults import TODAY
 from gridspill.operators.features import TARGET
 from gridspill.plans import forecast, refresh, training
 from gridspill.plans.grid_data import GridData
+from gridspill.session import session_settings
 from gridspill.streaming.forecast import prepare_live_forecast
-from tests.builders import hour, payload, weather_body, write_feeds
+from tests.builders import curtailment, hour, payload, report, weather_body, write_feeds
 from tests.comparison import assert_rows, physical_plan
 
 
@@ -71,3 +73,30 @@ def test_the_accuracy_check_joins_by_series(spark, small_feeds, shuffles_saved):
 
 def test_the_live_forecast_joins_by_series(spark, small_feeds, warehouse, shuffles_saved):
     assert shuffles_saved(prepare_live_forecast, warehouse, GridData(spark, small_feeds), TODAY) > 0
+
+
+def test_forecasts_store_each_series_in_one_file(spark, tmp_path):
+    hours = [hour(number) for number in range(72)]
+    feeds = write_feeds(
+        tmp_path,
+        curtailment_reports=[report(start, 1) for start in hours],
+        weather_payloads=[payload(1, weather_body(hours))],
+        grid_regions=[("A", "G", 1)],
+    )
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        stored = GridData(spark, feeds).materialized()
+    for table in (stored.curtailment(), stored.weather()):
+        assert_rows(table.groupBy(F.col("_metadata.file_path")).count().select("count"), [(72,)])
+
+
+def test_only_the_last_day_of_weather_is_joined_to_regions_and_old_values_still_fill_gaps(spark, tmp_path):
+    long_ago = weather_body([hour(number) for number in range(48)], 1)
+    lately = weather_body([hour(960), hour(961), hour(9600)], 2, temperature_2m=[2, None, 99])
+    payloads, regions = [payload(1, long_ago), payload(2, lately)], [("A", "G", 1), ("B", "G", 1)]
+    raw = GridData(spark, write_feeds(tmp_path, weather_payloads=payloads, grid_regions=regions))
+    coming = curtailment(spark, {hour(2400 + number): number for number in range(3)}, "B")
+    for data in (raw, raw.materialized()):
+        assert data.last_regional_weather(TODAY).count() == 2 * 24
+        filled = forecast.with_last_weather(coming, data, TODAY)
+        expected = [(hour(2400), 2, 2), (hour(2401), 1, 2), (hour(2402), 1, 1)]
+        assert_rows(filled.select("timestamp", "temp_c", "cloud_cover_pct"), expected)
