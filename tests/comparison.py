@@ -2,6 +2,7 @@
 
 import io
 import math
+import re
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
 from datetime import UTC, datetime
@@ -50,6 +51,11 @@ def physical_plan(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffle_keys(plan: str) -> list[tuple[str, ...]]:
+    """The columns by which each shuffle of a ``physical_plan`` deals out its rows."""
+    return [tuple(re.findall(r"(\w+)#\d+", keys)) for keys in re.findall(r"Arguments: hashpartitioning\((.*)\)", plan)]
+
+
 def feed_views(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view on every raw feed."""
     database = duckdb.connect()

@@ -3,11 +3,12 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from gridspill.session import build_session
 from gridspill.sources.warehouse import Warehouse
 from tests.awkward_feeds import write_awkward_feeds
+from tests.comparison import physical_plan
 
 SESSION_SETTINGS = {
     # Half an hour off the whole hour, with a clock change of its own: no result may depend on the session's zone.
@@ -46,3 +47,16 @@ def awkward_feeds(spark, small_feeds, tmp_path_factory) -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plan of each frame that is written during the test, under the settings of that moment."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *given, **named) -> None:
+        plans.append(physical_plan(writer._df.select("*")))
+        write(writer, *given, **named)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans

@@ -12,7 +12,7 @@ from gridspill.plans.grid_data import GridData
 from gridspill.session import materialize
 from gridspill.sources.schemas import WEATHER_MEASURES
 from tests.builders import NAN, daily_row, hour, plant, report, write_feeds
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, shuffle_keys
 
 
 def test_every_origin_sees_exactly_what_had_arrived_by_then(spark, tmp_path):
@@ -70,3 +70,43 @@ def test_the_newest_issue_published_by_the_origin_gives_the_forecast(spark, tmp_
     frame = point_in_time_frame(spark, data_dir, DateRange(hour(48).date(), hour(48).date()))
     expected = [(3, 10), (None, 20), (2, 30), (1, None), *[(None, None)] * 44]
     assert_rows(frame.select("timestamp", "temp_c", "demand_mwh"), [(hour(48 + n), *x) for n, x in enumerate(expected)])
+
+
+def test_reduced_hours_and_forecasts_are_not_shuffled_hour_by_hour(spark, tmp_path, written_plans):
+    point_in_time_frame(spark, write_feeds(tmp_path))
+    frame_plan = written_plans[-1]
+    keys = shuffle_keys(frame_plan)
+    assert set(keys) == {("region",), ("region", "day"), ("region", "week")}
+    assert len(keys) <= 9
+    assert "Broadcast" not in frame_plan
+
+
+def test_an_issue_serves_the_origins_of_several_weeks_and_odd_rows_change_nothing(spark, tmp_path):
+    entries = [{"temp_c": number, "load_forecast_mw": -number} for number in range(240)]
+    entries[80] = None
+    issues = [
+        *[(1, "weather", "A", hour(24), hour(48), entries)] * 2,
+        (2, "load", "A", hour(24), hour(48), entries),
+        (3, "weather", "A", hour(30), hour(48), []),
+        (4, "weather", "A", hour(30), hour(48.5), entries),
+        (5, "weather", "A", None, hour(0), entries),
+        (6, "weather", "A", hour(30), None, entries),
+        (7, "weather", None, hour(24), hour(48), entries),
+    ]
+    readings = [daily_row(hour(0), region=region, solar_mw=7) for region in ("A", None)]
+    data_dir = write_feeds(
+        tmp_path,
+        curtailment_reports=[report(hour(0), 1, region=region) for region in ("A", None)],
+        fuel_mix=readings,
+        load_readings=readings,
+        forecast_history=issues,
+    )
+    frame = point_in_time_frame(spark, data_dir, DateRange(hour(24).date(), hour(288).date()))
+
+    expected = []
+    for origin in range(24, 289, 24):
+        for number in range(origin, origin + 48):
+            entry = (48 <= number < 288 and entries[number - 48]) or {}
+            values = entry.get("temp_c"), entry.get("load_forecast_mw"), None if number % 24 else 7
+            expected += [("A", hour(origin), hour(number), *values), (None, hour(origin), hour(number), *[None] * 3)]
+    assert_rows(frame.select("region", "origin", "timestamp", "temp_c", "demand_mwh", "solar_mwh"), expected)
