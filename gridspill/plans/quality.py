hour_continuity: find repeats and gaps in one shuffle

Symptom: Storing the three hourly tables and searching them for flawed hours shuffled 754 MB for 0.12 GB of input.
Evidence: The search took 202 MB of that. It shuffled all 10.3 million stored hours by series and instant, which merged hardly any, and then again by series. The other 552 MB build and store the tables.
Fix: Each table is shuffled once by series, as key, instant and one flag, and a single sort shows both repeats and gaps. The number of tasks follows the stored rows. The tables are built as before.
Effect: at 1 GB of input CPU 1594 -> 1274 s, shuffle 8.65 -> 6.92 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 1.98 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 738 -> 604 MB; at 6 GB of input CPU 8381 -> 6021 s, shuffle 51.91 -> 42.36 GB, spill 10.56 -> 10.72 GB, read 12.09 -> 12.09 GB, longest task 55 -> 60 s, peak JVM execution memory of a task 1242 -> 1040 MB; with hot keys, at 1 GB of input CPU 1479 -> 1283 s, shuffle 8.06 -> 6.46 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 1.96 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 671 -> 604 MB.

@@ -1,6 +1,7 @@
 """Data-quality reports on the raw feeds and the hourly tables."""
 
 from datetime import date
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,11 +18,16 @@ from gridspill.sources.schemas import DAILY_FEEDS
 from gridspill.sources.warehouse import Warehouse
 from gridspill.sources.weather_payloads import declared_units
 
+# Of each table. Spark sizes tasks by compressed bytes, and instants compress so well that one would sort millions.
+_HOURS_PER_TASK = 250_000
+
 
 def stored_hour_continuity(spark: SparkSession, out_dir: str) -> DataFrame:
     """Find missing, repeated, off-hour and empty hours in the three hourly tables of a warehouse."""
     warehouse = Warehouse(spark, out_dir)
-    return quality.hourly_table_findings(*(read_hourly(warehouse, table) for table in SERIES_KEY))
+    hours = max(warehouse.read(table).count() for table in SERIES_KEY)
+    tasks = max(ceil(hours / _HOURS_PER_TASK), spark.sparkContext.defaultParallelism)
+    return quality.hourly_table_findings(*(read_hourly(warehouse, table) for table in SERIES_KEY), tasks=tasks)
 
 
 def table_alignment(spark: SparkSession, source: Source) -> DataFrame:

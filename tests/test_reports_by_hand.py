@@ -23,7 +23,7 @@ from tests.builders import (
     weather_body,
     write_feeds,
 )
-from tests.comparison import assert_rows, physical_plan, rows_of
+from tests.comparison import assert_rows, physical_plan, rows_of, shuffle_keys
 
 GENERATION_LOAD = "region string, timestamp timestamp, solar_mwh double, wind_mwh double, demand_mwh double"
 WEATHER = "point_id bigint, timestamp timestamp, " + ", ".join(f"{name} double" for name in WEATHER_MEASURES)
@@ -51,6 +51,32 @@ def test_continuity_names_the_first_problem_of_each_instant_and_ignores_clock_ch
     assert_rows(quality.stored_hour_continuity(spark, warehouse.root), expected)
 
 
+def test_continuity_takes_a_null_key_for_a_series_and_skips_null_times(spark, warehouse):
+    nameless = curtailment(spark, {None: 1, hour(0): 1, hour(2): 1}, None)
+    warehouse.replace("curtailment", nameless.union(curtailment(spark, {None: 1, hour(0): 1}, None)))
+    readings = [("A", None, None, None, None), *(("A", hour(0), value, None, None) for value in (None, 1, None))]
+    warehouse.replace("generation_load", frame(spark, GENERATION_LOAD, [*readings, ("", hour(0), None, None, None)]))
+    warehouse.replace("weather", frame(spark, WEATHER, []))
+
+    expected = [
+        ("curtailment", None, hour(0), "repeated", 2),
+        ("curtailment", None, hour(1), "missing", 0),
+        ("generation_load", "A", hour(0), "repeated", 3),
+        ("generation_load", "", hour(0), "empty", 1),
+    ]
+    assert_rows(quality.stored_hour_continuity(spark, warehouse.root), expected)
+
+
+def test_continuity_shuffles_each_table_once_to_as_many_tasks_as_the_hours_need(spark, warehouse, monkeypatch):
+    warehouse.replace("curtailment", curtailment(spark, {hour(number): 1 for number in range(22)}))
+    warehouse.replace("generation_load", frame(spark, GENERATION_LOAD, []))
+    warehouse.replace("weather", frame(spark, WEATHER, []))
+    assert shuffle_keys(physical_plan(quality.stored_hour_continuity(spark, warehouse.root))) == [("series",)] * 3
+
+    monkeypatch.setattr(quality, "_HOURS_PER_TASK", 2)
+    assert physical_plan(quality.stored_hour_continuity(spark, warehouse.root)).count(", 11), REPARTITION") == 3
+
+
 def test_a_stray_century_is_filled_with_every_hour_once(spark):
     stray = utc("1926-01-05")
     filled = fill_missing_hours(curtailment(spark, {stray: 1, hour(0): 2}))
