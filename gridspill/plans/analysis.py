@@ -11,7 +11,7 @@ from gridspill.operators import history, signal
 from gridspill.operators.curtailment import grid_curtailment, sum_by_instant
 from gridspill.operators.timeseries import REGION_HOUR
 from gridspill.plans.grid_data import GridData, Source
-from gridspill.session import materialize, side_by_side
+from gridspill.session import materialize, materialize_by_series, side_by_side, small_tasks
 from gridspill.sources.feeds import as_single_region
 from gridspill.sources.schemas import CURTAILMENT_MEASURES
 from gridspill.sources.warehouse import Warehouse
@@ -81,8 +81,13 @@ def scatter_sample(spark: SparkSession, source: Source, size: int = 200, seed: i
 
 
 def feature_correlations(spark: SparkSession, source: Source) -> DataFrame:
-    """Per region, which measured features move with the target and which merely repeat each other."""
-    return signal.correlation_matrix(GridData.of(spark, source).training_frame())
+    """Per region, which measured features move with the target and which merely repeat each other.
+
+    A region's hours are joined and correlated in the task that holds its three series, so tasks are kept small.
+    """
+    frame = GridData.of(spark, source).training_frame()
+    with small_tasks(frame):
+        return materialize_by_series(signal.correlation_matrix(frame))
 
 
 def net_load_curve(spark: SparkSession, source: Source) -> DataFrame:

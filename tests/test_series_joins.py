@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from gridspill.defaults import TODAY
 from gridspill.operators.features import TARGET
-from gridspill.plans import forecast, refresh, training
+from gridspill.plans import analysis, forecast, refresh, training
 from gridspill.plans.grid_data import GridData
 from gridspill.session import session_settings
 from gridspill.streaming.forecast import prepare_live_forecast
-from tests.builders import curtailment, hour, payload, report, weather_body, write_feeds
-from tests.comparison import assert_rows, physical_plan
+from tests.builders import curtailment, daily_row, hour, payload, report, weather_body, write_feeds
+from tests.comparison import assert_rows, physical_plan, shuffle_keys
 
 
 class FrameReached(Exception):
@@ -100,3 +100,35 @@ def test_only_the_last_day_of_weather_is_joined_to_regions_and_old_values_still_
         filled = forecast.with_last_weather(coming, data, TODAY)
         expected = [(hour(2400), 2, 2), (hour(2401), 1, 2), (hour(2402), 1, 1)]
         assert_rows(filled.select("timestamp", "temp_c", "cloud_cover_pct"), expected)
+
+
+def test_correlations_are_taken_where_the_series_lie(spark, small_feeds, written_plans):
+    settings = spark.conf.getAll
+    result = analysis.feature_correlations(spark, small_feeds)
+    plan = "".join([*written_plans, physical_plan(result)])
+    # Only the sum of the raw reports is dealt out by hour; no side of a join is.
+    assert shuffle_keys(plan).count(("region", "timestamp")) == 1
+    for bottleneck in ("CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition", "EvalPython"):
+        assert bottleneck not in plan
+    assert spark.conf.getAll == settings
+
+
+def test_correlations_skip_null_keys_count_a_repeated_hour_once_and_may_be_empty(spark, tmp_path):
+    times = [hour(number) for number in range(200)]
+    keys = [(region, number, start) for region in ("A", None) for number, start in enumerate([*times, None])] * 2
+    rows = [
+        daily_row(start, region=region, curtailment_mwh=number, solar_mw=-number, wind_mw=1, load_mw=1)
+        for region, number, start in keys
+    ]
+    feeds = write_feeds(
+        tmp_path / "odd",
+        curtailment_reports=rows,
+        fuel_mix=rows,
+        load_readings=rows,
+        weather_payloads=[payload(1, weather_body(times))] * 2 + [payload(2, None), payload(3, "")],
+        grid_regions=[("A", "G", 1), (None, "G", 1)],
+    )
+    pairs = analysis.feature_correlations(spark, feeds)
+    assert_rows(pairs.groupBy("region", "hours").count(), [("A", 200 - 168, 55)])
+    assert_rows(pairs.where(f"column_a = 'solar_mwh' AND column_b = '{TARGET}'").select("correlation"), [(-1,)])
+    assert analysis.feature_correlations(spark, write_feeds(tmp_path / "empty")).isEmpty()
