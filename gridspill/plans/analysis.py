@@ -9,6 +9,7 @@ from gridspill.defaults import SYSTEM_LABEL, TODAY
 from gridspill.functions.impact import DEFAULT_IMPACT, ImpactFactors
 from gridspill.operators import history, signal
 from gridspill.operators.curtailment import grid_curtailment, sum_by_instant
+from gridspill.operators.features import MEASURED_FEATURES, TARGET
 from gridspill.operators.timeseries import REGION_HOUR
 from gridspill.plans.grid_data import GridData, Source
 from gridspill.session import materialize, materialize_by_series, side_by_side, small_tasks
@@ -83,11 +84,13 @@ def scatter_sample(spark: SparkSession, source: Source, size: int = 200, seed: i
 def feature_correlations(spark: SparkSession, source: Source) -> DataFrame:
     """Per region, which measured features move with the target and which merely repeat each other.
 
-    A region's hours are joined and correlated in the task that holds its three series, so tasks are kept small.
+    A region's hours are joined in the task that holds its three series. That task is kept small, and leaves the sums to
+    a later one.
     """
     frame = GridData.of(spark, source).training_frame()
     with small_tasks(frame):
-        return materialize_by_series(signal.correlation_matrix(frame))
+        measured = materialize_by_series(frame.select("region", *MEASURED_FEATURES, TARGET))
+    return signal.correlation_matrix(measured)
 
 
 def net_load_curve(spark: SparkSession, source: Source) -> DataFrame:

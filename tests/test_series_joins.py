@@ -102,12 +102,13 @@ def test_only_the_last_day_of_weather_is_joined_to_regions_and_old_values_still_
         assert_rows(filled.select("timestamp", "temp_c", "cloud_cover_pct"), expected)
 
 
-def test_correlations_are_taken_where_the_series_lie(spark, small_feeds, written_plans):
+def test_correlations_join_the_hours_where_the_series_lie(spark, small_feeds, written_plans):
     settings = spark.conf.getAll
     result = analysis.feature_correlations(spark, small_feeds)
     plan = "".join([*written_plans, physical_plan(result)])
     # Only the sum of the raw reports is dealt out by hour; no side of a join is.
     assert shuffle_keys(plan).count(("region", "timestamp")) == 1
+    assert "covar_pop" not in written_plans[0]
     for bottleneck in ("CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition", "EvalPython"):
         assert bottleneck not in plan
     assert spark.conf.getAll == settings
